@@ -1,0 +1,51 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def absolute(self) -> "Folder":
+        return Folder(self.spark, self._files.makeQualified(self._hadoop_path).toString())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A folder made by the running job. It is the only kind that can be removed."""
+
+    def __init__(self, place: Folder):
+        if place.exists():
+            raise FileExistsError(place.path)
+        super().__init__(place.spark, place.path)
+        self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
