@@ -1,9 +1,11 @@
 """The rules that turn anomaly signals into findings with a type, a severity and a description."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import instant
@@ -60,20 +62,30 @@ def judge_recent_days(
 
 def replay_rules(points: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The spikes and trend changes that a run on each day of history would have found for that same day."""
-    window = _days_back(rules.detect_days)
-    recent = last_points(_RECENT_POINTS)
+    by_day = Window.partitionBy("project_id").orderBy("day_number")
+    window = by_day.rangeBetween(-rules.detect_days, 0)
+    training = by_day.rangeBetween(-rules.train_days, -rules.detect_days - 1)
+    recent = by_day.rowsBetween(1 - _RECENT_POINTS, 0)
     week = Moments.of("total_cost", window)
-    # The recent points are the last seven, unless the detection window holds fewer than that.
-    is_full = week.size >= _RECENT_POINTS
-    total, slope = F.sum("total_cost").over, lambda frame: trailing_slope("total_cost", "position", frame)
+
+    def of_recent_points(measure: Callable[[WindowSpec], Column]) -> Column:
+        """The recent points are the last seven, unless the detection window holds fewer than that."""
+        return F.when(week.size >= _RECENT_POINTS, measure(recent)).otherwise(measure(window))
+
     signals = {
-        "is_trained": F.count("*").over(_days_back(rules.train_days, rules.detect_days + 1)) > 0,
+        "is_trained": F.count("*").over(training) > 0,
         "is_spike": week.is_beyond(F.col("total_cost"), rules.deviations),
         "recent_size": F.least(week.size, F.lit(_RECENT_POINTS)),
-        "recent_total": F.when(is_full, total(recent)).otherwise(total(window)),
-        "slope": F.when(is_full, slope(recent)).otherwise(slope(window)),
+        "recent_total": of_recent_points(F.sum("total_cost").over),
+        "slope": of_recent_points(partial(trailing_slope, "total_cost", "position")),
     }
-    judged = _unscored(points).withColumn("position", point_number()).withColumns(signals).where("is_trained")
+    judged = (
+        _unscored(points)
+        .withColumn("day_number", F.unix_date("usage_date"))
+        .withColumn("position", F.row_number().over(by_day))
+        .withColumns(signals)
+        .where("is_trained")
+    )
     return classify(judged, rules).where("anomaly_type IS NOT NULL").drop("anomaly_score")
 
 
@@ -129,7 +141,3 @@ def to_findings(judged: DataFrame, now: datetime) -> DataFrame:
 
 def _unscored(points: DataFrame) -> DataFrame:
     return points.selectExpr("*", "CAST(NULL AS DOUBLE) AS anomaly_score")
-
-
-def _days_back(furthest: int, nearest: int = 0) -> WindowSpec:
-    return Window.partitionBy("project_id").orderBy("usage_date").rangeBetween(-furthest, -nearest)

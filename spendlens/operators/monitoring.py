@@ -119,21 +119,22 @@ def health_alerts(checks: DataFrame, now: datetime) -> DataFrame:
 
 def health_recommendations(checks: DataFrame) -> DataFrame:
     """What to fix: a row per failing or slow stage, one for all stale tables and one for all breaches."""
+    columns = ["recommendation_type", "subject", "priority", "title", "description", "action"]
     advice = F.expr(
         """CASE
-        WHEN alert_type = 'pipeline_failure' THEN struct(
+        WHEN alert_type = 'pipeline_failure' THEN array(
             'pipeline_optimization', subject, 'high', concat('Repair stage ', subject),
             format_string('Only %.1f%% of its recent runs succeeded.', 100 * success_rate),
             'Read the error messages in the run log and remove their cause.')
-        WHEN is_slow THEN struct(
+        WHEN is_slow THEN array(
             'performance_optimization', subject, 'medium', concat('Speed up stage ', subject),
             format_string('Its recent runs took %.1f seconds on average.', avg_execution_time),
             'Look at its query plan, its input size and the resources it is given.')
-        WHEN alert_type = 'data_staleness' THEN struct(
+        WHEN alert_type = 'data_staleness' THEN array(
             'data_freshness', NULL, 'high', 'Bring stale tables up to date',
             'At least one table is overdue, so dashboards may show old figures.',
             'Check that the jobs which write these tables start and finish on time.')
-        WHEN alert_type = 'cost_threshold_exceeded' THEN struct(
+        WHEN alert_type = 'cost_threshold_exceeded' THEN array(
             'cost_optimization', NULL, 'medium', 'Look into projects over the daily limit',
             'At least one project spent more than the daily limit yesterday.',
             'Go through their largest clusters with the owners and agree on limits.')
@@ -142,8 +143,7 @@ def health_recommendations(checks: DataFrame) -> DataFrame:
     return (
         checks.select(advice.alias("advice"))
         .where("advice IS NOT NULL")
-        .select("advice.*")
-        .toDF("recommendation_type", "subject", "priority", "title", "description", "action")
+        .selectExpr(*[f"advice[{index}] AS {name}" for index, name in enumerate(columns)])
         .distinct()
     )
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +49,15 @@ def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 42) -> Data
 
 def _centres(profiles: DataFrame, groups: int, seed: int) -> list[list[float]]:
     """The centres of a converged clustering. An unlucky start can leave a group empty and is repeated."""
+    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
     for attempt in range(_ATTEMPTS):
         model = KMeans(
-            featuresCol="profile",
             k=groups,
             seed=seed + attempt,
             initSteps=2 + attempt * groups,
             tol=_TOLERANCE,
             maxIter=_MAX_ITERATIONS,
-        ).fit(profiles)
+        ).fit(vectors)
         used = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
         if len(used) == groups:
             break

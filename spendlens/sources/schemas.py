@@ -385,3 +385,18 @@ _CHARGE_SUMS = {
 }
 INFRA_EXTRACT = TableSpec("infra_extract", _CHARGE_SUMS)
 VALID_INFRA = TableSpec("valid_infra", _CHARGE_SUMS)
+
+SNAPSHOT_TABLES = (
+    BILLING_USAGE,
+    INFRA_CHARGES,
+    ACCESS_REQUESTS,
+    WORKSPACE_CONFIG,
+    PROJECT_COSTS,
+    ANOMALIES,
+    FORECASTS,
+    RECOMMENDATIONS,
+    RUN_LOGS,
+    USER_PERMISSIONS,
+    AUDIT_LOGS,
+    SECURITY_ALERTS,
+)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spendlens.session import checkpointed
 from spendlens.sources import TableSpec, Warehouse
 
 Trigger = Mapping[str, bool | str]
@@ -19,12 +20,9 @@ def for_each_batch(
     """Call ``store`` with the new or changed rows of every batch. A replayed batch must do it no harm."""
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                store(batch)
-        finally:
-            batch.unpersist()
+        rows = checkpointed(batch)
+        if not rows.isEmpty():
+            store(rows)
 
     return _writer(changes, warehouse, spec, trigger).outputMode("update").foreachBatch(on_batch).start()
 
