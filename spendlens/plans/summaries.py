@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import days_before, instant, is_one_of, week_of
 from spendlens.operators.cost_reports import daily_summary, weekly_summary
 from spendlens.sources import Warehouse
-from spendlens.sources.schemas import DAILY_SUMMARY, WEEKLY_SUMMARY
+from spendlens.sources.schemas import DAILY_SUMMARY, PROJECT_COSTS, WEEKLY_SUMMARY
 
 
 def rebuild_summaries(costs: DataFrame, warehouse: Warehouse, as_of: date, weekly_days: int = 90) -> None:
@@ -23,6 +23,11 @@ def changed_days(costs: DataFrame, since: datetime) -> set[date]:
     return {row.usage_date for row in changed.select("usage_date").distinct().collect()}
 
 
+def emptied_days(warehouse: Warehouse) -> set[date]:
+    """The summarised days that the stored cost table no longer has. No row is left to announce them."""
+    return warehouse.table(DAILY_SUMMARY).days() - warehouse.table(PROJECT_COSTS).days()
+
+
 def refresh_summaries(
     costs: DataFrame, warehouse: Warehouse, as_of: date, days: set[date], weekly_days: int = 90
 ) -> None:

@@ -47,11 +47,13 @@ INFRA_DAILY_ROLLUP = f"""
     FROM ({CHARGE_SUMS}) WHERE usage_date IS NOT NULL AND project_id IS NOT NULL AND infra_cost >= 0
     GROUP BY ALL"""
 
+_CHARGED_SO_FAR = f"FROM ({INFRA_DAILY_ROLLUP}) WHERE usage_date <= {day(0)}"
+
 COST_ETL_JOB = f"""
     SELECT project_id, usage_date, region, compute_type, dbu_cost, coalesce(i.infra_cost, 0) AS infra_cost,
            CAST(dbu_cost + coalesce(i.infra_cost, 0) AS DECIMAL(28,6)) AS total_cost,
            active_clusters, u.environment, team
-    FROM ({USAGE_DAILY_ROLLUP}) u LEFT JOIN ({INFRA_DAILY_ROLLUP}) i USING (project_id, usage_date)
+    FROM ({USAGE_DAILY_ROLLUP}) u LEFT JOIN ({_CHARGED_SO_FAR}) i USING (project_id, usage_date)
     WHERE usage_date >= {day(-7)}"""
 
 INFRA_COST_ALLOCATION = f"""
@@ -83,7 +85,7 @@ COST_WINDOW_REFRESH_JOB = f"""
         FROM (SELECT project_id, usage_date, round(sum(dbu_cost), 2) AS cost FROM ({VALID_USAGE})
               GROUP BY project_id, usage_date, workspace_id, region, compute_type, cluster_id)
         GROUP BY ALL),
-    charged AS (SELECT * FROM ({INFRA_DAILY_ROLLUP}) WHERE usage_date <= {day(0)})
+    charged AS ({_CHARGED_SO_FAR})
     SELECT project_id, usage_date, coalesce(clusters, 1) AS row_count, {money("coalesce(cost, 0)")} AS dbu_cost,
            {money("coalesce(infra_cost, 0)")} AS infra_cost,
            {money("coalesce(cost, 0) + coalesce(infra_cost, 0)")} AS total_cost

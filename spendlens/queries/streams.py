@@ -5,68 +5,44 @@ the live table as it stands after the last delivery.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.queries.defaults import NOW
 from spendlens.sources import Snapshot, Warehouse
-from spendlens.sources.schemas import (
-    ACCESS_REQUESTS,
-    AUDIT_LOGS,
-    BILLING_USAGE,
-    PROJECT_COSTS,
-    RUN_LOGS,
-    USER_PERMISSIONS,
-    WORKSPACE_CONFIG,
-)
 from spendlens.streaming import monitoring, security, usage
-from spendlens.streaming.feeds import replay
+from spendlens.streaming.jobs import STREAM_JOBS
 
 
 def stream_usage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily compute costs, kept current as usage arrives up to seven days late."""
-    read, warehouse = Snapshot(spark, data_dir).read, Warehouse.scratch(spark)
-    job = partial(usage.track_usage_costs, config=read(WORKSPACE_CONFIG), warehouse=warehouse)
-    replay(read(BILLING_USAGE), BILLING_USAGE, "ingested_at", job)
-    return warehouse.read(usage.LIVE_USAGE_COSTS)
+    return _backfill(spark, data_dir, "usage-costs").read(usage.LIVE_USAGE_COSTS)
 
 
 def stream_idle_clusters(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every cluster's latest activity, and whether that is more than 24 hours ago."""
-    read, warehouse = Snapshot(spark, data_dir).read, Warehouse.scratch(spark)
-    job = partial(usage.track_cluster_activity, warehouse=warehouse)
-    replay(read(BILLING_USAGE), BILLING_USAGE, "ingested_at", job)
-    return usage.cluster_states(warehouse, now)
+    return usage.cluster_states(_backfill(spark, data_dir, "cluster-activity"), now)
 
 
 def stream_cost_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every project-day above the daily threshold, kept current as cost rows arrive."""
-    read, warehouse = Snapshot(spark, data_dir).read, Warehouse.scratch(spark)
-    job = partial(monitoring.track_cost_alerts, warehouse=warehouse)
-    replay(read(PROJECT_COSTS), PROJECT_COSTS, "created_at", job)
-    return warehouse.read(monitoring.LIVE_COST_ALERTS)
+    return _backfill(spark, data_dir, "cost-alerts").read(monitoring.LIVE_COST_ALERTS)
 
 
 def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage's daily health, kept current as run logs arrive."""
-    read, warehouse = Snapshot(spark, data_dir).read, Warehouse.scratch(spark)
-    job = partial(monitoring.track_run_health, warehouse=warehouse)
-    replay(read(RUN_LOGS), RUN_LOGS, "created_at", job)
-    return warehouse.read(monitoring.LIVE_RUN_HEALTH)
+    return _backfill(spark, data_dir, "run-health").read(monitoring.LIVE_RUN_HEALTH)
 
 
 def stream_hourly_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's requests and exports per hour, with redelivered events counted once."""
-    read, warehouse = Snapshot(spark, data_dir).read, Warehouse.scratch(spark)
-    job = partial(security.track_hourly_access, warehouse=warehouse)
-    replay(read(AUDIT_LOGS), AUDIT_LOGS, "accessed_at", job)
-    return warehouse.read(security.LIVE_HOURLY_ACCESS)
+    return _backfill(spark, data_dir, "hourly-access").read(security.LIVE_HOURLY_ACCESS)
 
 
 def stream_access_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest accepted grant or revoke per user and project."""
-    read, warehouse = Snapshot(spark, data_dir).read, Warehouse.scratch(spark)
-    job = partial(security.track_access_decisions, permissions=read(USER_PERMISSIONS), warehouse=warehouse)
-    replay(read(ACCESS_REQUESTS), ACCESS_REQUESTS, "requested_at", job)
-    return warehouse.read(security.LIVE_ACCESS_DECISIONS)
+    return _backfill(spark, data_dir, "access-decisions").read(security.LIVE_ACCESS_DECISIONS)
+
+
+def _backfill(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    return STREAM_JOBS[job].backfill(Snapshot(spark, data_dir), Warehouse.scratch(spark))

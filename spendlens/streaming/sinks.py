@@ -11,7 +11,11 @@ from spendlens.sources import TableSpec, Warehouse
 Trigger = Mapping[str, bool | str]
 
 AVAILABLE_NOW: Trigger = {"availableNow": True}
-EVERY_15_MINUTES: Trigger = {"processingTime": "15 minutes"}
+
+
+def every(interval: str = "15 minutes") -> Trigger:
+    """Keep running, unlike ``AVAILABLE_NOW``, which works off what has arrived and then stops."""
+    return {"processingTime": interval}
 
 
 def for_each_batch(
