@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from spendlens.models.batches import per_project
 
 _MAX_SAMPLE = 256
+# Standardised values closer than this differ only by rounding, as the cosines of Tuesday and Sunday do.
+_MIN_RANGE = 1e-7
 
 
 def isolation_scores(
@@ -58,9 +60,9 @@ def _random_splits(
     for number, column in enumerate(values):
         np.minimum.at(low[number], members, column)
         np.maximum.at(high[number], members, column)
-    feature = np.where(high > low, random.random(low.shape), -1.0).argmax(axis=0)
+    feature = np.where(high - low > _MIN_RANGE, random.random(low.shape), -1.0).argmax(axis=0)
     low, high = low[feature, np.arange(nodes)], high[feature, np.arange(nodes)]
-    splits = high > low
+    splits = high - low > _MIN_RANGE
     return feature, np.where(splits, low, np.inf) + random.random(nodes) * np.where(splits, high - low, 0.0)
 
 

@@ -24,10 +24,7 @@ def principal(user: str | None) -> Column:
 
 
 def visible_rows(rows: DataFrame, permissions: DataFrame, user: str | None = None) -> DataFrame:
-    """The rows, of any table with a ``project_id``, that ``user`` may see.
-
-    The result is lazy, so a view over it follows later grants and revocations.
-    """
+    """The rows, of any table with a ``project_id``, that ``user`` may see. The table is scanned once."""
     own = permissions.where(F.col("user_id") == principal(user)).where("is_active")
     is_admin = own.selectExpr(f"count_if({IS_ADMIN_GRANT}) > 0").scalar()
     granted = own.where("project_id IS NOT NULL").selectExpr("project_id", "true AS is_granted").distinct()

@@ -13,7 +13,7 @@ from spendlens.functions.dates import days_before, months_before
 from spendlens.operators import anomaly_reports, audit, cost_reports, permissions, runs, savings
 from spendlens.operators.frames import stack
 from spendlens.operators.visibility import visible_rows
-from spendlens.sources import TableSource
+from spendlens.sources import TableSource, TableSpec
 from spendlens.sources.schemas import (
     ANOMALIES,
     AUDIT_LOGS,
@@ -80,7 +80,14 @@ def publish_visible_tables(tables: TableSource, user: str | None = None) -> None
     """Publish ``visible_<table>`` for each protected table: the rows that ``user`` may see."""
     for spec in PROTECTED_TABLES:
         visible = visible_rows(tables.read(spec), tables.read(USER_PERMISSIONS), user)
-        visible.createOrReplaceTempView(f"visible_{spec.name}")
+        visible.createOrReplaceTempView(_visible_name(spec))
+
+
+def refresh_views(spark: SparkSession) -> None:
+    """Let the published views see what jobs have written since. Spark remembers a table's files till then."""
+    for name in (*VIEWS, *map(_visible_name, PROTECTED_TABLES)):
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
 
 
 def chart_points(spark: SparkSession, project_id: str) -> DataFrame:
@@ -92,3 +99,7 @@ def chart_points(spark: SparkSession, project_id: str) -> DataFrame:
         .selectExpr(f"'{chart}' AS chart", f"{label} AS label", f"{detail} AS detail", f"double({value}) AS value")
         for chart, (view, label, detail, value) in CHARTS.items()
     )
+
+
+def _visible_name(spec: TableSpec) -> str:
+    return f"visible_{spec.name}"

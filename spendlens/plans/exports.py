@@ -30,9 +30,11 @@ def export_csv(
 
 
 def load_csv(folders: Mapping[TableSpec, str], warehouse: Warehouse) -> None:
-    """Replace stored tables by the rows of exported CSV folders."""
+    """Replace stored tables by the rows of exported CSV folders. A faulty file leaves its table as it was."""
     for spec, folder in folders.items():
-        warehouse.table(spec).replace(read_csv(warehouse.spark, folder, spec))
+        table, rows = warehouse.table(spec), read_csv(warehouse.spark, folder, spec)
+        # Spark empties an unpartitioned table before it reads the new rows, so those are staged first.
+        (table.replace if spec.day_column else table.rewrite)(rows)
 
 
 def export_for_bi(tables: TableSource, outbox: Warehouse, as_of: date, days: int = 30) -> Table:

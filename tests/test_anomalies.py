@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from math import ceil
+from random import Random
 from statistics import median
 
 import numpy as np
@@ -106,10 +107,34 @@ def test_the_forest_singles_out_planted_outliers_and_spares_typical_days():
         assert all(-1 < score < 1 for score in days)
         assert sum(score < 0 for score in training) <= ceil(0.1 * len(training))
         assert outlier < median(training)
-    assert sum(days[-1] < 0 for days in scores.values()) >= 24
+    # A day beyond the training range takes the path of the most extreme training day, so not all stand out.
+    assert sum(days[-1] < 0 for days in scores.values()) > len(scores) / 2
     assert all(days[-2] > 0 for days in scores.values())
 
 
+def plain_path_length(point: list, sample: list, random: Random, depth: int = 0) -> float:
+    """The depth of a point in one random tree of five levels, grown by the book."""
+    ranges = [(min(column), max(column)) for column in zip(*sample)]
+    varying = [feature for feature, (low, high) in enumerate(ranges) if high - low > 1e-7]
+    if depth == 5 or not varying:
+        return depth + 2 * sum(1 / n for n in range(1, len(sample))) - 2 * (len(sample) - 1) / len(sample)
+    feature = random.choice(varying)
+    cut = random.uniform(*ranges[feature])
+    same_side = [other for other in sample if (other[feature] > cut) == (point[feature] > cut)]
+    return plain_path_length(point, same_side, random, depth + 1)
+
+
+def test_the_forest_scores_like_trees_grown_one_by_one():
+    random = Random(0)
+    phased = split_phases(points(p=[*(random.gauss(100, 5) for _ in range(30)), 400]), TODAY)
+    scaled = anomaly_signals.scale_features(phased)
+    days = [row[1:] for row in values(scaled, "usage_date", *anomaly_signals.SCALED_FEATURES)]
+    depths = [np.mean([plain_path_length(point, days[:23], random) for _ in range(1500)]) for point in days]
+    isolation = 2 ** (-np.array(depths) / plain_path_length([0], [[0]] * 23, random))
+    scores = values(score_isolation(phased, Forest(trees=5000)), "usage_date", "anomaly_score")
+    assert [score for _, score in scores] == pytest.approx(np.quantile(isolation[:23], 0.9) - isolation, abs=0.015)
+
+
 def test_forest_scores_depend_on_the_seed_but_not_on_other_projects():
     own = np.random.default_rng(1).normal(100, 5, 31).tolist()
 
@@ -125,7 +150,7 @@ def test_forest_scores_depend_on_the_seed_but_not_on_other_projects():
 def test_one_training_day_scores_zero_and_a_long_window_is_sampled():
     series = points(lone=[5, *[None] * 8, 900], long=[100 + n % 5 for n in range(399)] + [900])
     scored = score_isolation(split_phases(series, TODAY, train_days=400))
-    (long, long_score), lone = values(scored.where(f"usage_date = '{TODAY}'"), "project_id", "anomaly_score")
+    lone, (long, long_score) = values(scored.where(f"usage_date = '{TODAY}'"), "project_id", "anomaly_score")
     assert lone == ("lone", 0) and long == "long" and -1 < long_score < 0.05
 
 

@@ -123,7 +123,7 @@ def test_the_stationarity_test_equals_plain_regressions(spark, sample_dir):
     assert {row["difference_order"] for row in tested} == {0, 1}
     for row in tested:
         lags, statistic = plain_dickey_fuller(np.round(100 * series[row["project_id"]][0]))
-        assert (row["lags"], row["adf_statistic"]) == (lags, pytest.approx(statistic, rel=1e-8))
+        assert (row["lags"], row["adf_statistic"]) == (lags, statistic and pytest.approx(statistic, rel=1e-8))
         assert row["difference_order"] == int(statistic is None or statistic >= -2.86)
 
 

@@ -231,9 +231,10 @@ def test_views_answer_sql_and_publishing_again_moves_their_date(spark):
     assert values(spark.sql("SELECT total_cost FROM dashboard_compute_breakdown")) == [(5,)]
 
 
-def test_a_published_view_follows_a_later_revocation(spark, warehouse):
+def test_a_refreshed_view_follows_a_later_revocation(spark, warehouse):
     warehouse.load(Tables(project_costs=[{}], user_permissions=[{}]), schemas.PROJECT_COSTS, schemas.USER_PERMISSIONS)
     dashboards.publish_visible_tables(warehouse, "ann")
     assert spark.table("visible_project_costs").count() == 1
     warehouse.table(schemas.USER_PERMISSIONS).replace(frame(schemas.USER_PERMISSIONS, {"is_active": False}))
+    dashboards.refresh_views(spark)
     assert spark.table("visible_project_costs").count() == 0
