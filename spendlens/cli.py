@@ -15,7 +15,7 @@ from spendlens.plans.schedule import JOBS, ScheduledRun
 from spendlens.plans.setup import set_up_tables
 from spendlens.queries.index import all_queries
 from spendlens.session import build_session
-from spendlens.sources import Snapshot, Warehouse, schemas
+from spendlens.sources import Snapshot, StoredFirst, Warehouse, schemas
 from spendlens.sources.exports import csv_export_of
 from spendlens.streaming.feeds import arriving_files, await_all
 from spendlens.streaming.jobs import STREAM_JOBS
@@ -45,13 +45,15 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Refresh costs, detect anomalies, forecast and monitor. The same --now resumes a stopped run."""
-    feeds, warehouse = Snapshot(spark, args.data), Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse)
+    feeds = StoredFirst(warehouse, Snapshot(spark, args.data))
     ScheduledRun(feeds, warehouse, args.vendor, as_utc(args.now), args.days).run(args.jobs)
 
 
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Publish the recent cost rollup and the savings advice that follows from it."""
-    feeds, warehouse, now = Snapshot(spark, args.data), Warehouse(spark, args.warehouse), as_utc(args.now)
+    warehouse, now = Warehouse(spark, args.warehouse), as_utc(args.now)
+    feeds = StoredFirst(warehouse, Snapshot(spark, args.data))
     costs.run_cost_etl(feeds, warehouse, now.date(), args.vendor, args.days, now)
 
 

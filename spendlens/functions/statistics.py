@@ -42,13 +42,14 @@ def rolling_mean(money: str, frame: WindowSpec) -> Column:
     return F.expr(f"avg(double(100 * {money}))").over(frame) / 100
 
 
-def trailing_slope(decimal: str, position: str, frame: WindowSpec) -> Column:
+def trailing_slope(money: str, position: str, frame: WindowSpec) -> Column:
     """The least-squares slope over a frame of consecutive positions that ends at the current row.
 
-    Unlike ``regr_slope`` it rounds only once, in the final division. Null for a single row.
+    Unlike ``regr_slope`` it works in whole cents and rounds only in the final division. Null for one row.
     """
-    size = F.count(decimal).over(frame)
+    cents = f"double(100 * {money})"
+    size = F.expr(f"count({money})").over(frame)
     twice_centre = 2 * F.col(position) - size + 1
-    twice_moment = F.expr(f"sum(2 * {position} * {decimal})").over(frame)
-    numerator = 6 * (twice_moment - twice_centre * F.sum(decimal).over(frame))
-    return F.try_divide(numerator.cast("double"), size * (size * size - 1))
+    twice_moment = F.expr(f"sum(2 * {position} * {cents})").over(frame)
+    numerator = 6 * (twice_moment - twice_centre * F.expr(f"sum({cents})").over(frame))
+    return F.try_divide(numerator, 100 * size * (size * size - 1))

@@ -24,12 +24,11 @@ def decide_requests(requests: DataFrame, permissions: DataFrame) -> DataFrame:
     return lookup(requests, callers, ["requested_by"]).selectExpr(*requests.columns, outcome)
 
 
-def latest_decisions(decided: DataFrame) -> DataFrame:
-    """The last successful request per user and project, with the level that it grants. Works on streams."""
+def latest_decisions(accepted: DataFrame) -> DataFrame:
+    """The last of the accepted requests per user and project, with the level that it grants."""
     call = f"struct(requested_at, request_id, request_type, {_GRANTED_LEVEL} AS permission_level, requested_by)"
     return (
-        decided.where("outcome = 'success'")
-        .groupBy(*REQUEST_KEY)
+        accepted.groupBy(*REQUEST_KEY)
         .agg(F.expr(f"max({call}) AS latest"))
         .select(*REQUEST_KEY, "latest.*")
         .select(*REQUEST_KEY, "request_id", "request_type", "permission_level", "requested_by", "requested_at")

@@ -99,7 +99,9 @@ def classify(signals: DataFrame, rules: Rules = Rules()) -> DataFrame:
         f"WHEN recent_total > 0 AND 100 * excess > {percent} * recent_total THEN '{severity}'"
         for percent, severity in SPIKE_SEVERITIES
     )
-    pattern_levels = " ".join(f"WHEN anomaly_score < {limit} THEN '{severity}'" for limit, severity in PATTERN_SEVERITIES)
+    pattern_levels = " ".join(
+        f"WHEN anomaly_score < {limit} THEN '{severity}'" for limit, severity in PATTERN_SEVERITIES
+    )
     typed = signals.selectExpr(
         "*",
         "recent_size * total_cost - recent_total AS excess",

@@ -17,7 +17,9 @@ from spendlens.operators.costs import PROJECT_DAY
 from spendlens.operators.forecast_reports import prediction_totals
 from spendlens.operators.frames import stack
 from spendlens.operators.series import daily_costs
-from spendlens.operators.skew import lookup
+from spendlens.operators.skew import lookup, measured_lookup
+
+_TOTAL_FIRST = ("total_cost", "dbu_cost", "infra_cost")
 
 
 def daily_summary(costs: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def weekly_summary(costs: DataFrame, as_of: date, days: int = 90) -> DataFrame:
         _recent(costs, as_of, days)
         .groupBy("project_id", "region", "compute_type", week_start("usage_date").alias("week_start"))
         .agg(
-            *[money_sum(cost, f"weekly_{cost}") for cost in ("total_cost", "dbu_cost", "infra_cost")],
+            *[money_sum(cost, f"weekly_{cost}") for cost in _TOTAL_FIRST],
             F.expr(f"try_divide(double(sum(total_cost)), {priced_days}) AS avg_daily_cost"),
             F.expr(f"bigint(bit_count(bit_or({weekday_bit}))) AS days_with_data"),
             F.expr("count(DISTINCT cluster_id) AS unique_clusters"),
@@ -59,7 +61,7 @@ def trends_with_forecast(
     """Each project's recent days with changes and rolling means, followed by its forecasts."""
     actual = (
         daily_costs(_recent(costs, as_of, days))
-        .selectExpr(*PROJECT_DAY, "'actual' AS data_type", "region", "compute_type", "total_cost", "dbu_cost", "infra_cost")
+        .selectExpr(*PROJECT_DAY, "'actual' AS data_type", "region", "compute_type", *_TOTAL_FIRST)
         .withColumns(_trend_columns("project_id"))
         .withColumn("day_over_day_change_pct", percent_change("total_cost", "prev_day_cost"))
         .withColumn("week_over_week_change_pct", percent_change("total_cost", "week_ago_cost"))
@@ -175,7 +177,7 @@ def bi_rows(
         .agg(money_sum("potential_savings"), F.expr("count(*) AS recommendation_count"))
     )
     figures = findings.join(outlook, "project_id", "full").join(savings, "project_id", "full")
-    return lookup(_recent(costs, as_of, days), figures, ["project_id"])
+    return measured_lookup(_recent(costs, as_of, days), figures, ["project_id"])
 
 
 def _recent(costs: DataFrame, as_of: date, days: int) -> DataFrame:

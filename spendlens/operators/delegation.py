@@ -51,15 +51,14 @@ def _depths(appointments: DataFrame, root: str) -> DataFrame:
 
 
 def _relax(appointments: DataFrame, state: DataFrame, span: int) -> DataFrame:
-    links = stack(
-        [
-            appointments.selectExpr("user_id", "granted_by AS via", "1L AS steps"),
-            state.selectExpr("user_id", "ancestor AS via", f"{span}L AS steps", "true AS is_shortcut", "depth AS known"),
-        ]
+    grantors = appointments.selectExpr("user_id", "granted_by AS via", "1L AS steps")
+    shortcuts = state.selectExpr(
+        "user_id", "ancestor AS via", f"{span}L AS steps", "true AS is_shortcut", "depth AS known"
     )
     above = state.selectExpr("user_id AS via", "depth AS via_depth", "ancestor AS via_ancestor")
     return (
-        links.join(above, "via", "left")
+        stack([grantors, shortcuts])
+        .join(above, "via", "left")
         .groupBy("user_id")
         .agg(
             F.expr("least(min(known), min(via_depth + steps)) AS depth"),

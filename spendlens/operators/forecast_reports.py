@@ -69,7 +69,9 @@ def forecast_accuracy(errors: DataFrame) -> DataFrame:
 def overall_accuracy(errors: DataFrame, *keys: str) -> DataFrame:
     """The mean absolute and percentage error of ``forecast_errors``: in one row, or in one per ``keys``."""
     return errors.groupBy(*keys).agg(
-        F.count("*").alias("forecast_count"), exact_mean("absolute_error", "mae"), F.avg("percentage_error").alias("mape")
+        F.count("*").alias("forecast_count"),
+        exact_mean("absolute_error", "mae"),
+        F.avg("percentage_error").alias("mape"),
     )
 
 

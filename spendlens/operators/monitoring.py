@@ -57,7 +57,8 @@ def threshold_breaches(costs: DataFrame, as_of: date, threshold: float = Limits.
     """The projects that cost more than ``threshold`` on the last complete day."""
     return (
         cost_points(costs.where(F.col("usage_date") == F.lit(days_before(as_of, 1))))
-        .selectExpr("project_id", "usage_date", "total_cost AS daily_cost", f"CAST({threshold} AS {MONEY}) AS threshold")
+        .selectExpr("project_id", "usage_date", "total_cost AS daily_cost")
+        .withColumn("threshold", F.lit(threshold).cast(MONEY))
         .where("daily_cost > threshold")
     )
 
@@ -89,7 +90,11 @@ def health_checks(
         "is_fresh",
     )
     breaches = threshold_breaches(tables["project_costs"], as_of, limits.daily_cost).selectExpr(
-        "'project' AS kind", "project_id AS subject", "'cost_threshold_exceeded' AS alert_type", "daily_cost", "threshold"
+        "'project' AS kind",
+        "project_id AS subject",
+        "'cost_threshold_exceeded' AS alert_type",
+        "daily_cost",
+        "threshold",
     )
     return stack([runs, freshness, breaches])
 

@@ -20,7 +20,8 @@ from spendlens.operators.permissions import GRANT_KEY, IS_ADMIN_GRANT
 from spendlens.operators.skew import lookup
 from spendlens.session import written
 
-_CALL = ["request_id", "requested_at", "block", "requested_by", *REQUEST_KEY, "appoints", "held_initially"]
+_MOMENT = ["block", "requested_at", "request_id"]
+_CALL = [*_MOMENT, "requested_by", *REQUEST_KEY, "appoints", "held_initially"]
 _EARLIER_BLOCKS = "ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -37,8 +38,8 @@ def replay_requests(requests: DataFrame, permissions: DataFrame, block_rows: int
 
     timeline = stack(
         [
-            changes.selectExpr("target_user AS user_id", "block", "requested_at", "request_id", "change"),
-            calls.selectExpr("requested_by AS user_id", "block", "requested_at", "request_id", "0 AS change", "is_valid"),
+            changes.selectExpr("target_user AS user_id", *_MOMENT, "change"),
+            calls.selectExpr("requested_by AS user_id", *_MOMENT, "0 AS change", "is_valid"),
         ]
     )
     # A call sorts before its own change, so an admin can give up their last seat.

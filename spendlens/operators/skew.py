@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.session import checkpointed
+from spendlens.session import checkpointed, written
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +21,14 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def measured_lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for very many ``rows``: the summary is computed first, so that its true size is known.
+
+    Judging by an estimate, Spark would shuffle all the rows before it found the summary to be small.
+    """
+    return lookup(rows, written(summary), keys, how)
+
+
 @dataclass(frozen=True)
 class SmallGroups:
     """Per-group calculations as window functions: a single shuffle, but each group lands in one task."""
@@ -44,7 +52,7 @@ class LargeGroups:
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(*[total.alias(name) for name, total in aggregates.items()])
-        return lookup(rows, totals, self.keys, "inner")
+        return measured_lookup(rows, totals, self.keys, "inner")
 
     def with_position(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Sort by ranges, number the rows of each range, and add the sizes of the group's earlier ranges."""
@@ -61,7 +69,7 @@ class LargeGroups:
             .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
             .select(*self.keys, "range_id", (rows_before - F.col("first_serial")).alias("shift"))
         )
-        shifted = lookup(ranged, shifts, [*self.keys, "range_id"], "inner")
+        shifted = measured_lookup(ranged, shifts, [*self.keys, "range_id"], "inner")
         return shifted.selectExpr(*rows.columns, "serial + shift AS position")
 
 
@@ -79,7 +87,7 @@ def per_group(
     large = rows.groupBy(*keys).count().where(F.col("count") > small_group_rows).drop("count")
     if large.isEmpty():
         return calculate(rows, SmallGroups(keys))
-    large = checkpointed(large)
+    large = written(large)
     in_small_groups = lookup(rows, large, keys, "left_anti")
-    in_large_groups = checkpointed(lookup(rows, large, keys, "left_semi"))
+    in_large_groups = written(lookup(rows, large, keys, "left_semi"))
     return calculate(in_small_groups, SmallGroups(keys)).unionByName(calculate(in_large_groups, LargeGroups(keys)))

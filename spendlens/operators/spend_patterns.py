@@ -8,24 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import dated_last
-from spendlens.operators.frames import spread_by
 from spendlens.session import checkpointed
 
 _TOLERANCE = 1e-6
 _MAX_ITERATIONS = 300
 _ATTEMPTS = 5
+_PROFILES_PER_TASK = 50_000
 
 
 def weekday_profiles(points: DataFrame, as_of: date, days: int = 60, min_points: int = 14) -> DataFrame:
     """Per project with enough points and a positive total: each weekday's share of it, Monday first."""
-    shares = ", ".join(
-        f"try_divide(double(100 * sum(IF(weekday(usage_date) = {weekday}, total_cost, 0))), double(100 * sum(total_cost)))"
-        for weekday in range(7)
-    )
+
+    def share(weekday: int) -> str:
+        on_that_day = f"sum(IF(weekday(usage_date) = {weekday}, total_cost, 0))"
+        return f"try_divide(double(100 * {on_that_day}), double(100 * sum(total_cost)))"
+
     return (
-        spread_by(points.where(dated_last("usage_date", as_of, days)), "project_id")
+        points.where(dated_last("usage_date", as_of, days))
         .groupBy("project_id")
-        .agg(F.expr(f"array({shares}) AS profile"), F.expr(f"count(*) >= {min_points} AND sum(total_cost) > 0 AS usable"))
+        .agg(
+            F.expr(f"array({', '.join(map(share, range(7)))}) AS profile"),
+            F.expr(f"count(*) >= {min_points} AND sum(total_cost) > 0 AS usable"),
+        )
         .where("usable")
         .drop("usable")
     )
@@ -36,8 +40,7 @@ def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 42) -> Data
 
     A large distance marks a project that is unlike even its closest peers.
     """
-    # The seeded start samples by position, so the rows are put in a fixed order first.
-    profiles = checkpointed(profiles.sortWithinPartitions("project_id"))
+    profiles = checkpointed(profiles)
     possible = profiles.select("profile").distinct().limit(groups).count()
     if possible <= 1:
         return profiles.selectExpr("*", "0 AS group_id", "profile AS centre", "0D AS distance")
@@ -49,7 +52,10 @@ def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 42) -> Data
 
 def _centres(profiles: DataFrame, groups: int, seed: int) -> list[list[float]]:
     """The centres of a converged clustering. An unlucky start can leave a group empty and is repeated."""
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    # The seeded start samples by position. A layout that only the data decides makes it the same anywhere.
+    tasks = 2 + profiles.count() // _PROFILES_PER_TASK
+    ordered = profiles.repartition(tasks, "project_id").sortWithinPartitions("project_id")
+    vectors = ordered.select(array_to_vector(F.col("profile")).alias("features"))
     for attempt in range(_ATTEMPTS):
         model = KMeans(
             k=groups,

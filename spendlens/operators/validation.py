@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.money import money_sum
 from spendlens.operators.extraction import active_workspaces, read_tags
 from spendlens.operators.pricing import RATES, apply_rates, classify_products
 from spendlens.operators.skew import lookup
@@ -88,6 +89,13 @@ def attribution_gaps(billing: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
+def charge_gaps(sums: DataFrame) -> DataFrame:
+    """Count every charge sum once, per day, under the first thing that keeps it from being booked."""
+    faults = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in CHARGE_FAULTS.items())
+    outcome = F.expr(f"CASE WHEN usage_date IS NULL THEN 'unreadable_day' {faults} ELSE 'valid' END AS outcome")
+    return sums.groupBy("usage_date", outcome).agg(F.count("*").alias("charge_count"), money_sum("infra_cost"))
+
+
 def _any_of(faults: Mapping[str, str]) -> str:
     return f"({' OR '.join(faults.values())})"
 

@@ -23,9 +23,21 @@ def principal(user: str | None) -> Column:
     return F.current_user() if user is None else F.lit(user)
 
 
+def active_grants(permissions: DataFrame, user: str | None = None) -> DataFrame:
+    return permissions.where(F.col("user_id") == principal(user)).where("is_active")
+
+
+def pinned_grants(permissions: DataFrame, user: str | None = None) -> DataFrame:
+    """The user's grants as they are now, to pass to ``visible_rows`` in place of the whole table.
+
+    Later changes no longer affect them, and as their size is known, few grants cost the rows no shuffle.
+    """
+    return written(active_grants(permissions, user))
+
+
 def visible_rows(rows: DataFrame, permissions: DataFrame, user: str | None = None) -> DataFrame:
     """The rows, of any table with a ``project_id``, that ``user`` may see. The table is scanned once."""
-    own = permissions.where(F.col("user_id") == principal(user)).where("is_active")
+    own = active_grants(permissions, user)
     is_admin = own.selectExpr(f"count_if({IS_ADMIN_GRANT}) > 0").scalar()
     granted = own.where("project_id IS NOT NULL").selectExpr("project_id", "true AS is_granted").distinct()
     return lookup(rows, granted, ["project_id"]).where(F.col("is_granted") | is_admin).drop("is_granted")

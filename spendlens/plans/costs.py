@@ -39,7 +39,8 @@ def run_cost_etl(
     now, first_day = as_utc(now), days_before(as_of, days)
     usage, charges = _validate_feeds(feeds, warehouse, as_of, vendor, days)
     with logged_stage(warehouse, "cost_rollup") as stage:
-        stage.rows = _replace_from(warehouse, schemas.COST_ROLLUP, _stamped(combine_costs(usage, charges), now), first_day)
+        costs = _stamped(combine_costs(usage, charges), now)
+        stage.rows = _replace_from(warehouse, schemas.COST_ROLLUP, costs, first_day)
     fresh_costs = warehouse.read(schemas.COST_ROLLUP)
     run_savings_advice(feeds.read(schemas.BILLING_USAGE), fresh_costs, warehouse, as_of, now)
     return stage.rows

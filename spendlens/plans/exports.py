@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 
 from spendlens.operators.cost_reports import bi_rows
+from spendlens.session import side_by_side
 from spendlens.sources import Table, TableSource, TableSpec, Warehouse, schemas
 from spendlens.sources.exports import BI_EXPORT, csv_export_of, read_csv
 
@@ -21,21 +22,25 @@ def export_csv(
     tables: TableSource, outbox: Warehouse, specs: Iterable[TableSpec] = EXPORTED_TABLES
 ) -> dict[TableSpec, str]:
     """Write each table, whole, as a folder of headed CSV files in ``outbox``, and return the folders."""
-    folders = {}
-    for spec in specs:
+
+    def export_table(spec: TableSpec) -> tuple[TableSpec, str]:
         export = outbox.table(csv_export_of(spec))
         export.replace(tables.read(spec))
-        folders[spec] = export.path
-    return folders
+        return spec, export.path
+
+    return dict(side_by_side(outbox.spark, export_table, specs))
 
 
 def load_csv(folders: Mapping[TableSpec, str], warehouse: Warehouse) -> None:
     """Replace stored tables by the rows of exported CSV folders. A faulty file leaves its table as it was."""
-    for spec, folder in folders.items():
-        table, rows = warehouse.table(spec), read_csv(warehouse.spark, folder, spec)
+
+    def load_table(spec: TableSpec) -> None:
+        table, rows = warehouse.table(spec), read_csv(warehouse.spark, folders[spec], spec)
         # Spark empties an unpartitioned table before it reads the new rows, so those are staged first.
         (table.replace if spec.day_column else table.rewrite)(rows)
 
+    side_by_side(warehouse.spark, load_table, folders)
+
 
 def export_for_bi(tables: TableSource, outbox: Warehouse, as_of: date, days: int = 30) -> Table:
     """Write the recent cost rows with their projects' figures as a Parquet folder in ``outbox``."""

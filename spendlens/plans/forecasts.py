@@ -36,7 +36,8 @@ def forecast_costs(
     points = checkpointed(cost_points(recent).drop("dbu_cost", "infra_cost"))
     history = forecasting.forecast_history(points, as_of, history_days)
     latest_run, backtest = warehouse.table(LATEST_FORECAST_RUN), warehouse.table(LATEST_BACKTEST)
-    size = latest_run.replace(forecasting.to_stored_forecasts(forecasting.ensemble_forecast(history, horizon), as_utc(now)))
+    blended = forecasting.ensemble_forecast(history, horizon)
+    size = latest_run.replace(forecasting.to_stored_forecasts(blended, as_utc(now)))
     store_forecasts(latest_run.read(), warehouse, as_of)
     backtest.replace(forecasting.backtest(forecasting.backtest_split(history)))
     return ForecastRun(latest_run.read(), size, backtest.read())

@@ -13,7 +13,7 @@ from spendlens.operators.audit import read_events
 from spendlens.operators.frames import stack
 from spendlens.operators.permissions import rotate_permissions
 from spendlens.operators.security_findings import security_findings, to_alerts
-from spendlens.operators.visibility import visible_rows
+from spendlens.operators.visibility import pinned_grants, visible_rows
 from spendlens.session import checkpointed
 from spendlens.sources import TableSource, Warehouse, schemas
 
@@ -56,8 +56,8 @@ def audited_read(
 
     Every call is a new read. To retry one without logging it twice, give the same ``read_id`` and ``now``.
     """
-    now = as_utc(now)
-    served = {name: visible_rows(rows, permissions, user) for name, rows in tables.items()}
+    now, grants = as_utc(now), pinned_grants(permissions, user)
+    served = {name: visible_rows(rows, grants, user) for name, rows in tables.items()}
     events = read_events(served, user, now, read_id or uuid.uuid4().hex)
     warehouse.table(schemas.AUDIT_LOGS).append_new(events, ["audit_id"], [now.date()])
     return served
@@ -67,8 +67,8 @@ def raise_security_alerts(tables: TableSource, warehouse: Warehouse, now: dateti
     """Run the security checks, append an alert per user and type of finding, and return those alerts."""
     as_of = as_utc(now).date()
     audit = tables.read(schemas.AUDIT_LOGS, since=days_before(as_of, 7))
-    findings = security_findings(audit, tables.read(schemas.USER_PERMISSIONS), tables.read(schemas.PROJECT_COSTS), as_of)
-    alerts = checkpointed(to_alerts(findings, now))
+    permissions, costs = tables.read(schemas.USER_PERMISSIONS), tables.read(schemas.PROJECT_COSTS)
+    alerts = checkpointed(to_alerts(security_findings(audit, permissions, costs, as_of), now))
     warehouse.table(schemas.SECURITY_ALERTS).append_new(alerts, ["alert_id"])
     return alerts
 

@@ -45,6 +45,13 @@ def expected_cost_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_signals.baselines(_points(spark, data_dir))
 
 
+def anomaly_rule_findings(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+    """Last week's spikes, drops and trend changes by the rules alone: quick, and explainable without a model."""
+    rules = anomaly_rules.Rules(label_drops=True)
+    judged = anomaly_rules.judge_recent_days(_points(spark, data_dir), as_of, rules, forest=None)
+    return judged.where("anomaly_type IS NOT NULL").drop("anomaly_score", "description")
+
+
 def anomaly_rule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the spike and trend rules would have found on each day of history."""
     return anomaly_rules.replay_rules(_points(spark, data_dir)).drop("description")

@@ -47,12 +47,14 @@ EXPECTED_COST_BASELINES = f"""
            IF(place > 1, regr_slope(total_cost, place) OVER (series ROWS 6 PRECEDING), NULL) AS cost_trend
     FROM ({_NUMBERED}) WINDOW series AS (PARTITION BY project_id ORDER BY usage_date)"""
 
-ANOMALY_RULE_REPLAY = f"""
+
+def _findings(pairs: str, fall: str) -> str:
+    """Judge each day ``d`` by the days ``e`` that ``pairs`` marks as ``in_week``; ``fall`` names a low spike."""
+    return f"""
     WITH points AS (SELECT *, CAST(100 * total_cost AS HUGEINT) AS y FROM ({_NUMBERED})),
     pairs AS (
-        SELECT d.project_id, d.usage_date, d.total_cost, d.y AS own, e.y, e.place AS x,
-               d.usage_date - e.usage_date <= 7 AS in_week, in_week AND d.place - e.place < 7 AS is_recent
-        FROM points d JOIN points e ON d.project_id = e.project_id AND d.usage_date - e.usage_date BETWEEN 0 AND 30),
+        SELECT *, in_week AND place - x BETWEEN 0 AND 6 AS is_recent
+        FROM (SELECT d.project_id, d.usage_date, d.total_cost, d.place, d.y AS own, e.y, e.place AS x, {pairs})),
     sums AS (
         SELECT project_id, usage_date, total_cost, own, count(*) FILTER (in_week) AS n,
                sum(y) FILTER (in_week) AS s, sum(y * y) FILTER (in_week) AS ss,
@@ -60,13 +62,27 @@ ANOMALY_RULE_REPLAY = f"""
                sum(x * y) FILTER (is_recent) AS sxy, sum(x * x) FILTER (is_recent) AS sxx
         FROM pairs GROUP BY ALL HAVING NOT bool_and(in_week))
     SELECT project_id, usage_date, total_cost AS actual_cost, {cents_half_up("sy * 0.01", "m")} AS expected_cost,
-           CASE WHEN (n * own - s) * (n * own - s) * (n - 1) > 4 * n * (n * ss - s * s) THEN 'spike'
+           CASE WHEN (n * own - s) * (n * own - s) * (n - 1) > 4 * n * (n * ss - s * s)
+                THEN IF(m * own < sy, '{fall}', 'spike')
                 WHEN abs(m * sxy - sx * sy) > 1000 * (m * sxx - sx * sx) THEN 'trend_change' END AS anomaly_type,
            CASE WHEN anomaly_type = 'trend_change' THEN 'medium' WHEN sy <= 0 THEN 'low'
                 WHEN m * own > 2 * sy THEN 'critical' WHEN 2 * m * own > 3 * sy THEN 'high'
                 WHEN 4 * m * own > 5 * sy THEN 'medium' ELSE 'low' END AS severity
     FROM sums WHERE anomaly_type IS NOT NULL"""
 
+
+ANOMALY_RULE_FINDINGS = _findings(
+    f"""e.usage_date >= {day(-7)} AS in_week FROM points d JOIN points e USING (project_id)
+        WHERE d.usage_date >= {day(-7)} AND e.usage_date >= {day(-30)}""",
+    fall="drop",
+)
+
+ANOMALY_RULE_REPLAY = _findings(
+    """d.usage_date - e.usage_date <= 7 AS in_week FROM points d JOIN points e USING (project_id)
+       WHERE d.usage_date - e.usage_date BETWEEN 0 AND 30""",
+    fall="spike",
+)
+
 ANOMALY_IQR_OUTLIERS = f"""
     WITH days AS (SELECT *, CAST(100 * total_cost AS DOUBLE) AS cents FROM ({_PHASES}))
     SELECT project_id, usage_date, total_cost, low / 100 AS q1, high / 100 AS q3,

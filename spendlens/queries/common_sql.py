@@ -33,4 +33,5 @@ DAILY_COSTS = f"""
     FROM project_costs GROUP BY project_id, usage_date"""
 
 RUN_SCORE = "CAST(CASE status WHEN 'success' THEN 1 WHEN 'partial' THEN 0.5 ELSE 0 END AS DOUBLE)"
-HEALTH_STATUS = "CASE WHEN success_rate >= 0.95 THEN 'healthy' WHEN success_rate >= 0.8 THEN 'warning' ELSE 'critical' END"
+HEALTH_STATUS = """
+    CASE WHEN success_rate >= 0.95 THEN 'healthy' WHEN success_rate >= 0.8 THEN 'warning' ELSE 'critical' END"""

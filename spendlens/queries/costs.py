@@ -43,7 +43,9 @@ def cost_window_refresh_job(
     return stored.groupBy(*costs.PROJECT_DAY).agg(F.count("*").alias("row_count"), *map(money_sum, COSTS))
 
 
-def savings_recommendation_job(spark: SparkSession, data_dir: str, as_of: date = TODAY, now: datetime = NOW) -> DataFrame:
+def savings_recommendation_job(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY, now: datetime = NOW
+) -> DataFrame:
     """Store and return a recommendation for each idle cluster and each persistently costly project."""
     read = Snapshot(spark, data_dir).read
     return jobs.run_savings_advice(read(BILLING_USAGE), read(PROJECT_COSTS), Warehouse.scratch(spark), as_of, now)
@@ -80,6 +82,11 @@ def usage_attribution_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.attribution_gaps(read(BILLING_USAGE), read(WORKSPACE_CONFIG))
 
 
+def infra_attribution_gaps(spark: SparkSession, data_dir: str, vendor: str = VENDOR) -> DataFrame:
+    """How much of the vendor's bill reaches project costs, and how much is undated, untagged or credited."""
+    return validation.charge_gaps(_charge_sums(spark, data_dir, vendor))
+
+
 def infra_daily_rollup(spark: SparkSession, data_dir: str, vendor: str = VENDOR) -> DataFrame:
     """Valid infrastructure charges per project and day."""
     return costs.infra_rollup(_valid_charges(spark, data_dir, vendor))
@@ -107,5 +114,9 @@ def realized_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return savings.realized_savings(read(RECOMMENDATIONS), read(PROJECT_COSTS))
 
 
+def _charge_sums(spark: SparkSession, data_dir: str, vendor: str) -> DataFrame:
+    return extraction.sum_charges(Snapshot(spark, data_dir).read(INFRA_CHARGES), vendor)
+
+
 def _valid_charges(spark: SparkSession, data_dir: str, vendor: str) -> DataFrame:
-    return validation.valid_charges(extraction.sum_charges(Snapshot(spark, data_dir).read(INFRA_CHARGES), vendor))
+    return validation.valid_charges(_charge_sums(spark, data_dir, vendor))

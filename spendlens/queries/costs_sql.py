@@ -118,6 +118,13 @@ USAGE_ATTRIBUTION_GAPS = f"""
           FROM billing_usage u)
     GROUP BY ALL"""
 
+INFRA_ATTRIBUTION_GAPS = f"""
+    SELECT usage_date, CASE WHEN usage_date IS NULL THEN 'unreadable_day' WHEN project_id IS NULL THEN 'null_project'
+                            WHEN infra_cost >= 0 THEN 'valid' WHEN infra_cost < 0 THEN 'negative_cost'
+                            ELSE 'null_cost' END AS outcome,
+           count(*) AS charge_count, {money("sum(infra_cost)")} AS infra_cost
+    FROM ({CHARGE_SUMS}) GROUP BY ALL"""
+
 PROJECT_DAILY_COSTS = DAILY_COSTS
 
 SAVINGS_RECOMMENDATION_JOB = f"""

@@ -13,7 +13,9 @@ from spendlens.sources.exports import BI_EXPORT
 from spendlens.sources.schemas import ANOMALIES, FORECASTS, PROJECT_COSTS
 
 
-def dashboard_publish_job(spark: SparkSession, data_dir: str, as_of: date = TODAY, project_id: str = PROJECT) -> DataFrame:
+def dashboard_publish_job(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY, project_id: str = PROJECT
+) -> DataFrame:
     """Publish the views behind the five standard charts, and return the charts' points."""
     dashboards.publish_views(Snapshot(spark, data_dir), as_of, dashboards.CHART_VIEWS)
     return dashboards.chart_points(spark, project_id)

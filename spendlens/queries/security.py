@@ -59,7 +59,8 @@ def audited_read(spark: SparkSession, data_dir: str, now: datetime = NOW, user:
 def visible_cost_rows(spark: SparkSession, data_dir: str, user: str = USER) -> DataFrame:
     """The cost rows that a user may see."""
     read = Snapshot(spark, data_dir).read
-    return visibility.visible_rows(read(PROJECT_COSTS), read(USER_PERMISSIONS), user)
+    grants = visibility.pinned_grants(read(USER_PERMISSIONS), user)
+    return visibility.visible_rows(read(PROJECT_COSTS), grants, user)
 
 
 def row_policy_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,41 @@
 """Session setup, and the shared folder that holds intermediate results."""
 
 import atexit
-import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
+from functools import cache
+from pathlib import Path
+from typing import TypeVar
+
+from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.folder import Folder, OwnFolder
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_CONCURRENT_JOBS = 4
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
+_lock = threading.Lock()
+# Per session and setting: the number of open ``using_settings`` blocks, and the value before the first.
+_overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the number of clusters and projects, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows plan building about sevenfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +52,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
         # Listing a local disk is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
@@ -39,18 +61,31 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block. The last of overlapping blocks puts back what was there."""
+    with _lock:
+        for name, value in settings.items():
+            holders, original = _overrides.get((spark, name)) or (0, spark.conf.get(name, None))
+            _overrides[spark, name] = (holders + 1, original)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _lock:
+            for name in settings:
+                holders, original = _overrides.pop((spark, name))
+                if holders > 1:
+                    _overrides[spark, name] = (holders - 1, original)
+                elif original is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, original)
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Do independent pieces of Spark work at once, so that small ones do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [piece.result() for piece in running]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,20 +94,20 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="spendlens-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    with _lock:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = _until_exit(Folder(spark, Path(tempfile.gettempdir()).as_uri())).path
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/spendlens-{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts until the program ends."""
+    return (_scratch_folder(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}").path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -90,3 +125,20 @@ def written(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _scratch_folder(spark: SparkSession, shared: str) -> Folder:
+    return _until_exit(Folder(spark, shared))
+
+
+def _until_exit(parent: Folder) -> Folder:
+    """Make a new folder in ``parent`` that is removed when the program ends, if the JVM is still there."""
+    folder = OwnFolder(parent / f"spendlens-{uuid.uuid4().hex}")
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, OSError):
+            folder.remove()
+
+    return folder

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spendlens.sources.folder import Folder, OwnFolder
+from spendlens.folder import Folder, OwnFolder
 
 _ROWS = "rows"
 _COMPLETE = "complete-with-"

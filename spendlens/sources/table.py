@@ -1,15 +1,17 @@
 """Changes to a stored table. Each one but a plain ``append`` is safe to repeat after a stop."""
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.folder import Folder
 from spendlens.functions.dates import is_one_of
 from spendlens.session import using_settings
-from spendlens.sources.folder import Folder
 from spendlens.sources.spec import TableSpec
 from spendlens.sources.staging import publish_interrupted, publish_staged
 
@@ -21,6 +23,9 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A file costs the same to open however small it is; without this one task would write every small day.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # Hadoop commits all finished tasks that it finds under this number, which Spark leaves at 0. With one
+    # per process, an append cannot pick up the files that a killed job left behind.
+    "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
 }
 
 
@@ -81,7 +86,7 @@ class Table:
         A caller who knows the ``days`` of the rows saves a pass over them.
         """
         stored = self.read(self.days_of(rows) if days is None else days)
-        return self.append(rows.join(stored.select(*key), list(key), "left_anti"))
+        return self.append(_by_key(rows, stored, key, "left_anti"))
 
     def replace(self, rows: DataFrame, days: Iterable[Day] | None = None, layout: FileLayout | None = None) -> int:
         """Overwrite the partitions that ``rows`` belong to, and empty the rest of ``days`` (default: all).
@@ -100,18 +105,24 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> set[Day]:
         """Put ``rows`` in place of the stored rows that have their keys, and return the touched days.
 
-        Null matches null. A row that fails ``keep`` removes its key and is not stored itself.
+        The key must determine the day. A row that fails ``keep`` removes its key and is not stored itself.
         """
         days = self.days_of(rows)
         kept = (rows if keep is None else rows.where(keep)).selectExpr(*self.spec.columns)
         if self.spec.day_column and not days & self.days():
-            self.append(kept)
+            self.replace(kept, days=())
             return days
-        same_key = F.expr(" AND ".join(f"stored.{name} <=> fresh.{name}" for name in key))
-        untouched = self.read(days).alias("stored").join(rows.alias("fresh"), same_key, "left_anti")
-        self.rewrite(untouched.unionByName(kept), days)
+        self.rewrite(_by_key(self.read(days), rows, key, "left_anti").unionByName(kept), days)
         return days
 
+    def merge(self, rows: DataFrame, key: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``choose`` pick one row per key among ``rows`` and the stored ones, on whatever day they lie.
+
+        Only the days that gain a row or may lose one are rewritten; of the others, just the keys are read.
+        """
+        days = self.days_of(_by_key(self.read(), rows, key, "left_semi").unionByName(rows))
+        self.rewrite(choose(self.read(days).unionByName(rows)), days)
+
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which ``condition`` is true; a null outcome keeps the row."""
         doomed = self.read().where(condition)
@@ -129,6 +140,11 @@ class Table:
             partitions = ", ".join(f"PARTITION ({self.spec.day_column} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
 
+    def find_partitions(self) -> None:
+        """Bring the catalog's list of partitions in line with the folders in storage."""
+        if self.spec.day_column:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+
     def finish_interrupted_rewrite(self) -> None:
         publish_interrupted(self.staging, self.spec.stored_schema, lambda copy: self.replace(copy, days=()))
 
@@ -156,7 +172,22 @@ class Table:
         arranged = layout.spread(self._stored(rows)).observe(seen, *tallies)
         if self.spec.order_by:
             arranged = arranged.sortWithinPartitions(*filter(None, [self.spec.day_column, *self.spec.order_by]))
-        with using_settings(rows.sparkSession, _WRITE_SETTINGS | layout.settings()):
-            arranged.write.insertInto(self.name, overwrite=overwrite)
+        try:
+            with using_settings(rows.sparkSession, _WRITE_SETTINGS | layout.settings()):
+                arranged.write.insertInto(self.name, overwrite=overwrite)
+        except Exception:
+            # A failed commit can leave files in new partitions, and a rerun has to see them.
+            with suppress(Exception):
+                self.find_partitions()
+            raise
         counts = seen.get
         return counts["size"], set(counts["days"]) | ({None} if counts["dated"] < counts["size"] else set())
+
+
+def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null matches null.
+
+    The other side is reduced to its keys first, since Spark splits a hot key only on the side that it keeps.
+    """
+    same_key = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in key))
+    return rows.alias("own").join(others.select(*key).distinct().alias("other"), same_key, how)

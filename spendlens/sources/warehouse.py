@@ -1,12 +1,13 @@
 """The stored tables: a Spark database whose files live in one folder."""
 
 import hashlib
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.session import scratch_path
-from spendlens.sources.folder import Folder
+from spendlens.folder import Folder
+from spendlens.session import scratch_path, side_by_side
 from spendlens.sources.spec import TableSource, TableSpec
 from spendlens.sources.table import Table
 
@@ -25,6 +26,7 @@ class Warehouse:
         self.root = Folder(spark, root).absolute()
         self.database = database or f"spendlens_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
         self._home = self.root / _HOME
+        self._loaded = self._home / "loaded"
         self._tables: dict[str, Table] = {}
         if not self.database.isidentifier():
             raise ValueError(f"{self.database!r} is not a valid database name.")
@@ -48,13 +50,17 @@ class Warehouse:
 
     def load(self, source: TableSource, *specs: TableSpec) -> "Warehouse":
         """Give tables their initial content. Once a table's load has succeeded, it is never repeated."""
-        for spec in specs:
-            loaded = self._home / "loaded" / spec.name
-            if not loaded.exists():
-                self.table(spec).replace(source.read(spec))
-                loaded.create()
+
+        def load_table(spec: TableSpec) -> None:
+            self.table(spec).replace(source.read(spec))
+            (self._loaded / spec.name).create()
+
+        side_by_side(self.spark, load_table, [spec for spec in specs if not self.is_loaded(spec)])
         return self
 
+    def is_loaded(self, spec: TableSpec) -> bool:
+        return (self._loaded / spec.name).exists()
+
     def stream_checkpoint(self, spec: TableSpec) -> str:
         """Where the stream that maintains a table keeps its progress and state."""
         return (self._home / "streams" / spec.name).path
@@ -73,14 +79,26 @@ class Warehouse:
             # so dropping an expired partition frees its storage.
             self.spark.sql(_create_statement(name, spec))
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder.path)}")
-            if not folder.exists():
+            table = Table(self.spark, spec, name, folder.path, self._home / "staged" / spec.name)
+            if folder.exists():
+                table.find_partitions()
+            else:
                 folder.create()
-            elif spec.day_column:
-                self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-            self._tables[spec.name] = Table(self.spark, spec, name, folder.path, self._home / "staged" / spec.name)
+            self._tables[spec.name] = table
         return self._tables[spec.name]
 
 
+@dataclass(frozen=True)
+class StoredFirst:
+    """A source that takes the tables which a warehouse has loaded from there, and the rest from ``feeds``."""
+
+    warehouse: Warehouse
+    feeds: TableSource
+
+    def read(self, spec: TableSpec, since: date | None = None) -> DataFrame:
+        return (self.warehouse if self.warehouse.is_loaded(spec) else self.feeds).read(spec, since)
+
+
 def _create_statement(name: str, spec: TableSpec) -> str:
     columns = ", ".join(
         f"{column} {kind}" + (f" DEFAULT {spec.defaults[column]}" if column in spec.defaults else "")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlens.session import written
 from spendlens.sources import TableSource, TableSpec, Warehouse, schemas
 from spendlens.streaming import monitoring, security, usage
 from spendlens.streaming.feeds import replay
@@ -24,7 +25,12 @@ class StreamJob:
     def start(
         self, stream: DataFrame, tables: TableSource, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
     ) -> list[StreamingQuery]:
-        return self.track(stream, *map(tables.read, self.lookups), warehouse, trigger=trigger)
+        """Start the job with the lookup tables as they are now; restart it to pick up changes to them."""
+        lookups = [tables.read(spec) for spec in self.lookups]
+        if trigger != AVAILABLE_NOW:
+            # A job that keeps running needs its own copy, since other jobs replace those tables' files.
+            lookups = [written(rows) for rows in lookups]
+        return self.track(stream, *lookups, warehouse, trigger=trigger)
 
     def backfill(self, tables: TableSource, warehouse: Warehouse, deliveries: int = 3) -> Warehouse:
         """Feed the job the whole stored history, stopping and resuming it between deliveries."""

@@ -10,7 +10,7 @@ from spendlens.functions.dates import hour_start, is_one_of, utc_day
 from spendlens.operators.access_requests import REQUEST_KEY, decide_requests, latest_decisions
 from spendlens.sources import TableSpec, Warehouse
 from spendlens.sources.schemas import REQUEST_OUTCOMES
-from spendlens.streaming.sinks import AVAILABLE_NOW, Trigger, append_to, for_each_batch, upsert_into
+from spendlens.streaming.sinks import AVAILABLE_NOW, Trigger, append_to, for_each_batch, keep_latest
 
 LIVE_HOURLY_ACCESS = TableSpec(
     "live_hourly_access",
@@ -21,7 +21,13 @@ LIVE_HOURLY_ACCESS = TableSpec(
 # Only ever appended to, so months are fine-grained enough; within them, file statistics skip other days.
 LIVE_SEEN_EVENTS = TableSpec(
     "live_seen_events",
-    {"audit_id": "STRING", "user_id": "STRING", "access_day": "DATE", "hour_start": "TIMESTAMP", "is_export": "BOOLEAN"},
+    {
+        "audit_id": "STRING",
+        "user_id": "STRING",
+        "access_day": "DATE",
+        "hour_start": "TIMESTAMP",
+        "is_export": "BOOLEAN",
+    },
     day_column="access_month",
     day_of=partial(F.trunc, "access_day", "month"),
     order_by=("access_day",),
@@ -37,11 +43,15 @@ LIVE_ACCESS_DECISIONS = TableSpec(
         "requested_by": "STRING",
         "requested_at": "TIMESTAMP",
     },
+    day_column=REQUEST_OUTCOMES.day_column,
+    day_of=REQUEST_OUTCOMES.day_of,
 )
 LIVE_REFUSED_REQUESTS = TableSpec("live_refused_requests", REQUEST_OUTCOMES.columns)
 
 
-def track_hourly_access(audit: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
+def track_hourly_access(
+    audit: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+) -> list[StreamingQuery]:
     """Count each user's requests and exports per hour, each event once however often or late it comes.
 
     The ids seen so far are kept in a table and not in streaming state, which could never let go of them.
@@ -59,12 +69,12 @@ def track_hourly_access(audit: DataFrame, warehouse: Warehouse, trigger: Trigger
     def store(batch: DataFrame) -> None:
         days = hourly.days_of(batch)
         months, on_those_days = {day.replace(day=1) for day in days}, is_one_of("access_day", days)
-        seen.append(batch.distinct().join(seen.read(months).where(on_those_days), "audit_id", "left_anti"))
+        seen.append(batch.join(seen.read(months).where(on_those_days), "audit_id", "left_anti"))
         hours = seen.read(months).where(on_those_days).groupBy("user_id", "hour_start")
         counts = hours.agg(F.count("*").alias("hourly_requests"), F.count_if("is_export").alias("data_exports"))
         hourly.replace(counts, days)
 
-    return [for_each_batch(events, warehouse, LIVE_HOURLY_ACCESS, store, trigger)]
+    return [for_each_batch(events, warehouse, LIVE_HOURLY_ACCESS, store, trigger, lambda batch: batch.distinct())]
 
 
 def track_access_decisions(
@@ -72,10 +82,11 @@ def track_access_decisions(
 ) -> list[StreamingQuery]:
     """Keep the latest accepted request per user and project, in whatever order requests arrive.
 
-    Denied and malformed requests go to a side table. The state is one entry per user and project.
+    Denied and malformed requests go to a side table.
     """
     decided = decide_requests(requests, permissions)
+    accepted = decided.where("outcome = 'success'")
     return [
-        upsert_into(latest_decisions(decided), warehouse, LIVE_ACCESS_DECISIONS, REQUEST_KEY, trigger),
+        keep_latest(accepted, warehouse, LIVE_ACCESS_DECISIONS, REQUEST_KEY, latest_decisions, trigger),
         append_to(decided.where("outcome != 'success'"), warehouse, LIVE_REFUSED_REQUESTS, trigger),
     ]

@@ -19,16 +19,40 @@ def every(interval: str = "15 minutes") -> Trigger:
 
 
 def for_each_batch(
-    changes: DataFrame, warehouse: Warehouse, spec: TableSpec, store: Callable[[DataFrame], object], trigger: Trigger
+    stream: DataFrame,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    store: Callable[[DataFrame], object],
+    trigger: Trigger,
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Call ``store`` with the new or changed rows of every batch. A replayed batch must do it no harm."""
+    """Compute ``reduce`` of each batch's new or changed rows once, and ``store`` the result if it has any.
+
+    After a stop the last batch is replayed, so storing the same rows twice must do no harm.
+    """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        rows = checkpointed(batch)
+        rows = checkpointed(reduce(batch))
         if not rows.isEmpty():
             store(rows)
 
-    return _writer(changes, warehouse, spec, trigger).outputMode("update").foreachBatch(on_batch).start()
+    return _writer(stream, warehouse, spec, trigger).outputMode("update").foreachBatch(on_batch).start()
+
+
+def keep_latest(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    key: Sequence[str],
+    latest: Callable[[DataFrame], DataFrame],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Keep the one row per key that ``latest`` picks, in whatever order the rows arrive.
+
+    Picking twice does no harm, so the table itself is all the state there is.
+    """
+    table = warehouse.table(spec)
+    return for_each_batch(stream, warehouse, spec, lambda rows: table.merge(rows, key, latest), trigger, latest)
 
 
 def upsert_into(

@@ -1,6 +1,7 @@
 """Live figures from the usage feed: daily compute costs and idle clusters."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from spendlens.operators.savings import CLUSTER_KEY, cluster_sightings, is_idle,
 from spendlens.operators.validation import USAGE_FAULTS, rejected_usage, without_faults
 from spendlens.sources import TableSpec, Warehouse
 from spendlens.sources.schemas import REJECTED_ROWS
-from spendlens.streaming.sinks import AVAILABLE_NOW, Trigger, append_to, for_each_batch, upsert_into
+from spendlens.streaming.sinks import AVAILABLE_NOW, Trigger, append_to, for_each_batch, keep_latest
 
 _GROUP = {"project_id": "STRING", "usage_date": "DATE", "region": "STRING", "compute_type": "STRING"}
 
@@ -29,8 +30,12 @@ LIVE_CLUSTER_COSTS = TableSpec(
     day_column="usage_date",
 )
 LIVE_REJECTED_USAGE = TableSpec("live_rejected_usage", REJECTED_ROWS.columns)
+# Partitioned by last activity, so the ever more clusters that have ended are never rewritten.
 LIVE_CLUSTER_ACTIVITY = TableSpec(
-    "live_cluster_activity", {**dict.fromkeys(CLUSTER_KEY, "STRING"), "last_activity_time": "TIMESTAMP"}
+    "live_cluster_activity",
+    {**dict.fromkeys(CLUSTER_KEY, "STRING"), "last_activity_time": "TIMESTAMP"},
+    day_column="last_active_day",
+    day_of=partial(utc_day, "last_activity_time"),
 )
 
 
@@ -70,16 +75,9 @@ def track_usage_costs(
 def track_cluster_activity(
     billing: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
-    """Keep every cluster's latest activity stored, however late its records are.
-
-    Taking a maximum twice does no harm, so the table itself is all the state there is.
-    """
-    table = warehouse.table(LIVE_CLUSTER_ACTIVITY)
-
-    def store(batch: DataFrame) -> None:
-        table.rewrite(latest_activity(table.read().unionByName(batch)))
-
-    return [for_each_batch(cluster_sightings(billing), warehouse, LIVE_CLUSTER_ACTIVITY, store, trigger)]
+    """Keep every cluster's latest activity stored, however late its records are."""
+    sightings = cluster_sightings(billing)
+    return [keep_latest(sightings, warehouse, LIVE_CLUSTER_ACTIVITY, CLUSTER_KEY, latest_activity, trigger)]
 
 
 def cluster_states(warehouse: Warehouse, now: datetime, idle_hours: float = 24) -> DataFrame:

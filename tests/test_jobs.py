@@ -64,7 +64,10 @@ def test_the_cost_job_stores_everything_once_however_often_it_runs(warehouse):
     assert values(warehouse.read(schemas.COST_ROLLUP), "total_cost") == [1500, 1500, 1510]
     assert values(warehouse.read(schemas.REJECTED_ROWS), "source") == ["infra", "usage", "usage"]
     advice = warehouse.read(schemas.RECOMMENDATIONS)
-    assert values(advice, "recommendation_type", "potential_savings") == [("cluster_termination", 50), ("cost_review", 451)]
+    assert values(advice, "recommendation_type", "potential_savings") == [
+        ("cluster_termination", 50),
+        ("cost_review", 451),
+    ]
     assert values(warehouse.read(schemas.RUN_LOGS).where("status = 'failed'"), "pipeline_name") == ["cost_rollup"]
 
 
@@ -122,7 +125,8 @@ def test_forecasts_replace_only_their_own_project_and_dates(warehouse):
     run = forecast_costs(costs, warehouse, TODAY)
 
     table = warehouse.read(schemas.FORECASTS)
-    assert values(table.where("model_version = 'old'"), "project_id", "forecast_date") == [("other", day(1)), ("p", day(-7))]
+    survivors = table.where("model_version = 'old'")
+    assert values(survivors, "project_id", "forecast_date") == [("other", day(1)), ("p", day(-7))]
     assert values(table.where("model_version != 'old'"), "predicted_cost") == [40] * 7
     assert values(run.backtest, "model", "mae") == [("arima", 0), ("ensemble", 0), ("seasonal", 0)]
 

@@ -23,7 +23,7 @@ from spendlens.sources.schemas import (
 )
 from spendlens.sources.snapshot import read_charge_export
 from tests.awkward import TEXTS
-from tests.factories import Tables, ago, daily_rows, day, frame, records, values
+from tests.factories import Tables, ago, arrow_table, daily_rows, day, frame, records, values
 from tests.faults import stopping_at, stopping_mid_overwrite
 
 
@@ -118,6 +118,21 @@ def test_a_safety_copy_that_lacks_files_is_never_published(warehouse):
     assert warehouse.table(USER_PERMISSIONS).read().count() == 3
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_job(warehouse):
+    table = warehouse.table(USER_PERMISSIONS)
+    leftover = local(table.path) / "_temporary" / "0" / "task_202509302300_0001_m_000000"
+    leftover.mkdir(parents=True)
+    pq.write_table(arrow_table(USER_PERMISSIONS, [{}]), leftover / "part-00000.parquet")
+    table.append_new(frame(USER_PERMISSIONS, {}), ["user_id"])
+    assert table.read().count() == 1
+
+
+def test_loading_tables_side_by_side_leaves_the_session_settings_as_they_were(spark, warehouse):
+    before = spark.conf.getAll
+    warehouse.load(Tables(audit_logs=[{}], anomalies=[{}]), AUDIT_LOGS, ANOMALIES, USER_PERMISSIONS)
+    assert spark.conf.getAll == before
+
+
 def test_compaction_leaves_the_fewest_files_in_project_order_even_for_a_dominant_project(warehouse):
     random, table, limit = Random(0), warehouse.table(PROJECT_COSTS), 25
     sizes = {0: 42, -1: 25, -2: 3}
@@ -140,7 +155,7 @@ def test_compaction_leaves_the_fewest_files_in_project_order_even_for_a_dominant
 
 def test_any_text_survives_csv_and_a_second_export_replaces_the_first(warehouse):
     random = Random(0)
-    pieces = [*filter(None, TEXTS), "\n", "\0", "﻿", " ", "'", "\U0001f600"]
+    pieces = [*filter(None, TEXTS), "\n", "\0", "\ufeff", "\u2028", "'", "\U0001f600"]
     texts = [*TEXTS, *pieces, "x" * 100_000, *("".join(random.choices(pieces, k=3)) for _ in range(600))]
     rows = [
         {"audit_id": text, "action": random.choice(texts), "accessed_at": ago(microseconds=number)}

@@ -32,14 +32,18 @@ def test_usage_counts_up_to_seven_days_late_even_after_a_record_from_the_future(
     deliver("usage-costs", {"usage_date": day(-7)}, {"usage_date": day(400), "ingested_at": ago(days=-1)})
     totals = warehouse.read(usage.LIVE_USAGE_COSTS)
     assert values(totals, "usage_date", "dbu_cost", "active_clusters") == [(day(-7), 3, 2), (day(400), 2, 1)]
-    assert values(warehouse.read(usage.LIVE_REJECTED_USAGE), "reasons") == ["negative_quantity,negative_cost", "too_late"]
+    rejects = warehouse.read(usage.LIVE_REJECTED_USAGE)
+    assert values(rejects, "reasons") == ["negative_quantity,negative_cost", "too_late"]
 
 
 def test_a_late_older_record_never_moves_a_clusters_activity_back(deliver, warehouse):
     deliver("cluster-activity", {"workspace_id": None}, {"last_activity_time": ago(days=3)})
     deliver("cluster-activity", *[{"workspace_id": name, "last_activity_time": ago(days=2)} for name in (None, "w")])
     states = usage.cluster_states(warehouse, NOW)
-    assert values(states, "workspace_id", "last_activity_time", "is_idle") == [(None, NOW, False), ("w", ago(days=2), True)]
+    assert values(states, "workspace_id", "last_activity_time", "is_idle") == [
+        (None, NOW, False),
+        ("w", ago(days=2), True),
+    ]
 
 
 def test_alerts_are_added_updated_and_withdrawn_and_a_replayed_batch_counts_once(deliver, warehouse):
