@@ -34,7 +34,7 @@ def find_anomalies(
         found = found.where(F.col("project_id") == project_id)
     if severity is not None:
         found = found.where(F.col("severity").isin([severity] if isinstance(severity, str) else list(severity)))
-    return found.orderBy(F.desc("detected_at"))
+    return found.orderBy(F.desc("detected_at"), "anomaly_id")
 
 
 def earliest_per_day(anomalies: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def anomaly_summary(anomalies: DataFrame, as_of: date, days: int = 30) -> DataFr
             exact_mean("expected_cost", "avg_expected_cost"),
             exact_mean("anomaly_score", "avg_anomaly_score"),
         )
-        .orderBy("severity", F.desc("anomaly_count"))
+        .orderBy("severity", F.desc("anomaly_count"), "anomaly_type")
     )
 
 
@@ -82,7 +82,7 @@ def anomaly_details(anomalies: DataFrame, costs: DataFrame, as_of: date, days: i
         _with_context(anomalies, costs, dated_last("usage_date", as_of, days), "left")
         .withColumn("cost_deviation_pct", percent_change("actual_cost", "expected_cost"))
         .withColumn("severity_score", label_rank("severity", SEVERITIES))
-        .orderBy(F.desc("detected_at"), F.desc("severity_score"))
+        .orderBy(F.desc("detected_at"), F.desc("severity_score"), "anomaly_id")
     )
 
 

@@ -57,7 +57,7 @@ def masked_events(audit: DataFrame) -> DataFrame:
 
 def access_log(audit: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     """Recent events with their day and hour, newest first."""
-    return _recent(audit, as_of, days).orderBy(F.desc("accessed_at"))
+    return _recent(audit, as_of, days).orderBy(F.desc("accessed_at"), "audit_id")
 
 
 def access_patterns(audit: DataFrame, as_of: date, days: int = 30) -> DataFrame:
@@ -71,7 +71,7 @@ def access_patterns(audit: DataFrame, as_of: date, days: int = 30) -> DataFrame:
             F.expr("max(accessed_at) AS last_access"),
             F.expr("count(DISTINCT access_date) AS unique_days"),
         )
-        .orderBy(F.desc("access_count"))
+        .orderBy(F.desc("access_count"), "user_id", "action", "resource_type")
     )
 
 
@@ -93,7 +93,7 @@ def suspicious_activity(audit: DataFrame, as_of: date, days: int = 7) -> DataFra
             F.when(usual.is_above_mean(requests), level).alias("activity_level"),
         )
         .where("activity_level IS NOT NULL")
-        .orderBy(F.desc("hourly_requests"))
+        .orderBy(F.desc("hourly_requests"), "user_id", "access_date", "access_hour")
     )
 
 

@@ -90,7 +90,7 @@ def compute_breakdown(costs: DataFrame, as_of: date, days: int = 7) -> DataFrame
             F.expr("count(DISTINCT cluster_id) AS cluster_count"),
             _mean_per_project_day().alias("avg_daily_cost"),
         )
-        .orderBy(F.desc("total_cost"))
+        .orderBy(F.desc("total_cost"), "compute_type", "region")
     )
 
 
@@ -107,7 +107,7 @@ def regional_analysis(costs: DataFrame, as_of: date, days: int = 7) -> DataFrame
             F.expr("count(DISTINCT compute_type) AS compute_types_used"),
             F.expr("max(usage_date) AS last_activity_date"),
         )
-        .orderBy(F.desc("total_cost_7d"))
+        .orderBy(F.desc("total_cost_7d"), "region")
     )
 
 
@@ -128,7 +128,7 @@ def project_summary(
         .fillna(0, ["anomaly_count", "high_severity_anomalies"])
         .withColumn("forecasted_change_pct", F.when(F.col("avg_forecasted_cost") > 0, change))
         .withColumn("cost_volatility_pct", F.expr(volatility))
-        .orderBy(F.desc("total_cost_7d"))
+        .orderBy(F.desc("total_cost_7d"), "project_id", "region")
     )
 
 
@@ -138,7 +138,7 @@ def project_list(costs: DataFrame, as_of: date, days: int = 30) -> DataFrame:
         _recent(costs, as_of, days)
         .groupBy("project_id", "region")
         .agg(F.expr("max(usage_date) AS last_activity"), F.expr("count(DISTINCT usage_date) AS active_days"))
-        .orderBy(F.desc("last_activity"))
+        .orderBy(F.desc("last_activity"), "project_id", "region")
     )
 
 
@@ -148,7 +148,7 @@ def region_list(costs: DataFrame, as_of: date, days: int = 30) -> DataFrame:
         _recent(costs, as_of, days)
         .groupBy("region")
         .agg(F.expr("count(DISTINCT project_id) AS project_count"), F.expr("max(usage_date) AS last_activity"))
-        .orderBy(F.desc("project_count"))
+        .orderBy(F.desc("project_count"), "region")
     )
 
 

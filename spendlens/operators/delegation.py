@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.frames import stack
 from spendlens.operators.permissions import IS_ADMIN_GRANT
+from spendlens.operators.skew import lookup
 from spendlens.session import written
 
 # More steps than any chain can have, so a shortcut counted as this long never understates a depth.
@@ -57,8 +58,7 @@ def _relax(appointments: DataFrame, state: DataFrame, span: int) -> DataFrame:
     )
     above = state.selectExpr("user_id AS via", "depth AS via_depth", "ancestor AS via_ancestor")
     return (
-        stack([grantors, shortcuts])
-        .join(above, "via", "left")
+        lookup(stack([grantors, shortcuts]), above, ["via"])
         .groupBy("user_id")
         .agg(
             F.expr("least(min(known), min(via_depth + steps)) AS depth"),

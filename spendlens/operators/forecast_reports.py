@@ -19,7 +19,7 @@ def upcoming_forecasts(forecasts: DataFrame, as_of: date, days: int = 7, project
     upcoming = forecasts.where(dated_next("forecast_date", as_of, days))
     if project_id is not None:
         upcoming = upcoming.where(F.col("project_id") == project_id)
-    return upcoming.orderBy(*FORECAST_KEY)
+    return upcoming.orderBy(*FORECAST_KEY, "forecast_id")
 
 
 def prediction_totals(forecasts: DataFrame, noun: str = "predicted") -> DataFrame:
@@ -36,7 +36,7 @@ def prediction_totals(forecasts: DataFrame, noun: str = "predicted") -> DataFram
 def forecast_summary(forecasts: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     """Each project's upcoming forecasts in one row, the largest expected spend first."""
     upcoming = forecasts.where(dated_next("forecast_date", as_of, days))
-    return prediction_totals(upcoming).orderBy(F.desc("total_predicted_cost"))
+    return prediction_totals(upcoming).orderBy(F.desc("total_predicted_cost"), "project_id")
 
 
 def blend_stored_models(forecasts: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def forecast_accuracy(errors: DataFrame) -> DataFrame:
     """``forecast_errors`` as a report, the latest day first."""
     return errors.selectExpr(
         "forecast_id", *FORECAST_KEY, "predicted_cost", "actual_cost", "absolute_error", "percentage_error"
-    ).orderBy(F.desc("forecast_date"))
+    ).orderBy(F.desc("forecast_date"), "forecast_id")
 
 
 def overall_accuracy(errors: DataFrame, *keys: str) -> DataFrame:

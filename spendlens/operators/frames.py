@@ -3,7 +3,13 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A row of literals or columns. Unlike ``createDataFrame``, it needs no Python worker."""
+    return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

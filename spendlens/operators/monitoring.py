@@ -169,17 +169,18 @@ def health_report(checks: DataFrame, now: datetime) -> DataFrame:
 
 
 def full_health_report(checks: DataFrame, now: datetime) -> DataFrame:
-    """``health_report`` with an id, and with the alerts and recommendations that follow from it."""
+    """``health_report`` with an id, its alerts and recommendations, and all of that once more as JSON."""
 
     def as_list(rows: DataFrame) -> Column:
         return rows.selectExpr("sort_array(collect_list(struct(*)))").scalar()
 
-    return health_report(checks, now).select(
+    report = health_report(checks, now).select(
         stable_id(F.lit(as_utc(now).isoformat())).alias("report_id"),
         "*",
         as_list(health_alerts(checks, now).select("alert_type", "severity", "message")).alias("alerts"),
         as_list(health_recommendations(checks)).alias("recommendations"),
     )
+    return report.withColumn("report_json", F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}))
 
 
 def status_checks(

@@ -19,7 +19,8 @@ def admins(permissions: DataFrame) -> DataFrame:
 
 def permission_trail(permissions: DataFrame) -> DataFrame:
     """Every grant with its current status, newest first. An unknown flag counts as revoked."""
-    return permissions.selectExpr("*", "IF(is_active, 'ACTIVE', 'REVOKED') AS status").orderBy(F.desc("granted_at"))
+    labelled = permissions.selectExpr("*", "IF(is_active, 'ACTIVE', 'REVOKED') AS status")
+    return labelled.orderBy(F.desc("granted_at"), *GRANT_KEY)
 
 
 def orphaned_permissions(permissions: DataFrame, costs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Savings advice: what to switch off or review, and whether earlier advice paid off."""
 
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,25 @@ PRIORITIES = ("low", "medium", "high")
 CLUSTER_KEY = ["project_id", "workspace_id", "cluster_id"]
 
 
+@dataclass(frozen=True)
+class SavingsRules:
+    """When advice is given, and the daily saving that it promises.
+
+    Attributes:
+        idle_hours, idle_savings: a cluster silent for longer is idle, and ending it saves this flat amount.
+        days, costly_day, min_days: a project that in the last ``days`` days cost more than ``costly_day``
+            on ``min_days`` of them is due for a review.
+        review_share: the share of the mean cost of just those days that a review should save.
+    """
+
+    idle_hours: float = 24
+    idle_savings: float = 50
+    days: int = 7
+    costly_day: float = 200
+    min_days: int = 3
+    review_share: float = 0.3
+
+
 def cluster_sightings(billing: DataFrame) -> DataFrame:
     """The activity times that usage records report for project-tagged clusters. Works on streams too."""
     known = "project_id IS NOT NULL AND cluster_id IS NOT NULL AND last_activity_time IS NOT NULL"
@@ -29,54 +49,51 @@ def latest_activity(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*CLUSTER_KEY).agg(F.max("last_activity_time").alias("last_activity_time"))
 
 
-def is_idle(now: datetime, hours: float = 24) -> Column:
+def is_idle(now: datetime, hours: float = SavingsRules.idle_hours) -> Column:
     return F.col("last_activity_time") < instant(as_utc(now) - timedelta(hours=hours))
 
 
-def idle_cluster_advice(billing: DataFrame, now: datetime, hours: float = 24, savings: float = 50) -> DataFrame:
-    """Advise ending each cluster whose latest activity is over ``hours`` old, at a flat daily saving."""
-    idle = latest_activity(cluster_sightings(billing)).where(is_idle(now, hours))
+def idle_cluster_advice(billing: DataFrame, now: datetime, rules: SavingsRules = SavingsRules()) -> DataFrame:
+    """Advise ending each cluster whose latest activity is too long ago."""
+    idle = latest_activity(cluster_sightings(billing)).where(is_idle(now, rules.idle_hours))
     return idle.selectExpr(
         "'cluster_termination' AS recommendation_type",
         *CLUSTER_KEY,
         "'Shut down an idle cluster' AS title",
-        f"""format_string('Cluster %s in workspace %s has shown no activity for over {hours} hours.',
+        f"""format_string('Cluster %s in workspace %s has shown no activity for over {rules.idle_hours} hours.',
                           cluster_id, coalesce(workspace_id, 'unknown')) AS description""",
-        f"CAST({savings}BD AS {MONEY}) AS potential_savings",
+        f"CAST({rules.idle_savings}BD AS {MONEY}) AS potential_savings",
         "'high' AS priority",
     )
 
 
-def costly_project_advice(
-    costs: DataFrame, as_of: date, days: int = 7, threshold: float = 200, min_days: int = 3, share: float = 0.3
-) -> DataFrame:
-    """Advise a review of each project that lately cost more than ``threshold`` on ``min_days`` days.
-
-    The saving is ``share`` of the mean cost of just those days.
-    """
+def costly_project_advice(costs: DataFrame, as_of: date, rules: SavingsRules = SavingsRules()) -> DataFrame:
+    """Advise a review of each project that has lately had several costly days."""
     costly = (
-        costs.where(dated_last("usage_date", as_of, days))
+        costs.where(dated_last("usage_date", as_of, rules.days))
         .groupBy(*PROJECT_DAY)
         .agg(F.sum("total_cost").alias("day_cost"))
-        .where(F.col("day_cost") > threshold)
+        .where(F.col("day_cost") > rules.costly_day)
         .groupBy("project_id")
         .agg(F.count("*").alias("days"), F.expr("CAST(sum(day_cost) AS DECIMAL(24,6)) AS spend"))
-        .where(F.col("days") >= min_days)
+        .where(F.col("days") >= rules.min_days)
     )
     return costly.selectExpr(
         "'cost_review' AS recommendation_type",
         "project_id",
         "'Review a project with sustained high spend' AS title",
-        f"""format_string('Spend was above {threshold} on %d recent days, which averaged %s.',
+        f"""format_string('Spend was above {rules.costly_day} on %d recent days, which averaged %s.',
                           days, CAST(spend / days AS {MONEY})) AS description""",
-        f"CAST({share}BD * spend / days AS {MONEY}) AS potential_savings",
+        f"CAST({rules.review_share}BD * spend / days AS {MONEY}) AS potential_savings",
         "'medium' AS priority",
     )
 
 
-def recommendations(billing: DataFrame, costs: DataFrame, as_of: date, now: datetime) -> DataFrame:
+def recommendations(
+    billing: DataFrame, costs: DataFrame, as_of: date, now: datetime, rules: SavingsRules = SavingsRules()
+) -> DataFrame:
     """Both kinds of advice as pending recommendations. An id stands for one piece of advice on one day."""
-    advice = stack([idle_cluster_advice(billing, now), costly_project_advice(costs, as_of)])
+    advice = stack([idle_cluster_advice(billing, now, rules), costly_project_advice(costs, as_of, rules)])
     return advice.select(
         stable_id("recommendation_type", *CLUSTER_KEY, F.lit(as_of)).alias("recommendation_id"),
         "*",
@@ -92,7 +109,7 @@ def pending_recommendations(stored: DataFrame, as_of: date, days: int = 7) -> Da
         .where(stamped_last("created_at", as_of, days))
         .drop("implemented_at")
         .withColumn("priority_score", label_rank("priority", PRIORITIES))
-        .orderBy(F.desc("priority_score"), F.desc("potential_savings"))
+        .orderBy(F.desc("priority_score"), F.desc("potential_savings"), "recommendation_id")
     )
 
 

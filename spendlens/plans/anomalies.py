@@ -1,5 +1,6 @@
-"""The anomaly job: judge each project's recent days and store the findings."""
+"""The anomaly job: score each project's recent days and store the findings."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -14,6 +15,8 @@ from spendlens.operators.series import cost_points
 from spendlens.sources import Warehouse
 from spendlens.sources.schemas import ANOMALIES, LATEST_ANOMALY_RUN
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AnomalyRun:
@@ -37,7 +40,10 @@ def detect_anomalies(
     latest_run.replace(judge_recent_days(cost_points(costs), as_of, rules, Forest(seed=seed)))
     judged = latest_run.read()
     findings = to_findings(judged, as_utc(now))
-    return AnomalyRun(judged, findings.where(is_urgent()), store_anomalies(findings, warehouse, as_of))
+    run = AnomalyRun(judged, findings.where(is_urgent()), store_anomalies(findings, warehouse, as_of))
+    if urgent := run.urgent.count():
+        logger.warning("%d high or critical anomalies need attention; see %s.", urgent, latest_run.name)
+    return run
 
 
 def store_anomalies(findings: DataFrame, warehouse: Warehouse, as_of: date, keep_days: int = 30) -> int:

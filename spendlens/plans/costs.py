@@ -68,12 +68,17 @@ def quarantine_history(feeds: TableSource, warehouse: Warehouse, vendor: str) ->
 
 
 def run_savings_advice(
-    billing: DataFrame, costs: DataFrame, warehouse: Warehouse, as_of: date, now: datetime | None = None
+    billing: DataFrame,
+    costs: DataFrame,
+    warehouse: Warehouse,
+    as_of: date,
+    now: datetime | None = None,
+    rules: savings.SavingsRules = savings.SavingsRules(),
 ) -> DataFrame:
     """Store the day's savings advice and return it. Advice that is already stored keeps its status."""
     now = as_utc(now)
     with logged_stage(warehouse, "savings_advice") as stage:
-        advice = checkpointed(savings.recommendations(billing, costs, as_of, now))
+        advice = checkpointed(savings.recommendations(billing, costs, as_of, now, rules))
         table = warehouse.table(schemas.RECOMMENDATIONS)
         stage.rows = table.append_new(advice, ["recommendation_id"], table.days(since=min(as_of, now.date())))
     return advice

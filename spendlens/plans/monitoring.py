@@ -23,7 +23,7 @@ class MonitoringRun:
     report: DataFrame
 
     def report_json(self) -> str:
-        return self.report.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()[0]
+        return self.report.select("report_json").first()[0]
 
 
 def check_health(tables: TableSource, now: datetime, limits: Limits = Limits()) -> DataFrame:

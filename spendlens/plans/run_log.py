@@ -9,17 +9,12 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from spendlens.functions.dates import as_utc
+from spendlens.operators.frames import one_row
 from spendlens.sources import Warehouse
 from spendlens.sources.schemas import RUN_LOGS
 
 logger = logging.getLogger(__name__)
 
-_LOG_ROW = """
-    SELECT :log_id AS log_id, :name AS pipeline_name, :execution_id AS execution_id,
-           :started AS start_time, :ended AS end_time, :status AS status, :rows AS rows_processed,
-           :error AS error_message, :seconds AS execution_time_seconds, :ended AS created_at
-"""
-
 
 @dataclass
 class Stage:
@@ -48,16 +43,16 @@ def logged_stage(warehouse: Warehouse, name: str, execution_id: str | None = Non
 
 def _append(warehouse: Warehouse, stage: Stage, seconds: float, error: str | None) -> None:
     duration = timedelta(seconds=seconds)
-    values = {
+    entry = {
         "log_id": str(uuid.uuid4()),
-        "name": stage.name,
+        "pipeline_name": stage.name,
         "execution_id": stage.execution_id,
-        "started": stage.started,
-        "ended": stage.started + duration,
+        "start_time": stage.started,
+        "end_time": stage.started + duration,
         "status": "failed" if error else "success",
-        "rows": 0 if error else stage.rows,
-        "error": error,
-        "seconds": duration.total_seconds(),
+        "rows_processed": 0 if error else stage.rows,
+        "error_message": error,
+        "execution_time_seconds": duration.total_seconds(),
     }
-    warehouse.table(RUN_LOGS).append(warehouse.spark.sql(_LOG_ROW, args=values))
-    logger.info("Stage %(name)s: %(status)s, %(rows)d rows in %(seconds).2f s", values)
+    warehouse.table(RUN_LOGS).append(one_row(warehouse.spark, **entry))
+    logger.info("%(pipeline_name)s: %(status)s, %(rows_processed)d rows in %(execution_time_seconds).2f s", entry)

@@ -342,6 +342,7 @@ HEALTH_REPORTS = TableSpec(
         "alerts": "ARRAY<STRUCT<alert_type: STRING, severity: STRING, message: STRING>>",
         "recommendations": "ARRAY<STRUCT<recommendation_type: STRING, subject: STRING, priority: STRING, "
         "title: STRING, description: STRING, action: STRING>>",
+        "report_json": "STRING",
     },
     day_column="report_day",
     day_of=partial(utc_day, "generated_at"),

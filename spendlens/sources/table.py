@@ -151,11 +151,11 @@ class Table:
     def _stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored columns and types, with defaults for the columns they leave out."""
         given = set(rows.columns)
+        if omitted := [f"{default} AS {name}" for name, default in self.spec.defaults.items() if name not in given]:
+            rows = rows.selectExpr("*", *omitted)
         if self.spec.day_of:
             rows = rows.withColumn(self.spec.day_column, self.spec.day())
-        omitted = {name: default for name, default in self.spec.defaults.items() if name not in given}
-        columns = self.spec.stored_columns.items()
-        return rows.selectExpr(*[f"CAST({omitted.get(name, name)} AS {kind}) AS {name}" for name, kind in columns])
+        return rows.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in self.spec.stored_columns.items()])
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:
         """Bring each day together into few files, while a large day is still split over many tasks."""

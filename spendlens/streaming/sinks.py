@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendlens.session import checkpointed
+from spendlens.session import checkpointed, using_settings
 from spendlens.sources import TableSpec, Warehouse
 
 Trigger = Mapping[str, bool | str]
@@ -36,7 +36,9 @@ def for_each_batch(
         if not rows.isEmpty():
             store(rows)
 
-    return _writer(stream, warehouse, spec, trigger).outputMode("update").foreachBatch(on_batch).start()
+    # In update mode an empty batch could only evict state, which the next real batch does anyway.
+    with using_settings(warehouse.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return _writer(stream, warehouse, spec, trigger).outputMode("update").foreachBatch(on_batch).start()
 
 
 def keep_latest(

@@ -15,8 +15,11 @@ _SETTINGS = {
     # Far from UTC and off the hour, so that any reliance on the session's time zone shows.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.driver.memory": "3g",
-    # Tests run many short plans, which never repay the optimising compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Tests run many tiny plans, which repay neither large buffers nor the optimising compiler.
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-XX:+UseTransparentHugePages",
 }
 
 

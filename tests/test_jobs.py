@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from spendlens.operators.cost_reports import daily_summary, weekly_summary
-from spendlens.plans import dashboards, security, summaries
+from spendlens.plans import admin, dashboards, security, summaries
 from spendlens.plans.anomalies import detect_anomalies, store_anomalies
 from spendlens.plans.costs import refresh_costs, run_cost_etl, run_extraction
 from spendlens.plans.exports import export_for_bi
@@ -179,6 +179,17 @@ def test_an_old_batch_does_not_undo_a_newer_one(warehouse):
     assert values(warehouse.read(schemas.USER_PERMISSIONS), "user_id", "is_active") == [("ann", False), ("root", True)]
 
 
+def test_single_calls_grant_revoke_log_and_alert(warehouse):
+    warehouse.load(Tables(user_permissions=[ROOT]), schemas.USER_PERMISSIONS)
+    assert admin.grant_access(warehouse, "ann", "q", caller="root") == "success"
+    assert admin.revoke_access(warehouse, "root", "p", caller="ann") == "denied"
+    admin.log_access(warehouse, "data_export", "table", user="ann")
+    admin.raise_alert(warehouse, "manual_report", "It's made up.")
+    assert values(warehouse.read(schemas.USER_PERMISSIONS).where("is_active"), "project_id") == ["p", "q"]
+    assert values(warehouse.read(schemas.AUDIT_LOGS), "user_id", "ip_address") == [("ann", None)]
+    assert values(warehouse.read(schemas.SECURITY_ALERTS), "severity", "status") == [("medium", "open")]
+
+
 def test_maintenance_deactivates_before_it_purges_the_evidence(warehouse):
     initial = Tables(
         user_permissions=[{"user_id": "away"}, {}],
