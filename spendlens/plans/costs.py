@@ -11,6 +11,10 @@ from spendlens.operators.pricing import price_usage
 from spendlens.plans.run_log import logged_stage
 from spendlens.session import checkpointed
 from spendlens.sources import TableSource, TableSpec, Warehouse, schemas
+from spendlens.sources.table import FileLayout
+
+# Full-sized files that each hold one range of projects, so the published days need no later compaction.
+_BY_PROJECT_RANGES = FileLayout(lambda rows: rows.repartitionByRange("usage_date", "project_id", "region"))
 
 
 def run_extraction(
@@ -40,7 +44,7 @@ def run_cost_etl(
     usage, charges = _validate_feeds(feeds, warehouse, as_of, vendor, days)
     with logged_stage(warehouse, "cost_rollup") as stage:
         costs = _stamped(combine_costs(usage, charges), now)
-        stage.rows = _replace_from(warehouse, schemas.COST_ROLLUP, costs, first_day)
+        stage.rows = _replace_from(warehouse, schemas.COST_ROLLUP, costs, first_day, _BY_PROJECT_RANGES)
     fresh_costs = warehouse.read(schemas.COST_ROLLUP)
     run_savings_advice(feeds.read(schemas.BILLING_USAGE), fresh_costs, warehouse, as_of, now)
     return stage.rows
@@ -96,9 +100,11 @@ def _validate_feeds(
     return validation.valid_usage(priced), validation.valid_charges(sums)
 
 
-def _replace_from(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, first_day: date) -> int:
+def _replace_from(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, first_day: date, layout: FileLayout | None = None
+) -> int:
     table = warehouse.table(spec)
-    return table.replace(rows, table.days(since=first_day))
+    return table.replace(rows, table.days(since=first_day), layout)
 
 
 def _stamped(costs: DataFrame, now: datetime) -> DataFrame:

@@ -49,7 +49,7 @@ EXPECTED_COST_BASELINES = f"""
 
 
 def _findings(pairs: str, fall: str) -> str:
-    """Judge each day ``d`` by the days ``e`` that ``pairs`` marks as ``in_week``; ``fall`` names a low spike."""
+    """Classify each day ``d`` by the days ``e`` that ``pairs`` marks as ``in_week``; ``fall`` names a low spike."""
     return f"""
     WITH points AS (SELECT *, CAST(100 * total_cost AS HUGEINT) AS y FROM ({_NUMBERED})),
     pairs AS (

@@ -18,9 +18,10 @@ CSV_DIALECT = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# Times keep their microseconds. Files stay small, because one with line breaks in fields cannot be split.
+_CSV_WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": "250000"}
 
 BI_EXPORT = TableSpec(
     "bi_project_costs",
@@ -37,7 +38,7 @@ BI_EXPORT = TableSpec(
 
 
 def csv_export_of(spec: TableSpec) -> TableSpec:
-    return TableSpec(f"{spec.name}_csv", spec.columns, file_format="csv", options=CSV_DIALECT)
+    return TableSpec(f"{spec.name}_csv", spec.columns, file_format="csv", options=CSV_DIALECT | _CSV_WRITING)
 
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

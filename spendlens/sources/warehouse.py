@@ -75,15 +75,15 @@ class Warehouse:
     def _open(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
             name, folder = f"{self.database}.{spec.name}", self.root / spec.name
+            has_content = bool(folder.names())
+            folder.create()
             # Declared first and pointed at its folder second, the table stays a managed one,
             # so dropping an expired partition frees its storage.
             self.spark.sql(_create_statement(name, spec))
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder.path)}")
             table = Table(self.spark, spec, name, folder.path, self._home / "staged" / spec.name)
-            if folder.exists():
+            if has_content:
                 table.find_partitions()
-            else:
-                folder.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
