@@ -57,6 +57,13 @@ def _etl(spark: SparkSession, args: Namespace) -> None:
     costs.run_cost_etl(feeds, warehouse, now.date(), args.vendor, args.days, now)
 
 
+def _advise(spark: SparkSession, args: Namespace) -> None:
+    """Store savings advice from the whole usage feed and the stored costs."""
+    warehouse, now = Warehouse(spark, args.warehouse), as_utc(args.now)
+    billing = Snapshot(spark, args.data).read(schemas.BILLING_USAGE)
+    costs.run_savings_advice(billing, warehouse.read(schemas.PROJECT_COSTS), warehouse, now.date(), now)
+
+
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Rebuild or refresh the daily and weekly cost summaries."""
     warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.now).date()
@@ -130,6 +137,7 @@ _COMMANDS = {
     "setup": (_setup, "--data --warehouse"),
     "run": (_run, "--data --warehouse --vendor --now --days --jobs"),
     "etl": (_etl, "--data --warehouse --vendor --now --days"),
+    "advise": (_advise, "--data --warehouse --now"),
     "summarise": (_summarise, "--warehouse --now --changed-since"),
     "compact": (_compact, "--warehouse"),
     "apply-requests": (_apply_requests, "--data --warehouse"),

@@ -35,12 +35,14 @@ def _depths(appointments: DataFrame, root: str) -> DataFrame:
     """Shortest paths by repeated relaxation, until no depth improves.
 
     Each admin also keeps a shortcut to one ancestor, which doubles in length with every pass. A chain of n
-    admins therefore takes about log n passes, and no pass holds more than the grants plus a row per admin.
+    admins therefore takes about log n passes; only shortcuts that lead astray bring that closer to n. No
+    pass holds more than the grants plus a row per admin.
     """
-    appointments = written(appointments.distinct())
+    grantors = appointments.selectExpr("user_id AS granted_by", "true AS by_admin").distinct()
+    appointments = written(lookup(appointments.distinct(), grantors, ["granted_by"]))
     state = appointments.groupBy("user_id").agg(
         F.min(F.when(F.col("granted_by") == root, F.lit(1).cast("bigint"))).alias("depth"),
-        F.expr("min(nullif(granted_by, user_id)) AS ancestor"),
+        F.expr("min(granted_by) FILTER (WHERE by_admin AND granted_by != user_id) AS ancestor"),
     )
     span = 1
     while True:

@@ -14,12 +14,15 @@ PRODUCTS = (
 )
 UNKNOWN_TYPE = "Unknown"
 UNKNOWN_TYPE_RATE = "dbu_rate_all_purpose"
-RATES = tuple(rate for _, _, rate in PRODUCTS)
 
 
-def attach_rates(usage: DataFrame, config: DataFrame) -> DataFrame:
-    """Add region and rates, once per active rate-card row of the workspace, or as nulls if it has none."""
-    return usage.join(active_workspaces(config).select("workspace_id", "region", *RATES), "workspace_id", "left")
+def rate_card(config: DataFrame) -> DataFrame:
+    """The ``dbu_rate`` per active row of the workspace configuration and ``compute_type``."""
+    rates = {kind: rate for _, kind, rate in PRODUCTS} | {UNKNOWN_TYPE: UNKNOWN_TYPE_RATE}
+    pairs = ", ".join(f"'{kind}', {rate}" for kind, rate in rates.items())
+    return active_workspaces(config).selectExpr(
+        "workspace_id", "region", f"stack({len(rates)}, {pairs}) AS (compute_type, dbu_rate)"
+    )
 
 
 def classify_products(usage: DataFrame) -> DataFrame:
@@ -28,16 +31,15 @@ def classify_products(usage: DataFrame) -> DataFrame:
     return usage.withColumn("compute_type", F.expr(f"CASE {matches} ELSE '{UNKNOWN_TYPE}' END"))
 
 
-def apply_rates(classified: DataFrame) -> DataFrame:
-    """Replace the three rates by ``dbu_rate``, the one that applies, and add the unrounded ``dbu_cost``."""
-    choices = " ".join(f"WHEN '{kind}' THEN {rate}" for _, kind, rate in PRODUCTS)
+def price_at(billing: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each record once per matching row of ``rates``, or once with nulls, and its unrounded ``dbu_cost``."""
     return (
-        classified.withColumn("dbu_rate", F.expr(f"CASE compute_type {choices} ELSE {UNKNOWN_TYPE_RATE} END"))
+        classify_products(read_tags(billing))
+        .join(rates, ["workspace_id", "compute_type"], "left")
         .withColumn("dbu_cost", F.expr(f"CAST(usage_quantity * dbu_rate AS {UNROUNDED_MONEY})"))
-        .drop(*RATES)
     )
 
 
 def price_usage(billing: DataFrame, config: DataFrame) -> DataFrame:
     """Every raw usage record with its tags, region, compute type, rate and cost. Works on streams too."""
-    return apply_rates(classify_products(attach_rates(read_tags(billing), config)))
+    return price_at(billing, rate_card(config))

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import money_sum
-from spendlens.operators.extraction import active_workspaces, read_tags
-from spendlens.operators.pricing import RATES, apply_rates, classify_products
-from spendlens.operators.skew import lookup
+from spendlens.operators.pricing import price_at, rate_card
 from spendlens.sources.schemas import REJECTED_ROWS
 
 # Each reason for rejection with its condition, in the order in which reasons are reported. Zero is valid.
@@ -72,12 +70,11 @@ def attribution_gaps(billing: DataFrame, config: DataFrame) -> DataFrame:
     """Count every usage record once, per day and workspace, under the first thing that stops it."""
     # A record is valid under some rate-card row exactly if it is valid at the highest rate.
     highest_rates = (
-        active_workspaces(config)
-        .where("workspace_id IS NOT NULL")
-        .groupBy("workspace_id")
-        .agg(*[F.max(column).alias(column) for column in (*RATES, "is_active")])
+        rate_card(config)
+        .groupBy("workspace_id", "compute_type")
+        .agg(F.max("dbu_rate").alias("dbu_rate"), F.lit(True).alias("is_active"))
     )
-    priced = apply_rates(classify_products(lookup(read_tags(billing), highest_rates, ["workspace_id"])))
+    priced = price_at(billing, highest_rates)
     outcome = F.expr(
         f"""CASE WHEN project_id IS NULL THEN 'untagged'
                  WHEN is_active IS NULL THEN 'inactive_workspace'

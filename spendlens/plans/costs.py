@@ -38,15 +38,16 @@ def run_cost_etl(
 ) -> int:
     """Publish the recent costs per project, day, region and compute type, and derive advice from them.
 
-    Returns the number of cost rows published. Older days stay as they are.
+    Returns the number of cost rows published. Older days are neither read nor changed, so clusters that
+    fell silent before them are found only by ``run_savings_advice`` on the whole feed.
     """
     now, first_day = as_utc(now), days_before(as_of, days)
     usage, charges = _validate_feeds(feeds, warehouse, as_of, vendor, days)
     with logged_stage(warehouse, "cost_rollup") as stage:
         costs = _stamped(combine_costs(usage, charges), now)
         stage.rows = _replace_from(warehouse, schemas.COST_ROLLUP, costs, first_day, _BY_PROJECT_RANGES)
-    fresh_costs = warehouse.read(schemas.COST_ROLLUP)
-    run_savings_advice(feeds.read(schemas.BILLING_USAGE), fresh_costs, warehouse, as_of, now)
+    fresh_usage, fresh_costs = feeds.read(schemas.BILLING_USAGE, first_day), warehouse.read(schemas.COST_ROLLUP)
+    run_savings_advice(fresh_usage, fresh_costs, warehouse, as_of, now)
     return stage.rows
 
 

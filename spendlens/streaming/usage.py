@@ -13,6 +13,7 @@ from spendlens.operators.costs import ROLLUP_KEY, usage_totals
 from spendlens.operators.pricing import price_usage
 from spendlens.operators.savings import CLUSTER_KEY, cluster_sightings, is_idle, latest_activity
 from spendlens.operators.validation import USAGE_FAULTS, rejected_usage, without_faults
+from spendlens.session import using_settings
 from spendlens.sources import TableSpec, Warehouse
 from spendlens.sources.schemas import REJECTED_ROWS
 from spendlens.streaming.sinks import AVAILABLE_NOW, Trigger, append_to, for_each_batch, keep_latest
@@ -66,10 +67,12 @@ def track_usage_costs(
         days = clusters.upsert(batch, key)
         totals.replace(clusters.read(days).groupBy(*ROLLUP_KEY).agg(*usage_totals()), days)
 
-    return [
-        for_each_batch(changes, warehouse, LIVE_USAGE_COSTS, store, trigger),
-        append_to(rejected_usage(priced, faults), warehouse, LIVE_REJECTED_USAGE, trigger),
-    ]
+    # Lateness is decided per record, so an empty batch could only evict state, as the next real one does.
+    with using_settings(billing.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return [
+            for_each_batch(changes, warehouse, LIVE_USAGE_COSTS, store, trigger),
+            append_to(rejected_usage(priced, faults), warehouse, LIVE_REJECTED_USAGE, trigger),
+        ]
 
 
 def track_cluster_activity(

@@ -6,7 +6,7 @@ from spendlens.cli import main
 from spendlens.queries.defaults import NOW, VENDOR
 from spendlens.sources import Warehouse, schemas
 from spendlens.streaming.monitoring import LIVE_COST_ALERTS
-from tests.factories import Tables, daily_rows, values
+from tests.factories import Tables, ago, daily_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +14,7 @@ def data(tmp_path_factory):
     folder = tmp_path_factory.mktemp("snapshot")
     tables = Tables(
         workspace_config=[{}],
-        billing_usage=[{"usage_quantity": 7}],
+        billing_usage=[{"usage_quantity": 7, "last_activity_time": ago(days=2)}],
         project_costs=daily_rows("p", [2000], last_day=-10),
         user_permissions=[{"user_id": "root", "permission_level": "admin"}],
         access_requests=[{"requested_by": "root", "target_user": "ann"}],
@@ -30,9 +30,11 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data, tmp_path):
         f"setup --data {data}",
         f"run --data {data} --vendor {VENDOR} {now} --jobs cost_refresh",
         f"summarise {now}",
+        f"advise --data {data} {now}",
         "compact",
         f"apply-requests --data {data}",
         f"security-alerts {now}",
+        f"security-maintenance {now}",
         f"stream cost-alerts --inbox {data}/project_costs.parquet",
         f"export-bi --exports {tmp_path}/exports {now}",
         f"export-csv --exports {tmp_path}/exports",
@@ -42,6 +44,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data, tmp_path):
 
     live, copy = Warehouse(spark, f"{tmp_path}/live"), Warehouse(spark, f"{tmp_path}/copy")
     assert values(live.read(schemas.DAILY_SUMMARY), "total_cost") == [7, 2000]
+    assert values(live.read(schemas.RECOMMENDATIONS), "recommendation_type") == ["cluster_termination"]
     assert values(live.read(schemas.USER_PERMISSIONS), "user_id") == ["ann", "root"]
     assert values(live.read(schemas.SECURITY_ALERTS), "alert_type") == ["excessive_permissions"]
     assert values(live.read(LIVE_COST_ALERTS), "daily_cost") == [2000]
@@ -49,6 +52,12 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data, tmp_path):
     assert values(copy.read(schemas.PROJECT_COSTS)) == values(live.read(schemas.PROJECT_COSTS))
 
 
+def test_the_stored_rate_card_outranks_the_one_beside_the_feeds(spark, data, warehouse):
+    warehouse.load(Tables(workspace_config=[{"dbu_rate_jobs": 10}]), schemas.WORKSPACE_CONFIG)
+    main(f"etl --data {data} --vendor {VENDOR} --now {NOW.date()} --warehouse {warehouse.root.path}".split(), spark)
+    assert values(warehouse.read(schemas.COST_ROLLUP), "dbu_cost") == [70]
+
+
 def test_a_query_takes_its_date_from_the_command_line(spark, data, tmp_path):
     main(f"query compute_breakdown --data {data} --now 2025-09-21 --output {tmp_path}/out".split(), spark)
     assert values(spark.read.parquet(f"{tmp_path}/out"), "total_cost") == [2000]

@@ -3,9 +3,11 @@
 import pytest
 
 from spendlens.queries.defaults import NOW
+from spendlens.sources.schemas import RUN_LOGS, USER_PERMISSIONS
 from spendlens.streaming import monitoring, security, usage
 from spendlens.streaming.feeds import arriving_files, await_all
 from spendlens.streaming.jobs import STREAM_JOBS
+from spendlens.streaming.sinks import every
 from tests.factories import Tables, ago, day, frame, values
 from tests.faults import stopping_at, stopping_mid_overwrite
 
@@ -68,6 +70,33 @@ def test_a_very_late_run_still_changes_its_days_health(deliver, warehouse):
     ]
 
 
+def test_a_limit_on_lateness_drops_the_state_of_closed_days(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for ages in ([30, 7, 0], [30, 7]):
+        frame(RUN_LOGS, *[{"start_time": ago(days=age)} for age in ages]).write.mode("append").parquet(inbox)
+        queries = monitoring.track_run_health(arriving_files(spark, inbox, RUN_LOGS), warehouse, late_days=7)
+        await_all(queries)
+    health = warehouse.read(monitoring.LIVE_RUN_HEALTH)
+    assert values(health, "execution_date", "total_executions") == [(day(-30), 1), (day(-7), 2), (day(0), 1)]
+    assert queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
+def test_a_running_job_outlives_a_rewrite_of_the_table_that_it_consults(spark, warehouse, tmp_path):
+    job, inbox = STREAM_JOBS["access-decisions"], tmp_path / "inbox"
+    inbox.mkdir()
+    warehouse.load(LOOKUPS, USER_PERMISSIONS)
+    queries = job.start(arriving_files(spark, str(inbox), job.feed), warehouse, warehouse, every("200 milliseconds"))
+    try:
+        warehouse.table(USER_PERMISSIONS).replace(LOOKUPS.read(USER_PERMISSIONS))
+        frame(job.feed, {"requested_by": "root", "target_user": "ann"}).write.mode("append").parquet(str(inbox))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert values(warehouse.read(security.LIVE_ACCESS_DECISIONS), "target_user") == ["ann"]
+
+
 def test_an_event_counts_once_whenever_its_copies_arrive(deliver, warehouse):
     export = {"audit_id": "a", "action": "data_export", "accessed_at": ago(days=200)}
     deliver("hourly-access", export, export, {"audit_id": "b"})
