@@ -59,6 +59,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block. The last of overlapping blocks puts back what was there."""
@@ -97,7 +101,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = _until_exit(Folder(spark, Path(tempfile.gettempdir()).as_uri())).path
         if not context.getCheckpointDir():

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendlens.session import checkpointed
+from spendlens.session import checkpointed, is_local, using_settings
 from spendlens.sources import TableSpec, Warehouse
 
 Trigger = Mapping[str, bool | str]
@@ -36,7 +36,8 @@ def for_each_batch(
         if not rows.isEmpty():
             store(rows)
 
-    return _writer(stream, warehouse, spec, trigger).outputMode("update").foreachBatch(on_batch).start()
+    with using_settings(stream.sparkSession, _state_layout(stream.sparkSession)):
+        return _writer(stream, warehouse, spec, trigger).outputMode("update").foreachBatch(on_batch).start()
 
 
 def keep_latest(
@@ -73,6 +74,11 @@ def append_to(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, trigger: T
     return _writer(spec.conform(rows), warehouse, spec, trigger).format("parquet").start(warehouse.table(spec).path)
 
 
+def _state_layout(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged and each writes files per batch, so one machine gets one per core."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
 def _writer(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, trigger: Trigger) -> DataStreamWriter:
     named = rows.writeStream.queryName(f"{warehouse.database}.{spec.name}")
     return named.option("checkpointLocation", warehouse.stream_checkpoint(spec)).trigger(**trigger)
