@@ -53,7 +53,8 @@ def track_usage_costs(
     priced = price_usage(billing, config).withColumn("ingest_day", utc_day("ingested_at"))
     key = [*ROLLUP_KEY, "cluster_id", "event_day"]
     # Event time never runs ahead of arrival, or one record dated in the future would close all other days.
-    event_day = day_start(F.least("usage_date", "ingest_day"))
+    # It also stays clear of the epoch, where the watermark starts and an unset arrival time would lie.
+    event_day = day_start(F.expr("greatest(least(usage_date, ingest_day), DATE'1970-01-02')"))
     changes = (
         without_faults(priced, faults)
         .withColumn("event_day", event_day)

@@ -1,5 +1,7 @@
 """The streaming jobs across late, repeated and reordered deliveries, and across failures."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from spendlens.queries.defaults import NOW
@@ -38,6 +40,11 @@ def test_usage_counts_up_to_seven_days_late_even_after_a_record_from_the_future(
     assert values(rejects, "reasons") == ["negative_quantity,negative_cost", "too_late"]
 
 
+def test_usage_with_an_unset_arrival_time_is_not_lost(deliver, warehouse):
+    deliver("usage-costs", {"ingested_at": datetime.fromtimestamp(0, UTC)})
+    assert values(warehouse.read(usage.LIVE_USAGE_COSTS), "dbu_cost") == [1]
+
+
 def test_a_late_older_record_never_moves_a_clusters_activity_back(deliver, warehouse):
     deliver("cluster-activity", {"workspace_id": None}, {"last_activity_time": ago(days=3)})
     deliver("cluster-activity", *[{"workspace_id": name, "last_activity_time": ago(days=2)} for name in (None, "w")])
