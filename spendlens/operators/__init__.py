@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They take the clock as an argument and store nothing."""
+"""Transformations from DataFrames to DataFrames. They take the clock as an argument and change no table."""

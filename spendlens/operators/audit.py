@@ -10,28 +10,21 @@ from spendlens.functions.dates import instant, midnight, months_before, stamped_
 from spendlens.functions.ids import stable_id
 from spendlens.functions.masking import mask_ip_address, mask_user, mask_user_agent
 from spendlens.functions.statistics import Moments
-from spendlens.operators.frames import spread_by, stack
+from spendlens.operators.frames import stack, unroll
 from spendlens.operators.visibility import principal
 
-_EVENTS_PER_CHUNK = 10_000
-
 
 def read_events(served: Mapping[str, DataFrame], user: str | None, now: datetime, read_id: str) -> DataFrame:
     """A 'dashboard_view' event for each row served from each table, with ids that ``read_id`` determines.
 
-    Only the counts per project are shuffled. They are unrolled in chunks, so a large project's events
-    come from many tasks, and identical rows still get an id each.
+    Only the counts per project are shuffled. Unrolling them numbers the events, so identical rows get an id each.
     """
-    chunks = (
+    counts = (
         stack(rows.select(F.lit(name).alias("resource_type"), "project_id") for name, rows in served.items())
         .groupBy("resource_type", F.col("project_id").alias("resource_id"))
-        .agg(F.count("*").alias("size"))
-        .selectExpr("*", f"explode(sequence(1L, size, {_EVENTS_PER_CHUNK}L)) AS first")
-    )
-    numbered = spread_by(chunks, "resource_type", "resource_id", "first").selectExpr(
-        "*", f"explode(sequence(first, least(first + {_EVENTS_PER_CHUNK - 1}, size))) AS ordinal"
+        .agg(F.count("*").alias("copies"))
     )
-    return numbered.select(
+    return unroll(counts).select(
         stable_id(F.lit(read_id), principal(user), "resource_type", "resource_id", "ordinal").alias("audit_id"),
         principal(user).alias("user_id"),
         F.lit("dashboard_view").alias("action"),

@@ -13,9 +13,20 @@ ROLLUP_KEY = [*PROJECT_DAY, "region", "compute_type"]
 _PLACE = ["workspace_id", "region", "compute_type", "cluster_id"]
 
 
+def condense(usage: DataFrame, *apart: str) -> DataFrame:
+    """Sum the records of a cluster and day that agree in their tags and in ``apart``, and count their ``copies``.
+
+    The functions below give the same results on these sums, and sooner: picking tags makes Spark sort
+    their input, while this step only hashes it.
+    """
+    return usage.groupBy(*PROJECT_DAY, *_PLACE, "environment", "team", *apart).agg(
+        F.sum("dbu_cost").alias("dbu_cost"), F.count("*").alias("copies")
+    )
+
+
 def usage_rollup(usage: DataFrame) -> DataFrame:
     """Unrounded compute cost and distinct clusters per project, day, region and compute type."""
-    totals = _condense(usage).groupBy(*ROLLUP_KEY).agg(*usage_totals(), _tags_of_one_row())
+    totals = usage.groupBy(*ROLLUP_KEY).agg(*usage_totals(), _tags_of_one_row())
     return totals.select("*", "tags.*").drop("tags")
 
 
@@ -52,8 +63,7 @@ def allocate_costs(usage: DataFrame, charges: DataFrame, small_group_rows: int =
     row of its own. A project-day of more than ``small_group_rows`` rows is ranked across many tasks.
     """
     clusters = (
-        _condense(usage)
-        .groupBy(*PROJECT_DAY, *_PLACE)
+        usage.groupBy(*PROJECT_DAY, *_PLACE)
         .agg(money_sum("dbu_cost"), _tags_of_one_row())
         .select(*PROJECT_DAY, *_PLACE, "dbu_cost", "tags.*")
     )
@@ -88,11 +98,6 @@ def _share_charges(rows: DataFrame, days: Groups) -> DataFrame:
     ).withColumn("total_cost", F.expr(f"CAST(dbu_cost + infra_cost AS {MONEY})"))
 
 
-def _condense(usage: DataFrame) -> DataFrame:
-    """Sum the many records of a cluster and day by hashing, since picking tags makes Spark sort its input."""
-    return usage.groupBy(*PROJECT_DAY, *_PLACE, "environment", "team").agg(F.sum("dbu_cost").alias("dbu_cost"))
-
-
 def _tags_of_one_row() -> Column:
     """Environment and team of one and the same row, chosen alike on every run and preferring filled tags."""
     return F.expr("max(struct(environment, team)) AS tags")

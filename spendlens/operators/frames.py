@@ -25,3 +25,14 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
+
+
+def unroll(counted: DataFrame, chunk: int = 10_000) -> DataFrame:
+    """Repeat each row as often as its ``copies`` say, with an ``ordinal`` from 1.
+
+    A large count is first cut into chunks, so that no array is huge and its rows come from many tasks.
+    """
+    chunks = counted.selectExpr("*", f"explode(sequence(1L, copies, {chunk}L)) AS first_copy")
+    few, many = chunks.where("first_copy = 1"), spread_by(chunks.where("first_copy > 1"), "first_copy", "copies")
+    ordinals = f"explode(sequence(first_copy, least(first_copy + {chunk - 1}, copies))) AS ordinal"
+    return few.unionByName(many).selectExpr("* EXCEPT (first_copy, copies)", ordinals)

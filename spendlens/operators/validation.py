@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import money_sum
+from spendlens.operators.costs import condense
+from spendlens.operators.frames import unroll
 from spendlens.operators.pricing import price_at, rate_card
+from spendlens.session import checkpointed
 from spendlens.sources.schemas import REJECTED_ROWS
 
 # Each reason for rejection with its condition, in the order in which reasons are reported. Zero is valid.
@@ -66,6 +69,14 @@ def rejected_rows(priced: DataFrame, sums: DataFrame) -> DataFrame:
     return rejected_usage(priced).unionByName(rejected_charges(sums))
 
 
+def sift_usage(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid usage, condensed, and the faulty records, whole, from a single pass over the feed."""
+    marked = priced.selectExpr("*", f"IF({_any_of(USAGE_FAULTS)}, struct(*), NULL) AS faulty")
+    sifted = checkpointed(condense(marked, "faulty"))
+    faulty = unroll(sifted.where("faulty IS NOT NULL").select("faulty", "copies"))
+    return sifted.where("faulty IS NULL").drop("faulty"), faulty.select("faulty.*")
+
+
 def attribution_gaps(billing: DataFrame, config: DataFrame) -> DataFrame:
     """Count every usage record once, per day and workspace, under the first thing that stops it."""
     # A record is valid under some rate-card row exactly if it is valid at the highest rate.

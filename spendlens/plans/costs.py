@@ -92,13 +92,14 @@ def run_savings_advice(
 def _validate_feeds(
     feeds: TableSource, warehouse: Warehouse, as_of: date, vendor: str, days: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Quarantine what is wrong with the recent usage and charges, and return what is right with them."""
+    """Read the recent usage and charges once, quarantine what is wrong with them and return the rest."""
     first_day = days_before(as_of, days)
     with logged_stage(warehouse, "feed_validation") as stage:
         priced = price_usage(feeds.read(schemas.BILLING_USAGE, first_day), feeds.read(schemas.WORKSPACE_CONFIG))
-        sums = extraction.extract_charges(feeds.read(schemas.INFRA_CHARGES), vendor, as_of, days)
-        stage.rows = _replace_from(warehouse, schemas.REJECTED_ROWS, validation.rejected_rows(priced, sums), first_day)
-    return validation.valid_usage(priced), validation.valid_charges(sums)
+        sums = checkpointed(extraction.extract_charges(feeds.read(schemas.INFRA_CHARGES), vendor, as_of, days))
+        usage, faulty = validation.sift_usage(priced)
+        stage.rows = _replace_from(warehouse, schemas.REJECTED_ROWS, validation.rejected_rows(faulty, sums), first_day)
+    return usage, validation.valid_charges(sums)
 
 
 def _replace_from(

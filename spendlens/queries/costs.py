@@ -66,7 +66,7 @@ def usage_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid usage of all dates, totalled per project, day, region and compute type."""
-    return costs.usage_rollup(usage_pricing(spark, data_dir))
+    return costs.usage_rollup(costs.condense(usage_pricing(spark, data_dir)))
 
 
 def validation_quarantine(spark: SparkSession, data_dir: str, vendor: str = VENDOR) -> DataFrame:
@@ -94,8 +94,8 @@ def infra_daily_rollup(spark: SparkSession, data_dir: str, vendor: str = VENDOR)
 
 def infra_cost_allocation(spark: SparkSession, data_dir: str, vendor: str = VENDOR) -> DataFrame:
     """Cluster-level costs of all dates, with the infrastructure charges shared out to the cent."""
-    allocated = costs.allocate_costs(usage_pricing(spark, data_dir), _valid_charges(spark, data_dir, vendor))
-    return allocated.drop("environment", "team")
+    usage = costs.condense(usage_pricing(spark, data_dir))
+    return costs.allocate_costs(usage, _valid_charges(spark, data_dir, vendor)).drop("environment", "team")
 
 
 def project_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from random import Random
 import pytest
 
 from spendlens.operators import extraction, savings, validation
-from spendlens.operators.costs import allocate_costs, combine_costs
+from spendlens.operators.costs import allocate_costs, combine_costs, usage_rollup
 from spendlens.operators.pricing import price_usage
 from spendlens.operators.series import daily_costs
 from spendlens.queries.defaults import NOW, TODAY, VENDOR
+from spendlens.sources import Snapshot
 from spendlens.sources.schemas import BILLING_USAGE, INFRA_CHARGES, PROJECT_COSTS, WORKSPACE_CONFIG
 from tests.factories import ago, daily_rows, day, frame, values
 
@@ -61,6 +62,19 @@ def test_every_record_is_either_valid_or_rejected_with_its_reasons():
     assert (record["sku_name"], record["tags"]["ProjectID"]) == ("Odd Product", "p")
 
 
+def test_sifting_in_one_pass_loses_no_cost_and_no_copy_of_a_faulty_record(spark, awkward_dir):
+    read = Snapshot(spark, awkward_dir).read
+    usage = price_usage(read(BILLING_USAGE), read(WORKSPACE_CONFIG))
+    valid, faulty = validation.sift_usage(usage)
+
+    def whole_records(rows):
+        texts = values(validation.rejected_usage(rows), "record")
+        return sorted(json.dumps(json.loads(text), sort_keys=True) for text in texts)
+
+    assert values(usage_rollup(valid)) == values(usage_rollup(validation.valid_usage(usage)))
+    assert whole_records(faulty) == whole_records(usage)
+
+
 def test_a_charge_falls_on_the_day_that_is_written_and_unreadable_days_are_left_out():
     readable = ["2025-09-29", "2025-09-29T23:30:00-07:00", "2025-09-29T"]
     unreadable = [None, "", "29/09/2025", "2025-09-29 10:00", "2025-09-29\n", "2025-09-2", "2025-09-31"]
