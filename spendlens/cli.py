@@ -71,7 +71,7 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
     if args.changed_since is None:
         summaries.rebuild_summaries(stored, warehouse, as_of)
     else:
-        days = summaries.changed_days(stored, args.changed_since) | summaries.emptied_days(warehouse)
+        days = summaries.changed_days(stored, args.changed_since) | summaries.unmatched_days(warehouse)
         summaries.refresh_summaries(stored, warehouse, as_of, days)
 
 

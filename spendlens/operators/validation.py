@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import money_sum
@@ -55,26 +55,22 @@ def valid_charges(sums: DataFrame) -> DataFrame:
 
 
 def rejected_usage(priced: DataFrame, faults: Mapping[str, str] = USAGE_FAULTS) -> DataFrame:
-    return _rejects(priced, faults, source="'usage'", origin="workspace_id", cost="dbu_cost")
+    """The faulty usage records as rows of the quarantine table."""
+    return priced.where(_any_of(faults)).select(_usage_reject(faults).alias("reject")).select("reject.*")
 
 
 def rejected_charges(sums: DataFrame) -> DataFrame:
-    return _rejects(
-        sums, CHARGE_FAULTS, source="'infra'", origin="resource_id", cost="infra_cost", usage_quantity="NULL"
-    )
-
-
-def rejected_rows(priced: DataFrame, sums: DataFrame) -> DataFrame:
-    """Both kinds of rejects in one shape, each with its reasons and the whole record as JSON."""
-    return rejected_usage(priced).unionByName(rejected_charges(sums))
+    """The faulty charge sums as rows of the quarantine table."""
+    reject = _reject(CHARGE_FAULTS, source="'infra'", origin="resource_id", cost="infra_cost", usage_quantity="NULL")
+    return sums.where(_any_of(CHARGE_FAULTS)).select(reject.alias("reject")).select("reject.*")
 
 
 def sift_usage(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid usage, condensed, and the faulty records, whole, from a single pass over the feed."""
-    marked = priced.selectExpr("*", f"IF({_any_of(USAGE_FAULTS)}, struct(*), NULL) AS faulty")
-    sifted = checkpointed(condense(marked, "faulty"))
-    faulty = unroll(sifted.where("faulty IS NOT NULL").select("faulty", "copies"))
-    return sifted.where("faulty IS NULL").drop("faulty"), faulty.select("faulty.*")
+    """The valid usage, condensed, and ``rejected_usage``, both from a single pass over the feed."""
+    marked = priced.withColumn("reject", F.when(F.expr(_any_of(USAGE_FAULTS)), _usage_reject(USAGE_FAULTS)))
+    sifted = checkpointed(condense(marked, "reject"))
+    rejects = unroll(sifted.where("reject IS NOT NULL").select("reject.*", "copies")).drop("ordinal")
+    return sifted.where("reject IS NULL").drop("reject"), rejects
 
 
 def attribution_gaps(billing: DataFrame, config: DataFrame) -> DataFrame:
@@ -108,8 +104,13 @@ def _any_of(faults: Mapping[str, str]) -> str:
     return f"({' OR '.join(faults.values())})"
 
 
-def _rejects(rows: DataFrame, faults: Mapping[str, str], **columns: str) -> DataFrame:
+def _usage_reject(faults: Mapping[str, str]) -> Column:
+    return _reject(faults, source="'usage'", origin="workspace_id", cost="dbu_cost")
+
+
+def _reject(faults: Mapping[str, str], **columns: str) -> Column:
+    """A row of the quarantine table as a struct, with the reasons and with the whole record as JSON."""
     reasons = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in faults.items())
-    columns |= {"reasons": f"concat_ws(',', {reasons})", "record": "to_json(struct(*))"}
-    described = rows.where(_any_of(faults)).withColumns({name: F.expr(sql) for name, sql in columns.items()})
-    return REJECTED_ROWS.conform(described)
+    columns |= {"reasons": f"concat_ws(',', {reasons})", "record": "to_json(struct(*), map('timeZone', 'UTC'))"}
+    fields = [f"CAST({columns.get(name, name)} AS {kind}) AS {name}" for name, kind in REJECTED_ROWS.columns.items()]
+    return F.expr(f"struct({', '.join(fields)})")

@@ -69,7 +69,8 @@ def quarantine_history(feeds: TableSource, warehouse: Warehouse, vendor: str) ->
     """Rebuild the quarantine table from the whole of both feeds, and return its number of rows."""
     priced = price_usage(feeds.read(schemas.BILLING_USAGE), feeds.read(schemas.WORKSPACE_CONFIG))
     sums = extraction.sum_charges(feeds.read(schemas.INFRA_CHARGES), vendor)
-    return warehouse.table(schemas.REJECTED_ROWS).replace(validation.rejected_rows(priced, sums))
+    rejects = validation.rejected_usage(priced).unionByName(validation.rejected_charges(sums))
+    return warehouse.table(schemas.REJECTED_ROWS).replace(rejects)
 
 
 def run_savings_advice(
@@ -97,8 +98,9 @@ def _validate_feeds(
     with logged_stage(warehouse, "feed_validation") as stage:
         priced = price_usage(feeds.read(schemas.BILLING_USAGE, first_day), feeds.read(schemas.WORKSPACE_CONFIG))
         sums = checkpointed(extraction.extract_charges(feeds.read(schemas.INFRA_CHARGES), vendor, as_of, days))
-        usage, faulty = validation.sift_usage(priced)
-        stage.rows = _replace_from(warehouse, schemas.REJECTED_ROWS, validation.rejected_rows(faulty, sums), first_day)
+        usage, rejected_usage = validation.sift_usage(priced)
+        rejects = rejected_usage.unionByName(validation.rejected_charges(sums))
+        stage.rows = _replace_from(warehouse, schemas.REJECTED_ROWS, rejects, first_day)
     return usage, validation.valid_charges(sums)
 
 

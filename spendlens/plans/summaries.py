@@ -23,9 +23,9 @@ def changed_days(costs: DataFrame, since: datetime) -> set[date]:
     return {row.usage_date for row in changed.select("usage_date").distinct().collect()}
 
 
-def emptied_days(warehouse: Warehouse) -> set[date]:
-    """The summarised days that the stored cost table no longer has. No row is left to announce them."""
-    return warehouse.table(DAILY_SUMMARY).days() - warehouse.table(PROJECT_COSTS).days()
+def unmatched_days(warehouse: Warehouse) -> set[date]:
+    """The days that no changed row announces: those never summarised, and those whose costs are gone."""
+    return warehouse.table(DAILY_SUMMARY).days() ^ warehouse.table(PROJECT_COSTS).days()
 
 
 def refresh_summaries(

@@ -65,14 +65,9 @@ def test_every_record_is_either_valid_or_rejected_with_its_reasons():
 def test_sifting_in_one_pass_loses_no_cost_and_no_copy_of_a_faulty_record(spark, awkward_dir):
     read = Snapshot(spark, awkward_dir).read
     usage = price_usage(read(BILLING_USAGE), read(WORKSPACE_CONFIG))
-    valid, faulty = validation.sift_usage(usage)
-
-    def whole_records(rows):
-        texts = values(validation.rejected_usage(rows), "record")
-        return sorted(json.dumps(json.loads(text), sort_keys=True) for text in texts)
-
+    valid, rejects = validation.sift_usage(usage)
     assert values(usage_rollup(valid)) == values(usage_rollup(validation.valid_usage(usage)))
-    assert whole_records(faulty) == whole_records(usage)
+    assert values(rejects) == values(validation.rejected_usage(usage))
 
 
 def test_a_charge_falls_on_the_day_that_is_written_and_unreadable_days_are_left_out():

@@ -88,7 +88,7 @@ def test_a_summary_refresh_rewrites_only_the_touched_days_and_weeks(warehouse):
 
     late = {"usage_date": day(-3), "total_cost": 100}
     costs = warehouse.load(Tables(project_costs=[*old[:-1], late]), schemas.PROJECT_COSTS).read(schemas.PROJECT_COSTS)
-    days = summaries.changed_days(costs, ago(hours=1)) | summaries.emptied_days(warehouse)
+    days = summaries.changed_days(costs, ago(hours=1)) | summaries.unmatched_days(warehouse)
     summaries.refresh_summaries(costs, warehouse, TODAY, days)
 
     assert days == {day(-3), day(0)}
