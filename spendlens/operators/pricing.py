@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import UNROUNDED_MONEY
 from spendlens.operators.extraction import active_workspaces, read_tags
+from spendlens.operators.skew import broadcast_if_small
 
 # Text to find in a product name, the compute type it means and its rate column. The first match wins.
 PRODUCTS = (
@@ -35,7 +36,7 @@ def price_at(billing: DataFrame, rates: DataFrame) -> DataFrame:
     """Each record once per matching row of ``rates``, or once with nulls, and its unrounded ``dbu_cost``."""
     return (
         classify_products(read_tags(billing))
-        .join(rates, ["workspace_id", "compute_type"], "left")
+        .join(broadcast_if_small(rates), ["workspace_id", "compute_type"], "left")
         .withColumn("dbu_cost", F.expr(f"CAST(usage_quantity * dbu_rate AS {UNROUNDED_MONEY})"))
     )
 

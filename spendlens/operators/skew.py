@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from spendlens.session import checkpointed, written
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = 64 * 2**20) -> DataFrame:
+    """Mark ``rows`` for broadcast if they measure at most ``max_bytes`` as JSON; else they are shuffled."""
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join detail ``rows`` to a ``summary`` that has one row per key. Null matches null.
 
@@ -26,7 +32,7 @@ def measured_lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], ho
 
     Judging by an estimate, Spark would shuffle all the rows before it found the summary to be small.
     """
-    return lookup(rows, written(summary), keys, how)
+    return lookup(rows, broadcast_if_small(written(summary)), keys, how)
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,7 @@ def per_group(
     large = rows.groupBy(*keys).count().where(F.col("count") > small_group_rows).drop("count")
     if large.isEmpty():
         return calculate(rows, SmallGroups(keys))
-    large = written(large)
+    large = broadcast_if_small(written(large))
     in_small_groups = lookup(rows, large, keys, "left_anti")
     in_large_groups = written(lookup(rows, large, keys, "left_semi"))
     return calculate(in_small_groups, SmallGroups(keys)).unionByName(calculate(in_large_groups, LargeGroups(keys)))

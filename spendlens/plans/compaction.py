@@ -17,7 +17,7 @@ def compact(table: Table, rows_per_file: int = 2_000_000, days: Iterable[Day] |
     """Rewrite ``days`` (default: all) of a partitioned table into the fewest files of ``rows_per_file``.
 
     A day's files hold consecutive ranges of the table's sort order, so reading one project opens only the
-    files that it needs. Each file is written by its own task, however large the day or the project.
+    files that it needs. The files are spread over all tasks, however large the day or the project.
     """
     if not (table.spec.day_column and table.spec.order_by):
         raise ValueError(f"{table.spec.name} needs a partition date and a sort order to be compacted.")

@@ -49,10 +49,13 @@ class Warehouse:
         return table
 
     def load(self, source: TableSource, *specs: TableSpec) -> "Warehouse":
-        """Give tables their initial content. Once a table's load has succeeded, it is never repeated."""
+        """Give tables their initial content, once. A table that was filled in another way keeps its rows."""
 
         def load_table(spec: TableSpec) -> None:
-            self.table(spec).replace(source.read(spec))
+            table, begun = self.table(spec), self._home / "loading" / spec.name
+            if begun.exists() or not (self.root / spec.name).names():
+                begun.create()
+                table.replace(source.read(spec))
             (self._loaded / spec.name).create()
 
         side_by_side(self.spark, load_table, [spec for spec in specs if not self.is_loaded(spec)])

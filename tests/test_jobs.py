@@ -38,6 +38,22 @@ def test_setting_up_again_keeps_what_jobs_have_changed_since(spark, warehouse):
     assert warehouse.read(schemas.USER_PERMISSIONS).count() == 2
 
 
+def test_a_first_load_finishes_its_own_work_but_never_overwrites_that_of_a_job(warehouse):
+    initial = Tables(project_costs=[{"total_cost": 1}], anomalies=[{}, {}])
+    warehouse.table(schemas.PROJECT_COSTS).append(frame(schemas.PROJECT_COSTS, {"total_cost": 2}))
+    with stopping_at(schemas.ANOMALIES, "drop_days"):
+        warehouse.load(initial, schemas.ANOMALIES)
+    warehouse.load(initial, schemas.PROJECT_COSTS, schemas.ANOMALIES)
+    assert values(warehouse.read(schemas.PROJECT_COSTS), "total_cost") == [2]
+    assert warehouse.read(schemas.ANOMALIES).count() == 2
+
+
+def test_empty_feeds_leave_empty_tables_with_their_columns(warehouse):
+    assert run_cost_etl(Tables(), warehouse, TODAY, VENDOR) == 0
+    for spec in (schemas.COST_ROLLUP, schemas.REJECTED_ROWS, schemas.RECOMMENDATIONS):
+        assert warehouse.read(spec).isEmpty() and warehouse.read(spec).columns == list(spec.columns)
+
+
 def test_stages_log_their_rows_and_a_failure_is_logged_before_it_is_raised(spark, warehouse, tmp_path):
     run_extraction(FEEDS, warehouse, TODAY, VENDOR)
     with pytest.raises(AnalysisException):

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from spendlens.operators.skew import LargeGroups, SmallGroups, lookup
+from spendlens.operators.skew import LargeGroups, SmallGroups, broadcast_if_small, lookup
 from spendlens.queries.index import all_queries
 from spendlens.session import shared_folder, using_settings
 from tests.factories import values
@@ -28,6 +28,14 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, capsys, how
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, capsys, max_bytes, join):
+    rates = spark.range(3).selectExpr("id", "repeat('x', 1000) AS region")
+    with using_settings(spark, _AS_IF_LARGE):
+        spark.range(10).join(broadcast_if_small(rates, max_bytes), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_positions_in_large_groups_equal_those_from_a_window(spark):
     rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value", "nullif(least(id % 9, 3), 0) AS key")
     with using_settings(spark, _AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
