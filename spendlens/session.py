@@ -10,6 +10,7 @@ from contextlib import contextmanager, suppress
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
@@ -26,6 +27,7 @@ _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 _lock = threading.Lock()
 # Per session and setting: the number of open ``using_settings`` blocks, and the value before the first.
 _overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_step_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,7 +62,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this program's own JVM, and so see its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
@@ -126,9 +129,17 @@ def written(rows: DataFrame) -> DataFrame:
     Loops need this: a checkpoint inherits the size estimate of its plan, which every self-join squares.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(Folder(spark, scratch_path(spark, "step")))
+    rows.write.parquet(folder.path, mode="append")
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _step_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk space of results of ``written`` that nothing will read again."""
+    for table in tables:
+        _step_folders.pop(table).remove()
 
 
 @cache
