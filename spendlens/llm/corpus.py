@@ -34,6 +34,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def words_of(text: Column | str, separators: str) -> Column:
+    """The runs of characters other than ``separators``, which are given as in a character class."""
+    return F.regexp_extract_all(text, F.lit(f"[^{separators}]+"), 0)
+
+
 def without_positions(items: Column, positions: Column) -> Column:
     """The array ``items`` without the elements at ``positions``, which count from 0. Takes linear time."""
     kept = F.array_except(F.transform(items, lambda _, position: position), positions)
@@ -67,3 +72,12 @@ def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
     if "n_chars" in columns.names:
         row = row.withField("n_chars", F.length("new_text").cast(columns["n_chars"].dataType))
     return rows.select("row", text.alias("new_text")).select(row.alias("row")).select("row.*")
+
+
+def without_words(rows: DataFrame, positions: Column, separators: str) -> DataFrame:
+    """``with_new_text`` without the words at ``positions``, if there are any, and the separators that follow each."""
+    text, is_cut = F.col("row.text"), F.isnotnull("positions")
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
+    rows = rows.withColumn("positions", positions).withColumn("pieces", F.when(is_cut, pieces))
+    rest = F.array_join(without_positions(F.col("pieces"), F.col("positions")), "")
+    return with_new_text(rows, F.when(is_cut, F.concat(F.regexp_extract(text, f"^[{separators}]*", 0), rest)).otherwise(text))

@@ -48,16 +48,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 def cut_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """All rows and columns of ``docs``, without each hit word and the separators that follow it."""
     hits = _overlap(docs, benchmark, rule).where("n_hit > 0").select(*KEY, "hit_words")
-    text, has_hits = F.col("row.text"), F.isnotnull("hit_words")
-    pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
-    rows = corpus.with_findings(docs, hits).withColumn("pieces", F.when(has_hits, pieces))
-    rest = F.array_join(corpus.without_positions(F.col("pieces"), F.col("hit_words")), "")
-    cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), rest)
-    return corpus.with_new_text(rows, F.when(has_hits, cut).otherwise(text))
+    return corpus.without_words(corpus.with_findings(docs, hits), F.col("hit_words"), _SEPARATORS)
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(corpus.ascii_lower(corpus.or_empty(text)), F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return corpus.words_of(corpus.ascii_lower(corpus.or_empty(text)), _SEPARATORS)
 
 
 def _hash_of(words: str, start: Column, count: int) -> Column:
