@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import (
     decontamination,
+    html_extraction,
     language_id,
     line_dedup,
     packing,
+    personal_data,
+    personal_patterns,
     simhash,
+    substring_dedup,
     url_filter,
 )
 from spendlens.llm.corpus import read_table
@@ -67,12 +71,42 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "n_lines", "n_dropped", _sha256("kept_text").alias("kept_sha256"))
 
 
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passage of 50 words or more that an earlier document has too, exactly or nearly, and its place in both."""
+    return substring_dedup.repeated_passages(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of what the patterns find, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span.base)
+    return personal_data.find_spans(docs, personal_data.train(docs)).select(
+        "doc_id",
+        *map(count_of, personal_patterns.KINDS),
+        _sha256(listed(base)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and the least id that steps of up to two bits can reach."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, without whatever surrounds it."""
+    texts = html_extraction.main_texts(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and its share. A quarter of the documents is held out of training, to judge by."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
