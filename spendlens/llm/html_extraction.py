@@ -31,14 +31,15 @@ from spendlens.operators.skew import measured_lookup
 class Repetition:
     """A repeat has ``min_tokens`` tokens and occurs on ``min_pages`` pages. A token is a word or the start of a block.
 
-    ``most`` is the share of a block's tokens that repeats must cover, of a slot's text that must be so covered, and
-    of the pages, ``min_sitewide_pages`` at least, that a sitewide block is on.
+    ``most`` is the share of a block's tokens that repeats must cover, and of a slot's text that must be so covered.
+    A block is sitewide if it is on ``sitewide_share`` of the pages, and on ``min_sitewide_pages`` at least.
     """
 
     min_tokens: int = 8
     min_pages: int = 2
-    min_sitewide_pages: int = 5
     most: float = 0.8
+    sitewide_share: float = 0.9
+    min_sitewide_pages: int = 10
     shard_bytes: int = 4 * 2**20
 
 
@@ -91,5 +92,5 @@ def _coverage(pages: list[Page], repetition: Repetition) -> list[np.ndarray]:
         in_repeat = covered(np.flatnonzero(n_pages >= min_pages), repetition.min_tokens, len(tokens))
         return (np.add.reduceat(in_repeat, starts, dtype=np.int64) >= repetition.most * lengths)[is_block]
 
-    most_pages = max(repetition.min_sitewide_pages, repetition.most * len(pages))
+    most_pages = max(repetition.min_sitewide_pages, repetition.sitewide_share * len(pages))
     return [covered_blocks(repetition.min_pages), covered_blocks(most_pages)]
