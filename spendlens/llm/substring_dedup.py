@@ -1,7 +1,7 @@
 """Passages that recur across documents, exactly or nearly, found through compact windows.
 
 1. Under each of several hash functions, a document's subsequences are grouped into compact windows by their min-hash.
-2. Each window is linked to the first one with the same min-hash, so a group of ``n`` makes ``n - 1`` links.
+2. Each window is linked to one earlier window with the same min-hash, so a group of ``n`` makes ``n - 1`` links.
 3. An interval join finds where a document's subsequences agree with one source under enough hash functions.
 4. Only those excerpts are fetched and aligned. What is reported has been verified on the shingles themselves.
 5. A subsequence that fails against its source may still equal another that failed. Those are grouped by their hash.
@@ -18,20 +18,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendlens.llm import corpus
+from spendlens.llm import corpus, window_joins
 from spendlens.llm.alignment import Passage, align
 from spendlens.llm.batches import portions
 from spendlens.llm.compact_windows import compact_windows, permuted, run_hashes, shingle_hashes
 from spendlens.llm.corpus import KEY
-from spendlens.operators.skew import broadcast_if_small, lookup
-from spendlens.session import release
+from spendlens.operators.skew import broadcast_if_small
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _PASSAGE = pa.struct([(name, pa.float64() if name == "similarity" else pa.int32()) for name in Passage._fields])
+_EXCERPTS = pa.schema(dict.fromkeys(KEY, pa.int64()) | {"start": pa.int32(), "end": pa.int32(), "excerpt": pa.string()})
 _VERIFIED = pa.schema(
     [(name, pa.int64()) for name in (*KEY, "source_doc_id")]
     + [("start", pa.int32()), ("source_start", pa.int32()), ("passages", pa.list_(_PASSAGE))]
@@ -66,10 +66,9 @@ def repeated_passages(docs: DataFrame, resemblance: Resemblance = Resemblance())
     as ``source_doc_id``, ``source_start`` and ``source_end``, and their ``similarity``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    make_windows = partial(_windows, resemblance=resemblance)
-    windows = corpus.staged(texts.mapInArrow(make_windows, "signature long, doc_id long, first int, last int"))
-    candidates = corpus.staged(_candidates(_linked_to_first(windows), resemblance))
-    release(windows)
+    linked = window_joins.links(texts, partial(_windows, resemblance=resemblance))
+    overlaps = window_joins.overlaps(linked, resemblance.min_collisions, max_gap=resemblance.min_words)
+    candidates = corpus.staged(_in_words(overlaps, resemblance))
     verify = partial(_verified, resemblance=resemblance)
     verified = corpus.staged(_with_excerpts(candidates, texts).mapInArrow(verify, from_arrow_schema(_VERIFIED)))
     near = verified.withColumn("found", F.explode("passages")).selectExpr(
@@ -91,67 +90,31 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return corpus.without_words(corpus.with_findings(docs, cuts), corpus.positions_in(F.col("spans")), _WHITE_SPACE)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
-    """Each compact window as its ``signature`` and the ``first`` to ``last`` start of its shortest subsequences.
+def _windows(batch: pa.RecordBatch, resemblance: Resemblance) -> Iterator[np.ndarray]:
+    """Each compact window as its min-hash and the starts of its shortest subsequences.
 
     Longer passages are chains of those. Under one hash function these intervals tile the document.
     """
     width = resemblance.width
-    for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
+    for rows in (batch[part] for part in portions(batch["text"])):
         texts = [shingle_hashes(text, resemblance.shingle_words) for text in rows["text"].to_pylist()]
         ends = np.cumsum([0, *map(len, texts)])
         tokens, barriers = np.insert(np.concatenate(texts), ends, 0), ends + np.arange(len(ends))
+        found = []
         for number in range(resemblance.hashes):
             hashes = permuted(tokens, number)
             left, centre, right = compact_windows(hashes, barriers, width)
             owner = np.searchsorted(barriers, centre) - 1
             starts = np.array([np.maximum(left, centre - width + 1), np.minimum(centre, right - width + 1)])
-            first, last = (starts - barriers[owner] - 1).astype(np.int32)
-            signature, doc_id = hashes[centre].view(np.int64), rows["doc_id"].take(owner)
-            yield pa.record_batch({"signature": signature, "doc_id": doc_id, "first": first, "last": last})
+            fields = [hashes[centre].view(np.int64), rows["doc_id"].to_numpy()[owner], *(starts - barriers[owner] - 1)]
+            found.append(np.rec.fromarrays(fields, window_joins.WINDOW))
+        yield np.concatenate(found)
 
 
-def _linked_to_first(intervals: DataFrame) -> DataFrame:
-    """The intervals whose signature an earlier document has, with ``source_doc_id`` and the ``source`` interval.
-
-    Groups are reduced on the map side and joined back, so that a signature may be in any number of documents.
-    """
-    shared = (
-        intervals.groupBy("signature")
-        .agg(F.min("doc_id").alias("source_doc_id"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    members = corpus.staged(lookup(intervals, shared, ["signature"], "inner"))
-    earliest = F.min(F.struct("first", "last")).alias("source")
-    sources = members.where("doc_id = source_doc_id").groupBy("signature").agg(earliest)
-    return lookup(members.where("doc_id != source_doc_id"), sources, ["signature"], "inner")
-
-
-def _candidates(links: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The interval join, as a sweep along each document and source: the depth is the number of hashes that agree.
-
-    Intervals less than a passage apart form one excerpt, which is a candidate if it is deep enough anywhere.
-    """
-    along = Window.partitionBy("doc_id", "source_doc_id").orderBy("position", "step", "source")
-    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = F.col("position") - F.lag("position").over(along)
-    after_gap = (F.col("step") == 1) & (F.col("depth") == 1) & (F.col("gap") > resemblance.min_words)
-    return (
-        links.selectExpr("doc_id", "source_doc_id", "source", "stack(2, first, 1, last + 1, -1) AS (position, step)")
-        .withColumns({"depth": F.sum("step").over(so_far), "gap": gap})
-        .withColumn("excerpt", F.count_if(after_gap).over(so_far))
-        .groupBy("doc_id", "source_doc_id", "excerpt")
-        .agg(
-            F.max("depth").alias("collisions"),
-            F.min("position").alias("start"),
-            (F.max("position") - 1 + resemblance.min_words).alias("end"),
-            F.min("source.first").alias("source_start"),
-            (F.max("source.last") + resemblance.min_words).alias("source_end"),
-        )
-        .where(F.col("collisions") >= resemblance.min_collisions)
-        .drop("excerpt", "collisions")
-    )
+def _in_words(overlaps: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """From the first and last start of the shortest subsequences to the words that they span."""
+    terms = ("{0}doc_id", "{0}first AS {0}start", "{0}last + {1} AS {0}end")
+    return overlaps.selectExpr(*[term.format(side, resemblance.min_words) for side in ("", "source_") for term in terms])
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -159,17 +122,26 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     place = ["doc_id", "start", "end"]
     source_place = [f"source_{name}" for name in place]
     wanted = candidates.select(place).union(candidates.select(source_place))
-    spans = corpus.staged(wanted.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    spans = corpus.staged(wanted.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans")))
     excerpts = corpus.staged(
         texts.join(broadcast_if_small(spans), "doc_id")
-        .select(*corpus.key_columns(), "spans", corpus.words_of("text", _WHITE_SPACE).alias("words"))
-        .select(*KEY, "words", F.inline("spans"))
+        .select(*corpus.key_columns(), "text", "spans")
+        .mapInArrow(_excerpts, from_arrow_schema(_EXCERPTS))
         .groupBy(place)
-        .agg(F.expr("max(struct(text_hash, array_join(slice(words, start + 1, end - start), ' ') AS excerpt)) AS cut"))
+        .agg(F.max(F.struct("text_hash", "excerpt")).alias("cut"))
         .select(*place, "cut.*")
     )
     of_sources = excerpts.select(*place, "excerpt").toDF(*source_place, "source_excerpt")
-    return candidates.join(excerpts, place).join(of_sources, source_place)
+    return candidates.join(of_sources, source_place).join(excerpts, place)
+
+
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[part].to_pylist() for batch in batches for part in portions(batch["text"])):
+        cut = []
+        for row in rows:
+            words = row["text"].encode().split()
+            cut += [row | {"start": start, "end": end, "excerpt": b" ".join(words[start:end])} for start, end in row["spans"]]
+        yield pa.RecordBatch.from_pylist(cut, _EXCERPTS)
 
 
 def _verified(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
@@ -187,18 +159,16 @@ def _verified(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> It
         yield pa.RecordBatch.from_pylist(rows, _VERIFIED)
 
 
+def _failed_windows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Each failed subsequence as a window of its own, whose signature is its hash."""
+    owner = batch["failed_starts"].value_parent_indices()
+    starts = batch["start"].take(owner).to_numpy() + batch["failed_starts"].flatten().to_numpy()
+    fields = [batch["failed_hashes"].flatten(), batch["doc_id"].take(owner), starts, starts]
+    yield np.rec.fromarrays(fields, window_joins.WINDOW).view(np.ndarray)
+
+
 def _equal_among_failed(verified: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Exact passages among the failed subsequences: consecutive starts that follow one source step by step."""
-    failed = verified.select(*KEY, "start", F.inline(F.arrays_zip("failed_starts", "failed_hashes"))).selectExpr(
-        *KEY, "failed_hashes AS signature", "start + failed_starts AS first", "start + failed_starts AS last"
-    )
-    diagonal = [*KEY, "source_doc_id", "shift"]
-    return (
-        _linked_to_first(failed)
-        .withColumn("shift", F.col("source.first") - F.col("first"))
-        .withColumn("run", F.col("first") - F.dense_rank().over(Window.partitionBy(diagonal).orderBy("first")))
-        .groupBy(*diagonal, "run")
-        .agg(F.min("first").alias("start"), (F.max("first") + resemblance.min_words).alias("end"))
-        .selectExpr("* EXCEPT (shift, run)", "start + shift AS source_start", "end + shift AS source_end")
-        .withColumn("similarity", F.lit(1.0))
-    )
+    linked = window_joins.links(verified.drop("passages"), _failed_windows)
+    equal = _in_words(window_joins.overlaps(linked, min_depth=1, max_gap=0, in_step=True), resemblance)
+    return equal.join(verified.select(*KEY).distinct(), "doc_id").withColumn("similarity", F.lit(1.0))
