@@ -27,18 +27,19 @@ def fingerprints(rows: DataFrame, text_columns: Sequence[str] = ("text",), size:
 
     Other columns pass through. Nothing is shuffled, and equal texts in nearby rows are parsed once.
     """
+    places = [rows.columns.index(name) for name in text_columns]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch[text_columns[0]]):
-                signed, signature = batch[part], cache(partial(_signature, size=size))
-                for name in text_columns:
-                    values = pa.array([signature(text or "") for text in signed[name].to_pylist()], pa.list_(pa.int32()))
-                    signed = signed.set_column(signed.schema.get_field_index(name), name, values)
-                yield signed
-
-    signatures = {name: F.lit(None).cast("array<int>") for name in text_columns}
-    return rows.mapInArrow(sign, rows.withColumns(signatures).schema)
+        for some in (batch[part] for batch in batches for part in portions(batch[places[0]])):
+            columns, signature = some.columns, cache(partial(_signature, size=size))
+            for place in places:
+                columns[place] = pa.array([signature(text or "") for text in some[place].to_pylist()], pa.list_(pa.int32()))
+            yield pa.record_batch(columns, some.schema.names)
+
+    # Columns travel by position, since not every name survives the trip to Python.
+    plain = rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
+    signatures = {plain.columns[place]: F.lit(None).cast("array<int>") for place in places}
+    return plain.mapInArrow(sign, plain.withColumns(signatures).schema).toDF(*rows.columns)
 
 
 def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SIZE) -> Column:
