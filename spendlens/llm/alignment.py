@@ -1,6 +1,5 @@
 """Verification of a candidate: which passages of one excerpt really are near copies of passages of another."""
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,21 +19,31 @@ class Passage(NamedTuple):
     similarity: float
 
 
-def align(tokens: np.ndarray, source: np.ndarray, width: int, min_similarity: float) -> Iterator[Passage]:
+def align(tokens: np.ndarray, source: np.ndarray, width: int, min_similarity: float) -> tuple[list[Passage], np.ndarray]:
     """Passages of ``width`` tokens or more on both sides that begin and end with shared tokens and are similar enough.
 
-    Subsequences of ``width`` that have enough tokens of the source are merged. A stretch that fails as a whole draws
-    on several places of the source, and is split where it jumps furthest.
+    Also says, for each subsequence of ``width``, whether it lies in a passage and would be one without its context.
     """
+    settled = np.zeros(max(len(tokens) - width + 1, 0), bool)
     if min(len(tokens), len(source)) < width:
-        return
+        return [], settled
     if np.array_equal(tokens, source):
-        yield Passage(0, len(tokens), 0, len(tokens), 1.0)
-        return
+        return [Passage(0, len(tokens), 0, len(tokens), 1.0)], ~settled
     places = _places(tokens, source, width)
     shared_before = np.concatenate([[0], np.cumsum(places >= 0)])
-    enough = math.ceil(2 * min_similarity / (1 + min_similarity) * width - 1e-9)
-    dense = covered(np.flatnonzero(shared_before[width:] - shared_before[:-width] >= enough), width, len(tokens))
+    shared = shared_before[width:] - shared_before[:-width]
+    dense = covered(np.flatnonzero(shared / (2 * width - shared) >= min_similarity), width, len(tokens))
+    passages = list(_passages(tokens, source, places, dense, width, min_similarity))
+    for passage in passages:
+        settled[passage.start : passage.end - width + 1] = True
+    first, span = places[: len(settled)], places[width - 1 :] - places[: len(settled)] + 1
+    return passages, settled & (first >= 0) & (span >= width) & (shared >= min_similarity * (width + span - shared))
+
+
+def _passages(
+    tokens: np.ndarray, source: np.ndarray, places: np.ndarray, dense: np.ndarray, width: int, min_similarity: float
+) -> Iterator[Passage]:
+    """A ``dense`` stretch that fails as a whole draws on several places of the source, and is split where it jumps."""
     stretches = np.flatnonzero(np.diff(dense, prepend=False, append=False)).reshape(-1, 2)
     pending = [start + np.flatnonzero(places[start:end] >= 0) for start, end in stretches]
     while pending:

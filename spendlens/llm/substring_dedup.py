@@ -43,8 +43,8 @@ _VERIFIED = pa.schema(
 class Resemblance:
     """Passages have ``min_words`` words, and sets of shingles whose Jaccard similarity is ``min_similarity``.
 
-    Candidates agree under ``min_collisions`` of the ``hashes``. By default, exact copies always do, and the shortest
-    and least similar passages do with a probability of 0.993.
+    Candidates agree under ``min_collisions`` of the ``hashes``. Exact copies agree under all. By default the shortest
+    and least similar passages agree under enough with a probability of 0.993.
     """
 
     min_words: int = 50
@@ -80,7 +80,9 @@ def repeated_passages(docs: DataFrame, resemblance: Resemblance = Resemblance())
         f"source_start + found.source_end + {resemblance.shingle_words - 1} AS source_end",
         "found.similarity",
     )
-    return near.unionByName(_equal_among_failed(verified, resemblance))
+    is_known = F.expr("exact.doc_id = near.doc_id AND exact.start >= near.start AND exact.end <= near.end")
+    exact = _equal_among_failed(verified, resemblance).alias("exact").join(near.alias("near"), is_known, "left_anti")
+    return near.unionByName(exact)
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -145,17 +147,18 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
-    """Per candidate: its ``passages``, and the starts and hashes of the shortest subsequences outside them."""
-    width = resemblance.width
+    """Per candidate: its ``passages``, and the starts and hashes of the shortest subsequences that failed.
+
+    A document's repeat of itself is no passage, but a later document may copy just that occurrence. So all of it fails.
+    """
     for rows in (batch[part].to_pylist() for batch in batches for part in portions(batch["excerpt"])):
         for row in rows:
-            tokens, source = (shingle_hashes(row[name], resemblance.shingle_words) for name in ("excerpt", "source_excerpt"))
-            passages = list(align(tokens, source, width, resemblance.min_similarity))
-            hashes = run_hashes(tokens, width).view(np.int64)
-            failed = np.ones(len(hashes), bool)
-            for passage in passages:
-                failed[passage.start : passage.end - width + 1] = False
-            row.update(passages=passages, failed_starts=np.flatnonzero(failed).tolist(), failed_hashes=hashes[failed])
+            other = "" if row["source_doc_id"] == row["doc_id"] else row["source_excerpt"]
+            tokens, source = (shingle_hashes(text, resemblance.shingle_words) for text in (row["excerpt"], other))
+            passages, settled = align(tokens, source, resemblance.width, resemblance.min_similarity)
+            hashes = run_hashes(tokens, resemblance.width).view(np.int64)
+            failed = np.flatnonzero(~settled).astype(np.int32)
+            row.update(passages=passages, failed_starts=failed, failed_hashes=hashes[failed])
         yield pa.RecordBatch.from_pylist(rows, _VERIFIED)
 
 
@@ -171,4 +174,5 @@ def _equal_among_failed(verified: DataFrame, resemblance: Resemblance) -> DataFr
     """Exact passages among the failed subsequences: consecutive starts that follow one source step by step."""
     linked = window_joins.links(verified.drop("passages"), _failed_windows)
     equal = _in_words(window_joins.overlaps(linked, min_depth=1, max_gap=0, in_step=True), resemblance)
-    return equal.join(verified.select(*KEY).distinct(), "doc_id").withColumn("similarity", F.lit(1.0))
+    across = equal.where("doc_id != source_doc_id").withColumn("similarity", F.lit(1.0))
+    return across.join(verified.select(*KEY).distinct(), "doc_id")

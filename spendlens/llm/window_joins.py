@@ -30,7 +30,7 @@ WindowSource = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
 
 def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
-    """Link each window of the ``rows`` to one with its signature in an earlier document, if there is one.
+    """Link each window of the ``rows`` to an earlier one with its signature, if there is one.
 
     That is the first of them, except that a signature in very many documents has a *hub*, which is early among them.
     Windows after the hub link to it from whichever bucket they are dealt to, and only the few others have to meet.
@@ -52,7 +52,7 @@ def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
         sources[follows_hub] = own_hubs
         pairs = np.empty(len(windows), _LINK)
         pairs["copy"], pairs["source"] = windows[_PLACE], sources[_PLACE]
-        pairs = pairs.compress(windows["doc_id"] != sources["doc_id"])
+        pairs = pairs.compress(pairs["copy"] != pairs["source"])
         return pa.table(_packed(pairs, pairs["copy"]["doc_id"], buckets))
 
     return rows.mapInArrow(by_signature, _PACKED).groupBy("bucket").applyInArrow(link, _PACKED)
