@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from enum import IntEnum
 from itertools import accumulate
 
-from spendlens.llm.html_blocks import GROUPINGS, HEADINGS, PARAGRAPHS, Block, Element, Page
+from spendlens.llm.html_blocks import CELLS, GROUPINGS, HEADINGS, PARAGRAPHS, Block, Element, Page
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
@@ -22,9 +22,14 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
 
+# The share of link text from which a block is navigation. An article's own paragraphs may have many links.
 _LINK_LIST_SHARE = 0.7
-_SIGNPOST_WEIGHT = 4
+_LINK_PARAGRAPH_SHARE = 0.95
+# What repeated text is worth where it may be a reprinted article, and how much each sign of an article multiplies.
 _COPY_WEIGHT = 0.05
+_SIGNPOST_WEIGHT = 4
+# How large a further section must be beside the main one: where the markup vouches for it, and where it does not.
+_DECLARED_SECTION_SHARE = 0.03
 _SECTION_SHARE = 0.25
 
 
@@ -36,41 +41,93 @@ class Reach(IntEnum):
     SITEWIDE = 2  # On nearly all its pages.
 
 
-def article_text(page: Page, reach: Sequence[Reach], all_copies: bool) -> str:
-    """The article's blocks, a line each. With ``all_copies`` the host repeats everything, its articles included."""
-    layout = _Layout(page)
-    usable = [number for number, block in enumerate(page.blocks) if layout.may_be_article(block)]
-    credits: Counter[Element] = Counter()
-    for number in usable:
-        block = page.blocks[number]
-        may_be_copy = all_copies or layout.article[block.element] is not None
-        weight = 1 if reach[number] == Reach.OWN else _COPY_WEIGHT * may_be_copy
-        credits[layout.container(block)] += weight * len(block.text) * (1 - block.link_share)
-    if not (credits := +credits):
-        return ""
-
-    titles = [number for number in usable if page.blocks[number].element.tag == "h1"]
-    body = layout.body(credits, [number for number in titles if reach[number] == Reach.OWN])
-    inside = [number for number in usable if layout.container(page.blocks[number]) in body]
-    run = [number for number in usable if inside[0] <= number <= inside[-1]]
-    if set(run).isdisjoint(titles):
-        before = [number for number in usable if number < run[0]]
-        headings = [number for number in before[-2:] if page.blocks[number].element.tag in HEADINGS]
-        run = ([number for number in titles if number < run[0]] or headings)[-1:] + run
-
-    # Plain paragraphs belong to the article unless nearly every page has them. If that goes for most of it, it is a copy.
-    sizes = [(reach[number] == Reach.SITEWIDE, len(page.blocks[number].text)) for number in run]
-    is_copy = sum(size for sitewide, size in sizes if sitewide) >= 0.8 * sum(size for _, size in sizes)
-    tolerated = Reach.SITEWIDE if is_copy else Reach.TEMPLATE
-    return "\n".join(
-        page.blocks[number].text
-        for number in run
-        if reach[number] <= (tolerated if layout.is_prose(page.blocks[number], body) else Reach.OWN)
-    )
+class ArticleFinder:
+    """A page and the ``reach`` of each block. With ``all_copies`` its host repeats everything, articles included."""
+
+    def __init__(self, page: Page, reach: Sequence[Reach], all_copies: bool):
+        self._blocks, self._reach = page.blocks, reach
+        self._layout = layout = _Layout(page)
+        self._containers = [layout.container(block) for block in page.blocks]
+        self._usable = [number for number, block in enumerate(page.blocks) if layout.may_be_article(block)]
+        credits: Counter[Element] = Counter()
+        for number in self._usable:
+            block = page.blocks[number]
+            may_be_copy = all_copies or layout.article[block.element] is not None
+            weight = 1 if reach[number] == Reach.OWN else _COPY_WEIGHT * may_be_copy
+            credits[self._containers[number]] += weight * len(block.text) * (1 - block.link_share)
+        self._credits = +credits
+        self._headline = self._find_headline(page.title)
+
+    def best_container(self, usual_slot: int | None = None) -> Element | None:
+        """The one with most unique text. Lying in an article, after the headline or in the usual slot counts extra."""
+
+        def merit(element: Element) -> float:
+            follows_headline = self._headline is not None and element.first - 2 <= self._headline < element.end - 1
+            signs = follows_headline + (self._layout.article[element] is not None) + (element.slot == usual_slot)
+            return self._credits[element] * _SIGNPOST_WEIGHT**signs
+
+        return max(self._credits, key=merit, default=None)
+
+    def text(self, usual_slot: int | None) -> str:
+        """The article's blocks, a line each."""
+        if not (best := self.best_container(usual_slot)):
+            return ""
+        body = self._sections(best)
+        run = self._run_through(body)
+        # Plain paragraphs stay unless nearly every page has them. If that goes for most of the run, it is a reprint.
+        sizes = {number: len(self._blocks[number].text) for number in run}
+        sitewide = sum(size for number, size in sizes.items() if self._reach[number] == Reach.SITEWIDE)
+        tolerated = Reach.SITEWIDE if sitewide >= 0.8 * sum(sizes.values()) else Reach.TEMPLATE
+        kept = (number for number in run if self._reach[number] <= tolerated * self._is_prose(number, body))
+        return "\n".join(self._blocks[number].text for number in kept)
+
+    def _find_headline(self, title: str) -> int | None:
+        """A block that makes up much of the window title, or a first-level heading; the least repeated and longest."""
+
+        def rank(number: int) -> tuple:
+            block = self._blocks[number]
+            is_title = 3 * len(block.text) >= len(title) > 10 and block.text in title
+            return is_title + (block.element.tag == "h1"), len(block.text)
+
+        named = [number for number in self._usable if rank(number)[0] and self._containers[number] in self._credits]
+        return max(named, key=lambda number: (-self._reach[number], rank(number)), default=None)
+
+    def _sections(self, best: Element) -> set[Element]:
+        """``best`` and the containers that continue it: those like it, and the other parts of its article element."""
+        article, credits = self._layout.article[best], self._credits
+        alike = {
+            element
+            for element in self._containers
+            if (element.tag, element.names, self._layout.article[element]) == (best.tag, best.names, article)
+            and (best.names or element.parent is best.parent)
+        }
+        # A kind of box that also holds boilerplate is the layout's, not the article's.
+        least = 0 if best.names else _SECTION_SHARE * credits[best]
+        sections = {element for element in alike if credits[element] >= least} if alike <= credits.keys() else {best}
+        if article is not None and article.tag == "article":
+            parts = (element for element in credits if element.parent is article and element.tag != "article")
+            sections |= {element for element in parts if credits[element] >= _DECLARED_SECTION_SHARE * credits[best]}
+        return sections | ({article} & credits.keys())
+
+    def _run_through(self, body: set[Element]) -> list[int]:
+        """The usable blocks from the first to the last of ``body``, after the heading that introduces them."""
+        inside = [number for number in self._usable if self._containers[number] in body]
+        run = [number for number in self._usable if inside[0] <= number <= inside[-1]]
+        if self._headline is not None and self._headline < run[0]:
+            return [self._headline, *run]
+        if self._headline in run and self._blocks[self._headline].element.tag in HEADINGS:
+            return run
+        just_before = [number for number in self._usable if run[0] - 2 <= number < run[0]]
+        return [number for number in just_before if self._blocks[number].element.tag in HEADINGS][-1:] + run
+
+    def _is_prose(self, number: int, body: set[Element]) -> bool:
+        element = self._blocks[number].element
+        is_plain = not element.names and any(element.tag in tags for tags in (PARAGRAPHS, GROUPINGS, CELLS))
+        return number == self._headline or element in body or is_plain and self._containers[number] in body
 
 
 class _Layout:
-    """What the markup says about each element: is it furniture, which ``article`` is it in, whose text is it part of."""
+    """What the markup says about each element: is it furniture, which ``article`` is it in, whose text is it."""
 
     def __init__(self, page: Page):
         self._chars = [0, *accumulate(len(block.text) for block in page.blocks)]
@@ -80,7 +137,9 @@ class _Layout:
         self.article: dict[Element | None, Element | None] = {None: None}
         for element in page.elements:
             self.article[element] = element if element.tag in ("article", "main") else self.article[element.parent]
-            only_groups = element.tag in GROUPINGS or element.tag in ("section", "header") and not element.names
+            is_plain_part = element.tag in ("section", "header") and not element.names
+            is_article_part = is_plain_part and self._owner[element.parent].tag == "article"
+            only_groups = is_article_part or element.tag in GROUPINGS or element.tag in PARAGRAPHS
             self._owner[element] = self._owner[element.parent] if only_groups else element
             if element.parent in self._furniture or self._is_furniture(element):
                 self._furniture.add(element)
@@ -91,30 +150,9 @@ class _Layout:
         return self._owner[element if is_text_body else element.parent]
 
     def may_be_article(self, block: Block) -> bool:
-        is_link_list = block.link_share >= _LINK_LIST_SHARE and block.element.tag not in HEADINGS | {"p"}
-        return block.element not in self._furniture and not is_link_list
-
-    def is_prose(self, block: Block, body: set[Element]) -> bool:
         element = block.element
-        is_plain = element.tag in PARAGRAPHS | GROUPINGS | {"td", "th"} and not element.names
-        return element.tag == "h1" or element in body or is_plain and self.container(block) in body
-
-    def body(self, credits: Counter[Element], titles: list[int]) -> set[Element]:
-        """The container with most credit, and its fellow sections. Being in an article or after a title counts extra."""
-
-        def merit(element: Element) -> float:
-            follows_title = any(element.first - 2 <= title < element.end - 1 for title in titles[-1:])
-            return credits[element] * _SIGNPOST_WEIGHT ** (follows_title + (self.article[element] is not None))
-
-        best = max(credits, key=merit)
-        article = self.article[best]
-
-        def is_fellow(element: Element) -> bool:
-            alike = (element.tag, element.names, self.article[element]) == (best.tag, best.names, article)
-            large = credits[element] >= _SECTION_SHARE * credits[best]
-            return element is article or alike and (bool(best.names) or large and element.parent is best.parent)
-
-        return set(filter(is_fellow, credits))
+        limit = _LINK_PARAGRAPH_SHARE if element.tag == "p" and not element.names else _LINK_LIST_SHARE
+        return element not in self._furniture and (block.link_share < limit or element.tag in HEADINGS)
 
     def _is_furniture(self, element: Element) -> bool:
         """An element that has the title and most of the text is a wrapper, whatever it is called."""

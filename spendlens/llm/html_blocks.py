@@ -10,14 +10,19 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are a paragraph of their parent's text, and elements that merely group such paragraphs.
 PARAGRAPHS = HEADINGS | frozenset("caption dd dt figcaption li p pre".split())
 GROUPINGS = frozenset("blockquote dl figure hgroup ol table tbody tfoot thead tr ul".split())
+CELLS = frozenset(["td", "th"])
 
-_LAYOUT = "address article aside center details dialog div fieldset footer form header main menu nav section summary td th"
-_BLOCKS = PARAGRAPHS | GROUPINGS | frozenset(_LAYOUT.split())
+_BOXES = frozenset(
+    "address article aside center details dialog div fieldset footer form header main menu nav section summary".split()
+)
+_BLOCKS = PARAGRAPHS | GROUPINGS | CELLS | _BOXES
 _BREAKS = frozenset("body br hr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_NOT_TEXT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_NOT_TEXT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open elements that a start tag closes, apart from paragraphs and headings, which every block closes.
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z][A-Z0-9]*")
 
@@ -46,12 +51,13 @@ class Block:
     link_share: float
 
 
-@dataclass(frozen=True)
+@dataclass
 class Page:
-    """``elements`` lists parents before their children."""
+    """``elements`` lists parents before their children. The ``title`` is that of the browser window."""
 
     elements: list[Element]
     blocks: list[Block]
+    title: str = ""
 
 
 def parse(html: str) -> Page:
@@ -100,7 +106,9 @@ class _BlockParser(HTMLParser):
             self._in_link = False
 
     def handle_data(self, data: str) -> None:
-        if not self._muted_depth and not self._open[-1].hidden:
+        if self._muted_depth:
+            self.page.title = self.page.title or " ".join(data.split() if self._muted_tag == "title" else ())
+        elif not self._open[-1].hidden:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 

@@ -10,6 +10,7 @@ gets the same text. Of two equally good runs the earlier wins. Columns other tha
 ignored, and an empty table gives an empty result.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import corpus
 from spendlens.llm.batches import covered
-from spendlens.llm.html_article import Reach, article_text
+from spendlens.llm.html_article import ArticleFinder, Reach
 from spendlens.llm.html_blocks import Page, parse
 from spendlens.llm.suffix_array import streams_sharing
 from spendlens.llm.url_filter import host_of
@@ -29,8 +30,9 @@ from spendlens.operators.skew import measured_lookup
 
 @dataclass(frozen=True)
 class Repetition:
-    """A repeat has ``min_tokens`` tokens and occurs on ``min_pages`` pages. A token is a word or the start of a block.
+    """A repeat has ``min_tokens`` tokens and occurs on ``min_pages`` pages. A token is a word or a block's start.
 
+    A shorter block is filled up to that length, so that it is a repeat if it recurs whole.
     ``most`` is the share of a block's tokens that repeats must cover, and of a slot's text that must be so covered.
     A block is sitewide if it is on ``sitewide_share`` of the pages, and on ``min_sitewide_pages`` at least.
     """
@@ -72,25 +74,34 @@ def _extract(htmls: list[str], repetition: Repetition) -> list[str]:
     reach = np.select([sitewide, repeated & in_template_slot], [Reach.SITEWIDE, Reach.TEMPLATE], Reach.OWN)
     all_copies = bool(np.average(reach != Reach.OWN, weights=sizes) >= 0.95)
     by_page = np.split(reach, np.cumsum([len(page.blocks) for page in pages]))
-    return [article_text(page, own.tolist(), all_copies) for page, own in zip(pages, by_page)]
+    finders = [ArticleFinder(page, own.tolist(), all_copies) for page, own in zip(pages, by_page)]
+    votes = Counter(best.slot for finder in finders if (best := finder.best_container()))
+    usual_slot = next((slot for slot, count in votes.items() if 2 * count > len(pages)), None)
+    return [finder.text(usual_slot) for finder in finders]
 
 
 def _coverage(pages: list[Page], repetition: Repetition) -> list[np.ndarray]:
     """For all blocks in order: is it covered by repeats, and is it covered by repeats that most pages have."""
     entries, owners = [], []
     for number, page in enumerate(pages):
-        # No word has a line break, so the marks for blocks and for the end of a page differ from all of them.
-        entries += [*(f"\n{block.element.tag} {block.text}" for block in page.blocks), f"\n{number}"]
+        # Words are never empty and have no line break, so fillers and marks differ from all of them.
+        for block in page.blocks:
+            fillers = " " * (repetition.min_tokens - 2 - block.text.count(" "))
+            entries.append(f"\n{block.element.tag} {block.text}{fillers}")
+        entries.append(f"\n{number}")
         owners += [number] * (len(page.blocks) + 1)
     split = pc.split_pattern(pa.array(entries), " ")
     lengths, starts = split.value_lengths().to_numpy(), split.offsets.to_numpy()[:-1]
     tokens = split.flatten().dictionary_encode().indices.to_numpy()
     n_pages = streams_sharing(tokens, np.repeat(owners, lengths), repetition.min_tokens)
-    is_block = np.diff(owners, append=-1) == 0
+    counts, is_block = pc.binary_length(split.flatten()).to_numpy() > 0, np.diff(owners, append=-1) == 0
+
+    def per_block(chosen: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(chosen, starts, dtype=np.int64)[is_block]
 
     def covered_blocks(min_pages: float) -> np.ndarray:
         in_repeat = covered(np.flatnonzero(n_pages >= min_pages), repetition.min_tokens, len(tokens))
-        return (np.add.reduceat(in_repeat, starts, dtype=np.int64) >= repetition.most * lengths)[is_block]
+        return per_block(in_repeat & counts) >= repetition.most * per_block(counts)
 
     most_pages = max(repetition.min_sitewide_pages, repetition.sitewide_share * len(pages))
     return [covered_blocks(repetition.min_pages), covered_blocks(most_pages)]

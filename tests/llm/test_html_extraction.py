@@ -25,6 +25,8 @@ LAYOUTS = {
     "cryptic": """<div class="k1">{notice}</div><div class="k2"><div class="k3"><h2>{title}</h2>{upper}</div>
         <div class="k4"><p>{advert}</p></div><div class="k3">{lower}</div></div><div class="k5">{comments}</div>
         <div class="k6"><p>{blurb}</p></div>""",
+    "boxes": """<div class="b"><p>{blurb}</div><div class="b"><div class="t">{title}</div>{upper}<div>Advert</div>{lower}
+        <div>Share this</div></div><div class="b"><h3>Readers say</h3>{comments}<p>{advert}</div>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{upper}{lower}<td><p>{blurb}<p>{advert}
         <tr><td>{notice}</table></form>""",
 }
@@ -46,7 +48,7 @@ def site(layout: str, size: int = 16) -> list[tuple[str, str]]:
             notice=prose(15, "notice"),
             comments="".join(f"<div><b>reader</b><p>{prose(30, ('comment', number, n))}</p></div>" for n in range(number % 4)),
         )
-        made.append((f"<html><head><title>{number}</title></head><body>{html}</body></html>", "\n".join([title, *paragraphs])))
+        made.append((f"<html><head><title>{escape(title)} | Site</title></head><body>{html}</body></html>", "\n".join([title, *paragraphs])))
     return made
 
 
