@@ -47,5 +47,15 @@ class OwnFolder(Folder):
         super().__init__(place.spark, place.path)
         self.create()
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move the data files below ``name`` into ``target``, keeping their partition folders."""
+        target.create()
+        for entry in self._files.listStatus((self / name)._hadoop_path):
+            child = entry.getPath().getName()
+            if entry.isDirectory():
+                self.hand_over(f"{name}/{child}", target / child)
+            elif not child.startswith("_") and not self._files.rename(entry.getPath(), (target / child)._hadoop_path):
+                raise OSError(f"{child} could not be moved to {target.path}.")
+
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)

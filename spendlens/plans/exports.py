@@ -1,4 +1,4 @@
-"""Hand tables to other tools, and take them back. A rerun replaces the earlier export."""
+"""Hand tables to other tools, and take them back. A rerun replaces the earlier export, unless it fails."""
 
 from collections.abc import Iterable, Mapping
 from datetime import date
@@ -25,7 +25,7 @@ def export_csv(
 
     def export_table(spec: TableSpec) -> tuple[TableSpec, str]:
         export = outbox.table(csv_export_of(spec))
-        export.replace(tables.read(spec))
+        export.publish(tables.read(spec))
         return spec, export.path
 
     return dict(side_by_side(outbox.spark, export_table, specs))
@@ -35,9 +35,7 @@ def load_csv(folders: Mapping[TableSpec, str], warehouse: Warehouse) -> None:
     """Replace stored tables by the rows of exported CSV folders. A faulty file leaves its table as it was."""
 
     def load_table(spec: TableSpec) -> None:
-        table, rows = warehouse.table(spec), read_csv(warehouse.spark, folders[spec], spec)
-        # Spark empties an unpartitioned table before it reads the new rows, so those are staged first.
-        (table.replace if spec.day_column else table.rewrite)(rows)
+        warehouse.table(spec).publish(read_csv(warehouse.spark, folders[spec], spec))
 
     side_by_side(warehouse.spark, load_table, folders)
 
@@ -46,5 +44,5 @@ def export_for_bi(tables: TableSource, outbox: Warehouse, as_of: date, days: int
     """Write the recent cost rows with their projects' figures as a Parquet folder in ``outbox``."""
     inputs = (schemas.PROJECT_COSTS, schemas.ANOMALIES, schemas.FORECASTS, schemas.RECOMMENDATIONS)
     export = outbox.table(BI_EXPORT)
-    export.replace(bi_rows(*map(tables.read, inputs), as_of, days))
+    export.publish(bi_rows(*map(tables.read, inputs), as_of, days))
     return export

@@ -5,7 +5,7 @@ the two would lose rows for good, so they are first written here and kept until
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,16 +29,23 @@ def publish_staged(area: Folder, rows: DataFrame, publish: Callable[[DataFrame],
 
 
 def publish_interrupted(area: Folder, schema: str, publish: Callable[[DataFrame], int]) -> None:
-    """Publish any whole copy that a stopped job left behind, and mark it as settled.
+    """Publish any whole copy that a stopped job left behind, and mark it as settled."""
+    for stage, rows in _unsettled(area, schema):
+        if rows is not None:
+            publish(rows)
+        (stage / _SETTLED).create()
+
+
+def unpublished_copies(area: Folder, schema: str) -> list[DataFrame]:
+    """The whole copies whose overwrite has not finished. They, not the table, hold the truth about their days."""
+    return [rows for _, rows in _unsettled(area, schema) if rows is not None]
 
-    A copy that lacks rows was being written or removed at the time, and then the table is intact.
-    """
+
+def _unsettled(area: Folder, schema: str) -> Iterator[tuple[Folder, DataFrame | None]]:
+    """Each such folder with its rows. A copy that lacks some was being written or removed, so the table is intact."""
     for name in area.names():
         stage = area / name
         marks = stage.names()
-        if _SETTLED in marks or _ROWS not in marks:
-            continue
-        rows = area.spark.read.schema(schema).parquet((stage / _ROWS).path)
-        if f"{_COMPLETE}{rows.count()}" in marks:
-            publish(rows)
-        (stage / _SETTLED).create()
+        if _SETTLED not in marks and _ROWS in marks:
+            rows = area.spark.read.schema(schema).parquet((stage / _ROWS).path)
+            yield stage, rows if f"{_COMPLETE}{rows.count()}" in marks else None

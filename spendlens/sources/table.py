@@ -1,19 +1,20 @@
 """Changes to a stored table. Each one but a plain ``append`` is safe to repeat after a stop."""
 
 import secrets
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.folder import Folder
+from spendlens.folder import Folder, OwnFolder
 from spendlens.functions.dates import is_one_of
 from spendlens.session import using_settings
 from spendlens.sources.spec import TableSpec
-from spendlens.sources.staging import publish_interrupted, publish_staged
+from spendlens.sources.staging import publish_interrupted, publish_staged, unpublished_copies
 
 Day = date | None
 
@@ -24,7 +25,7 @@ _WRITE_SETTINGS = {
     # A file costs the same to open however small it is; without this one task would write every small day.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Hadoop commits all finished tasks that it finds under this number, which Spark leaves at 0. With one
-    # per process, an append cannot pick up the files that a killed job left behind.
+    # per process, a write cannot pick up the files that a killed job left behind.
     "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
 }
 
@@ -42,7 +43,7 @@ class FileLayout:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a warehouse, with one writer at a time. Writes return the number of rows written.
+    """A table of a warehouse. Appends may overlap; other changes need it alone. Writes return their number of rows.
 
     Work is proportional to the days that a change touches. Only the list of those days is ever collected.
     """
@@ -52,11 +53,17 @@ class Table:
     name: str
     path: str
     staging: Folder
+    incoming: Folder
 
     def read(self, days: Iterable[Day] | None = None, since: date | None = None) -> DataFrame:
-        """The stored rows, optionally only from the partitions of ``days`` or from ``since`` onward."""
+        """The stored rows, optionally only from the partitions of ``days`` or from ``since`` onward.
+
+        Days whose rewrite was interrupted are read from its safety copy, so none of their rows is missed.
+        """
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
+        for copy in unpublished_copies(self.staging, self.spec.stored_schema):
+            rows = self._overlaid(rows, copy)
         if days is not None and self.spec.day_column:
             rows = rows.where(is_one_of(self.spec.day_column, set(days)))
         if since is not None:
@@ -78,7 +85,21 @@ class Table:
         return {row[0] for row in rows.select(self.spec.day()).distinct().collect()}
 
     def append(self, rows: DataFrame) -> int:
-        return self._insert(rows, overwrite=False)[0]
+        """Each append writes to a folder of its own and then moves its files in, so several can run at once."""
+        own = OwnFolder(self.incoming / uuid.uuid4().hex)
+
+        def save(writer: DataFrameWriter) -> None:
+            configured = writer.format(self.spec.file_format).options(**self.spec.options)
+            configured.save((own / "rows").path, partitionBy=self.spec.day_column)
+            own.hand_over("rows", Folder(self.spark, self.path))
+
+        try:
+            size, days = self._write(rows, save)
+        finally:
+            own.remove()
+        self._alter_days("ADD IF NOT EXISTS", days, " ")
+        self.spark.catalog.refreshTable(self.name)
+        return size
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Iterable[Day] | None = None) -> int:
         """Append the rows whose key is not yet stored in their partition. Stored rows never change.
@@ -94,7 +115,7 @@ class Table:
         ``rows`` must come from other tables, so that a rerun can compute them again; else use ``rewrite``.
         """
         stale = self.days() if days is None else set(days)
-        size, filled = self._insert(rows, overwrite=True, layout=layout)
+        size, filled = self._write(rows, lambda writer: writer.insertInto(self.name, overwrite=True), layout)
         self.drop_days(stale - filled)
         return size
 
@@ -102,12 +123,22 @@ class Table:
         """``replace`` for rows that are computed from this very table."""
         return publish_staged(self.staging, self._stored(rows), lambda copy: self.replace(copy, days, layout))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> set[Day]:
+    def publish(self, rows: DataFrame) -> int:
+        """Replace the whole content. If ``rows`` cannot be computed, the earlier content stays.
+
+        Spark empties an unpartitioned table before it reads the new rows, so those are staged first.
+        """
+        is_at_risk = not self.spec.day_column and Folder(self.spark, self.path).names()
+        return self.rewrite(rows) if is_at_risk else self.replace(rows)
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], keep: Column | None = None, days: set[Day] | None = None
+    ) -> set[Day]:
         """Put ``rows`` in place of the stored rows that have their keys, and return the touched days.
 
         The key must determine the day. A row that fails ``keep`` removes its key and is not stored itself.
         """
-        days = self.days_of(rows)
+        days = self.days_of(rows) if days is None else days
         kept = (rows if keep is None else rows.where(keep)).selectExpr(*self.spec.columns)
         if self.spec.day_column and not days & self.days():
             self.replace(kept, days=())
@@ -123,9 +154,9 @@ class Table:
         days = self.days_of(_by_key(self.read(), rows, key, "left_semi").unionByName(rows))
         self.rewrite(choose(self.read(days).unionByName(rows)), days)
 
-    def delete_where(self, condition: Column) -> None:
-        """Delete the rows for which ``condition`` is true; a null outcome keeps the row."""
-        doomed = self.read().where(condition)
+    def delete_where(self, condition: Column, days: Iterable[Day] | None = None) -> None:
+        """Delete the rows of ``days`` (default: all) for which ``condition`` is true; a null outcome keeps the row."""
+        doomed = self.read(days).where(condition)
         if not doomed.isEmpty():
             days = self.days_of(doomed)
             self.rewrite(self.read(days).where(~condition.eqNullSafe(True)), days)
@@ -135,10 +166,7 @@ class Table:
         self.drop_days(day for day in self.days() if day and day < before)
 
     def drop_days(self, days: Iterable[Day]) -> None:
-        values = ["NULL" if day is None else f"'{day.isoformat()}'" for day in days]
-        if values:
-            partitions = ", ".join(f"PARTITION ({self.spec.day_column} = {value})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+        self._alter_days("DROP IF EXISTS", days, ", ")
 
     def find_partitions(self) -> None:
         """Bring the catalog's list of partitions in line with the folders in storage."""
@@ -148,6 +176,17 @@ class Table:
     def finish_interrupted_rewrite(self) -> None:
         publish_interrupted(self.staging, self.spec.stored_schema, lambda copy: self.replace(copy, days=()))
 
+    def _alter_days(self, action: str, days: Iterable[Day], separator: str) -> None:
+        values = ["NULL" if day is None else f"'{day.isoformat()}'" for day in days]
+        if values and self.spec.day_column:
+            partitions = separator.join(f"PARTITION ({self.spec.day_column} = {value})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {partitions}")
+
+    def _overlaid(self, rows: DataFrame, copy: DataFrame) -> DataFrame:
+        if not self.spec.day_column:
+            return copy
+        return rows.where(~is_one_of(self.spec.day_column, self.days_of(copy)).eqNullSafe(True)).unionByName(copy)
+
     def _stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored columns and types, with defaults for the columns they leave out."""
         given = set(rows.columns)
@@ -163,7 +202,9 @@ class Table:
             return rows.hint("rebalance", self.spec.day_column)
         return rows
 
-    def _insert(self, rows: DataFrame, overwrite: bool, layout: FileLayout | None = None) -> tuple[int, set[Day]]:
+    def _write(
+        self, rows: DataFrame, save: Callable[[DataFrameWriter], None], layout: FileLayout | None = None
+    ) -> tuple[int, set[Day]]:
         """Write ``rows``, counting them and noting their days in the same pass."""
         layout = layout or FileLayout(self._rebalance)
         day = self.spec.day_column or "CAST(NULL AS DATE)"
@@ -174,7 +215,7 @@ class Table:
             arranged = arranged.sortWithinPartitions(*filter(None, [self.spec.day_column, *self.spec.order_by]))
         try:
             with using_settings(rows.sparkSession, _WRITE_SETTINGS | layout.settings()):
-                arranged.write.insertInto(self.name, overwrite=overwrite)
+                save(arranged.write)
         except Exception:
             # A failed commit can leave files in new partitions, and a rerun has to see them.
             with suppress(Exception):

@@ -1,6 +1,7 @@
 """The stored tables: a Spark database whose files live in one folder."""
 
 import hashlib
+import threading
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,6 +29,7 @@ class Warehouse:
         self._home = self.root / _HOME
         self._loaded = self._home / "loaded"
         self._tables: dict[str, Table] = {}
+        self._opening = threading.Lock()
         if not self.database.isidentifier():
             raise ValueError(f"{self.database!r} is not a valid database name.")
         if not self._home.exists() and self.root.names():
@@ -76,19 +78,24 @@ class Warehouse:
             raise ValueError(f"Database {self.database} does not belong to the warehouse in {self.root.path}.")
 
     def _open(self, spec: TableSpec) -> Table:
-        if spec.name not in self._tables:
-            name, folder = f"{self.database}.{spec.name}", self.root / spec.name
-            has_content = bool(folder.names())
-            folder.create()
-            # Declared first and pointed at its folder second, the table stays a managed one,
-            # so dropping an expired partition frees its storage.
-            self.spark.sql(_create_statement(name, spec))
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder.path)}")
-            table = Table(self.spark, spec, name, folder.path, self._home / "staged" / spec.name)
-            if has_content:
-                table.find_partitions()
-            self._tables[spec.name] = table
-        return self._tables[spec.name]
+        with self._opening:
+            if spec.name not in self._tables:
+                self._tables[spec.name] = self._declare_table(spec)
+            return self._tables[spec.name]
+
+    def _declare_table(self, spec: TableSpec) -> Table:
+        name, folder = f"{self.database}.{spec.name}", self.root / spec.name
+        has_content = bool(folder.names())
+        folder.create()
+        # Declared first and pointed at its folder second, the table stays a managed one,
+        # so dropping an expired partition frees its storage.
+        self.spark.sql(_create_statement(name, spec))
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder.path)}")
+        staging, incoming = (self._home / area / spec.name for area in ("staged", "incoming"))
+        table = Table(self.spark, spec, name, folder.path, staging, incoming)
+        if has_content:
+            table.find_partitions()
+        return table
 
 
 @dataclass(frozen=True)

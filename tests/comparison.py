@@ -2,18 +2,17 @@
 
 import math
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 
-from spendlens.sources.schemas import SNAPSHOT_TABLES
-
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[dict]]:
     """The column names and rows of a DuckDB statement over a snapshot folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for spec in SNAPSHOT_TABLES:
-            connection.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         table = connection.sql(sql).to_arrow_table()
     return table.column_names, table.to_pylist()
 

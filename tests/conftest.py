@@ -19,7 +19,7 @@ _SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-    "-XX:+UseTransparentHugePages",
+    "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork",
 }
 
 
@@ -33,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample snapshot sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """Stored tables: their files, their changes, and what is left of them after a stop."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from math import ceil
 from pathlib import Path
@@ -10,9 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.plans.admin import log_access
 from spendlens.plans.compaction import compact
-from spendlens.plans.exports import export_csv, load_csv
+from spendlens.plans.exports import export_csv, export_for_bi, load_csv
+from spendlens.queries.defaults import TODAY
 from spendlens.sources import Table, Warehouse
+from spendlens.sources.exports import read_csv
 from spendlens.sources.schemas import (
     ANOMALIES,
     AUDIT_LOGS,
@@ -109,6 +113,40 @@ def test_a_stop_in_the_middle_of_an_overwrite_loses_no_row(warehouse, spec):
     assert values(warehouse.table(spec).read(), "status") == [None, "later", "open"]
 
 
+def test_a_reader_gets_every_row_after_a_stop_in_the_middle_of_compaction(spark, warehouse):
+    warehouse.table(PROJECT_COSTS).append(frame(PROJECT_COSTS, *daily_rows("p", [1, 2, 3])))
+    with stopping_mid_overwrite(PROJECT_COSTS):
+        compact(warehouse.table(PROJECT_COSTS), days=[day(-1), day(0)])
+    reader = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_reader")
+    assert values(reader.read(PROJECT_COSTS), "total_cost") == [1, 2, 3]
+    assert values(reader.read(PROJECT_COSTS, since=day(0)), "total_cost") == [3]
+
+
+class FailingTables(Tables):
+    """Tables whose rows fail only once they are computed."""
+
+    def read(self, spec, since=None):
+        return super().read(spec, since).repartition(2).where("assert_true(spark_partition_id() < 0) IS NULL")
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, warehouse):
+    good, bad = Tables(project_costs=[{"project_id": "kept"}]), FailingTables(project_costs=[{}])
+    export, folders = export_for_bi(good, warehouse, TODAY), export_csv(good, warehouse, [PROJECT_COSTS])
+    with pytest.raises(Exception, match="is not true"):
+        export_for_bi(bad, warehouse, TODAY)
+    with pytest.raises(Exception, match="is not true"):
+        export_csv(bad, warehouse, [PROJECT_COSTS])
+    assert values(spark.read.parquet(export.path), "project_id") == ["kept"]
+    assert values(read_csv(spark, folders[PROJECT_COSTS], PROJECT_COSTS), "project_id") == ["kept"]
+
+
+def test_overlapping_appends_all_arrive(warehouse):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda number: log_access(warehouse, "cost_review", "table", f"{number:02d}"), range(24)))
+    assert values(warehouse.read(AUDIT_LOGS), "resource_id") == [f"{number:02d}" for number in range(24)]
+    assert not warehouse.table(AUDIT_LOGS).incoming.names()
+
+
 def test_a_safety_copy_that_lacks_files_is_never_published(warehouse):
     table = warehouse.table(USER_PERMISSIONS)
     table.append(frame(USER_PERMISSIONS, {}, {}, {}))
