@@ -57,11 +57,6 @@ def utc_day(column: str) -> Column:
     return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({column}) / 86400) AS INT))")
 
 
-def day_start(day: Column) -> Column:
-    """Midnight UTC of a date."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
-
-
 def utc_hour(column: str) -> Column:
     """The hour of the day, 0 to 23."""
     return F.expr(f"CAST(pmod(unix_seconds({column}), 86400) DIV 3600 AS INT)")

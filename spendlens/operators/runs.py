@@ -26,9 +26,13 @@ class RunTargets:
     max_seconds: float = 900
 
 
+def health_status(targets: RunTargets = RunTargets()) -> Column:
+    """The health that goes with the column ``success_rate``."""
+    return grade("success_rate", [(targets.success_rate, "healthy"), (targets.warning_rate, "warning")], "critical")
+
+
 def rate_runs(logs: DataFrame, *keys: Column | str, targets: RunTargets = RunTargets()) -> DataFrame:
-    """Volumes, durations, rates and health per ``keys``. A partial run is half a success. Works on streams."""
-    health = grade("success_rate", [(targets.success_rate, "healthy"), (targets.warning_rate, "warning")], "critical")
+    """Volumes, durations, rates and health per ``keys``. A partial run is half a success."""
     return (
         logs.groupBy(*keys)
         .agg(
@@ -46,7 +50,7 @@ def rate_runs(logs: DataFrame, *keys: Column | str, targets: RunTargets = RunTar
             "error_count / total_executions AS error_rate",
             "100 * success_rate AS success_rate_pct",
         )
-        .withColumn("health_status", health)
+        .withColumn("health_status", health_status(targets))
     )
 
 

@@ -26,6 +26,9 @@ CHARGE_FAULTS = {
     "negative_cost": "infra_cost < 0",
 }
 
+# By default JSON would cut times to milliseconds and omit null fields, among them the cause of a rejection.
+_WHOLE_RECORD = r"""to_json(struct(*), map(
+    'timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSXXX', 'ignoreNullFields', 'false'))"""
 _VALID_USAGE_COLUMNS = (
     "project_id",
     "usage_date",
@@ -65,9 +68,9 @@ def rejected_charges(sums: DataFrame) -> DataFrame:
     return sums.where(_any_of(CHARGE_FAULTS)).select(reject.alias("reject")).select("reject.*")
 
 
-def sift_usage(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift_usage(priced: DataFrame, faults: Mapping[str, str] = USAGE_FAULTS) -> tuple[DataFrame, DataFrame]:
     """The valid usage, condensed, and ``rejected_usage``, both from a single pass over the feed."""
-    marked = priced.withColumn("reject", F.when(F.expr(_any_of(USAGE_FAULTS)), _usage_reject(USAGE_FAULTS)))
+    marked = priced.withColumn("reject", F.when(F.expr(_any_of(faults)), _usage_reject(faults)))
     sifted = checkpointed(condense(marked, "reject"))
     rejects = unroll(sifted.where("reject IS NOT NULL").select("reject.*", "copies")).drop("ordinal")
     return sifted.where("reject IS NULL").drop("reject"), rejects
@@ -111,6 +114,6 @@ def _usage_reject(faults: Mapping[str, str]) -> Column:
 def _reject(faults: Mapping[str, str], **columns: str) -> Column:
     """A row of the quarantine table as a struct, with the reasons and with the whole record as JSON."""
     reasons = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in faults.items())
-    columns |= {"reasons": f"concat_ws(',', {reasons})", "record": "to_json(struct(*), map('timeZone', 'UTC'))"}
+    columns |= {"reasons": f"concat_ws(',', {reasons})", "record": _WHOLE_RECORD}
     fields = [f"CAST({columns.get(name, name)} AS {kind}) AS {name}" for name, kind in REJECTED_ROWS.columns.items()]
     return F.expr(f"struct({', '.join(fields)})")

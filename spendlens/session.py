@@ -22,7 +22,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 4
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 _lock = threading.Lock()
 # Per session and setting: the number of open ``using_settings`` blocks, and the value before the first.
@@ -35,9 +34,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the number of clusters and projects, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows plan building about sevenfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -54,7 +50,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
         # Listing a local disk is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
@@ -142,6 +137,20 @@ def release(*tables: DataFrame) -> None:
         _step_folders.pop(table).remove()
 
 
+class Gathered:
+    """The results that a loop settles pass by pass, in one table of the shared folder."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._spark, self._schema = spark, schema
+        self._folder = OwnFolder(Folder(spark, scratch_path(spark, "gathered")))
+
+    def add(self, rows: DataFrame) -> None:
+        rows.write.parquet(self._folder.path, mode="append")
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder.path)
+
+
 @cache
 def _scratch_folder(spark: SparkSession, shared: str) -> Folder:
     return _until_exit(Folder(spark, shared))

@@ -1,5 +1,5 @@
 """Jobs that keep stored tables current as records arrive.
 
-Each takes a streaming DataFrame and a warehouse, and returns its running queries. Progress and state live
+Each takes a streaming DataFrame and a warehouse, and returns its running queries. Progress and sums live
 in the warehouse, and every sink tolerates a replayed batch, so a job can be stopped and started at will.
 """

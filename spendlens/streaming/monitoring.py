@@ -1,20 +1,20 @@
 """Live monitoring: cost threshold alerts and the daily health of job stages.
 
-By default a row counts however late it is, so the state holds one small entry per key and day for good.
-Give ``late_days`` to bound it: rows dated further than that behind the newest day are then ignored.
+A row counts however late it is. The sums are kept in tables partitioned by day, so the streams have no state.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlens.functions.dates import day_start, utc_day
+from spendlens.functions.dates import utc_day
 from spendlens.functions.money import MONEY, money_sum
 from spendlens.operators.costs import PROJECT_DAY
 from spendlens.operators.monitoring import Limits
-from spendlens.operators.runs import RunTargets, rate_runs
+from spendlens.operators.runs import RunTargets, health_status, rate_runs
+from spendlens.session import checkpointed
 from spendlens.sources import TableSpec, Warehouse
-from spendlens.streaming.sinks import AVAILABLE_NOW, Trigger, upsert_into
+from spendlens.streaming.sinks import AVAILABLE_NOW, RunningTotals, Trigger, on_batches
 
 LIVE_COST_ALERTS = TableSpec(
     "live_cost_alerts",
@@ -34,38 +34,67 @@ LIVE_RUN_HEALTH = TableSpec(
     },
     day_column="execution_date",
 )
+LIVE_COST_LEDGER = TableSpec(
+    "live_cost_ledger",
+    {"project_id": "STRING", "usage_date": "DATE", "total_cost": MONEY, "batch_id": "BIGINT"},
+    day_column="usage_date",
+)
+LIVE_RUN_LEDGER = TableSpec(
+    "live_run_ledger",
+    {
+        "pipeline_name": "STRING",
+        "execution_date": "DATE",
+        "total_executions": "BIGINT",
+        "successful_executions": "DOUBLE",
+        "error_count": "BIGINT",
+        "last_execution": "TIMESTAMP",
+        "batch_id": "BIGINT",
+    },
+    day_column="execution_date",
+)
 
 
 def track_cost_alerts(
-    costs: DataFrame,
-    warehouse: Warehouse,
-    threshold: float = Limits.daily_cost,
-    late_days: int | None = None,
-    trigger: Trigger = AVAILABLE_NOW,
+    costs: DataFrame, warehouse: Warehouse, threshold: float = Limits.daily_cost, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
     """Keep an alert for each project-day above ``threshold``, and withdraw it if a credit undoes that."""
-    changes = (
-        _by_event_day(costs.where("total_cost IS NOT NULL"), F.col("usage_date"), late_days)
-        .groupBy(*PROJECT_DAY, "event_day")
-        .agg(money_sum("total_cost", "daily_cost"))
-        .selectExpr("*", "'cost_threshold_exceeded' AS alert_type", "'warning' AS severity")
-    )
-    return [upsert_into(changes, warehouse, LIVE_COST_ALERTS, PROJECT_DAY, trigger, F.col("daily_cost") > threshold)]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PROJECT_DAY).agg(money_sum("total_cost"))
+
+    def as_alerts(sums: DataFrame) -> DataFrame:
+        return summed(sums).selectExpr(
+            *PROJECT_DAY, "total_cost AS daily_cost", "'cost_threshold_exceeded' AS alert_type", "'warning' AS severity"
+        )
+
+    ledger, alerts = map(warehouse.table, (LIVE_COST_LEDGER, LIVE_COST_ALERTS))
+    running = RunningTotals(ledger, alerts, PROJECT_DAY, as_alerts, F.col("daily_cost") > threshold)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        running.add(checkpointed(summed(batch)), batch_id)
+
+    amounts = costs.where("total_cost IS NOT NULL").select(*PROJECT_DAY, "total_cost")
+    return [on_batches(amounts, warehouse, LIVE_COST_ALERTS, store, trigger)]
 
 
 def track_run_health(
-    logs: DataFrame,
-    warehouse: Warehouse,
-    targets: RunTargets = RunTargets(),
-    late_days: int | None = None,
-    trigger: Trigger = AVAILABLE_NOW,
+    logs: DataFrame, warehouse: Warehouse, targets: RunTargets = RunTargets(), trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
     """Keep the runs, success rate, errors and health of each stage and day current."""
     key = ["pipeline_name", "execution_date"]
-    dated = _by_event_day(logs.withColumn("execution_date", utc_day("start_time")), F.col("execution_date"), late_days)
-    return [upsert_into(rate_runs(dated, *key, "event_day", targets=targets), warehouse, LIVE_RUN_HEALTH, key, trigger)]
 
+    def rated(sums: DataFrame) -> DataFrame:
+        totals = sums.groupBy(*key).agg(
+            F.expr("sum(successful_executions) / sum(total_executions) AS success_rate"),
+            *[F.sum(name).alias(name) for name in ("total_executions", "error_count")],
+            F.max("last_execution").alias("last_execution"),
+        )
+        return totals.withColumn("health_status", health_status(targets))
+
+    running = RunningTotals(warehouse.table(LIVE_RUN_LEDGER), warehouse.table(LIVE_RUN_HEALTH), key, rated)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        running.add(checkpointed(rate_runs(batch, *key)), batch_id)
 
-def _by_event_day(rows: DataFrame, day: Column, late_days: int | None) -> DataFrame:
-    timed = rows.withColumn("event_day", day_start(day))
-    return timed if late_days is None else timed.withWatermark("event_day", f"{late_days + 1} days")
+    dated = logs.withColumn("execution_date", utc_day("start_time"))
+    return [on_batches(dated, warehouse, LIVE_RUN_HEALTH, store, trigger)]

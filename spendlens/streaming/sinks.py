@@ -1,12 +1,16 @@
 """How a stream reaches a stored table."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendlens.session import checkpointed, is_local, using_settings
-from spendlens.sources import TableSpec, Warehouse
+from spendlens.operators.skew import lookup
+from spendlens.session import checkpointed
+from spendlens.sources import Table, TableSpec, Warehouse
+from spendlens.sources.table import Day
 
 Trigger = Mapping[str, bool | str]
 
@@ -18,6 +22,47 @@ def every(interval: str = "15 minutes") -> Trigger:
     return {"processingTime": interval}
 
 
+@dataclass(frozen=True)
+class RunningTotals:
+    """Totals that count every row, however late, without any streaming state.
+
+    Each batch adds its partial sums to the ``ledger``. The ``key`` values that it touches, which must determine
+    their day, are then totalled again from there. Totals that fail ``keep`` are withdrawn.
+    """
+
+    ledger: Table
+    totals: Table
+    key: Sequence[str]
+    total: Callable[[DataFrame], DataFrame]
+    keep: Column | None = None
+
+    def add(self, sums: DataFrame, batch_id: int) -> None:
+        if days := append_batch(self.ledger, sums, batch_id):
+            touched = lookup(self.ledger.read(days), sums.select(*self.key).distinct(), self.key, "left_semi")
+            self.totals.upsert(self.total(touched), self.key, self.keep, days)
+
+
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[Day]:
+    """Append ``rows`` under a ``batch_id``, in place of what an earlier attempt left, and return their days."""
+    days = table.days_of(rows)
+    if days & table.days():
+        table.delete_where(F.col("batch_id") == batch_id, days)
+    if days:
+        table.append(rows.withColumn("batch_id", F.lit(batch_id)))
+    return days
+
+
+def on_batches(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    handle: Callable[[DataFrame, int], None],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Call ``handle`` with each batch and its id. After a stop the last batch comes again, under the same id."""
+    return _writer(stream, warehouse, spec, trigger).foreachBatch(handle).start()
+
+
 def for_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -26,7 +71,7 @@ def for_each_batch(
     trigger: Trigger,
     reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Compute ``reduce`` of each batch's new or changed rows once, and ``store`` the result if it has any.
+    """Compute ``reduce`` of each batch once, and ``store`` the result if it has any.
 
     After a stop the last batch is replayed, so storing the same rows twice must do no harm.
     """
@@ -36,8 +81,7 @@ def for_each_batch(
         if not rows.isEmpty():
             store(rows)
 
-    with using_settings(stream.sparkSession, _state_layout(stream.sparkSession)):
-        return _writer(stream, warehouse, spec, trigger).outputMode("update").foreachBatch(on_batch).start()
+    return on_batches(stream, warehouse, spec, on_batch, trigger)
 
 
 def keep_latest(
@@ -56,29 +100,11 @@ def keep_latest(
     return for_each_batch(stream, warehouse, spec, lambda rows: table.merge(rows, key, latest), trigger, latest)
 
 
-def upsert_into(
-    changes: DataFrame,
-    warehouse: Warehouse,
-    spec: TableSpec,
-    key: Sequence[str],
-    trigger: Trigger,
-    keep: Column | None = None,
-) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table. It emits whole values, not increments, so replays are safe."""
-    table = warehouse.table(spec)
-    return for_each_batch(changes, warehouse, spec, lambda batch: table.upsert(batch, key, keep), trigger)
-
-
 def append_to(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, trigger: Trigger) -> StreamingQuery:
     """Append to an unpartitioned table through Spark's file sink, which commits each batch exactly once."""
     return _writer(spec.conform(rows), warehouse, spec, trigger).format("parquet").start(warehouse.table(spec).path)
 
 
-def _state_layout(spark: SparkSession) -> dict[str, str]:
-    """State partitions are never merged and each writes files per batch, so one machine gets one per core."""
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-
-
 def _writer(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, trigger: Trigger) -> DataStreamWriter:
     named = rows.writeStream.queryName(f"{warehouse.database}.{spec.name}")
     return named.option("checkpointLocation", warehouse.stream_checkpoint(spec)).trigger(**trigger)

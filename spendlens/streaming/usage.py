@@ -4,19 +4,18 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlens.functions.dates import day_start, utc_day
+from spendlens.functions.dates import utc_day
 from spendlens.functions.money import UNROUNDED_MONEY
-from spendlens.operators.costs import ROLLUP_KEY, usage_totals
+from spendlens.operators.costs import PROJECT_DAY, ROLLUP_KEY, usage_totals
 from spendlens.operators.pricing import price_usage
 from spendlens.operators.savings import CLUSTER_KEY, cluster_sightings, is_idle, latest_activity
-from spendlens.operators.validation import USAGE_FAULTS, rejected_usage, without_faults
-from spendlens.session import using_settings
+from spendlens.operators.validation import USAGE_FAULTS, sift_usage
+from spendlens.session import side_by_side
 from spendlens.sources import TableSpec, Warehouse
 from spendlens.sources.schemas import REJECTED_ROWS
-from spendlens.streaming.sinks import AVAILABLE_NOW, Trigger, append_to, for_each_batch, keep_latest
+from spendlens.streaming.sinks import AVAILABLE_NOW, RunningTotals, Trigger, append_batch, keep_latest, on_batches
 
 _GROUP = {"project_id": "STRING", "usage_date": "DATE", "region": "STRING", "compute_type": "STRING"}
 
@@ -25,12 +24,14 @@ LIVE_USAGE_COSTS = TableSpec(
     {**_GROUP, "dbu_cost": UNROUNDED_MONEY, "active_clusters": "BIGINT"},
     day_column="usage_date",
 )
-LIVE_CLUSTER_COSTS = TableSpec(
-    "live_cluster_costs",
-    {**_GROUP, "cluster_id": "STRING", "event_day": "TIMESTAMP", "dbu_cost": UNROUNDED_MONEY},
+LIVE_USAGE_LEDGER = TableSpec(
+    "live_usage_ledger",
+    {**_GROUP, "cluster_id": "STRING", "dbu_cost": UNROUNDED_MONEY, "batch_id": "BIGINT"},
     day_column="usage_date",
 )
-LIVE_REJECTED_USAGE = TableSpec("live_rejected_usage", REJECTED_ROWS.columns)
+LIVE_REJECTED_USAGE = TableSpec(
+    "live_rejected_usage", {**REJECTED_ROWS.columns, "batch_id": "BIGINT"}, day_column="usage_date"
+)
 # Partitioned by last activity, so the ever more clusters that have ended are never rewritten.
 LIVE_CLUSTER_ACTIVITY = TableSpec(
     "live_cluster_activity",
@@ -43,37 +44,23 @@ LIVE_CLUSTER_ACTIVITY = TableSpec(
 def track_usage_costs(
     billing: DataFrame, config: DataFrame, warehouse: Warehouse, late_days: int = 7, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
-    """Price usage that arrives in order of ``ingested_at`` and keep the daily totals current.
+    """Price usage as it arrives, in any order, and keep the daily totals current.
 
-    Invalid records, and those ingested over ``late_days`` days after their date, go to a quarantine table.
-    The state is one sum per cluster and day, so a large project spreads over all tasks, and the watermark
-    drops it once the day can no longer change.
+    Invalid records, and those ingested over ``late_days`` days after their date, go to a quarantine table; every
+    other record counts. A batch is read and priced once. Its sums are kept per cluster, so that a large project
+    spreads over all tasks and clusters can be counted exactly.
     """
     faults = USAGE_FAULTS | {"too_late": f"ingest_day > usage_date + {late_days}"}
-    priced = price_usage(billing, config).withColumn("ingest_day", utc_day("ingested_at"))
-    key = [*ROLLUP_KEY, "cluster_id", "event_day"]
-    # Event time never runs ahead of arrival, or one record dated in the future would close all other days.
-    # It also stays clear of the epoch, where the watermark starts and an unset arrival time would lie.
-    event_day = day_start(F.expr("greatest(least(usage_date, ingest_day), DATE'1970-01-02')"))
-    changes = (
-        without_faults(priced, faults)
-        .withColumn("event_day", event_day)
-        .withWatermark("event_day", f"{late_days + 1} days")
-        .groupBy(*key)
-        .agg(F.sum("dbu_cost").alias("dbu_cost"))
-    )
-    clusters, totals = warehouse.table(LIVE_CLUSTER_COSTS), warehouse.table(LIVE_USAGE_COSTS)
+    ledger, totals, quarantine = map(warehouse.table, (LIVE_USAGE_LEDGER, LIVE_USAGE_COSTS, LIVE_REJECTED_USAGE))
+    running = RunningTotals(ledger, totals, PROJECT_DAY, lambda sums: sums.groupBy(*ROLLUP_KEY).agg(*usage_totals()))
 
-    def store(batch: DataFrame) -> None:
-        days = clusters.upsert(batch, key)
-        totals.replace(clusters.read(days).groupBy(*ROLLUP_KEY).agg(*usage_totals()), days)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        valid, rejects = sift_usage(batch, faults)
+        writes = [partial(running.add, valid), partial(append_batch, quarantine, rejects)]
+        side_by_side(warehouse.spark, lambda write: write(batch_id), writes)
 
-    # Lateness is decided per record, so an empty batch could only evict state, as the next real one does.
-    with using_settings(billing.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        return [
-            for_each_batch(changes, warehouse, LIVE_USAGE_COSTS, store, trigger),
-            append_to(rejected_usage(priced, faults), warehouse, LIVE_REJECTED_USAGE, trigger),
-        ]
+    priced = price_usage(billing, config).withColumn("ingest_day", utc_day("ingested_at"))
+    return [on_batches(priced, warehouse, LIVE_USAGE_COSTS, store, trigger)]
 
 
 def track_cluster_activity(

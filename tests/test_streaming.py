@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from spendlens.queries.defaults import NOW
-from spendlens.sources.schemas import RUN_LOGS, USER_PERMISSIONS
+from spendlens.sources.schemas import USER_PERMISSIONS
 from spendlens.streaming import monitoring, security, usage
 from spendlens.streaming.feeds import arriving_files, await_all
 from spendlens.streaming.jobs import STREAM_JOBS
@@ -20,11 +20,13 @@ LOOKUPS = Tables(workspace_config=[{}], user_permissions=[{"user_id": "root", "p
 def deliver(spark, warehouse, tmp_path):
     """Drop rows into a job's inbox and run the job until it has caught up."""
 
-    def deliver_to(name: str, *rows: dict) -> None:
+    def deliver_to(name: str, *rows: dict) -> list:
         job, inbox = STREAM_JOBS[name], str(tmp_path / "inbox")
         if rows:
             frame(job.feed, *rows).write.mode("append").parquet(inbox)
-        await_all(job.start(arriving_files(spark, inbox, job.feed), LOOKUPS, warehouse))
+        queries = job.start(arriving_files(spark, inbox, job.feed), LOOKUPS, warehouse)
+        await_all(queries)
+        return queries
 
     return deliver_to
 
@@ -77,15 +79,19 @@ def test_a_very_late_run_still_changes_its_days_health(deliver, warehouse):
     ]
 
 
-def test_a_limit_on_lateness_drops_the_state_of_closed_days(spark, warehouse, tmp_path):
-    inbox = str(tmp_path / "inbox")
-    for ages in ([30, 7, 0], [30, 7]):
-        frame(RUN_LOGS, *[{"start_time": ago(days=age)} for age in ages]).write.mode("append").parquet(inbox)
-        queries = monitoring.track_run_health(arriving_files(spark, inbox, RUN_LOGS), warehouse, late_days=7)
-        await_all(queries)
-    health = warehouse.read(monitoring.LIVE_RUN_HEALTH)
-    assert values(health, "execution_date", "total_executions") == [(day(-30), 1), (day(-7), 2), (day(0), 1)]
-    assert queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+def test_a_delayed_file_is_either_counted_or_quarantined(deliver, warehouse):
+    deliver("usage-costs", {})
+    deliver("usage-costs", {})
+    delayed = {"ingested_at": ago(days=2), "usage_quantity": 777}
+    deliver("usage-costs", delayed | {"usage_date": day(-9)}, delayed | {"usage_date": day(-10)})
+    assert values(warehouse.read(usage.LIVE_USAGE_COSTS), "usage_date", "dbu_cost") == [(day(-9), 777), (day(0), 2)]
+    assert values(warehouse.read(usage.LIVE_REJECTED_USAGE), "usage_date", "reasons") == [(day(-10), "too_late")]
+
+
+@pytest.mark.parametrize(("name", "row"), [("usage-costs", {}), ("cost-alerts", {"total_cost": 1}), ("run-health", {})])
+def test_a_totalling_stream_reads_its_feed_once_and_keeps_no_state(deliver, name, row):
+    (query,) = deliver(name, row, row)
+    assert (query.lastProgress["numInputRows"], query.lastProgress["stateOperators"]) == (2, [])
 
 
 def test_a_running_job_outlives_a_rewrite_of_the_table_that_it_consults(spark, warehouse, tmp_path):
