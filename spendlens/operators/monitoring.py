@@ -21,6 +21,33 @@ from spendlens.operators.series import cost_points
 # The watched tables, each with the column that tells when a row was last written.
 UPDATE_TIMES = {"project_costs": "updated_at", "anomalies": "detected_at", "forecasts": "created_at"}
 
+_SEVERITY = "IF(alert_type = 'pipeline_failure', 'critical', 'warning') AS severity"
+_MESSAGE = """CASE kind
+    WHEN 'run' THEN format_string('Stage %s succeeded in %.1f%% of its runs.', subject, 100 * success_rate)
+    WHEN 'table' THEN format_string('Table %s was last written %.1f hours ago.', subject, hours_since_update)
+    ELSE format_string('Project %s spent %s yesterday; the limit is %s.', subject, daily_cost, threshold)
+    END AS message"""
+_RUN_FIELDS = "subject AS name, health_status AS status, success_rate, total_executions, error_count"
+_ADVICE_FIELDS = ("recommendation_type", "subject", "priority", "title", "description", "action")
+_ADVICE = """CASE
+    WHEN alert_type = 'pipeline_failure' THEN array(
+        'pipeline_optimization', subject, 'high', concat('Repair stage ', subject),
+        format_string('Only %.1f%% of its recent runs succeeded.', 100 * success_rate),
+        'Read the error messages in the run log and remove their cause.')
+    WHEN is_slow THEN array(
+        'performance_optimization', subject, 'medium', concat('Speed up stage ', subject),
+        format_string('Its recent runs took %.1f seconds on average.', avg_execution_time),
+        'Look at its query plan, its input size and the resources it is given.')
+    WHEN alert_type = 'data_staleness' THEN array(
+        'data_freshness', NULL, 'high', 'Bring stale tables up to date',
+        'At least one table is overdue, so dashboards may show old figures.',
+        'Check that the jobs which write these tables start and finish on time.')
+    WHEN alert_type = 'cost_threshold_exceeded' THEN array(
+        'cost_optimization', NULL, 'medium', 'Look into projects over the daily limit',
+        'At least one project spent more than the daily limit yesterday.',
+        'Go through their largest clusters with the owners and agree on limits.')
+    END"""
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -105,15 +132,9 @@ def health_alerts(checks: DataFrame, now: datetime) -> DataFrame:
         stable_id("alert_type", "subject", F.lit(as_utc(now).isoformat())).alias("alert_id"),
         "alert_type",
         "subject",
-        F.expr("IF(alert_type = 'pipeline_failure', 'critical', 'warning') AS severity"),
+        F.expr(_SEVERITY),
         F.expr("coalesce(success_rate, hours_since_update, double(daily_cost)) AS measure"),
-        F.expr(
-            """CASE kind
-               WHEN 'run' THEN format_string('Stage %s succeeded in %.1f%% of its runs.', subject, 100 * success_rate)
-               WHEN 'table' THEN format_string('Table %s was last written %.1f hours ago.', subject, hours_since_update)
-               ELSE format_string('Project %s spent %s yesterday; the limit is %s.', subject, daily_cost, threshold)
-               END AS message"""
-        ),
+        F.expr(_MESSAGE),
         instant(now).alias("created_at"),
         F.expr(
             """struct(success_rate, error_count, last_execution, last_update, hours_since_update,
@@ -124,61 +145,25 @@ def health_alerts(checks: DataFrame, now: datetime) -> DataFrame:
 
 def health_recommendations(checks: DataFrame) -> DataFrame:
     """What to fix: a row per failing or slow stage, one for all stale tables and one for all breaches."""
-    columns = ["recommendation_type", "subject", "priority", "title", "description", "action"]
-    advice = F.expr(
-        """CASE
-        WHEN alert_type = 'pipeline_failure' THEN array(
-            'pipeline_optimization', subject, 'high', concat('Repair stage ', subject),
-            format_string('Only %.1f%% of its recent runs succeeded.', 100 * success_rate),
-            'Read the error messages in the run log and remove their cause.')
-        WHEN is_slow THEN array(
-            'performance_optimization', subject, 'medium', concat('Speed up stage ', subject),
-            format_string('Its recent runs took %.1f seconds on average.', avg_execution_time),
-            'Look at its query plan, its input size and the resources it is given.')
-        WHEN alert_type = 'data_staleness' THEN array(
-            'data_freshness', NULL, 'high', 'Bring stale tables up to date',
-            'At least one table is overdue, so dashboards may show old figures.',
-            'Check that the jobs which write these tables start and finish on time.')
-        WHEN alert_type = 'cost_threshold_exceeded' THEN array(
-            'cost_optimization', NULL, 'medium', 'Look into projects over the daily limit',
-            'At least one project spent more than the daily limit yesterday.',
-            'Go through their largest clusters with the owners and agree on limits.')
-        END"""
-    )
-    return (
-        checks.select(advice.alias("advice"))
-        .where("advice IS NOT NULL")
-        .selectExpr(*[f"advice[{index}] AS {name}" for index, name in enumerate(columns)])
-        .distinct()
-    )
+    return checks.select(_advice().alias("advice")).where("advice IS NOT NULL").select("advice.*").distinct()
 
 
 def health_report(checks: DataFrame, now: datetime) -> DataFrame:
     """All checks as one nested row. Its lists hold one small entry per check, never raw rows."""
-    runs = "subject AS name, health_status AS status, success_rate, total_executions, error_count"
-    return checks.agg(
-        instant(now).alias("generated_at"),
-        F.expr("min_by(health_status, success_rate) AS run_status"),
-        _listing("run", runs).alias("runs"),
-        F.expr("IF(count_if(NOT is_fresh) > 0, 'stale', 'fresh') AS freshness_status"),
-        _listing("table", "subject AS table_name, last_update, is_fresh").alias("freshness"),
-        F.expr("count_if(kind = 'project') > 0 AS threshold_exceeded"),
-        _listing("project", "subject AS project_id, daily_cost").alias("high_cost_projects"),
-        F.expr("count(alert_type) AS alert_count"),
-    )
+    return checks.agg(*_report_columns(now, _RUN_FIELDS))
 
 
 def full_health_report(checks: DataFrame, now: datetime) -> DataFrame:
-    """``health_report`` with an id, its alerts and recommendations, and all of that once more as JSON."""
+    """``health_report`` with an id, run times, alerts and recommendations, and all of that once more as JSON.
 
-    def as_list(rows: DataFrame) -> Column:
-        return rows.selectExpr("sort_array(collect_list(struct(*)))").scalar()
-
-    report = health_report(checks, now).select(
+    A single aggregate builds all the lists, so they go from an executor straight to storage.
+    """
+    alert = f"IF(alert_type IS NULL, NULL, struct(alert_type, {_SEVERITY}, {_MESSAGE}))"
+    report = checks.agg(
         stable_id(F.lit(as_utc(now).isoformat())).alias("report_id"),
-        "*",
-        as_list(health_alerts(checks, now).select("alert_type", "severity", "message")).alias("alerts"),
-        as_list(health_recommendations(checks)).alias("recommendations"),
+        *_report_columns(now, f"{_RUN_FIELDS}, avg_execution_time, last_execution"),
+        F.expr(f"sort_array(collect_list({alert})) AS alerts"),
+        F.sort_array(F.collect_set(_advice())).alias("recommendations"),
     )
     return report.withColumn("report_json", F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}))
 
@@ -195,6 +180,24 @@ def status_checks(
     )
 
 
+def _advice() -> Column:
+    texts = F.expr(_ADVICE)
+    return F.when(texts.isNotNull(), F.struct(*[texts[index].alias(name) for index, name in enumerate(_ADVICE_FIELDS)]))
+
+
+def _report_columns(now: datetime, run_fields: str) -> list[Column]:
+    return [
+        instant(now).alias("generated_at"),
+        F.expr("min_by(health_status, success_rate) AS run_status"),
+        _listing("run", run_fields).alias("runs"),
+        F.expr("IF(count_if(NOT is_fresh) > 0, 'stale', 'fresh') AS freshness_status"),
+        _listing("table", "subject AS table_name, last_update, is_fresh").alias("freshness"),
+        F.expr("count_if(kind = 'project') > 0 AS threshold_exceeded"),
+        _listing("project", "subject AS project_id, daily_cost").alias("high_cost_projects"),
+        F.expr("count(alert_type) AS alert_count"),
+    ]
+
+
 def _count(rows: DataFrame, condition: Column) -> Column:
     return rows.where(condition).selectExpr("count(*)").scalar()
 

@@ -22,8 +22,9 @@ class MonitoringRun:
     stored: int
     report: DataFrame
 
-    def report_json(self) -> str:
-        return self.report.select("report_json").first()[0]
+    def write_json(self, path: str) -> None:
+        """Write the report as one line of JSON into a new folder."""
+        self.report.select("report_json").write.text(path)
 
 
 def check_health(tables: TableSource, now: datetime, limits: Limits = Limits()) -> DataFrame:

@@ -280,6 +280,8 @@ WEEKLY_SUMMARY = TableSpec(
     order_by=("project_id",),
 )
 
+WEEKLY_SUMMARY_START = TableSpec("weekly_summary_start", {"first_day": "DATE"})
+
 LATEST_ANOMALY_RUN = TableSpec(
     "latest_anomaly_run",
     {
@@ -333,7 +335,7 @@ HEALTH_REPORTS = TableSpec(
         "generated_at": "TIMESTAMP",
         "run_status": "STRING",
         "runs": "ARRAY<STRUCT<name: STRING, status: STRING, success_rate: DOUBLE, total_executions: BIGINT, "
-        "error_count: BIGINT>>",
+        "error_count: BIGINT, avg_execution_time: DOUBLE, last_execution: TIMESTAMP>>",
         "freshness_status": "STRING",
         "freshness": "ARRAY<STRUCT<table_name: STRING, last_update: TIMESTAMP, is_fresh: BOOLEAN>>",
         "threshold_exceeded": "BOOLEAN",

@@ -74,7 +74,7 @@ def test_an_empty_system_still_has_a_report():
     assert list(report.values()) == [NOW, None, [], "fresh", [], False, [], 0]
 
 
-def test_the_job_stores_its_alerts_and_report_once_per_point_in_time(warehouse):
+def test_the_job_stores_its_alerts_and_report_once_per_point_in_time(warehouse, tmp_path):
     first, again = (monitor_health(TROUBLED, warehouse, NOW) for _ in range(2))
     assert (first.stored, again.stored) == (5, 0)
     alerts = {alert["subject"]: alert for alert in records(warehouse.read(MONITORING_ALERTS))}
@@ -82,10 +82,26 @@ def test_the_job_stores_its_alerts_and_report_once_per_point_in_time(warehouse):
     assert (alerts["p"]["details"]["daily_cost"], alerts["p"]["details"]["threshold"]) == (2000, 1000)
 
     (stored,) = records(warehouse.read(HEALTH_REPORTS))
-    report = json.loads(again.report_json())
+    again.write_json(str(tmp_path / "report"))
+    report = json.loads(next((tmp_path / "report").glob("part-*")).read_text())
+    assert [(run["avg_execution_time"], run["last_execution"]) for run in stored["runs"]][0] == (999, NOW)
     assert (report["report_id"], report["run_status"]) == (stored["report_id"], "critical")
     assert (len(stored["alerts"]), len(stored["recommendations"])) == (5, 4)
     assert [entry["project_id"] for entry in report["high_cost_projects"]] == ["p", "q"]
 
     monitor_health(TROUBLED, warehouse, ago(minutes=-30))
     assert warehouse.read(HEALTH_REPORTS).count() == 2
+
+
+def test_the_report_lists_very_many_breaches_without_a_trip_through_a_subquery(spark, capsys):
+    costs = spark.range(100_000).selectExpr(
+        "string(id) AS project_id",
+        f"DATE'{day(-1)}' AS usage_date",
+        *[f"2000BD AS {cost}" for cost in ("total_cost", "dbu_cost", "infra_cost")],
+        "timestamp(NULL) AS updated_at",
+    )
+    checks = monitoring.health_checks(frame(RUN_LOGS), {"project_costs": costs}, NOW)
+    report = monitoring.full_health_report(checks, NOW)
+    report.explain()
+    assert "subquery" not in capsys.readouterr().out.lower()
+    assert values(report.selectExpr("size(alerts)", "size(high_cost_projects)")) == [(100_000, 100_000)]
