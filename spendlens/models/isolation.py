@@ -7,7 +7,6 @@ from pyspark.sql import Column
 
 from spendlens.models.batches import per_project
 
-_MAX_SAMPLE = 256
 # Standardised values closer than this differ only by rounding, as the cosines of Tuesday and Sunday do.
 _MIN_RANGE = 1e-7
 
@@ -35,21 +34,18 @@ def isolation_scores(
 
 
 def _isolation(days: np.ndarray, training_size: int, trees: int, random: np.random.Generator) -> np.ndarray:
-    """Grow all trees together, level by level, tracking only the node that each day has reached."""
-    sample = min(training_size, _MAX_SAMPLE)
-    drawn = random.random((trees, training_size)).argsort(axis=1)[:, :sample]
-    drawn_values = days[drawn.ravel()].T.copy()
+    """Grow all trees together on all training days, level by level, tracking only the node that each day is in."""
+    training_values = np.tile(days[:training_size].T, trees)
     node = np.repeat(np.arange(trees)[:, None], len(days), axis=1)
     depth = np.zeros(node.shape)
-    levels = math.ceil(math.log2(sample))
+    levels = math.ceil(math.log2(training_size))
     for level in range(levels):
-        members = np.take_along_axis(node, drawn, axis=1).ravel()
-        feature, cut = _random_splits(drawn_values, members, trees << level, random)
+        feature, cut = _random_splits(training_values, node[:, :training_size].ravel(), trees << level, random)
         depth += np.isfinite(cut)[node]
         node = 2 * node + (days[np.arange(len(days)), feature[node]] > cut[node])
-    leaf_sizes = np.bincount(np.take_along_axis(node, drawn, axis=1).ravel(), minlength=trees << levels)
-    usual_depth = _usual_depths(sample)
-    return 2.0 ** -((depth + usual_depth[leaf_sizes[node]]).mean(axis=0) / usual_depth[sample])
+    leaf_sizes = np.bincount(node[:, :training_size].ravel(), minlength=trees << levels)
+    usual_depth = _usual_depths(training_size)
+    return 2.0 ** -((depth + usual_depth[leaf_sizes[node]]).mean(axis=0) / usual_depth[training_size])
 
 
 def _random_splits(

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 
 from spendlens.models.batches import per_project
 
-_MAX_BENDS = 25
 _BEND_RANGE = 0.8
 _SLOPE_PRIOR = 5.0
 _HARMONICS = 3
@@ -25,30 +24,39 @@ def seasonal_trend(
     level: float = 0.95,
     changepoint_prior: float = 0.05,
     seasonality_prior: float = 10.0,
+    changepoints: int = 25,
 ) -> Column:
     """A struct of the arrays ``predicted_cost``, ``lower_bound`` and ``upper_bound`` for ``target_days``.
 
-    Days are ascending day numbers, so gaps keep their length and weekdays stay aligned.
+    Days are ascending day numbers, so gaps keep their length and weekdays stay aligned. The trend may bend at
+    ``changepoints`` evenly spaced points of the earlier history, or at all of them if there are fewer.
     """
     fit = partial(
         _forecast,
         quantile=NormalDist().inv_cdf((1 + level) / 2),
         bend_prior=changepoint_prior,
         weekly_prior=seasonality_prior,
+        changepoints=changepoints,
     )
     outputs = dict.fromkeys(["predicted_cost", "lower_bound", "upper_bound"], "ARRAY<DOUBLE>")
     return per_project(fit, [days, costs, target_days], outputs)
 
 
 def _forecast(
-    days: np.ndarray, costs: np.ndarray, targets: np.ndarray, quantile: float, bend_prior: float, weekly_prior: float
+    days: np.ndarray,
+    costs: np.ndarray,
+    targets: np.ndarray,
+    quantile: float,
+    bend_prior: float,
+    weekly_prior: float,
+    changepoints: int,
 ) -> list[np.ndarray]:
     points = days.shape[1]
     centre, largest = costs.mean(axis=1, keepdims=True), np.abs(costs).max(axis=1, keepdims=True)
     scale = np.where(largest > 0, largest, 1.0)
     all_days = np.concatenate([days, targets], axis=1)
     time = (all_days - days[:, :1]) / (days[:, -1:] - days[:, :1])
-    design = _regressors(all_days, time, points)
+    design = _regressors(all_days, time, points, changepoints)
 
     normal_precision = np.array([0.0, _SLOPE_PRIOR**-2] + [weekly_prior**-2] * 2 * _HARMONICS)
     weights, noise, system = _most_probable(design[:, :points], (costs - centre) / scale, normal_precision, bend_prior)
@@ -63,10 +71,10 @@ def _forecast(
     return [predicted, predicted - margin, predicted + margin]
 
 
-def _regressors(days: np.ndarray, time: np.ndarray, points: int) -> np.ndarray:
+def _regressors(days: np.ndarray, time: np.ndarray, points: int, changepoints: int) -> np.ndarray:
     """Level, slope, weekly harmonics, and hinges at evenly spaced points in the earlier part of history."""
     last_bend = max(int(points * _BEND_RANGE) - 1, 1)
-    bend_rows = np.linspace(0, last_bend, min(_MAX_BENDS, last_bend) + 1).round().astype(int)[1:]
+    bend_rows = np.linspace(0, last_bend, min(changepoints, last_bend) + 1).round().astype(int)[1:]
     angles = 2 * np.pi / 7 * (days % 7)[..., None] * np.arange(1, _HARMONICS + 1)
     line = np.stack([np.ones_like(time), time], axis=2)
     hinges = np.maximum(time[..., None] - time[:, None, bend_rows], 0.0)

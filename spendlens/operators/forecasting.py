@@ -47,9 +47,9 @@ def stationarity(history: DataFrame, alpha: float = 0.05) -> DataFrame:
     return tested.selectExpr("project_id", "size(known) AS points", "test.*")
 
 
-def seasonal_forecast(history: DataFrame, horizon: int = 7, level: float = 0.95) -> DataFrame:
-    """The days after each project's last point, from its trend and weekly pattern, with an interval."""
-    return _per_day(_ahead(history, horizon).withColumn("fit", _seasonal(level)))
+def seasonal_forecast(history: DataFrame, horizon: int = 7, level: float = 0.95, **model: float) -> DataFrame:
+    """The days after each project's last point, with an interval. ``model`` takes ``seasonal_trend``'s settings."""
+    return _per_day(_ahead(history, horizon).withColumn("fit", _seasonal(level, **model)))
 
 
 def arima_forecast(history: DataFrame, horizon: int = 7) -> DataFrame:
@@ -121,8 +121,8 @@ def prediction_errors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _seasonal(level: float = 0.95) -> Column:
-    return seasonal_trend("known.day", "known.cost", "targets", level)
+def _seasonal(level: float = 0.95, **model: float) -> Column:
+    return seasonal_trend("known.day", "known.cost", "targets", level, **model)
 
 
 def _arima() -> Column:

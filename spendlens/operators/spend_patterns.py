@@ -11,9 +11,9 @@ from spendlens.functions.dates import dated_last
 from spendlens.session import checkpointed
 
 _TOLERANCE = 1e-6
-_MAX_ITERATIONS = 300
-_ATTEMPTS = 5
-_PROFILES_PER_TASK = 50_000
+# Lloyd's algorithm always comes to rest, so it is left to run until it does.
+_NO_ITERATION_LIMIT = 2**31 - 1
+_ATTEMPTS = 20
 
 
 def weekday_profiles(points: DataFrame, as_of: date, days: int = 60, min_points: int = 14) -> DataFrame:
@@ -35,16 +35,18 @@ def weekday_profiles(points: DataFrame, as_of: date, days: int = 60, min_points:
     )
 
 
-def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 42) -> DataFrame:
+def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 42, partitions: int = 4) -> DataFrame:
     """Cluster the profiles by k-means and add ``group_id``, its ``centre`` and the ``distance`` to it.
 
-    A large distance marks a project that is unlike even its closest peers.
+    A large distance marks a project that is unlike even its closest peers. The seeded start samples by
+    position in the ``partitions``, so the same data, seed and number of them give the same groups anywhere.
     """
     profiles = checkpointed(profiles)
     possible = profiles.select("profile").distinct().limit(groups).count()
     if possible <= 1:
         return profiles.selectExpr("*", "0 AS group_id", "profile AS centre", "0D AS distance")
-    candidates = ", ".join(_candidate(*numbered) for numbered in enumerate(_centres(profiles, possible, seed)))
+    ordered = profiles.repartition(partitions, "project_id").sortWithinPartitions("project_id")
+    candidates = ", ".join(_candidate(*numbered) for numbered in enumerate(_centres(ordered, possible, seed)))
     return profiles.selectExpr("*", f"array_min(array({candidates})) AS nearest").selectExpr(
         "project_id", "profile", "nearest.group_id", "nearest.centre", "nearest.distance"
     )
@@ -52,22 +54,19 @@ def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 42) -> Data
 
 def _centres(profiles: DataFrame, groups: int, seed: int) -> list[list[float]]:
     """The centres of a converged clustering. An unlucky start can leave a group empty and is repeated."""
-    # The seeded start samples by position. A layout that only the data decides makes it the same anywhere.
-    tasks = 2 + profiles.count() // _PROFILES_PER_TASK
-    ordered = profiles.repartition(tasks, "project_id").sortWithinPartitions("project_id")
-    vectors = ordered.select(array_to_vector(F.col("profile")).alias("features"))
+    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
     for attempt in range(_ATTEMPTS):
         model = KMeans(
             k=groups,
             seed=seed + attempt,
             initSteps=2 + attempt * groups,
             tol=_TOLERANCE,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=_NO_ITERATION_LIMIT,
         ).fit(vectors)
         used = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
         if len(used) == groups:
-            break
-    return sorted(used)
+            return sorted(used)
+    raise RuntimeError(f"{_ATTEMPTS} starts of k-means all left one of the {groups} groups empty.")
 
 
 def _candidate(group_id: int, centre: list[float]) -> str:
