@@ -43,6 +43,18 @@ def earliest_per_day(anomalies: DataFrame) -> DataFrame:
     return anomalies.groupBy(*PROJECT_DAY).agg(earliest).select("earliest.*")
 
 
+def acknowledgements(anomalies: DataFrame, audit: DataFrame) -> DataFrame:
+    """A decision for each open anomaly whose project somebody acknowledged anomalies of at or after its detection."""
+    latest = (
+        audit.where("action = 'anomaly_acknowledge'")
+        .groupBy(F.col("resource_id").alias("project_id"))
+        .agg(F.max("accessed_at").alias("decided_at"))
+    )
+    still_open = anomalies.where("status = 'open'")
+    seen = lookup(still_open, latest, ["project_id"], "inner").where("decided_at >= detected_at")
+    return seen.selectExpr("anomaly_id AS id", "'acknowledged' AS status", "decided_at")
+
+
 def anomaly_summary(anomalies: DataFrame, as_of: date, days: int = 30) -> DataFrame:
     """The number and mean size of recent anomalies per severity and type."""
     return (
@@ -87,5 +99,6 @@ def anomaly_details(anomalies: DataFrame, costs: DataFrame, as_of: date, days: i
 
 
 def _with_context(anomalies: DataFrame, costs: DataFrame, period: Column, how: str) -> DataFrame:
-    context = daily_costs(costs.where(period)).select(*PROJECT_DAY, "region", "compute_type")
-    return lookup(anomalies.where(period), context, PROJECT_DAY, how)
+    recent = anomalies.where(period)
+    context = daily_costs(costs.where(period), only=recent).select(*PROJECT_DAY, "region", "compute_type")
+    return lookup(recent, context, PROJECT_DAY, how)

@@ -94,14 +94,16 @@ def monthly_report(audit: DataFrame, as_of: date, months: int = 12) -> DataFrame
     """Users, events and key actions per calendar month, newest first. The oldest month is partial."""
     return (
         audit.where(F.col("accessed_at") >= instant(midnight(months_before(as_of, months))))
-        .groupBy(F.trunc(utc_day("accessed_at"), "month").alias("report_month"))
+        .groupBy(F.trunc(utc_day("accessed_at"), "month").alias("report_month"), "user_id", "resource_type", "action")
+        .agg(F.count("*").alias("events"))
+        .groupBy("report_month")
         .agg(
             F.expr("count(DISTINCT user_id) AS active_users"),
-            F.expr("count(*) AS total_access_events"),
+            F.expr("sum(events) AS total_access_events"),
             F.expr("count(DISTINCT resource_type) AS resource_types_accessed"),
-            F.expr("count_if(action = 'dashboard_view') AS dashboard_views"),
-            F.expr("count_if(action = 'data_export') AS data_exports"),
-            F.expr("count_if(action = 'anomaly_acknowledge') AS anomaly_acknowledgments"),
+            F.expr("sum(IF(action = 'dashboard_view', events, 0)) AS dashboard_views"),
+            F.expr("sum(IF(action = 'data_export', events, 0)) AS data_exports"),
+            F.expr("sum(IF(action = 'anomaly_acknowledge', events, 0)) AS anomaly_acknowledgments"),
         )
         .orderBy(F.desc("report_month"))
     )

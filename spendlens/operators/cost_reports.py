@@ -17,7 +17,7 @@ from spendlens.operators.costs import PROJECT_DAY
 from spendlens.operators.forecast_reports import prediction_totals
 from spendlens.operators.frames import stack
 from spendlens.operators.series import daily_costs
-from spendlens.operators.skew import lookup, measured_lookup
+from spendlens.operators.skew import measured_lookup
 
 _TOTAL_FIRST = ("total_cost", "dbu_cost", "infra_cost")
 
@@ -80,15 +80,16 @@ def trends_with_forecast(
 def compute_breakdown(costs: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     """Recent spend per compute type and region, the largest first."""
     return (
-        _recent(costs, as_of, days)
-        .groupBy("compute_type", "region")
-        .agg(
-            money_sum("total_cost"),
-            money_sum("dbu_cost", "total_dbu_cost"),
-            money_sum("infra_cost", "total_infra_cost"),
-            F.expr("count(DISTINCT project_id) AS project_count"),
-            F.expr("count(DISTINCT cluster_id) AS cluster_count"),
-            _mean_per_project_day().alias("avg_daily_cost"),
+        _spend_and_reach(_recent(costs, as_of, days), ["compute_type", "region"], ["cluster_id"])
+        .selectExpr(
+            "compute_type",
+            "region",
+            "total_cost",
+            "dbu_cost AS total_dbu_cost",
+            "infra_cost AS total_infra_cost",
+            "project_count",
+            "cluster_id_count AS cluster_count",
+            "avg_daily_cost",
         )
         .orderBy(F.desc("total_cost"), "compute_type", "region")
     )
@@ -97,15 +98,17 @@ def compute_breakdown(costs: DataFrame, as_of: date, days: int = 7) -> DataFrame
 def regional_analysis(costs: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     """Recent spend, projects, clusters and compute types per region, the largest first."""
     return (
-        _recent(costs, as_of, days)
-        .groupBy("region")
-        .agg(
-            F.expr("count(DISTINCT project_id) AS project_count"),
-            *_week_totals(),
-            _mean_per_project_day().alias("avg_daily_cost_per_project"),
-            F.expr("count(DISTINCT cluster_id) AS total_clusters"),
-            F.expr("count(DISTINCT compute_type) AS compute_types_used"),
-            F.expr("max(usage_date) AS last_activity_date"),
+        _spend_and_reach(_recent(costs, as_of, days), ["region"], ["cluster_id", "compute_type"])
+        .selectExpr(
+            "region",
+            "project_count",
+            "total_cost AS total_cost_7d",
+            "dbu_cost AS total_dbu_cost_7d",
+            "infra_cost AS total_infra_cost_7d",
+            "avg_daily_cost AS avg_daily_cost_per_project",
+            "cluster_id_count AS total_clusters",
+            "compute_type_count AS compute_types_used",
+            "last_day AS last_activity_date",
         )
         .orderBy(F.desc("total_cost_7d"), "region")
     )
@@ -158,9 +161,9 @@ def monthly_chargeback(costs: DataFrame) -> DataFrame:
     teams = monthly.groupBy("cost_month", "team", "environment").agg(
         *map(money_sum, COSTS), F.expr("count(DISTINCT project_id) AS project_count")
     )
-    months = monthly.groupBy("cost_month").agg(money_sum("total_cost", "month_cost"))
-    share = F.expr("IF(month_cost > 0, 100 * double(total_cost) / double(month_cost), NULL)")
-    return lookup(teams, months, ["cost_month"]).withColumn("share_pct", share).drop("month_cost")
+    month_cost = "sum(total_cost) OVER (PARTITION BY cost_month)"
+    share = F.expr(f"IF({month_cost} > 0, 100 * double(total_cost) / double({month_cost}), NULL)")
+    return teams.withColumn("share_pct", share)
 
 
 def bi_rows(
@@ -192,9 +195,31 @@ def _week_totals() -> list[Column]:
     ]
 
 
-def _mean_per_project_day() -> Column:
-    priced_days = "count(DISTINCT project_id, IF(total_cost IS NULL, NULL, usage_date))"
-    return F.expr(f"try_divide(double(sum(total_cost)), {priced_days})")
+def _spend_and_reach(costs: DataFrame, keys: list[str], counted: list[str]) -> DataFrame:
+    """Per ``keys``: the costs, their mean per priced project-day, and the distinct projects and ``counted`` values.
+
+    Distinct counts multiply their input, so that is first reduced over the days, which become bits of a long.
+    """
+    day_bit = "IF(total_cost IS NULL, 0, shiftleft(1L, unix_date(usage_date) & 63))"
+    merged = [*map(money_sum, COSTS), F.expr("bit_or(priced_days) AS priced_days"), F.max("last_day").alias("last_day")]
+    by_project = [*keys, "project_id", "period"]
+    return (
+        costs.selectExpr("*", "shiftright(unix_date(usage_date), 6) AS period", f"{day_bit} AS priced_days")
+        .withColumnRenamed("usage_date", "last_day")
+        .groupBy(*by_project, *counted)
+        .agg(*merged)
+        .groupingSets([by_project, *([*keys, name] for name in counted)], *by_project, *counted)
+        .agg(*merged)
+        .groupBy(*keys)
+        .agg(
+            *[money_sum(f"IF(period IS NULL, NULL, {cost})", cost) for cost in COSTS],
+            F.expr("sum(IF(period IS NULL, 0, bit_count(priced_days))) AS project_days"),
+            F.expr("count(DISTINCT project_id) AS project_count"),
+            *[F.count(name).alias(f"{name}_count") for name in counted],
+            F.max("last_day").alias("last_day"),
+        )
+        .selectExpr("*", "try_divide(double(total_cost), project_days) AS avg_daily_cost")
+    )
 
 
 def _trend_columns(*keys: str) -> dict[str, Column]:

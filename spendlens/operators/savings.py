@@ -64,6 +64,7 @@ def idle_cluster_advice(billing: DataFrame, now: datetime, rules: SavingsRules =
                           cluster_id, coalesce(workspace_id, 'unknown')) AS description""",
         f"CAST({rules.idle_savings}BD AS {MONEY}) AS potential_savings",
         "'high' AS priority",
+        "unix_micros(last_activity_time) AS occasion",
     )
 
 
@@ -92,14 +93,30 @@ def costly_project_advice(costs: DataFrame, as_of: date, rules: SavingsRules = S
 def recommendations(
     billing: DataFrame, costs: DataFrame, as_of: date, now: datetime, rules: SavingsRules = SavingsRules()
 ) -> DataFrame:
-    """Both kinds of advice as pending recommendations. An id stands for one piece of advice on one day."""
+    """Both kinds of advice as pending recommendations.
+
+    An id has two parts: the matter, which is the kind of advice and what it is about, and the occasion, which
+    is a cluster's last activity or else the day.
+    """
     advice = stack([idle_cluster_advice(billing, now, rules), costly_project_advice(costs, as_of, rules)])
+    occasion = F.coalesce(F.col("occasion").cast("string"), F.lit(f"{as_of:%Y%m%d}"))
     return advice.select(
-        stable_id("recommendation_type", *CLUSTER_KEY, F.lit(as_of)).alias("recommendation_id"),
+        F.concat_ws("-", stable_id("recommendation_type", *CLUSTER_KEY), occasion).alias("recommendation_id"),
         "*",
         F.lit("pending").alias("status"),
         instant(now).alias("created_at"),
-    )
+    ).drop("occasion")
+
+
+def not_yet_given(advice: DataFrame, stored: DataFrame, as_of: date, rules: SavingsRules = SavingsRules()) -> DataFrame:
+    """The advice that is not stored, and whose matter is neither pending, dismissed nor only just acted on."""
+    matter = F.substring_index("recommendation_id", "-", 1).alias("matter")
+    closed = F.col("status").isin("pending", "dismissed") | stamped_last("implemented_at", as_of, rules.days)
+    same_id = F.col("known") == F.col("recommendation_id")
+    known = stored.select(matter, F.col("recommendation_id").alias("known"), closed.alias("closed"))
+    fresh = advice.select("*", matter.alias("own_matter"))
+    is_given = (F.col("own_matter") == F.col("matter")) & (F.col("closed") | same_id)
+    return fresh.join(known, is_given, "left_anti").drop("own_matter")
 
 
 def pending_recommendations(stored: DataFrame, as_of: date, days: int = 7) -> DataFrame:
@@ -113,6 +130,14 @@ def pending_recommendations(stored: DataFrame, as_of: date, days: int = 7) -> Da
     )
 
 
+def superseded_advice(stored: DataFrame) -> DataFrame:
+    """A decision to dismiss each pending recommendation that a newer pending one repeats word for word."""
+    pending, wording = stored.where("status = 'pending'"), ["project_id", "recommendation_type", "title", "description"]
+    newest = pending.groupBy(*wording).agg(F.expr("max(struct(created_at, recommendation_id)) AS newest"))
+    older = lookup(pending, newest, wording, "inner").where("recommendation_id != newest.recommendation_id")
+    return older.selectExpr("recommendation_id AS id", "'dismissed' AS status", "newest.created_at AS decided_at")
+
+
 def realized_savings(stored: DataFrame, costs: DataFrame, days: int = 7) -> DataFrame:
     """Each implemented recommendation beside its project's mean daily cost before and after that day."""
     implemented = stored.where("status = 'implemented' AND implemented_at IS NOT NULL").select(
@@ -124,9 +149,13 @@ def realized_savings(stored: DataFrame, costs: DataFrame, days: int = 7) -> Data
         .distinct()
         .selectExpr("*", f"explode(sequence(change_day - {days}, change_day + {days})) AS usage_date")
     )
+    first_day, last_day = nearby_days.selectExpr("min(usage_date)", "max(usage_date)").first()
+    in_period = costs.where(F.col("usage_date").between(F.lit(first_day), F.lit(last_day)))
+    # Spark moves this join below the aggregate if the projects are few enough to broadcast.
+    points = cost_points(in_period).join(implemented.select("project_id").distinct(), "project_id", "left_semi")
     before, after = (f"IF(usage_date {side} change_day, total_cost, NULL)" for side in "<>")
     effects = (
-        nearby_days.join(cost_points(costs), PROJECT_DAY, "left")
+        nearby_days.join(points, PROJECT_DAY, "left")
         .groupBy(*change)
         .agg(
             F.expr(f"count({before}) AS days_before"),

@@ -11,11 +11,21 @@ from spendlens.functions.money import COSTS, money_sum
 from spendlens.operators.costs import PROJECT_DAY
 
 
-def daily_costs(costs: DataFrame) -> DataFrame:
-    """The three cost sums per project and day, with region and compute type of the day's costliest row."""
+def daily_costs(costs: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The three cost sums per project and day, with region and compute type of the day's costliest row.
+
+    With ``only``, just its project-days are given. Picking the costliest makes Spark sort, so the rows are first
+    reduced by hashing.
+    """
+    parts = costs.groupBy(*PROJECT_DAY, "region", "compute_type").agg(
+        *map(money_sum, COSTS), F.max("total_cost").alias("largest")
+    )
+    if only is not None:
+        # Spark moves this join down to the scan if the project-days are few enough to broadcast.
+        parts = parts.join(only.select(*PROJECT_DAY).distinct(), PROJECT_DAY, "left_semi")
     return (
-        costs.groupBy(*PROJECT_DAY)
-        .agg(*map(money_sum, COSTS), F.expr("max(struct(total_cost, region, compute_type)) AS costliest"))
+        parts.groupBy(*PROJECT_DAY)
+        .agg(*map(money_sum, COSTS), F.expr("max(struct(largest, region, compute_type)) AS costliest"))
         .selectExpr(*PROJECT_DAY, *COSTS, "costliest.region", "costliest.compute_type")
     )
 

@@ -1,5 +1,6 @@
 """Properties of the plans that matter only at volumes which a test cannot afford."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -51,6 +52,7 @@ def test_positions_in_large_groups_equal_those_from_a_window(spark):
         ("seasonal_trend_forecast", "GreaterThanOrEqual(usage_date,2025-08-01)", "dbu_cost"),
         ("forecast_accuracy", "LessThanOrEqual(usage_date,2025-09-29)", "infra_cost"),
         ("suspicious_activity", "GreaterThanOrEqual(accessed_at,", "user_agent"),
+        ("realized_savings", "GreaterThanOrEqual(usage_date,", "cluster_id"),
         ("run_health", "GreaterThanOrEqual(start_time,", "log_id"),
     ],
 )
@@ -69,6 +71,25 @@ def test_models_run_in_one_python_pass_after_two_shuffles(spark, sample_dir, cap
     assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 2)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "project_daily_costs",
+        "cost_trends_with_forecast",
+        "anomaly_details",
+        "open_anomalies",
+        "compute_breakdown",
+        "regional_analysis",
+        "monthly_security_report",
+        "team_monthly_chargeback",
+    ],
+)
+def test_the_large_table_is_scanned_once_and_hashed_before_it_is_sorted_or_multiplied(spark, sample_dir, capsys, name):
+    all_queries()[name](spark, sample_dir).explain()
+    above_scan, _ = re.split(r"FileScan parquet \[[^]]*(?:total_cost|accessed_at)", capsys.readouterr().out)
+    assert re.findall(r"HashAggregate|SortAggregate|Expand", above_scan)[-1] == "HashAggregate"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
