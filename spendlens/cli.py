@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from spendlens.functions.dates import as_utc
-from spendlens.plans import costs, exports, security, summaries
+from spendlens.plans import costs, dashboards, exports, security, statuses, summaries
 from spendlens.plans.compaction import compact
-from spendlens.plans.schedule import JOBS, ScheduledRun
+from spendlens.plans.schedule import ALL_JOBS, JOBS, ScheduledRun
 from spendlens.plans.setup import set_up_tables
 from spendlens.queries.index import all_queries
 from spendlens.session import build_session
@@ -27,12 +27,19 @@ _OPTIONS = {
     "--vendor": {"required": True, "help": "vendor tag of the compute platform's infrastructure charges"},
     "--now": {"type": datetime.fromisoformat, "help": "time of the run, in UTC unless it has an offset"},
     "--days": {"type": int, "default": 7, "help": "how many days to recompute (default: 7)"},
-    "--jobs": {"nargs": "+", "choices": JOBS, "default": JOBS, "help": "the jobs to run (default: all)"},
+    "--jobs": {"nargs": "+", "choices": ALL_JOBS, "default": JOBS, "help": "the jobs (default: the first four)"},
     "--changed-since": {"type": datetime.fromisoformat, "help": "refresh only for rows written since then"},
     "--exports": {"required": True, "help": "folder of the exports"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--every": {"help": "keep running, with a batch at this interval, such as '15 minutes'"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
+    "--database": {"help": "name under which SQL users find the warehouse"},
+    "--views": {"nargs": "+", "choices": dashboards.VIEWS, "default": dashboards.VIEWS, "metavar": "VIEW"},
+    "--decisions": {"required": True, "help": "Parquet folder with the columns id, status and decided_at"},
+    "--user": {"help": "whose access to show"},
+    "--project": {"dest": "project_id", "help": "the project to follow"},
+    "--severity": {"nargs": "+", "help": "the severities to list"},
+    "findings": {"choices": statuses.LIFE_CYCLES},
     "stream": {"choices": STREAM_JOBS},
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
@@ -67,12 +74,21 @@ def _advise(spark: SparkSession, args: Namespace) -> None:
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Rebuild or refresh the daily and weekly cost summaries."""
     warehouse, as_of = Warehouse(spark, args.warehouse), as_utc(args.now).date()
-    stored = warehouse.read(schemas.PROJECT_COSTS)
     if args.changed_since is None:
-        summaries.rebuild_summaries(stored, warehouse, as_of)
+        summaries.rebuild_summaries(warehouse.read(schemas.PROJECT_COSTS), warehouse, as_of)
     else:
-        days = summaries.changed_days(stored, args.changed_since) | summaries.unmatched_days(warehouse)
-        summaries.refresh_summaries(stored, warehouse, as_of, days)
+        summaries.refresh_stored_summaries(warehouse, as_of, args.changed_since)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Store the dashboard views as tables that any session can query."""
+    dashboards.store_views(Warehouse(spark, args.warehouse, args.database), as_utc(args.now).date(), args.views)
+
+
+def _set_status(spark: SparkSession, args: Namespace) -> None:
+    """Apply a batch of decisions on anomalies, savings advice or security alerts."""
+    decisions = spark.read.schema(statuses.DECISIONS).parquet(args.decisions)
+    statuses.change_statuses(Warehouse(spark, args.warehouse), statuses.LIFE_CYCLES[args.findings], decisions)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -124,21 +140,27 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, or a job on a scratch copy, over a snapshot folder."""
     query = all_queries()[args.query]
-    clock = {"now": as_utc(args.now), "as_of": as_utc(args.now).date()} if args.now else {}
-    accepted = inspect.signature(query).parameters
-    result = query(spark, args.data, **{name: value for name, value in clock.items() if name in accepted})
+    accepted, now = inspect.signature(query).parameters, as_utc(args.now)
+    chosen = {name: value for name in ("user", "vendor", "project_id", "severity") if (value := getattr(args, name))}
+    if unknown := chosen.keys() - accepted.keys():
+        raise SystemExit(f"{args.query} takes no {' or '.join(sorted(unknown))}.")
+    clock = {name: value for name, value in {"now": now, "as_of": now.date()}.items() if name in accepted}
+    result = query(spark, args.data, **clock, **chosen)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+# Each command with its options. One that ends in "?" is optional here, though other commands require it.
 _COMMANDS = {
     "setup": (_setup, "--data --warehouse"),
     "run": (_run, "--data --warehouse --vendor --now --days --jobs"),
     "etl": (_etl, "--data --warehouse --vendor --now --days"),
     "advise": (_advise, "--data --warehouse --now"),
     "summarise": (_summarise, "--warehouse --now --changed-since"),
+    "publish": (_publish, "--warehouse --database --now --views"),
+    "set-status": (_set_status, "findings --warehouse --decisions"),
     "compact": (_compact, "--warehouse"),
     "apply-requests": (_apply_requests, "--data --warehouse"),
     "security-alerts": (_security_alerts, "--warehouse --now"),
@@ -147,7 +169,7 @@ _COMMANDS = {
     "import-csv": (_import_csv, "--warehouse --exports"),
     "export-bi": (_export_bi, "--warehouse --exports --now"),
     "stream": (_stream, "stream --inbox --warehouse --every"),
-    "query": (_query, "query --data --now --output"),
+    "query": (_query, "query --data --now --user --vendor? --project --severity --output"),
 }
 
 
@@ -158,7 +180,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.removesuffix("?")
+            command.add_argument(flag, **_OPTIONS[flag] | ({} if flag == option else {"required": False}))
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spendlens").setLevel(logging.INFO)

@@ -38,16 +38,15 @@ def run_cost_etl(
 ) -> int:
     """Publish the recent costs per project, day, region and compute type, and derive advice from them.
 
-    Returns the number of cost rows published. Older days are neither read nor changed, so clusters that
-    fell silent before them are found only by ``run_savings_advice`` on the whole feed.
+    Returns the number of cost rows published. The costs of older days are not changed, but idle clusters
+    are looked for in the whole feed, since those idle longest have no recent records.
     """
     now, first_day = as_utc(now), days_before(as_of, days)
     usage, charges = _validate_feeds(feeds, warehouse, as_of, vendor, days)
     with logged_stage(warehouse, "cost_rollup") as stage:
         costs = _stamped(combine_costs(usage, charges), now)
         stage.rows = _replace_from(warehouse, schemas.COST_ROLLUP, costs, first_day, _BY_PROJECT_RANGES)
-    fresh_usage, fresh_costs = feeds.read(schemas.BILLING_USAGE, first_day), warehouse.read(schemas.COST_ROLLUP)
-    run_savings_advice(fresh_usage, fresh_costs, warehouse, as_of, now)
+    run_savings_advice(feeds.read(schemas.BILLING_USAGE), warehouse.read(schemas.COST_ROLLUP), warehouse, as_of, now)
     return stage.rows
 
 
@@ -81,12 +80,12 @@ def run_savings_advice(
     now: datetime | None = None,
     rules: savings.SavingsRules = savings.SavingsRules(),
 ) -> DataFrame:
-    """Store the day's savings advice and return it. Advice that is already stored keeps its status."""
+    """Return the day's savings advice, and store what is new of it. Stored advice keeps its status."""
     now = as_utc(now)
     with logged_stage(warehouse, "savings_advice") as stage:
         advice = checkpointed(savings.recommendations(billing, costs, as_of, now, rules))
         table = warehouse.table(schemas.RECOMMENDATIONS)
-        stage.rows = table.append_new(advice, ["recommendation_id"], table.days(since=min(as_of, now.date())))
+        stage.rows = table.append(savings.not_yet_given(advice, table.read(), as_of, rules))
     return advice
 
 
@@ -99,9 +98,13 @@ def _validate_feeds(
         priced = price_usage(feeds.read(schemas.BILLING_USAGE, first_day), feeds.read(schemas.WORKSPACE_CONFIG))
         sums = checkpointed(extraction.extract_charges(feeds.read(schemas.INFRA_CHARGES), vendor, as_of, days))
         usage, rejected_usage = validation.sift_usage(priced)
+        charges = validation.valid_charges(sums)
+        records = usage.select("copies").union(charges.selectExpr("1L"))
+        stage.rows = records.selectExpr("coalesce(sum(copies), 0)").first()[0]
+    with logged_stage(warehouse, "feed_quarantine") as stage:
         rejects = rejected_usage.unionByName(validation.rejected_charges(sums))
         stage.rows = _replace_from(warehouse, schemas.REJECTED_ROWS, rejects, first_day)
-    return usage, validation.valid_charges(sums)
+    return usage, charges
 
 
 def _replace_from(

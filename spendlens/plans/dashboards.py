@@ -1,6 +1,7 @@
 """The reports as named views for SQL users, and the data of the standard charts.
 
-The views belong to the session and store nothing. Publishing again, say with a new date, replaces them.
+``publish_views`` serves one session and stores nothing; ``store_views`` serves all sessions from the warehouse.
+Publishing again, say with a new date, replaces them.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,7 +14,8 @@ from spendlens.functions.dates import days_before, months_before
 from spendlens.operators import anomaly_reports, audit, cost_reports, permissions, runs, savings
 from spendlens.operators.frames import stack
 from spendlens.operators.visibility import visible_rows
-from spendlens.sources import TableSource, TableSpec
+from spendlens.session import side_by_side
+from spendlens.sources import TableSource, TableSpec, Warehouse
 from spendlens.sources.schemas import (
     ANOMALIES,
     AUDIT_LOGS,
@@ -45,6 +47,9 @@ VIEWS: dict[str, Callable[[Callable[..., DataFrame], date], DataFrame]] = {
     "dashboard_access_log": lambda read, day: audit.access_log(read(AUDIT_LOGS, days_before(day, 7)), day),
     "dashboard_projects": lambda read, day: cost_reports.project_list(read(PROJECT_COSTS), day),
     "dashboard_regions": lambda read, day: cost_reports.region_list(read(PROJECT_COSTS), day),
+    "dashboard_bi_costs": lambda read, day: cost_reports.bi_rows(
+        read(PROJECT_COSTS), read(ANOMALIES), read(FORECASTS), read(RECOMMENDATIONS), day
+    ),
     "cost_trends": lambda read, day: cost_reports.cost_trends(read(PROJECT_COSTS), day),
     "open_anomalies": lambda read, day: anomaly_reports.open_anomalies(read(ANOMALIES), read(PROJECT_COSTS), day),
     "masked_audit_logs": lambda read, day: audit.masked_events(read(AUDIT_LOGS)),
@@ -76,6 +81,23 @@ def publish_views(tables: TableSource, as_of: date, names: Iterable[str] = tuple
         VIEWS[name](tables.read, as_of).createOrReplaceTempView(name)
 
 
+def store_views(warehouse: Warehouse, as_of: date, names: Iterable[str] = tuple(VIEWS)) -> None:
+    """Store the named views (default: all) as tables of the warehouse, for any session to query by name."""
+
+    def store(name: str) -> None:
+        rows = VIEWS[name](warehouse.read, as_of)
+        warehouse.table(TableSpec(name, dict(rows.dtypes))).publish(rows)
+
+    side_by_side(warehouse.spark, store, names)
+
+
+def open_stored_views(warehouse: Warehouse) -> None:
+    """Let a program that has no metastore find the views which another has stored."""
+    for name in VIEWS.keys() & warehouse.root.names():
+        stored = warehouse.spark.read.parquet((warehouse.root / name).path)
+        warehouse.read(TableSpec(name, dict(stored.dtypes)))
+
+
 def publish_visible_tables(tables: TableSource, user: str | None = None) -> None:
     """Publish ``visible_<table>`` for each protected table: the rows that ``user`` may see."""
     for spec in PROTECTED_TABLES:

@@ -1,5 +1,6 @@
 """The forecast job: predict each project's coming days and replace its stored forecasts."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -8,19 +9,27 @@ from pyspark.sql import DataFrame
 from spendlens.functions.dates import as_utc, dated_last, days_before
 from spendlens.operators import forecasting
 from spendlens.operators.forecast_reports import FORECAST_KEY
+from spendlens.operators.frames import stack
 from spendlens.operators.series import cost_points
 from spendlens.session import checkpointed
 from spendlens.sources import Warehouse
 from spendlens.sources.schemas import FORECASTS, LATEST_BACKTEST, LATEST_FORECAST_RUN
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """The fresh ``forecasts``, how many they are, and the errors of each model in its ``backtest``."""
+    """The fresh ``forecasts``, how many they are, and the errors of each model in its ``backtest``.
+
+    ``unforecast`` and ``untested`` count the projects that have enough points but for which every model failed.
+    """
 
     forecasts: DataFrame
     size: int
     backtest: DataFrame
+    unforecast: int
+    untested: int
 
 
 def forecast_costs(
@@ -39,8 +48,12 @@ def forecast_costs(
     blended = forecasting.ensemble_forecast(history, horizon)
     size = latest_run.replace(forecasting.to_stored_forecasts(blended, as_utc(now)))
     store_forecasts(latest_run.read(), warehouse, as_of)
-    backtest.replace(forecasting.backtest(forecasting.backtest_split(history)))
-    return ForecastRun(latest_run.read(), size, backtest.read())
+    split = forecasting.backtest_split(history)
+    backtest.replace(forecasting.backtest(split))
+    failures = _failures(split, latest_run.read(), backtest.read())
+    if any(failures):
+        logger.warning("No model could be fitted for %d forecasts and %d backtests.", *failures)
+    return ForecastRun(latest_run.read(), size, backtest.read(), *failures)
 
 
 def store_forecasts(fresh: DataFrame, warehouse: Warehouse, as_of: date, keep_days: int = 7) -> None:
@@ -51,3 +64,13 @@ def store_forecasts(fresh: DataFrame, warehouse: Warehouse, as_of: date, keep_da
     table = warehouse.table(FORECASTS)
     table.upsert(fresh.where(dated_last("forecast_date", as_of, keep_days)), FORECAST_KEY)
     table.expire(before=days_before(as_of, keep_days))
+
+
+def _failures(split: DataFrame, forecasts: DataFrame, backtest: DataFrame) -> tuple[int, int]:
+    """How many of the projects that were due a forecast, and a backtest, got none."""
+    tallies = [
+        split.where("point_number = 1").selectExpr("1 AS unforecast", "int(backtest_role IS NOT NULL) AS untested"),
+        forecasts.selectExpr("-count(DISTINCT project_id) AS unforecast"),
+        backtest.selectExpr("-count(DISTINCT project_id) AS untested"),
+    ]
+    return tuple(stack(tallies).selectExpr("sum(unforecast)", "sum(untested)").first())

@@ -1,4 +1,7 @@
-"""The recurring run: cost refresh, anomaly detection, forecasting and monitoring, in that order."""
+"""The recurring run: cost refresh, anomaly detection, forecasting and monitoring, in that order.
+
+Savings advice and the stored summaries can be added to it.
+"""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -11,13 +14,17 @@ from spendlens.functions.dates import as_utc, dated_last, days_before, instant
 from spendlens.functions.money import money_sum
 from spendlens.operators.frames import stack
 from spendlens.plans.anomalies import detect_anomalies
-from spendlens.plans.costs import refresh_costs
+from spendlens.plans.costs import refresh_costs, run_savings_advice
 from spendlens.plans.forecasts import forecast_costs
 from spendlens.plans.monitoring import monitor_health
 from spendlens.plans.run_log import logged_stage
+from spendlens.plans.summaries import refresh_stored_summaries
 from spendlens.sources import TableSource, Warehouse, schemas
 
 JOBS = ("cost_refresh", "anomaly_detection", "cost_forecast", "health_monitoring")
+OPTIONAL_JOBS = ("advice", "summaries")
+ALL_JOBS = (*JOBS, *OPTIONAL_JOBS)
+_UPSTREAM = {**dict(zip(JOBS[1:], JOBS)), **dict.fromkeys(OPTIONAL_JOBS, "cost_refresh")}
 _LOG_DAYS = 7
 
 
@@ -41,14 +48,13 @@ class ScheduledRun:
         A failure is logged and raised, so the later jobs do not start.
         """
         chosen = set(jobs)
-        if unknown := chosen - set(JOBS):
-            raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {JOBS}.")
+        if unknown := chosen - set(ALL_JOBS):
+            raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {ALL_JOBS}.")
         completed, succeeding = self._progress()
-        pending = [job for job in JOBS if job in chosen - completed]
+        pending = [job for job in ALL_JOBS if job in chosen - completed]
         for job in pending:
-            upstream = JOBS[: JOBS.index(job)][-1:]
-            if not succeeding.issuperset(upstream):
-                raise UpstreamNotReady(f"{job} needs a successful run of {upstream[0]} first.")
+            if job in _UPSTREAM and _UPSTREAM[job] not in succeeding:
+                raise UpstreamNotReady(f"{job} needs a successful run of {_UPSTREAM[job]} first.")
             with logged_stage(self.warehouse, job, job + self._run_suffix) as stage:
                 stage.rows = self._start(job)
             succeeding.add(job)
@@ -81,7 +87,7 @@ class ScheduledRun:
         return f"@{as_utc(self.now).isoformat()}"
 
     def _start(self, job: str) -> int:
-        """Run one job on what the earlier ones stored, and return the number of rows that it wrote."""
+        """Run one job on what the earlier ones stored, and return the number of rows that it produced."""
         warehouse, now = self.warehouse, as_utc(self.now)
         if job == "cost_refresh":
             return refresh_costs(self.feeds, warehouse, now.date(), self.vendor, self.refresh_days, now)
@@ -89,6 +95,11 @@ class ScheduledRun:
             return detect_anomalies(warehouse.read(schemas.PROJECT_COSTS), warehouse, now.date(), now=now).stored
         if job == "cost_forecast":
             return forecast_costs(warehouse.read(schemas.PROJECT_COSTS), warehouse, now.date(), now=now).size
+        if job == "advice":
+            billing, costs = self.feeds.read(schemas.BILLING_USAGE), warehouse.read(schemas.PROJECT_COSTS)
+            return run_savings_advice(billing, costs, warehouse, now.date(), now).count()
+        if job == "summaries":
+            return refresh_stored_summaries(warehouse, now.date(), changed_since=now)
         return monitor_health(warehouse, warehouse, now).stored
 
     def _progress(self) -> tuple[set[str], set[str]]:
@@ -97,7 +108,7 @@ class ScheduledRun:
         succeeded = F.col("status") == "success"
         states = (
             self.warehouse.read(schemas.RUN_LOGS, since)
-            .where(F.col("pipeline_name").isin(*JOBS))
+            .where(F.col("pipeline_name").isin(*ALL_JOBS))
             .groupBy("pipeline_name")
             .agg(
                 F.bool_or(succeeded & F.col("execution_id").endswith(self._run_suffix)).alias("completed"),

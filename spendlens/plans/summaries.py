@@ -1,20 +1,22 @@
 """Keep the stored daily and weekly cost summaries current."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import days_before, instant, is_one_of, week_of
 from spendlens.operators.cost_reports import daily_summary, weekly_summary
+from spendlens.operators.frames import one_row
 from spendlens.sources import Warehouse
-from spendlens.sources.schemas import DAILY_SUMMARY, PROJECT_COSTS, WEEKLY_SUMMARY
+from spendlens.sources.schemas import DAILY_SUMMARY, PROJECT_COSTS, WEEKLY_SUMMARY, WEEKLY_SUMMARY_START
 
 
 def rebuild_summaries(costs: DataFrame, warehouse: Warehouse, as_of: date, weekly_days: int = 90) -> None:
     """Compute both summaries from scratch. The weekly one reaches ``weekly_days`` back."""
     warehouse.table(DAILY_SUMMARY).replace(daily_summary(costs))
     warehouse.table(WEEKLY_SUMMARY).replace(weekly_summary(costs, as_of, weekly_days))
+    _note_start(warehouse, days_before(as_of, weekly_days))
 
 
 def changed_days(costs: DataFrame, since: datetime) -> set[date]:
@@ -30,15 +32,33 @@ def unmatched_days(warehouse: Warehouse) -> set[date]:
 
 def refresh_summaries(
     costs: DataFrame, warehouse: Warehouse, as_of: date, days: set[date], weekly_days: int = 90
-) -> None:
+) -> int:
     """Recompute only the given ``days`` and their weeks, and drop the weeks that have left the window.
 
-    A given day that no longer has cost rows disappears from the summaries.
+    A given day that no longer has cost rows disappears from the summaries. If the window has moved, the week in
+    which it now starts is recomputed too, and so are any that it has moved back over. Returns the daily rows written.
     """
-    weekly = warehouse.table(WEEKLY_SUMMARY)
-    if days:
-        warehouse.table(DAILY_SUMMARY).replace(daily_summary(costs.where(is_one_of("usage_date", days))), days)
-        weeks = [week_of(day) for day in days]
+    weekly, first_day = warehouse.table(WEEKLY_SUMMARY), days_before(as_of, weekly_days)
+    noted = warehouse.read(WEEKLY_SUMMARY_START).first()
+    has_moved = not noted or noted.first_day != first_day
+    regained = max((noted.first_day - first_day).days, 0) if noted else 0
+    edge = {first_day + timedelta(days=offset) for offset in range(regained + 1)} if has_moved else set()
+    daily = daily_summary(costs.where(is_one_of("usage_date", days)))
+    size = warehouse.table(DAILY_SUMMARY).replace(daily, days) if days else 0
+    if weeks := [week_of(day) for day in days | edge]:
         in_those_weeks = costs.where(is_one_of("usage_date", {day for week in weeks for day in week}))
         weekly.replace(weekly_summary(in_those_weeks, as_of, weekly_days), {week[0] for week in weeks})
-    weekly.expire(before=week_of(days_before(as_of, weekly_days))[0])
+    weekly.expire(before=week_of(first_day)[0])
+    if has_moved:
+        _note_start(warehouse, first_day)
+    return size
+
+
+def refresh_stored_summaries(warehouse: Warehouse, as_of: date, changed_since: datetime) -> int:
+    """Bring the summaries in line with the stored costs, and return the number of daily rows written."""
+    costs = warehouse.read(PROJECT_COSTS)
+    return refresh_summaries(costs, warehouse, as_of, changed_days(costs, changed_since) | unmatched_days(warehouse))
+
+
+def _note_start(warehouse: Warehouse, first_day: date) -> None:
+    warehouse.table(WEEKLY_SUMMARY_START).replace(one_row(warehouse.spark, first_day=first_day))

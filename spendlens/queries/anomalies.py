@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.functions.dates import dated_last
 from spendlens.operators import anomaly_reports, anomaly_rules, anomaly_signals, spend_patterns
 from spendlens.operators.series import cost_points
+from spendlens.plans import statuses
 from spendlens.plans.anomalies import detect_anomalies
 from spendlens.queries.defaults import NOW, TODAY
 from spendlens.sources import Snapshot, Warehouse
-from spendlens.sources.schemas import ANOMALIES, PROJECT_COSTS
+from spendlens.sources.schemas import ANOMALIES, AUDIT_LOGS, PROJECT_COSTS
 
 
 def anomaly_detection_job(
@@ -23,6 +24,15 @@ def anomaly_detection_job(
     return detect_anomalies(snapshot.read(PROJECT_COSTS), warehouse, as_of, seed, now=now).judged.drop("description")
 
 
+def anomaly_acknowledgement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark open anomalies as acknowledged where the audit log shows that, and return every anomaly's status."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse.scratch(spark).load(snapshot, ANOMALIES)
+    decisions = anomaly_reports.acknowledgements(warehouse.read(ANOMALIES), snapshot.read(AUDIT_LOGS))
+    statuses.change_statuses(warehouse, statuses.ANOMALIES, decisions)
+    return warehouse.read(ANOMALIES).select("anomaly_id", "project_id", "usage_date", "status")
+
+
 def anomaly_features_scaled(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """The six daily features, standardised per project by its training window."""
     scaled = anomaly_signals.scale_features(_phases(spark, data_dir, as_of))

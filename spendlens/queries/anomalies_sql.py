@@ -113,3 +113,11 @@ ANOMALY_DETAILS = f"""
     SELECT *, IF(expected_cost > 0, 100 * (actual_cost - expected_cost) / expected_cost, NULL) AS cost_deviation_pct,
            coalesce(list_position(['low', 'medium', 'high', 'critical'], severity), 0) AS severity_score
     FROM anomalies LEFT JOIN ({_CONTEXT}) USING (project_id, usage_date) WHERE usage_date >= {day(-30)}"""
+
+ANOMALY_ACKNOWLEDGEMENT_JOB = """
+    SELECT anomaly_id, project_id, usage_date,
+           CASE WHEN status = 'open' AND EXISTS (
+                    FROM audit_logs
+                    WHERE action = 'anomaly_acknowledge' AND resource_id = project_id AND accessed_at >= detected_at)
+                THEN 'acknowledged' ELSE status END AS status
+    FROM anomalies"""

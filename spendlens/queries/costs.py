@@ -9,6 +9,7 @@ from spendlens.functions.money import COSTS, money_sum
 from spendlens.operators import costs, extraction, savings, series, validation
 from spendlens.operators.pricing import price_usage
 from spendlens.plans import costs as jobs
+from spendlens.plans import statuses
 from spendlens.queries.defaults import NOW, TODAY, VENDOR
 from spendlens.sources import Snapshot, Warehouse
 from spendlens.sources.schemas import (
@@ -51,6 +52,13 @@ def savings_recommendation_job(
     return jobs.run_savings_advice(read(BILLING_USAGE), read(PROJECT_COSTS), Warehouse.scratch(spark), as_of, now)
 
 
+def advice_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dismiss pending advice that newer advice repeats, and return every recommendation's status."""
+    warehouse = Warehouse.scratch(spark).load(Snapshot(spark, data_dir), RECOMMENDATIONS)
+    statuses.change_statuses(warehouse, statuses.ADVICE, savings.superseded_advice(warehouse.read(RECOMMENDATIONS)))
+    return warehouse.read(RECOMMENDATIONS).select("recommendation_id", "project_id", "created_at", "status")
+
+
 def usage_extract(spark: SparkSession, data_dir: str, as_of: date = TODAY, now: datetime = NOW) -> DataFrame:
     """Store and return the last week's project-tagged usage of active workspaces."""
     read, table = Snapshot(spark, data_dir).read, Warehouse.scratch(spark).table(USAGE_EXTRACT)

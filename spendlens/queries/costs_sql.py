@@ -156,3 +156,10 @@ REALIZED_SAVINGS = f"""
           FROM optimization_recommendations LEFT JOIN ({POINTS}) USING (project_id)
           WHERE status = 'implemented' AND implemented_at IS NOT NULL)
     GROUP BY recommendation_id, project_id, potential_savings"""
+
+ADVICE_CLEANUP_JOB = """
+    SELECT recommendation_id, project_id, created_at,
+           if(status = 'pending' AND row_number() OVER newest_first > 1, 'dismissed', status) AS status
+    FROM optimization_recommendations
+    WINDOW newest_first AS (PARTITION BY status, project_id, recommendation_type, title, description
+                            ORDER BY created_at DESC, recommendation_id DESC)"""

@@ -32,6 +32,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data, tmp_path):
         f"summarise {now}",
         f"advise --data {data} {now}",
         "compact",
+        f"publish {now} --views dashboard_regions",
         f"apply-requests --data {data}",
         f"security-alerts {now}",
         f"security-maintenance {now}",
@@ -61,3 +62,18 @@ def test_the_stored_rate_card_outranks_the_one_beside_the_feeds(spark, data, war
 def test_a_query_takes_its_date_from_the_command_line(spark, data, tmp_path):
     main(f"query compute_breakdown --data {data} --now 2025-09-21 --output {tmp_path}/out".split(), spark)
     assert values(spark.read.parquet(f"{tmp_path}/out"), "total_cost") == [2000]
+
+
+def test_a_query_takes_its_user_from_the_command_line_and_refuses_options_that_it_lacks(spark, data, tmp_path):
+    main(f"query visible_cost_rows --data {data} --user root --output {tmp_path}/out".split(), spark)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+    with pytest.raises(SystemExit, match="takes no vendor"):
+        main(f"query visible_cost_rows --data {data} --vendor other".split(), spark)
+
+
+def test_decisions_come_from_a_parquet_folder(spark, warehouse, tmp_path):
+    warehouse.load(Tables(security_alerts=[{"alert_id": "a", "status": "open"}]), schemas.SECURITY_ALERTS)
+    spark.sql("SELECT 'a' AS id, 'resolved' AS status, now() AS decided_at").write.parquet(f"{tmp_path}/decisions")
+    command = f"set-status security-alerts --decisions {tmp_path}/decisions --warehouse {warehouse.root.path}"
+    main(command.split(), spark)
+    assert values(warehouse.read(schemas.SECURITY_ALERTS), "status") == ["resolved"]

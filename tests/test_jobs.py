@@ -1,18 +1,22 @@
 """What the batch jobs leave in storage, also when they are repeated or stopped and restarted."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
 
+from spendlens.operators import forecasting
 from spendlens.operators.cost_reports import daily_summary, weekly_summary
-from spendlens.plans import admin, dashboards, security, summaries
+from spendlens.operators.savings import realized_savings
+from spendlens.plans import admin, dashboards, security, statuses, summaries
 from spendlens.plans.anomalies import detect_anomalies, store_anomalies
-from spendlens.plans.costs import refresh_costs, run_cost_etl, run_extraction
+from spendlens.plans.costs import quarantine_history, refresh_costs, run_cost_etl, run_extraction, run_savings_advice
 from spendlens.plans.exports import export_for_bi
 from spendlens.plans.forecasts import forecast_costs
-from spendlens.plans.schedule import JOBS, ScheduledRun, UpstreamNotReady
+from spendlens.plans.schedule import JOBS, OPTIONAL_JOBS, ScheduledRun, UpstreamNotReady
 from spendlens.plans.setup import set_up_tables
 from spendlens.queries.defaults import NOW, TODAY, VENDOR
-from spendlens.sources import Snapshot, schemas
+from spendlens.sources import Snapshot, Warehouse, schemas
 from tests.factories import Tables, ago, daily_rows, day, frame, records, values
 from tests.faults import stopping_at, stopping_mid_overwrite
 
@@ -87,6 +91,66 @@ def test_the_cost_job_stores_everything_once_however_often_it_runs(warehouse):
     assert values(warehouse.read(schemas.RUN_LOGS).where("status = 'failed'"), "pipeline_name") == ["cost_rollup"]
 
 
+def test_each_cost_stage_logs_the_rows_that_it_yields(warehouse):
+    run_cost_etl(FEEDS, warehouse, TODAY, VENDOR, now=NOW)
+    logged = dict(values(warehouse.read(schemas.RUN_LOGS), "pipeline_name", "rows_processed"))
+    assert logged == {"feed_validation": 4, "feed_quarantine": 3, "cost_rollup": 3, "savings_advice": 2}
+
+
+def test_the_cost_job_advises_on_a_cluster_that_fell_silent_before_its_window(warehouse):
+    feeds = Tables(billing_usage=[{"usage_date": day(-30), "last_activity_time": ago(days=30)}])
+    run_cost_etl(feeds, warehouse, TODAY, VENDOR, now=NOW)
+    assert values(warehouse.read(schemas.RECOMMENDATIONS), "recommendation_type") == ["cluster_termination"]
+
+
+def test_a_rejected_record_comes_back_with_its_microseconds_and_its_nulls(warehouse):
+    feeds = Tables(billing_usage=[{"usage_quantity": None, "ingested_at": ago(microseconds=1)}])
+    quarantine_history(feeds, warehouse, VENDOR)
+    (record,) = map(json.loads, values(warehouse.read(schemas.REJECTED_ROWS), "record"))
+    assert (record["ingested_at"], record["usage_quantity"]) == ("2025-09-30T22:59:59.999999Z", None)
+
+
+def decide(spark, warehouse, findings, *decisions: tuple) -> int:
+    return statuses.change_statuses(warehouse, findings, spark.createDataFrame(decisions, statuses.DECISIONS))
+
+
+def test_advice_is_given_once_whether_it_is_left_dismissed_or_implemented(spark, warehouse):
+    idle = [{"tags": {"ProjectID": name}, "last_activity_time": ago(days=9)} for name in ("dismissed", "done", "left")]
+    billing, costs = frame(schemas.BILLING_USAGE, *idle), frame(schemas.PROJECT_COSTS, *daily_rows("done", [9, 5, 2]))
+    advice = run_savings_advice(billing, costs, warehouse, day(-2), ago(days=2))
+    ids = dict(values(advice, "project_id", "recommendation_id"))
+    decisions = [(ids["dismissed"], "dismissed", ago(days=1)), (ids["done"], "implemented", ago(days=1))]
+    assert decide(spark, warehouse, statuses.ADVICE, *decisions) == 2
+    for later in (0, 30):
+        run_savings_advice(billing, costs, warehouse, day(later), ago(days=-later))
+    stored = warehouse.read(schemas.RECOMMENDATIONS)
+    assert values(stored, "status") == ["dismissed", "implemented", "pending"]
+    assert values(realized_savings(stored, costs), "project_id", "realized_daily_savings") == [("done", 7)]
+
+
+def test_the_latest_decision_wins_also_after_a_stop_and_an_unknown_status_changes_nothing(spark, warehouse):
+    warehouse.load(Tables(anomalies=[{"anomaly_id": name, "status": "open"} for name in "abc"]), schemas.ANOMALIES)
+    decisions = [
+        *[("a", "resolved", ago(hours=1)), ("a", "acknowledged", NOW)],
+        *[("b", "resolved", NOW), ("b", "open", NOW), ("unknown", "resolved", NOW)],
+    ]
+    with pytest.raises(ValueError, match="must be one of"):
+        decide(spark, warehouse, statuses.ANOMALIES, ("c", "resolved", NOW), ("a", "Resolved", NOW))
+    with stopping_mid_overwrite(schemas.ANOMALIES):
+        decide(spark, warehouse, statuses.ANOMALIES, *decisions)
+    assert decide(spark, warehouse, statuses.ANOMALIES, *decisions) == 0
+    stored = dict(values(warehouse.read(schemas.ANOMALIES), "anomaly_id", "status"))
+    assert stored == {"a": "acknowledged", "b": "resolved", "c": "open"}
+
+
+def test_the_weekly_summary_equals_a_rebuild_after_its_window_has_moved(warehouse):
+    costs = frame(schemas.PROJECT_COSTS, *daily_rows("p", [10] * 30))
+    summaries.rebuild_summaries(costs, warehouse, TODAY, weekly_days=13)
+    for as_of in (day(2), day(-9)):
+        summaries.refresh_summaries(costs, warehouse, as_of, set(), weekly_days=13)
+        assert values(warehouse.read(schemas.WEEKLY_SUMMARY)) == values(weekly_summary(costs, as_of, 13))
+
+
 def test_a_refresh_replaces_its_window_and_nothing_older(warehouse):
     warehouse.load(Tables(project_costs=daily_rows("old", [1, 2, 3, 4, 5], last_day=1)), schemas.PROJECT_COSTS)
     with stopping_mid_overwrite(schemas.PROJECT_COSTS):
@@ -145,6 +209,25 @@ def test_forecasts_replace_only_their_own_project_and_dates(warehouse):
     assert values(survivors, "project_id", "forecast_date") == [("other", day(1)), ("p", day(-7))]
     assert values(table.where("model_version != 'old'"), "predicted_cost") == [40] * 7
     assert values(run.backtest, "model", "mae") == [("arima", 0), ("ensemble", 0), ("seasonal", 0)]
+    assert (run.unforecast, run.untested) == (0, 0)
+
+
+def test_projects_that_no_model_fits_are_counted(warehouse, monkeypatch):
+    for name in ("ensemble_forecast", "backtest"):
+        model = getattr(forecasting, name)
+        monkeypatch.setattr(forecasting, name, lambda *inputs, model=model: model(*inputs).where("project_id = 'fine'"))
+    spend = [*daily_rows("fine", [1] * 35), *daily_rows("long", [1] * 35), *daily_rows("short", [1] * 14)]
+    run = forecast_costs(frame(schemas.PROJECT_COSTS, *spend, *daily_rows("new", [1])), warehouse, TODAY)
+    assert (run.unforecast, run.untested) == (2, 1)
+
+
+def test_the_recurring_run_can_add_advice_and_summaries(warehouse):
+    run = ScheduledRun(FEEDS, warehouse, VENDOR, NOW)
+    with pytest.raises(UpstreamNotReady):
+        run.run(OPTIONAL_JOBS)
+    assert run.run(["cost_refresh", *OPTIONAL_JOBS]) == ["cost_refresh", "advice", "summaries"]
+    assert warehouse.read(schemas.RECOMMENDATIONS).count() == 2
+    assert values(warehouse.read(schemas.DAILY_SUMMARY), "total_cost") == [1500, 1500, 1510]
 
 
 def test_a_scheduled_run_stops_at_a_failure_and_resumes_there(warehouse):
@@ -262,6 +345,17 @@ def test_views_answer_sql_and_publishing_again_moves_their_date(spark):
     assert values(spark.sql("SELECT total_cost FROM dashboard_compute_breakdown")) == [(5,)]
 
 
+def test_stored_views_answer_other_sessions_and_other_programs(spark, warehouse):
+    warehouse.load(Tables(project_costs=daily_rows("p", [1] * 10)), schemas.PROJECT_COSTS)
+    dashboards.store_views(warehouse, TODAY)
+    dashboards.store_views(warehouse, day(3), ["dashboard_compute_breakdown"])
+    other = spark.newSession()
+    assert other.table(f"{warehouse.database}.dashboard_bi_costs").count() == 10
+    reopened = Warehouse(other, warehouse.root.path, f"{warehouse.database}_reopened")
+    dashboards.open_stored_views(reopened)
+    assert values(other.table(f"{reopened.database}.dashboard_compute_breakdown"), "total_cost") == [5]
+
+
 def test_a_refreshed_view_follows_a_later_revocation(spark, warehouse):
     warehouse.load(Tables(project_costs=[{}], user_permissions=[{}]), schemas.PROJECT_COSTS, schemas.USER_PERMISSIONS)
     dashboards.publish_visible_tables(warehouse, "ann")
