@@ -19,7 +19,9 @@ class Passage(NamedTuple):
     similarity: float
 
 
-def align(tokens: np.ndarray, source: np.ndarray, width: int, min_similarity: float) -> tuple[list[Passage], np.ndarray]:
+def align(
+    tokens: np.ndarray, source: np.ndarray, width: int, min_similarity: float
+) -> tuple[list[Passage], np.ndarray]:
     """Passages of ``width`` tokens or more on both sides that begin and end with shared tokens and are similar enough.
 
     Also says, for each subsequence of ``width``, whether it lies in a passage and would be one without its context.
@@ -79,5 +81,6 @@ def _first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
-    own, other, either = (np.count_nonzero(np.diff(np.sort(part))) + 1 for part in (first, second, np.r_[first, second]))
+    both = np.concatenate([first, second])
+    own, other, either = (np.count_nonzero(np.diff(np.sort(tokens))) + 1 for tokens in (first, second, both))
     return (own + other - either) / either

@@ -41,7 +41,7 @@ def compact_windows(hashes: np.ndarray, barriers: np.ndarray, width: int) -> tup
     """
     keys = (hashes | np.uint64(2**32)) & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
     keys[barriers] = barriers
-    # The wide nodes are the minima of the shortest subsequences. They form the top of the tree, so the rest is not built.
+    # The wide nodes are the minima of the shortest subsequences. They form the top of the tree; the rest is not built.
     is_node = np.zeros(len(keys), bool)
     is_node[_over_runs(keys, width, np.minimum) & _LOW_HALF] = is_node[barriers] = True
     centres = np.flatnonzero(is_node)

@@ -8,6 +8,7 @@ graph they hold, a bounded number of edges at a time, which saves most of the pa
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     edges = corpus.staged(edges.toDF("node", "root"))
     while True:
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        flattened = edges.coalesce(tasks).mapInArrow(lambda part: _flatten(part, edges_per_task), "node long, root long")
+        flattened = edges.coalesce(tasks).mapInArrow(partial(_flatten, max_edges=edges_per_task), edges.schema)
         forest = corpus.staged(flattened)
         release(edges)
         if _is_flat(forest):

@@ -80,4 +80,5 @@ def without_words(rows: DataFrame, positions: Column, separators: str) -> DataFr
     pieces = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
     rows = rows.withColumn("positions", positions).withColumn("pieces", F.when(is_cut, pieces))
     rest = F.array_join(without_positions(F.col("pieces"), F.col("positions")), "")
-    return with_new_text(rows, F.when(is_cut, F.concat(F.regexp_extract(text, f"^[{separators}]*", 0), rest)).otherwise(text))
+    leading = F.regexp_extract(text, f"^[{separators}]*", 0)
+    return with_new_text(rows, F.when(is_cut, F.concat(leading, rest)).otherwise(text))

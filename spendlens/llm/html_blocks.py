@@ -125,7 +125,7 @@ class _BlockParser(HTMLParser):
             self._pop()
 
     def _stays_muted(self, tag: str, step: int) -> bool:
-        """Whether the tag lies in an element without text. A hidden inline element ends with its block at the latest."""
+        """Whether the tag lies in an element without text. A hidden inline element cannot outlast its block."""
         if not self._muted_depth or tag in _BLOCKS and self._muted_tag not in _NOT_TEXT:
             self._muted_depth = 0
             return False

@@ -70,7 +70,8 @@ def train(docs: DataFrame, smoothing: float = 0.001, max_languages: int = 512) -
         return LanguageModel([], np.empty((0, 0)), np.empty(0))
     cells = counts.toArrow()
     rates = np.zeros((2**_BUCKET_BITS, len(languages)), np.float32)
-    rates[cells["bucket"].to_numpy(), pc.index_in(cells["lang"], pa.array(languages)).to_numpy()] = cells["n"].to_numpy()
+    columns = pc.index_in(cells["lang"], pa.array(languages)).to_numpy()
+    rates[cells["bucket"].to_numpy(), columns] = cells["n"].to_numpy()
     totals = rates.sum(axis=0, dtype=np.float64)
     rates /= totals
     pooled = rates.mean(axis=1, keepdims=True)

@@ -15,7 +15,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
 class Match(NamedTuple):
-    """Code points ``start`` to ``end``. It is not ``valid`` if it has the right size but fails its range or checksum."""
+    """Code points ``start`` to ``end``. Not ``valid`` if it has the right size but fails its range or checksum."""
 
     kind: str
     start: int

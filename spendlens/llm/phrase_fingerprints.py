@@ -33,7 +33,8 @@ def fingerprints(rows: DataFrame, text_columns: Sequence[str] = ("text",), size:
         for some in (batch[part] for batch in batches for part in portions(batch[places[0]])):
             columns, signature = some.columns, cache(partial(_signature, size=size))
             for place in places:
-                columns[place] = pa.array([signature(text or "") for text in some[place].to_pylist()], pa.list_(pa.int32()))
+                signed = [signature(text or "") for text in some[place].to_pylist()]
+                columns[place] = pa.array(signed, pa.list_(pa.int32()))
             yield pa.record_batch(columns, some.schema.names)
 
     # Columns travel by position, since not every name survives the trip to Python.

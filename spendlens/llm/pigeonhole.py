@@ -92,7 +92,7 @@ def fit_plan(prints: DataFrame, max_bits: int, partitions: int | None = None) ->
     n_prints = max(prints.count(), 1)
     both_set = _summed(prints, _bit_products, _BITS * _BITS).reshape(_BITS, _BITS) / n_prints
     groups = group_bits(both_set, partitions or _cheapest_partition_count(n_prints, max_bits))
-    split = [[part.tolist() for part in np.array_split(bits, math.ceil(len(bits) / _HISTOGRAM_BITS))] for bits in groups]
+    split = [[bits[at : at + _HISTOGRAM_BITS] for at in range(0, len(bits), _HISTOGRAM_BITS)] for bits in groups]
     parts, cells = [bits for group in split for bits in group], 2**_HISTOGRAM_BITS
 
     def histograms(values: np.ndarray) -> np.ndarray:

@@ -46,7 +46,8 @@ COMMON_LINE_REMOVAL = rf"""
         SELECT doc_id, unnest(split) AS line, generate_subscripts(split, 1) AS position
         FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS split FROM documents)),
     keyed AS (
-        SELECT *, {_lowered(r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')")} AS key FROM lines),
+        SELECT *, {_lowered(r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')")} AS key
+        FROM lines),
     judged AS (SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped FROM keyed)
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
            sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), '')) AS kept_sha256

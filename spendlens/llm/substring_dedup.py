@@ -116,7 +116,7 @@ def _windows(batch: pa.RecordBatch, resemblance: Resemblance) -> Iterator[np.nda
 def _in_words(overlaps: DataFrame, resemblance: Resemblance) -> DataFrame:
     """From the first and last start of the shortest subsequences to the words that they span."""
     terms = ("{0}doc_id", "{0}first AS {0}start", "{0}last + {1} AS {0}end")
-    return overlaps.selectExpr(*[term.format(side, resemblance.min_words) for side in ("", "source_") for term in terms])
+    return overlaps.selectExpr([term.format(side, resemblance.min_words) for side in ("", "source_") for term in terms])
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -142,7 +142,8 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = []
         for row in rows:
             words = row["text"].encode().split()
-            cut += [row | {"start": start, "end": end, "excerpt": b" ".join(words[start:end])} for start, end in row["spans"]]
+            for start, end in row["spans"]:
+                cut.append(row | {"start": start, "end": end, "excerpt": b" ".join(words[start:end])})
         yield pa.RecordBatch.from_pylist(cut, _EXCERPTS)
 
 

@@ -5,7 +5,6 @@ kind of file, and any text that the two libraries might split differently, goes
 """
 
 import json
-import re
 import unicodedata
 from collections.abc import Callable
 
@@ -17,8 +16,6 @@ from tokenizers import Tokenizer
 _SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # The bytes that stand for themselves in a byte-level vocabulary. The others are numbered on from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# Below U+0378 every code point has long been assigned, so no version of Unicode classes it differently.
-_BEYOND_LATIN = re.compile(r"[^\x00-ͷ]")
 
 Encoder = Callable[[str], list[int]]
 
@@ -68,9 +65,10 @@ def _ranks(settings: dict, added: list[str]) -> dict[bytes, int]:
     others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     to_byte = {0x100 + number: byte for number, byte in enumerate(others)}
     vocabulary = settings["model"]["vocab"]
-    return {token.translate(to_byte).encode("latin-1"): rank for token, rank in vocabulary.items() if token not in added}
+    ordinary = vocabulary.keys() - set(added)
+    return {token.translate(to_byte).encode("latin-1"): vocabulary[token] for token in ordinary}
 
 
 def _has_unknown_characters(text: str) -> bool:
     """Characters newer than Python's Unicode tables may be letters to one library and symbols to the other."""
-    return not text.isascii() and bool(_BEYOND_LATIN.search(text)) and "Cn" in map(unicodedata.category, set(text))
+    return not text.isascii() and "Cn" in map(unicodedata.category, set(text))

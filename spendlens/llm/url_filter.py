@@ -99,7 +99,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     urls = pages.select("url").distinct().withColumn("tokens", tokens_of("url"))
     ranked = F.struct("confidence", "support", "verdict", "rule_tokens")
     best = _matches(urls, mined).groupBy("url").agg(F.max(ranked).alias("mined"))
-    rows = pages.select(F.struct("*").alias("row"), "url", host_of("url").alias("host"), _part("url", _PATH).alias("path"))
+    parts = [host_of("url").alias("host"), _part("url", _PATH).alias("path")]
+    rows = pages.select(F.struct("*").alias("row"), "url", *parts).withColumn("listed", _longest_fit(listed))
     results = {
         "host": F.col("host"),
         "path": F.col("path"),
@@ -111,7 +112,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return lookup(rows, best, ["url"]).withColumn("listed", _longest_fit(listed)).select(row.alias("row")).select("row.*")
+    return lookup(rows, best, ["url"]).select(row.alias("row")).select("row.*")
 
 
 def _part(url: Column | str, part: int) -> Column:

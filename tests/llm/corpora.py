@@ -38,7 +38,7 @@ def documents(rows: Iterable[Row]) -> DataFrame:
     """The rows as a table of documents, with a clashing extra column for each of ``CLASHING``."""
     rows = list(rows)
     docs = table(doc_id=(pa.int64(), (row[0] for row in rows)), text=(pa.string(), (row[1] for row in rows)))
-    return with_clashes(docs.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}))
+    return with_clashes(docs.selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars"))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ def brute_force(rows, items, size):
     def words(text):
         return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
-    windows = [(item, own[at : at + size]) for item, text in items if (own := words(text)) for at in range(max(len(own) - size + 1, 1))]
+    worded = [(item, own) for item, text in items if (own := words(text))]
+    runs = [(item, own[at : at + size]) for item, own in worded for at in range(max(len(own) - size + 1, 1))]
     for doc_id, text in rows:
         own = words(text)
-        found = [(item, at, len(run)) for item, run in windows for at in range(len(own)) if own[at : at + len(run)] == run]
+        found = [(item, at, len(run)) for item, run in runs for at in range(len(own)) if own[at : at + len(run)] == run]
         hit = sorted({at + step for _, at, length in found for step in range(length)})
         listed = sorted({str(item) for item, *_ in found if item is not None})
         yield doc_id, len(own), hit, listed, bool(hit) and 20 * len(hit) >= len(own)
@@ -35,7 +36,7 @@ def test_overlap_equals_brute_force_with_short_and_odd_items(spark, monkeypatch,
     random = Random(0)
 
     def text(length):
-        return "".join(random.choice(["a", "A", "b", "c", "é", "É", "7"]) + random.choice(" ,\n_") for _ in range(length))
+        return "".join(random.choice("aAbcéÉ7") + random.choice(" ,\n_") for _ in range(length))
 
     items = [(number, text(length)) for number, length in enumerate([2, 3, 4, 5, 9, 9], 8)]
     items += [(1, "TWICE"), (1, "twice"), (None, "nameless one"), (2, None), (3, " ... ")]
@@ -50,7 +51,8 @@ def test_overlap_equals_brute_force_with_short_and_odd_items(spark, monkeypatch,
 
 def test_exactly_a_twentieth_is_contaminated_and_twelve_words_are_no_window():
     item = prose(13, "item")
-    rows = [(1, f"{prose(247, 1)} {item.upper()}"), (2, f"{item} {prose(248, 2)}"), (3, item[:-9]), (1, "clean"), (4, None)]
+    rows = [(1, f"{prose(247, 1)} {item.upper()}"), (2, f"{item} {prose(248, 2)}"), (3, item[:-9])]
+    rows += [(1, "clean"), (4, None)]
     docs = documents(rows)
     kept = drop_contaminated(docs, benchmark([(0, item)]))
     assert values(kept, "doc_id", "text") == in_order(rows[1:])
@@ -60,7 +62,7 @@ def test_exactly_a_twentieth_is_contaminated_and_twelve_words_are_no_window():
 def test_cutting_removes_only_the_hit_words():
     docs = documents([(1, "  Keep: The, quick fox! This.\n"), (2, "the quick"), (3, None)])
     cut = cut_overlap(docs, benchmark([(0, "the quick fox")]))
-    assert values(cut, "doc_id", "text", "n_chars") == [(1, "  Keep: This.\n", 14), (2, "the quick", 9), (3, None, None)]
+    assert values(cut, "text", "n_chars") == [(None, None), ("  Keep: This.\n", 14), ("the quick", 9)]
     assert_same_shape(cut, docs)
 
 

@@ -14,7 +14,8 @@ from tests.factories import values
 from tests.llm.corpora import in_order, prose, table, with_clashes
 
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{upper}
+    "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav>
+        <main><article><header><h1>{title}</h1></header>{upper}
         <div class="ad-slot">{advert}</div>{lower}<section id="comments">{comments}</section></article></main>
         <aside>{blurb}</aside><form><label>Your name</label></form><footer>{notice}</footer>""",
     "named": """<div class="page has-sidebar"><div id="topNav">{menu}</div><div class="post"><h1>{title}</h1>
@@ -25,7 +26,8 @@ LAYOUTS = {
     "cryptic": """<div class="k1">{notice}</div><div class="k2"><div class="k3"><h2>{title}</h2>{upper}</div>
         <div class="k4"><p>{advert}</p></div><div class="k3">{lower}</div></div><div class="k5">{comments}</div>
         <div class="k6"><p>{blurb}</p></div>""",
-    "boxes": """<div class="b"><p>{blurb}</div><div class="b"><div class="t">{title}</div>{upper}<div>Advert</div>{lower}
+    "boxes": """<div class="b"><p>{blurb}</div>
+        <div class="b"><div class="t">{title}</div>{upper}<div>Advert</div>{lower}
         <div>Share this</div></div><div class="b"><h3>Readers say</h3>{comments}<p>{advert}</div>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{upper}{lower}<td><p>{blurb}<p>{advert}
         <tr><td>{notice}</table></form>""",
@@ -46,15 +48,17 @@ def site(layout: str, size: int = 16) -> list[tuple[str, str]]:
             advert=prose(20, ("advert", number % 3)),
             blurb=prose(400, "blurb"),
             notice=prose(15, "notice"),
-            comments="".join(f"<div><b>reader</b><p>{prose(30, ('comment', number, n))}</p></div>" for n in range(number % 4)),
+            comments="".join(f"<div><b>reader</b><p>{prose(30, (n, title))}</p></div>" for n in range(number % 4)),
         )
-        made.append((f"<html><head><title>{escape(title)} | Site</title></head><body>{html}</body></html>", "\n".join([title, *paragraphs])))
+        head = f"<head><title>{escape(title)} | Site</title></head>"
+        made.append((f"<html>{head}<body>{html}</body></html>", "\n".join([title, *paragraphs])))
     return made
 
 
 def pages(rows):
     kinds = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
-    return with_clashes(table(**{name: (kind, [row[at] for row in rows]) for at, (name, kind) in enumerate(kinds.items())}))
+    columns = {name: (kind, [row[at] for row in rows]) for at, (name, kind) in enumerate(kinds.items())}
+    return with_clashes(table(**columns))
 
 
 def extracted(htmls, repetition=Repetition()):
@@ -93,7 +97,8 @@ def test_an_article_survives_being_reprinted_on_most_pages_of_its_host(layout):
 
 
 def test_blocks_are_decoded_and_trimmed_and_what_is_not_shown_is_left_out():
-    html = """<style>p{}</style><script>"<p>no</p>"</script><![odd]><p> a &amp;amp;\n b&#233;<b>c</b><span hidden>no</span>
+    html = """<style>p{}</style><script>"<p>no</p>"</script><![odd]>
+        <p> a &amp;amp;\n b&#233;<b>c</b><span hidden>no</span>
         <p>d<br>e<!-- <p>no --><ul><li>f<li>g</ul></i></div><div style="display: none"><p>no</div>1 < 2"""
     assert [block.text for block in parse(html).blocks] == ["a &amp; béc", "d", "e", "f", "g", "1 < 2"]
 

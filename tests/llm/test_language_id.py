@@ -42,11 +42,13 @@ def test_a_mixture_has_its_own_languages_in_their_proportions_and_no_others(mode
     for row, part in zip(records(found.select("mixture")), parts):
         sizes = [len(text.encode()) for text in part.values()]
         assert [entry["lang"] for entry in row["mixture"]] == list(part)
-        assert [entry["share"] for entry in row["mixture"]] == pytest.approx([size / sum(sizes) for size in sizes], abs=0.03)
+        shares = [size / sum(sizes) for size in sizes]
+        assert [entry["share"] for entry in row["mixture"]] == pytest.approx(shares, abs=0.03)
 
 
 def test_only_texts_without_a_letter_are_undetermined(model):
-    rows = values(identify(documents([*ODD_ROWS, (1, "12 ½ — \U0001f600"), (2, "字")]), model), "doc_id", "lang_pred", "score")
+    docs = documents([*ODD_ROWS, (1, "12 ½ — \U0001f600"), (2, "字")])
+    rows = values(identify(docs, model), "doc_id", "lang_pred", "score")
     assert [doc_id for doc_id, lang, score in rows if (lang, score) == ("und", 0)] == [None, 1, 901, 902, 903]
     assert sum(lang in SYLLABLES and 0 < score <= 1 for _, lang, score in rows) == len(ODD_ROWS) - 3
 

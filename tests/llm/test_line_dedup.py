@@ -39,5 +39,6 @@ def test_a_line_goes_from_ten_documents_on_and_the_bitmap_holds_only_words_with_
 def test_the_first_occurrence_can_stay_and_other_columns_are_untouched():
     docs = documents([(2, "Shared\nb"), (1, "a\nshared\nshared"), (3, "shared"), (4, None)])
     cleaned = drop_common_lines(docs, LineRule(min_docs=2, keep_first=True))
-    assert values(cleaned, "doc_id", "text", "n_chars") == [(1, "a\nshared", 8), (2, "b", 1), (3, "", 0), (4, None, None)]
+    expected = [(1, "a\nshared", 8), (2, "b", 1), (3, "", 0), (4, None, None)]
+    assert values(cleaned, "doc_id", "text", "n_chars") == expected
     assert_same_shape(cleaned, docs)

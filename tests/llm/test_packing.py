@@ -22,7 +22,8 @@ def ids_of(data: bytes) -> list[int]:
 
 def placed(lengths, **layout):
     pieces = [Piece(number, length, 0, bytes(4 * length)) for number, length in enumerate(lengths)]
-    return [([piece.length for piece in window.pieces], window.left_open) for window in best_fit(pieces, Layout(**layout))]
+    windows = best_fit(pieces, Layout(**layout))
+    return [([piece.length for piece in window.pieces], window.left_open) for window in windows]
 
 
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_room():
@@ -42,7 +43,8 @@ def test_a_window_with_much_room_is_filled_before_it_goes_and_ties_go_to_the_old
 def test_the_encoder_gives_the_ids_of_the_tokenizer_file(spark, file):
     path, random = Path(os.environ["TOKENIZER_DIR"], file), Random(0)
     encode, tokenizer = build_encoder(read_definition(spark, path.as_uri())), Tokenizer.from_file(str(path))
-    pieces = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0\u2003'!é字\U0001f600\u0301\U00016d43", "'s", "'LL", "the", "aaaa", "1234", "<|endoftext|>"]
+    pieces = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0 '!é字\U0001f600́\U00016d43"]
+    pieces += ["'s", "'LL", "the", "aaaa", "1234", "<|endoftext|>"]
     for _ in range(2000):
         text = "".join(random.choices(pieces, k=random.randint(0, 12)))
         assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
@@ -56,7 +58,7 @@ def test_every_id_is_in_exactly_one_piece_and_sequences_are_gapless_and_nearly_f
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected += [(doc_id, len(ids), at, token) for at, token in enumerate(ids)]
     found, filled = [], defaultdict(int)
-    for piece in sorted(records(pack(documents(rows), default_tokenizer(), Layout(open_windows=8))), key=lambda row: row["offset"]):
+    for piece in records(pack(documents(rows), default_tokenizer(), Layout(open_windows=8)).orderBy("offset")):
         ids = ids_of(piece["ids"])
         found += [(piece["doc_id"], piece["doc_tokens"], at, token) for at, token in enumerate(ids, piece["start"])]
         assert piece["offset"] == filled[piece["sequence_id"]] and piece["length"] == len(ids) > 0

@@ -42,7 +42,8 @@ def masked(texts, weights):
 
 def test_matches_equal_those_of_the_plain_patterns():
     random, seen = Random(0), set()
-    pieces = ["1", "25", "256", "0", "4242", "4242 ", "7.", "1.2.", ".", "-", " ", "+", "+1", "(", ") ", "a", "@b.c", "_", "é"]
+    pieces = ["1", "25", "256", "0", "4242", "4242 ", "7.", "1.2.", ".", "-", " ", "+", "+1", "(", ") "]
+    pieces += ["a", "@b.c", "_", "é"]
     for _ in range(4000):
         text = "".join(random.choices(pieces, k=random.randint(1, 25)))
         expected = [
@@ -74,12 +75,13 @@ def test_marginals_equal_those_from_enumeration(skips, tolerance):
 
 def test_skip_edges_carry_a_label_to_distant_mentions():
     filler = prose(3000, "filler")
-    text = f'Dr. Ada Quill, +1 (555) 010-7788, token = "k7f3a9q1zz". {filler} QUILL has 0107788 or k7f3a9q1zz, not b8e2c4r6yy.'
+    later = "QUILL has 0107788 or k7f3a9q1zz, not b8e2c4r6yy."
+    text = f'Dr. Ada Quill, +1 (555) 010-7788, token = "k7f3a9q1zz". {filler} {later}'
     opening = f'Dr. [name], [phone], token = "[secret]". {filler}'
     weights = prior_weights()
     assert masked([text], weights) == [f"{opening} [name] has [phone] or [secret], not b8e2c4r6yy."]
     weights.pairwise[CHAIN + 1 :] = 0
-    assert masked([text], weights) == [f"{opening} QUILL has 0107788 or k7f3a9q1zz, not b8e2c4r6yy."]
+    assert masked([text], weights) == [f"{opening} {later}"]
 
 
 def test_training_learns_from_the_patterns_what_held_out_texts_need():

@@ -40,7 +40,8 @@ def test_query_matches_its_sql_and_runs_no_python(spark, sample_dir, capsys, que
 
 
 def test_held_out_languages_of_the_sample_are_predicted(spark, sample_dir):
-    predicted = queries.predicted_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id")
+    docs = read_table(spark, sample_dir, "documents")
+    predicted = queries.predicted_languages(spark, sample_dir).join(docs, "doc_id")
     right = values(predicted.where("held_out").selectExpr("lang = lang_pred AS right"), "right")
     assert len(right) > 100 and sum(right) >= 0.98 * len(right)
 
@@ -57,7 +58,13 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.url_verdicts, queries.copied_passages, queries.personal_data_spans, queries.page_texts, corpus_pipeline.run],
+    [
+        queries.url_verdicts,
+        queries.copied_passages,
+        queries.personal_data_spans,
+        queries.page_texts,
+        corpus_pipeline.run,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

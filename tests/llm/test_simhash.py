@@ -18,7 +18,8 @@ from tests.llm.corpora import ODD_ROWS, assert_same_shape, documents, in_order,
 
 def plain_fingerprint(text):
     tokens = (text or "").encode().lower().split()
-    hashes = [xxhash.xxh64_intdigest(b" ".join(tokens[at : at + 3]), 42) for at in range(max(len(tokens) - 2, bool(tokens)))]
+    starts = range(max(len(tokens) - 2, bool(tokens)))
+    hashes = [xxhash.xxh64_intdigest(b" ".join(tokens[at : at + 3]), 42) for at in starts]
     return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
 
 
@@ -106,7 +107,8 @@ def test_the_allocation_is_the_cheapest_of_all():
     costs = list(np.random.default_rng(0).random((4, 5, 30)).cumsum(axis=1))
     thresholds, cost = pigeonhole.allocate(costs)
     complete = [units for units in product(range(5), repeat=4) if sum(units) == 4]
-    assert cost == pytest.approx(np.min([sum(part[unit] for part, unit in zip(costs, units)) for units in complete], axis=0))
+    totals = [sum(part[unit] for part, unit in zip(costs, units)) for units in complete]
+    assert cost == pytest.approx(np.min(totals, axis=0))
     assert cost == pytest.approx(sum(part[chosen + 1, np.arange(30)] for part, chosen in zip(costs, thresholds)))
     assert (thresholds.sum(axis=0) == 0).all()
 
@@ -117,4 +119,5 @@ def test_components_of_a_graph_that_no_task_holds_whole():
     Random(1).shuffle(edges)
     first, second = zip(*edges)
     found = connected_components(table(a=(pa.int64(), first), b=(pa.int64(), second)), edges_per_task=50)
-    assert dict(values(found)) == {node: min(group) for node, group in groups_of(nodes, edges).items() if node != min(group)}
+    roots = {node: min(group) for node, group in groups_of(nodes, edges).items()}
+    assert values(found) == sorted((node, root) for node, root in roots.items() if node != root)

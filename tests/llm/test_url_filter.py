@@ -14,7 +14,8 @@ MINING = Mining(min_examples=4, max_tokens=6)
 
 
 def examples(rows):
-    return with_clashes(table(url=(pa.string(), (row[0] for row in rows)), blocked=(pa.bool_(), (row[1] for row in rows))))
+    urls, labels = zip(*rows)
+    return with_clashes(table(url=(pa.string(), urls), blocked=(pa.bool_(), labels)))
 
 
 def site(first_page: int):
@@ -33,14 +34,14 @@ def mined():
 
 
 def test_a_combination_is_learned_and_judges_held_out_urls(mined):
-    assert {"rule_tokens": ["host:free", "path:bets"], "verdict": "block"} in records(mined.select("rule_tokens", "verdict"))
+    assert (["host:free", "path:bets"], "block") in values(mined, "rule_tokens", "verdict")
     judged = judge_urls(examples(site(1000)), [], mined)
     assert values(judged, "url", "verdict") == in_order((url, "block" if bad else "allow") for url, bad in site(1000))
 
 
 def test_support_confidence_and_the_best_match_equal_plain_counting(mined):
     rules = records(mined)
-    rows = records(judge_urls(examples(site(0)), [], mined).select(tokens_of("url").alias("own"), "blocked", "confidence"))
+    rows = records(judge_urls(examples(site(0)), [], mined).withColumn("own", tokens_of("url")))
     for rule in rules:
         labels = [row["blocked"] for row in rows if set(rule["rule_tokens"]) <= set(row["own"])]
         assert rule["support"] == labels.count(rule["verdict"] == "block") >= MINING.min_examples
