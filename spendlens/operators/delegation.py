@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from spendlens.operators.frames import stack
 from spendlens.operators.permissions import IS_ADMIN_GRANT
 from spendlens.operators.skew import lookup
-from spendlens.session import written
+from spendlens.session import Gathered, release, written
 
-# More steps than any chain can have, so a shortcut counted as this long never understates a depth.
-_LONGEST_SHORTCUT = 2**31
+# Admins with up to this many grantors are bypassed. Bypassing those with more could multiply the links.
+_BYPASSED_GRANTORS = 2
 
 
 def delegation_chains(permissions: DataFrame, root: str = "system") -> DataFrame:
@@ -19,8 +19,9 @@ def delegation_chains(permissions: DataFrame, root: str = "system") -> DataFrame
     """
     appointments = permissions.where(IS_ADMIN_GRANT).select("user_id", "granted_by")
     issued = permissions.where("is_active").groupBy(F.col("granted_by").alias("user_id")).count()
+    admins = appointments.select("user_id").distinct()
     return (
-        _depths(appointments, root)
+        admins.join(_depths(appointments, root, admins.count()), "user_id", "left")
         .join(issued, "user_id", "left")
         .selectExpr(
             "user_id",
@@ -31,41 +32,58 @@ def delegation_chains(permissions: DataFrame, root: str = "system") -> DataFrame
     )
 
 
-def _depths(appointments: DataFrame, root: str) -> DataFrame:
-    """Shortest paths by repeated relaxation, until no depth improves.
+def _depths(appointments: DataFrame, root: str, n_admins: int) -> DataFrame:
+    """The ``depth`` of each traceable admin, by shrinking the graph of grants until nothing hangs on the root.
 
-    Each admin also keeps a shortcut to one ancestor, which doubles in length with every pass. A chain of n
-    admins therefore takes about log n passes; only shortcuts that lead astray bring that closer to n. No
-    pass holds more than the grants plus a row per admin.
+    A link says that ``user_id`` is ``steps`` grants away from ``via``, which is null for the root. In each pass the
+    admins whose depth is certain leave the graph, and links skip over admins with few grantors. Chains therefore
+    halve, and links into dead ends and circles vanish.
     """
-    grantors = appointments.selectExpr("user_id AS granted_by", "true AS by_admin").distinct()
-    appointments = written(lookup(appointments.distinct(), grantors, ["granted_by"]))
-    state = appointments.groupBy("user_id").agg(
-        F.min(F.when(F.col("granted_by") == root, F.lit(1).cast("bigint"))).alias("depth"),
-        F.expr("min(granted_by) FILTER (WHERE by_admin AND granted_by != user_id) AS ancestor"),
+    links = appointments.where("granted_by IS NOT NULL").select(
+        "user_id", F.nullif("granted_by", F.lit(root)).alias("via"), F.lit(1).cast("long").alias("steps")
     )
-    span = 1
+    depths, superseded = Gathered(appointments.sparkSession, "user_id STRING, depth BIGINT"), []
     while True:
-        progress = Observation()
-        relaxed = _relax(appointments, state, span).observe(progress, F.count_if("improved").alias("improved"))
-        state, span = written(relaxed), min(2 * span, _LONGEST_SHORTCUT)
-        if not progress.get["improved"]:
-            return state
+        rooted = Observation()
+        shortest = _shortest(links, n_admins)
+        links = written(shortest.observe(rooted, F.expr("min(IF(via IS NULL, steps, NULL)) AS nearest")))
+        release(*superseded)
+        if (nearest := rooted.get.get("nearest")) is None:
+            release(links)
+            return depths.read()
+        superseded, admins = [links], _standing(links, nearest)
+        depths.add(admins.where("is_settled").select("user_id", "depth"))
+        links = _bypass(links, admins)
 
 
-def _relax(appointments: DataFrame, state: DataFrame, span: int) -> DataFrame:
-    grantors = appointments.selectExpr("user_id", "granted_by AS via", "1L AS steps")
-    shortcuts = state.selectExpr(
-        "user_id", "ancestor AS via", f"{span}L AS steps", "true AS is_shortcut", "depth AS known"
-    )
-    above = state.selectExpr("user_id AS via", "depth AS via_depth", "ancestor AS via_ancestor")
+def _shortest(links: DataFrame, n_admins: int) -> DataFrame:
+    """One link per pair. A shortest chain visits nobody twice, so loops and overlong links cannot be part of one."""
+    useful = links.where(f"NOT user_id <=> via AND steps <= {n_admins}")
+    return useful.groupBy("user_id", "via").agg(F.min("steps").alias("steps"))
+
+
+def _standing(links: DataFrame, nearest: int) -> DataFrame:
+    """A link to the root is final if there is no other way, or if none could be shorter."""
     return (
-        lookup(stack([grantors, shortcuts]), above, ["via"])
-        .groupBy("user_id")
-        .agg(
-            F.expr("least(min(known), min(via_depth + steps)) AS depth"),
-            F.expr("min(IF(is_shortcut, via_ancestor, NULL)) AS ancestor"),
-            F.expr("min(known) AS known"),
-        )
-        .selectExpr("user_id", "depth", "ancestor", "NOT depth <=> known AS improved")
+        links.groupBy("user_id")
+        .agg(F.expr("min(IF(via IS NULL, steps, NULL)) AS depth"), F.count("via").alias("grantors"))
+        .selectExpr("*", f"depth IS NOT NULL AND (grantors = 0 OR depth <= {nearest + 1}) AS is_settled")
+    )
+
+
+def _bypass(links: DataFrame, admins: DataFrame) -> DataFrame:
+    """The links of the unsettled admins: led to the root past settled grantors, and then on past bypassed ones."""
+    waiting = admins.where("NOT is_settled").select("user_id", "grantors")
+    settled = admins.where("is_settled").selectExpr("user_id AS via", "depth")
+    remaining = lookup(lookup(links, waiting, ["user_id"], "inner"), settled, ["via"]).selectExpr(
+        "user_id", "IF(depth IS NULL, via, NULL) AS via", "steps + coalesce(depth, 0) AS steps", "grantors"
     )
+    stops = waiting.where(f"grantors > {_BYPASSED_GRANTORS}").selectExpr("user_id", "user_id AS via", "0L AS steps")
+    onward = stack([remaining.where(f"grantors <= {_BYPASSED_GRANTORS}"), stops])
+    extended = lookup(
+        remaining.where("via IS NOT NULL"),
+        onward.selectExpr("user_id AS via", "via AS beyond", "steps AS further"),
+        ["via"],
+        "inner",
+    ).selectExpr("user_id", "beyond AS via", "steps + further AS steps")
+    return stack([remaining.where("via IS NULL"), extended])

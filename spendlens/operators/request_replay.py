@@ -2,27 +2,29 @@
 
 A *seat* is a user and project with an active admin grant; a user is an admin while they hold any. Only
 the few calls that can give or take a seat depend on each other. They are cut into blocks of consecutive
-calls, and all blocks are replayed in parallel, each starting from what the earlier blocks are believed to
-have left. Every pass settles at least one more block, and the passes end once nothing changes. The seat
-changes then form a timeline, against which plain window sums decide all calls.
+calls, which are replayed in parallel, each starting from what the earlier ones are believed to have left.
+Every pass settles at least one more block, and settled blocks are never touched again. The seat changes
+then form a timeline, against which plain window sums decide all calls.
 """
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.access_requests import IS_WELL_FORMED, REQUEST_KEY
 from spendlens.operators.frames import stack
 from spendlens.operators.permissions import GRANT_KEY, IS_ADMIN_GRANT
 from spendlens.operators.skew import lookup
-from spendlens.session import written
+from spendlens.session import Gathered, release, written
 
-_MOMENT = ["block", "requested_at", "request_id"]
-_CALL = [*_MOMENT, "requested_by", *REQUEST_KEY, "appoints", "held_initially"]
-_EARLIER_BLOCKS = "ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_MOMENT = ["period", "requested_at", "request_id"]
+_CALL = ["block", *_MOMENT, "requested_by", *REQUEST_KEY, "appoints"]
+_CHANGES = "user_id STRING, period INT, requested_at BIGINT, request_id BIGINT, change INT"
+_NOT_REPLAYED = ["CAST(NULL AS BIGINT) AS seats", "CAST(NULL AS BOOLEAN) AS held", "false AS accepted", "0 AS change"]
 
 
 def replay_requests(requests: DataFrame, permissions: DataFrame, block_rows: int = 200_000) -> DataFrame:
@@ -30,30 +32,26 @@ def replay_requests(requests: DataFrame, permissions: DataFrame, block_rows: int
 
     No task holds much more than ``block_rows`` calls, however they are spread over users and time.
     """
-    seats = permissions.where(IS_ADMIN_GRANT).select(*GRANT_KEY).distinct()
-    opening = seats.selectExpr("user_id", "-1 AS block", "1 AS change")
-    blocks = max(math.ceil(requests.count() / block_rows), 1)
-    calls = _in_blocks(requests, blocks)
-    changes = _seat_changes(_seat_calls(calls, seats), opening, blocks)
-
+    seats = permissions.where(IS_ADMIN_GRANT).select(*GRANT_KEY).distinct().toDF(*REQUEST_KEY)
+    calls, _ = _in_ranges(_calls(requests), "period", block_rows)
     timeline = stack(
         [
-            changes.selectExpr("target_user AS user_id", *_MOMENT, "change"),
+            _seat_changes(*_in_ranges(_seat_calls(calls, seats), "block", block_rows), seats),
             calls.selectExpr("requested_by AS user_id", *_MOMENT, "0 AS change", "is_valid"),
         ]
     )
     # A call sorts before its own change, so an admin can give up their last seat.
-    in_block = "sum(change) OVER (PARTITION BY user_id, block ORDER BY requested_at, request_id, abs(change))"
+    in_period = "sum(change) OVER (PARTITION BY user_id, period ORDER BY requested_at, request_id, abs(change))"
     return (
-        timeline.withColumn("gained", F.expr(in_block))
+        timeline.withColumn("gained", F.expr(in_period))
         .where("change = 0")
-        .join(_seats_entering_blocks(timeline, opening), ["user_id", "block"], "left")
+        .join(_seats_entering(timeline, seats, "period"), ["user_id", "period"], "left")
         .selectExpr("request_id", "IF(is_valid, IF(seats + gained > 0, 'success', 'denied'), 'invalid') AS outcome")
     )
 
 
-def _in_blocks(requests: DataFrame, blocks: int) -> DataFrame:
-    calls = requests.selectExpr(
+def _calls(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr(
         "request_id",
         "unix_micros(requested_at) AS requested_at",
         "requested_by",
@@ -61,64 +59,106 @@ def _in_blocks(requests: DataFrame, blocks: int) -> DataFrame:
         f"({IS_WELL_FORMED}) IS TRUE AS is_valid",
         "(request_type = 'grant' AND permission_level = 'admin') IS TRUE AS appoints",
     )
-    if blocks == 1:
-        return calls.withColumn("block", F.lit(0))
-    # Block borders come from a sample; writing them down keeps a retried task from moving them.
-    ranged = calls.repartitionByRange(blocks, "requested_at", "request_id")
-    return written(ranged.withColumn("block", F.spark_partition_id()))
+
+
+def _in_ranges(calls: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """Number runs of about ``size`` consecutive calls in the column ``name``, and say how many runs there can be."""
+    ranges = math.ceil(calls.count() / size)
+    if ranges <= 1:
+        return calls.withColumn(name, F.lit(0)), ranges
+    # The borders come from a sample; writing them down keeps a retried task from moving them.
+    ranged = calls.repartitionByRange(ranges, "requested_at", "request_id")
+    return written(ranged.withColumn(name, F.spark_partition_id())), ranges
 
 
 def _seat_calls(calls: DataFrame, seats: DataFrame) -> DataFrame:
     """The calls on pairs that are a seat at the start or that some call tries to make one."""
     valid = calls.where("is_valid AND requested_by IS NOT NULL")
-    held = seats.selectExpr("user_id AS target_user", "project_id", "true AS held")
-    pairs = stack([held, valid.where("appoints").select(*REQUEST_KEY)]).groupBy(*REQUEST_KEY)
-    return lookup(valid, pairs.agg(F.expr("count(held) > 0 AS held_initially")), REQUEST_KEY, "inner").select(*_CALL)
-
+    return lookup(valid, seats.union(valid.where("appoints").select(*REQUEST_KEY)).distinct(), REQUEST_KEY, "left_semi")
 
-def _seat_changes(seat_calls: DataFrame, opening: DataFrame, blocks: int) -> DataFrame:
-    """The calls that really give (``change`` 1) or take (-1) a seat."""
-    guess = written(seat_calls.selectExpr("*", "false AS accepted", "0 AS change", "false AS revised"))
-    for _ in range(blocks):
-        progress = Observation()
-        replayed = _with_entry_state(guess, opening).groupBy("block").applyInPandas(_block_replayer(), guess.schema)
-        guess = written(replayed.observe(progress, F.count_if("revised").alias("revised")))
-        if not progress.get["revised"]:
-            break
-    return guess.where("change != 0")
 
+def _seat_changes(seat_calls: DataFrame, blocks: int, seats: DataFrame) -> DataFrame:
+    """The calls that really give (``change`` 1) or take (-1) a seat.
 
-def _with_entry_state(guess: DataFrame, opening: DataFrame) -> DataFrame:
-    """Add the state at the start of each call's block: ``held`` for its pair and its caller's ``seats``."""
+    A pass looks ``reach`` blocks beyond the settled ones. That shrinks while passes settle little, so the work stays
+    proportional to the number of blocks even if each depends on the one before.
+    """
+    changes, superseded = Gathered(seats.sparkSession, _CHANGES), []
+    guess = unplayed = seat_calls.selectExpr(*_CALL, *_NOT_REPLAYED)
+    first, reach, guessed = 0, blocks, 0
+    while first < blocks:
+        end = min(first + reach, blocks)
+        ahead = guess.where(f"block < {guessed}").unionByName(unplayed.where(f"block >= {guessed}"))
+        entered = written(_with_entry_state(ahead.where(f"block >= {first} AND block < {end}"), seats))
+        stale = sorted(row.block for row in entered.where("is_stale").select("block").distinct().collect())
+        guess, guessed = written(_replay_blocks(entered.drop("is_stale"), stale)), end
+        # The first stale block follows only blocks that were right, so its replay was right too.
+        settled = stale[0] + 1 if stale else end
+        final = guess.where(f"block < {settled} AND change != 0")
+        changes.add(final.selectExpr("target_user AS user_id", *_MOMENT, "change"))
+        current = [guess]
+        if settled < blocks:
+            current.append(seats := written(_seats_after(final, seats)))
+        release(entered, *superseded)
+        superseded, first, reach = current, settled, max(3 * reach // 4, 4 * (settled - first))
+    release(*superseded)
+    return changes.read()
+
+
+def _with_entry_state(guess: DataFrame, seats: DataFrame) -> DataFrame:
+    """Set ``held`` for each call's pair and its caller's ``seats`` as at the start of its block.
+
+    A call ``is_stale`` if it was last replayed from another state.
+    """
     pairs = (
-        guess.groupBy(*REQUEST_KEY, "held_initially", "block")
+        guess.groupBy(*REQUEST_KEY, "block")
         .agg(F.expr("max_by(appoints, struct(requested_at, request_id)) FILTER (WHERE accepted) AS left_held"))
+        .join(seats.withColumn("is_seat", F.lit(True)), REQUEST_KEY, "left")
         .selectExpr(
             *REQUEST_KEY,
             "block",
             "left_held",
-            f"""coalesce(last(left_held, true) OVER (PARTITION BY target_user, project_id {_EARLIER_BLOCKS}),
-                         held_initially) AS held""",
+            f"coalesce(last(left_held, true) {_before('target_user, project_id', 'block')}, is_seat, false) AS held",
         )
     )
     moves = pairs.selectExpr("target_user AS user_id", "block", "int(left_held) - int(held) AS change")
     callers = guess.selectExpr("requested_by AS user_id", "block")
-    entering = _seats_entering_blocks(stack([moves, callers]), opening).withColumnRenamed("user_id", "requested_by")
-    return guess.join(pairs.drop("left_held"), [*REQUEST_KEY, "block"]).join(entering, ["requested_by", "block"])
+    entering = _seats_entering(stack([moves, callers]), seats, "block").withColumnRenamed("user_id", "requested_by")
+    return (
+        guess.selectExpr("* EXCEPT (seats, held)", "struct(seats, held) AS assumed")
+        .join(pairs.drop("left_held"), [*REQUEST_KEY, "block"])
+        .join(entering, ["requested_by", "block"])
+        .selectExpr("* EXCEPT (assumed)", "NOT assumed <=> struct(seats, held) AS is_stale")
+    )
 
 
-def _seats_entering_blocks(changes: DataFrame, opening: DataFrame) -> DataFrame:
-    """For each user and block in ``changes``, the ``seats`` that the user holds when the block begins."""
+def _seats_entering(changes: DataFrame, seats: DataFrame, run: str) -> DataFrame:
+    """For each user and ``run`` of calls in ``changes``, the ``seats`` that the user holds when the run begins."""
     return (
-        stack([opening, changes])
-        .groupBy("user_id", "block")
+        stack([seats.selectExpr("target_user AS user_id", f"-1 AS {run}", "1 AS change"), changes])
+        .groupBy("user_id", run)
         .agg(F.sum("change").alias("net"))
-        .selectExpr("user_id", "block", f"coalesce(sum(net) OVER (PARTITION BY user_id {_EARLIER_BLOCKS}), 0) AS seats")
+        .selectExpr("user_id", run, f"coalesce(sum(net) {_before('user_id', run)}, 0) AS seats")
     )
 
 
-def _block_replayer():
-    """The function that replays one block. As a closure it travels with the tasks."""
+def _seats_after(changes: DataFrame, seats: DataFrame) -> DataFrame:
+    moves = stack([seats.withColumn("change", F.lit(1)), changes])
+    return moves.groupBy(*REQUEST_KEY).agg(F.sum("change").alias("net")).where("net > 0").drop("net")
+
+
+def _before(keys: str, run: str) -> str:
+    return f"OVER (PARTITION BY {keys} ORDER BY {run} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def _replay_blocks(calls: DataFrame, blocks: list[int]) -> DataFrame:
+    chosen = F.col("block").isin(blocks)
+    replayed = calls.where(chosen).groupBy("block").applyInPandas(_block_replayer(), calls.schema)
+    return replayed.unionByName(calls.where(~chosen))
+
+
+def _block_replayer() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that replays one block, call by call as it must. As a closure it travels with the tasks."""
 
     def replay(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["requested_at", "request_id"])
@@ -132,6 +172,6 @@ def _block_replayer():
                 gained[call.target_user] += change
             verdicts.append(accepted)
             changes.append(change)
-        return block[_CALL].assign(accepted=verdicts, change=changes, revised=block["accepted"] != verdicts)
+        return block.assign(accepted=verdicts, change=changes)
 
     return replay

@@ -1,10 +1,12 @@
 """Access rules and audit reports, with plain sequential programs as the yardstick for order-bound ones."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
 
-from spendlens.operators import audit
+from spendlens import session
+from spendlens.operators import audit, delegation, request_replay
 from spendlens.operators.access_requests import apply_requests, decide_requests
 from spendlens.operators.delegation import delegation_chains
 from spendlens.operators.permissions import rotate_permissions
@@ -108,6 +110,57 @@ def test_delegation_takes_the_shortest_chain_of_any_length_and_ignores_circles()
     assert depths == expected | dict.fromkeys("abcd")
 
 
+def watch_writes(monkeypatch, module) -> list:
+    """Note the rows and the files of every table that the module writes."""
+    tables = []
+
+    def watched(rows):
+        table = session.written(rows)
+        tables.append((records(table), [Path(file.removeprefix("file://")) for file in table.inputFiles()]))
+        return table
+
+    monkeypatch.setattr(module, "written", watched)
+    return tables
+
+
+def test_the_replay_leaves_settled_blocks_alone_and_frees_its_passes(monkeypatch):
+    calls = [call(f"u{number}", "grant", f"u{number + 1}", "admin") for number in range(20)]
+    calls += [call("u20", "grant", "reader")] * 100
+    tables = watch_writes(monkeypatch, request_replay)
+    outcomes = replay_requests(frame(ACCESS_REQUESTS, *calls), frame(USER_PERMISSIONS, admin("u0")), block_rows=5)
+    assert values(outcomes, "outcome") == ["success"] * 120
+    passes = [(rows, files) for rows, files in tables if "is_stale" in rows[0]]
+    assert [min(row["block"] for row in rows) for rows, _ in passes] == [0, 1, 2, 3]
+    assert [{row["block"] for row in rows if row["is_stale"]} for rows, _ in passes] == [{0, 1, 2, 3}, {1}, {2}, {3}]
+    assert not any(file.exists() for _, files in passes for file in files)
+
+
+@pytest.mark.parametrize(
+    "decoy", [[admin("aaa", None)], [admin("aaa", "aab"), admin("aab", "aaa")]], ids=["dead end", "circle"]
+)
+def test_grants_from_an_untraceable_admin_do_not_slow_the_tracing_of_a_chain(monkeypatch, decoy):
+    chain = [admin(f"u{number}", f"u{number - 1}" if number > 1 else "system") for number in range(1, 41)]
+    tables = watch_writes(monkeypatch, delegation)
+    traced = delegation_chains(frame(USER_PERMISSIONS, *chain, *[row | {"granted_by": "aaa"} for row in chain], *decoy))
+    assert values(traced.where("is_traceable"), "chain_depth") == list(range(1, 41))
+    assert len(tables) <= 8
+    assert not any(row["user_id"] == "u1" for rows, _ in tables[1:] for row in rows)
+    assert not any(file.exists() for _, files in tables for file in files)
+
+
+def test_delegation_equals_a_breadth_first_search_on_a_tangle_of_grants():
+    random = Random(1)
+    users = [user for user in range(80) for _ in range(random.randint(1, 2))]
+    grants = [(f"u{user}", f"u{user + random.randint(-15, 4)}") for user in users]
+    grants += [("u0", "system"), *((f"u{user}", f"u{user - random.randint(1, 3)}") for user in range(1, 60))]
+    depths, frontier = {}, {"system"}
+    for depth in range(1, len(grants)):
+        frontier = {user for user, by in grants if by in frontier} - depths.keys()
+        depths |= dict.fromkeys(frontier, depth)
+    traced = delegation_chains(frame(USER_PERMISSIONS, *[admin(*grant) for grant in grants]))
+    assert dict(values(traced.where("is_traceable"), "user_id", "chain_depth")) == depths
+
+
 def test_only_users_whose_latest_visit_is_old_lose_their_ordinary_grants():
     visits = [("back", 100), ("back", 1), ("away", 100)]
     log = frame(AUDIT_LOGS, *[{"user_id": user, "accessed_at": ago(days=days)} for user, days in visits])
