@@ -8,8 +8,9 @@ from spendlens.operators.permissions import IS_ADMIN_GRANT
 from spendlens.operators.skew import lookup
 from spendlens.session import Gathered, release, written
 
-# Admins with up to this many grantors are bypassed. Bypassing those with more could multiply the links.
-_BYPASSED_GRANTORS = 2
+# Bypassing an admin multiplies the links to them by their number of grantors. Two are always accepted, and more as
+# long as a pass cannot make more links than this.
+_AFFORDABLE_LINKS = 2_000_000
 
 
 def delegation_chains(permissions: DataFrame, root: str = "system") -> DataFrame:
@@ -44,16 +45,15 @@ def _depths(appointments: DataFrame, root: str, n_admins: int) -> DataFrame:
     )
     depths, superseded = Gathered(appointments.sparkSession, "user_id STRING, depth BIGINT"), []
     while True:
-        rooted = Observation()
-        shortest = _shortest(links, n_admins)
-        links = written(shortest.observe(rooted, F.expr("min(IF(via IS NULL, steps, NULL)) AS nearest")))
+        seen, figures = Observation(), map(F.expr, ["min(IF(via IS NULL, steps, NULL)) AS nearest", "count(*) AS size"])
+        links = written(_shortest(links, n_admins).observe(seen, *figures))
         release(*superseded)
-        if (nearest := rooted.get.get("nearest")) is None:
+        if (nearest := seen.get.get("nearest")) is None:
             release(links)
             return depths.read()
         superseded, admins = [links], _standing(links, nearest)
         depths.add(admins.where("is_settled").select("user_id", "depth"))
-        links = _bypass(links, admins)
+        links = _bypass(links, admins, max_grantors=max(2, _AFFORDABLE_LINKS // seen.get["size"]))
 
 
 def _shortest(links: DataFrame, n_admins: int) -> DataFrame:
@@ -66,20 +66,24 @@ def _standing(links: DataFrame, nearest: int) -> DataFrame:
     """A link to the root is final if there is no other way, or if none could be shorter."""
     return (
         links.groupBy("user_id")
-        .agg(F.expr("min(IF(via IS NULL, steps, NULL)) AS depth"), F.count("via").alias("grantors"))
-        .selectExpr("*", f"depth IS NOT NULL AND (grantors = 0 OR depth <= {nearest + 1}) AS is_settled")
+        .agg(
+            F.expr("min(IF(via IS NULL, steps, NULL)) AS depth"),
+            F.expr(f"{nearest} + min(IF(via IS NULL, NULL, steps)) AS best_hope"),
+            F.count("via").alias("grantors"),
+        )
+        .selectExpr("*", "depth IS NOT NULL AND (grantors = 0 OR depth <= best_hope) AS is_settled")
     )
 
 
-def _bypass(links: DataFrame, admins: DataFrame) -> DataFrame:
+def _bypass(links: DataFrame, admins: DataFrame, max_grantors: int) -> DataFrame:
     """The links of the unsettled admins: led to the root past settled grantors, and then on past bypassed ones."""
     waiting = admins.where("NOT is_settled").select("user_id", "grantors")
     settled = admins.where("is_settled").selectExpr("user_id AS via", "depth")
     remaining = lookup(lookup(links, waiting, ["user_id"], "inner"), settled, ["via"]).selectExpr(
         "user_id", "IF(depth IS NULL, via, NULL) AS via", "steps + coalesce(depth, 0) AS steps", "grantors"
     )
-    stops = waiting.where(f"grantors > {_BYPASSED_GRANTORS}").selectExpr("user_id", "user_id AS via", "0L AS steps")
-    onward = stack([remaining.where(f"grantors <= {_BYPASSED_GRANTORS}"), stops])
+    stops = waiting.where(f"grantors > {max_grantors}").selectExpr("user_id", "user_id AS via", "0L AS steps")
+    onward = stack([remaining.where(f"grantors <= {max_grantors}"), stops])
     extended = lookup(
         remaining.where("via IS NOT NULL"),
         onward.selectExpr("user_id AS via", "via AS beyond", "steps AS further"),

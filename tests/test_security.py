@@ -148,7 +148,9 @@ def test_grants_from_an_untraceable_admin_do_not_slow_the_tracing_of_a_chain(mon
     assert not any(file.exists() for _, files in tables for file in files)
 
 
-def test_delegation_equals_a_breadth_first_search_on_a_tangle_of_grants():
+@pytest.mark.parametrize("affordable_links", [0, 1_000_000])
+def test_delegation_equals_a_breadth_first_search_on_a_tangle_of_grants(monkeypatch, affordable_links):
+    monkeypatch.setattr(delegation, "_AFFORDABLE_LINKS", affordable_links)
     random = Random(1)
     users = [user for user in range(80) for _ in range(random.randint(1, 2))]
     grants = [(f"u{user}", f"u{user + random.randint(-15, 4)}") for user in users]
