@@ -4,10 +4,13 @@ from collections import defaultdict
 from math import ceil
 from random import Random
 from statistics import median
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from spendlens.models.isolation import isolation_scores
 from spendlens.operators import anomaly_signals, spend_patterns
 from spendlens.operators.anomaly_reports import find_anomalies
 from spendlens.operators.anomaly_rules import Rules, classify, judge_recent_days
@@ -176,3 +179,21 @@ def test_there_are_no_more_peer_groups_than_distinct_profiles(shapes):
     grouped = spend_patterns.group_profiles(spend_patterns.weekday_profiles(points(**series), TODAY))
     assert values(grouped, "group_id") == sorted([*range(shapes)] * 3)
     assert values(grouped, "distance") == pytest.approx([0] * len(series), abs=1e-12)
+
+
+def test_clustering_that_keeps_leaving_a_group_empty_is_an_error(monkeypatch):
+    lopsided = SimpleNamespace(clusterCenters=lambda: np.eye(2, 7), summary=SimpleNamespace(clusterSizes=[2, 0]))
+    monkeypatch.setattr(spend_patterns.KMeans, "fit", lambda *_: lopsided)
+    with pytest.raises(RuntimeError, match="groups empty"):
+        spend_patterns.group_profiles(spend_patterns.weekday_profiles(points(a=[1] * 14, b=range(14)), TODAY))
+
+
+def test_every_tree_sees_every_training_day(spark):
+    def usual_depth(size: int) -> float:
+        return 2 * sum(1 / n for n in range(1, size)) - 2 * (size - 1) / size
+
+    # Each tree cuts the one odd day off at once and cannot split the other 399.
+    training = F.expr("array_repeat(0D, 399) || array(1D)")
+    scores = spark.range(1).select(isolation_scores(training, F.array(F.lit(1.0)), 1, 20, 0.1, 0)).first()[0]
+    usual, odd = (2 ** -(depth / usual_depth(400)) for depth in (1 + usual_depth(399), 1))
+    assert scores[-1] == pytest.approx(usual - odd)

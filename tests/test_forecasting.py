@@ -174,3 +174,9 @@ def test_one_failing_project_leaves_the_others_in_its_batch_alone(spark):
     rows = spark.range(6, numPartitions=1).select("id", F.array(F.col("id").cast("double")).alias("series"))
     inverse = per_project(lambda series: [6 / series[:, 0]], ["series"], {"inverse": "DOUBLE"})["inverse"]
     assert values(rows.withColumn("inverse", inverse), "inverse") == [None, 1.2, 1.5, 2, 3, 6]
+
+
+def test_the_number_of_changepoints_decides_whether_a_bend_is_followed():
+    bent = history(p=[100] * 20 + [100 + 10 * number for number in range(1, 41)])
+    few, many = (values(forecasting.seasonal_forecast(bent, 1, changepoints=n), "predicted_cost")[0] for n in (1, 47))
+    assert abs(many - 510) < 1 and abs(many - 510) < abs(few - 510)

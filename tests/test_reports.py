@@ -4,11 +4,12 @@ from datetime import date
 
 from pytest import approx
 
-from spendlens.operators import anomaly_reports, cost_reports, forecast_reports, runs, savings, visibility
+from spendlens.operators import anomaly_reports, cost_reports, forecast_reports, runs, savings, validation, visibility
 from spendlens.operators.anomaly_rules import replay_rules
 from spendlens.operators.anomaly_signals import baselines
+from spendlens.operators.extraction import sum_charges
 from spendlens.operators.series import cost_points
-from spendlens.queries.defaults import NOW, TODAY
+from spendlens.queries.defaults import NOW, TODAY, VENDOR
 from spendlens.sources import schemas
 from tests.factories import ago, daily_rows, day, frame, values
 
@@ -221,3 +222,31 @@ def test_access_without_a_grant_tells_a_revoked_grant_from_none():
         ("cased", "p", 1, False),
         ("left", "p", 1, True),
     ]
+
+
+def test_a_usage_record_is_counted_once_under_the_first_thing_that_stops_it():
+    rates = [("w", True, -1), ("w", True, 1), ("unpriced", True, None), ("closed", None, 1)]
+    config = table(schemas.WORKSPACE_CONFIG, "workspace_id is_active dbu_rate_jobs", *rates)
+    tagged = {"ProjectID": ""}
+    usage = [("w", tagged, 0), ("w", tagged, 2), ("w", tagged, None), ("w", {"projectid": "p"}, -1)]
+    usage += [("unpriced", tagged, 1), ("closed", tagged, -1), (None, None, 1)]
+    gaps = validation.attribution_gaps(table(schemas.BILLING_USAGE, "workspace_id tags usage_quantity", *usage), config)
+    assert values(gaps, "workspace_id", "outcome", "record_count", "usage_quantity") == [
+        (None, "untagged", 1, 1),
+        ("closed", "inactive_workspace", 1, -1),
+        ("unpriced", "rejected", 1, 1),
+        *[("w", "rejected", 1, None), ("w", "untagged", 1, -1), ("w", "valid", 2, 2)],
+    ]
+
+
+def test_charges_are_netted_before_they_are_judged_and_an_unreadable_day_comes_first():
+    today, untagged = str(TODAY), {"vendor": VENDOR}
+    tagged = untagged | {"ProjectID": "p"}
+    lines = [(today, "even", tagged, 3), (f"{today}T23:00", "even", tagged, -3), (today, "credit", tagged, -1)]
+    lines += [(today, "blank", tagged, None), (today, "stray", untagged, -2), ("2025-09-31", "stray", untagged, 4)]
+    sums = sum_charges(table(schemas.INFRA_CHARGES, "usage_time resource_id tags cost", *lines), VENDOR)
+    assert values(validation.charge_gaps(sums)) == [
+        (None, "unreadable_day", 1, 4),
+        *[(TODAY, "negative_cost", 1, -1), (TODAY, "null_cost", 1, None)],
+        *[(TODAY, "null_project", 1, -2), (TODAY, "valid", 1, 0)],
+    ]
