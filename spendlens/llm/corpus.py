@@ -14,6 +14,12 @@ from spendlens.session import using_settings, written
 
 KEY = ("doc_id", "text_hash")
 
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python keep several buffers as large as the largest batch that they have exchanged.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a snapshot folder, with all the columns that it has."""
@@ -52,7 +58,7 @@ def positions_in(spans: Column) -> Column:
 
 def staged(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in the shared folder. The shuffle files that led to it are freed at once."""
-    with using_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with using_settings(rows.sparkSession, _STAGING_SETTINGS):
         return written(rows)
 
 

@@ -95,7 +95,8 @@ def drop_undetermined(
     if not model.languages:
         return docs
     score = _language_of_text(docs, model, inference)["score"]
-    return docs.where((score > 0) & (score >= min_share))
+    rejected = docs.where((score == 0) | (score < min_share)).select(*corpus.key_columns()).distinct()
+    return corpus.with_findings(docs, rejected, "left_anti").select("row.*")
 
 
 def _language_of_text(docs: DataFrame, model: LanguageModel, inference: Inference) -> Column:
