@@ -85,7 +85,7 @@ def test_the_article_and_nothing_else_is_kept_in_every_shard(layout):
 
 def test_without_repeats_unmarked_boilerplate_cannot_be_told_from_text():
     htmls, articles = zip(*site("unnamed"))
-    assert set(extracted(htmls, Repetition(min_tokens=10_000))).isdisjoint(articles)
+    assert set(extracted(htmls, Repetition(min_pages=100, min_sitewide_pages=100))).isdisjoint(articles)
 
 
 @pytest.mark.parametrize("layout", ["semantic", "named"])
