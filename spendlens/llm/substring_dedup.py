@@ -27,6 +27,7 @@ from spendlens.llm.alignment import Passage, align
 from spendlens.llm.batches import portions
 from spendlens.llm.compact_windows import compact_windows, permuted, run_hashes, shingle_hashes
 from spendlens.llm.corpus import KEY
+from spendlens.llm.window_joins import WINDOW
 from spendlens.operators.skew import broadcast_if_small
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
@@ -109,7 +110,7 @@ def _windows(batch: pa.RecordBatch, resemblance: Resemblance) -> Iterator[np.nda
             owner = np.searchsorted(barriers, centre) - 1
             starts = np.array([np.maximum(left, centre - width + 1), np.minimum(centre, right - width + 1)])
             fields = [hashes[centre].view(np.int64), rows["doc_id"].to_numpy()[owner], *(starts - barriers[owner] - 1)]
-            found.append(np.rec.fromarrays(fields, window_joins.WINDOW))
+            found.append(np.rec.fromarrays(fields, WINDOW))
         yield np.concatenate(found)
 
 
@@ -168,7 +169,7 @@ def _failed_windows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     owner = batch["failed_starts"].value_parent_indices()
     starts = batch["start"].take(owner).to_numpy() + batch["failed_starts"].flatten().to_numpy()
     fields = [batch["failed_hashes"].flatten(), batch["doc_id"].take(owner), starts, starts]
-    yield np.rec.fromarrays(fields, window_joins.WINDOW).view(np.ndarray)
+    yield np.rec.fromarrays(fields, WINDOW).view(np.ndarray)
 
 
 def _equal_among_failed(verified: DataFrame, resemblance: Resemblance) -> DataFrame:
