@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from spendlens.session import checkpointed, written
 
+BROADCAST_BYTES = 64 * 2**20
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = 64 * 2**20) -> DataFrame:
-    """Mark ``rows`` for broadcast if they measure at most ``max_bytes`` as JSON; else they are shuffled."""
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(rows) if size <= max_bytes else rows
+
+def measures_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``rows`` take at most ``max_bytes`` as JSON."""
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``rows`` for broadcast if they measure small; else they are shuffled."""
+    return F.broadcast(rows) if measures_small(rows, max_bytes) else rows
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
