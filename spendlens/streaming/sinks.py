@@ -28,18 +28,46 @@ class RunningTotals:
 
     Each batch adds its partial sums to the ``ledger``. The ``key`` values that it touches, which must determine
     their day, are then totalled again from there. Totals that fail ``keep`` are withdrawn.
+
+    A day of the ledger holds at most ``max_batches`` batches. When it is full, its rows are folded into one batch:
+    ``measures`` says how each amount is combined, and the other columns tell the rows apart.
     """
 
     ledger: Table
     totals: Table
     key: Sequence[str]
+    measures: Mapping[str, Callable[[str], Column]]
     total: Callable[[DataFrame], DataFrame]
     keep: Column | None = None
+    max_batches: int = 8
 
     def add(self, sums: DataFrame, batch_id: int) -> None:
-        if days := append_batch(self.ledger, sums, batch_id):
-            touched = lookup(self.ledger.read(days), sums.select(*self.key).distinct(), self.key, "left_semi")
-            self.totals.upsert(self.total(touched), self.key, self.keep, days)
+        if days := self.ledger.days_of(sums):
+            if stored_days := days & self.ledger.days():
+                self._make_room(stored_days, batch_id)
+            self.ledger.append(sums.withColumn("batch_id", F.lit(batch_id)))
+            self.totals.upsert(self.total(self._history(sums, stored_days, batch_id)), self.key, self.keep, days)
+
+    def _make_room(self, days: set[Day], batch_id: int) -> None:
+        """Fold the days that are full or hold an earlier attempt at this batch, and leave that attempt out.
+
+        Only the latest batch can come again, so the earlier ones need not be told apart.
+        """
+        stored, measures = self.ledger.read(days), {**self.measures, "batch_id": F.max}
+        batches = stored.groupBy(self.ledger.spec.day_column).agg(F.collect_set("batch_id").alias("ids"))
+        crowded = batches.where(F.array_contains("ids", batch_id) | (F.size("ids") >= self.max_batches))
+        if due := self.ledger.days_of(crowded):
+            earlier = self.ledger.read(due).where(F.col("batch_id") != batch_id)
+            groups = earlier.groupBy([name for name in earlier.columns if name not in measures])
+            self.ledger.rewrite(groups.agg(*[fold(name).alias(name) for name, fold in measures.items()]), due)
+
+    def _history(self, sums: DataFrame, stored_days: set[Day], batch_id: int) -> DataFrame:
+        """All partial sums of the keys that ``sums`` touch. Days that are new to the ledger need not be read."""
+        fresh = self.ledger.spec.conform(sums.withColumn("batch_id", F.lit(batch_id)))
+        if not stored_days:
+            return fresh
+        earlier = self.ledger.read(stored_days).where(F.col("batch_id") != batch_id)
+        return fresh.unionByName(lookup(earlier, sums.select(*self.key).distinct(), self.key, "left_semi"))
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[Day]:

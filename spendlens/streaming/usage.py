@@ -4,6 +4,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.dates import utc_day
@@ -52,7 +53,9 @@ def track_usage_costs(
     """
     faults = USAGE_FAULTS | {"too_late": f"ingest_day > usage_date + {late_days}"}
     ledger, totals, quarantine = map(warehouse.table, (LIVE_USAGE_LEDGER, LIVE_USAGE_COSTS, LIVE_REJECTED_USAGE))
-    running = RunningTotals(ledger, totals, PROJECT_DAY, lambda sums: sums.groupBy(*ROLLUP_KEY).agg(*usage_totals()))
+    running = RunningTotals(
+        ledger, totals, PROJECT_DAY, {"dbu_cost": F.sum}, lambda sums: sums.groupBy(*ROLLUP_KEY).agg(*usage_totals())
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         valid, rejects = sift_usage(batch, faults)

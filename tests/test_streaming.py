@@ -3,13 +3,15 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendlens.operators.costs import PROJECT_DAY, ROLLUP_KEY, usage_totals
 from spendlens.queries.defaults import NOW
 from spendlens.sources.schemas import USER_PERMISSIONS
 from spendlens.streaming import monitoring, security, usage
 from spendlens.streaming.feeds import arriving_files, await_all
 from spendlens.streaming.jobs import STREAM_JOBS
-from spendlens.streaming.sinks import every
+from spendlens.streaming.sinks import RunningTotals, every
 from tests.factories import Tables, ago, day, frame, values
 from tests.faults import stopping_at, stopping_mid_overwrite
 
@@ -88,6 +90,28 @@ def test_a_delayed_file_is_either_counted_or_quarantined(deliver, warehouse):
     assert values(warehouse.read(usage.LIVE_REJECTED_USAGE), "usage_date", "reasons") == [(day(-10), "too_late")]
 
 
+def test_a_ledger_stays_short_and_exact_through_replays_and_a_stop_while_it_is_folded(spark, warehouse):
+    def total(sums):
+        return sums.groupBy(*ROLLUP_KEY).agg(*usage_totals())
+
+    def add(batch_id: int) -> None:
+        ledger, totals = map(warehouse.table, (usage.LIVE_USAGE_LEDGER, usage.LIVE_USAGE_COSTS))
+        running = RunningTotals(ledger, totals, PROJECT_DAY, {"dbu_cost": F.sum}, total, max_batches=2)
+        rows = [("p", on, None, "jobs", cluster, 10**batch_id) for on in (None, day(0)) for cluster in "ab"]
+        keys = "project_id string, usage_date date, region string, compute_type string, cluster_id string"
+        running.add(spark.createDataFrame(rows, f"{keys}, dbu_cost int"), batch_id)
+
+    add(0)
+    add(1)
+    with stopping_mid_overwrite(usage.LIVE_USAGE_LEDGER):
+        add(2)
+    for batch_id in (2, 2, 3):
+        add(batch_id)
+    totals, ledger = map(warehouse.read, (usage.LIVE_USAGE_COSTS, usage.LIVE_USAGE_LEDGER))
+    assert values(totals, "usage_date", "dbu_cost", "active_clusters") == [(None, 2222, 2), (day(0), 2222, 2)]
+    assert values(ledger, "batch_id", "dbu_cost") == [(2, 111)] * 4 + [(3, 1000)] * 4
+
+
 @pytest.mark.parametrize(("name", "row"), [("usage-costs", {}), ("cost-alerts", {"total_cost": 1}), ("run-health", {})])
 def test_a_totalling_stream_reads_its_feed_once_and_keeps_no_state(deliver, name, row):
     (query,) = deliver(name, row, row)
