@@ -2,7 +2,7 @@
 
 FP-growth finds the combinations of URL tokens that often come with a verdict. Those with enough support and confidence
 become rules, and each is filed in an inverted index under its rarest token, so a URL meets only the rules that it has
-a fair chance to satisfy.
+a fair chance to satisfy. Every token of every example counts, so no rule that meets the limits is missed.
 
 A URL that is null or has no ``://`` has an empty host and path and no tokens, and is allowed. Examples without a label
 are ignored, and repeated ones count each time. Without examples there are no mined rules. Repeated pages each get the
@@ -10,7 +10,7 @@ same verdict. Equally good rules are ranked with ``block`` first. An empty table
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm import corpus
+from spendlens.operators.frames import stack
 from spendlens.operators.skew import broadcast_if_small, lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -25,6 +26,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST, _PATH, _QUERY = 1, 2, 3
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _RULES = "index_token string, rule_tokens array<string>, verdict string, support long, confidence double"
+_COUNTED = "rule_tokens array<string>, n long, n_blocked long"
 
 
 @dataclass(frozen=True)
@@ -40,16 +42,22 @@ class ListedRule:
 class Mining:
     """A rule must be right for ``min_support`` of the examples, ``min_examples`` at least, with ``min_confidence``.
 
-    A rule must also beat each rule that has one token fewer by ``min_gain``. FP-growth lists every subset of a frequent
-    set, so it is given each example's ``max_tokens`` most telling tokens; that bounds the number of sets by
-    ``2 ** (max_tokens + 1) / min_support``. Support and confidence are then counted on whole URLs.
+    A rule must also beat each rule that has one token fewer by ``min_gain``.
+
+    ``tree_tokens`` affects the cost, never the rules. FP-growth lists every subset of a frequent set, so it takes the
+    examples with up to that many frequent tokens, and yields at most ``2 ** (tree_tokens + 1) / min_support`` sets.
+    The sets in longer examples are grown a token at a time, for as long as that can lead to a rule.
     """
 
     min_support: float = 0.002
     min_examples: int = 10
     min_confidence: float = 0.8
     min_gain: float = 0.01
-    max_tokens: int = 10
+    tree_tokens: int = 12
+
+    def __post_init__(self):
+        if self.min_gain <= 0:
+            raise ValueError("min_gain must be positive, or every frequent superset of a rule would be a rule too.")
 
 
 def host_of(url: Column | str) -> Column:
@@ -71,23 +79,25 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     A rule has ``rule_tokens``, the ``index_token`` among them, a ``verdict``, its ``support`` and its ``confidence``.
     """
-    label = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("label")
-    labelled = examples.where(F.isnotnull("blocked")).select(tokens_of("url").alias("tokens"), label)
-    baskets = corpus.staged(labelled.withColumn("basket", F.monotonically_increasing_id()))
-    min_count = max(mining.min_examples, math.ceil(mining.min_support * baskets.count()))
-    frequent = corpus.staged(_frequent_tokens(baskets, min_count))
+    labelled = examples.where(F.isnotnull("blocked")).select(tokens_of("url").alias("tokens"), "blocked")
+    labelled = corpus.staged(labelled.withColumn("example", F.monotonically_increasing_id()))
+    min_count = max(mining.min_examples, math.ceil(mining.min_support * labelled.count()))
+    uses = labelled.select("example", "blocked", F.explode("tokens").alias("token"))
+    frequent = corpus.staged(uses.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_count))
     if frequent.isEmpty():
         return examples.sparkSession.createDataFrame([], _RULES)
     frequent = broadcast_if_small(frequent)
-    candidates = corpus.staged(_grow(baskets, frequent, min_count, mining))
-    index = corpus.staged(_indexed(_without_redundant(candidates, mining.min_gain), frequent))
-    right = F.count_if(F.col("label") == F.col("verdict"))
-    return corpus.staged(
-        _matches(baskets, index)
-        .groupBy("index_token", "rule_tokens", "verdict")
-        .agg(right.alias("support"), (right / F.count("*")).alias("confidence"))
-        .where((F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence))
+    baskets = corpus.staged(
+        uses.join(frequent, "token")
+        .groupBy("example", "blocked")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .select("tokens", "blocked", (F.size("tokens") > mining.tree_tokens).alias("is_long"))
     )
+    counted = corpus.staged(_fp_growth(baskets.where("NOT is_long"), min_count))
+    if not baskets.where("is_long").isEmpty():
+        counted = corpus.staged(_with_long_baskets(counted, baskets, frequent, min_count))
+    rules = _without_redundant(_confident(counted, min_count, mining.min_confidence), mining.min_gain)
+    return corpus.staged(_indexed(rules, frequent))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -128,49 +138,100 @@ def _longest_fit(listed: Sequence[ListedRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _frequent_tokens(baskets: DataFrame, min_count: int) -> DataFrame:
-    """``token``, its count ``n``, and how ``telling`` it is: how surely its blocked share differs from the usual."""
-    blocked_share = F.avg((F.col("label") == BLOCK).cast("int"))
-    usual = baskets.agg(blocked_share).first()[0] or 0.0
+def _fp_growth(baskets: DataFrame, min_count: int) -> DataFrame:
+    """The sets of ``rule_tokens`` that are frequent with a verdict: ``n`` baskets have one, ``n_blocked`` to block.
+
+    The verdict is an item of its basket. No token can be mistaken for one, as all have a mark.
+    """
+    size = baskets.count()
+    if size < min_count:
+        return baskets.sparkSession.createDataFrame([], _COUNTED)
+    items = F.array_append("tokens", F.when(F.col("blocked"), BLOCK).otherwise(ALLOW))
+    # Half an example less, so that rounding cannot lose a set that has exactly the least count.
+    itemsets = FPGrowth(minSupport=(min_count - 0.5) / size).fit(baskets.select(items.alias("items"))).freqItemsets
+    allowed, blocked = (F.max(F.when(F.array_contains("items", name), F.col("freq"))) for name in (ALLOW, BLOCK))
     return (
-        baskets.select(F.explode("tokens").alias("token"), "label")
-        .groupBy("token")
-        .agg(F.count("*").alias("n"), (F.abs(blocked_share - usual) * F.sqrt(F.count("*"))).alias("telling"))
-        .where(F.col("n") >= min_count)
+        itemsets.groupBy(F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("rule_tokens"))
+        .agg(F.max("freq").alias("n"), F.coalesce(blocked, F.max("freq") - allowed).alias("n_blocked"))
+        .where("size(rule_tokens) > 0 AND n_blocked IS NOT NULL")
     )
 
 
-def _grow(baskets: DataFrame, frequent: DataFrame, min_count: int, mining: Mining) -> DataFrame:
-    """The association rules whose consequent is a verdict. No token can be mistaken for one, as all have a mark."""
-    most_telling = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    transactions = corpus.staged(
-        baskets.select("basket", "label", F.explode("tokens").alias("token"))
-        .join(frequent, "token")
-        .groupBy("basket", "label")
-        .agg(F.array_append(F.slice(most_telling, 1, mining.max_tokens), F.col("label")).alias("items"))
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n", "n_blocked")]
+
+
+def _with_long_baskets(counted: DataFrame, baskets: DataFrame, frequent: DataFrame, min_count: int) -> DataFrame:
+    """Add the long baskets to the counts of the known sets, and add the sets that are frequent only with them."""
+    kinds = corpus.staged(
+        baskets.groupBy("tokens", "is_long").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
     )
-    # Half an example less, so that rounding cannot lose a set that has exactly the least count.
-    growth = FPGrowth(minSupport=(min_count - 0.5) / transactions.count(), minConfidence=mining.min_confidence)
-    rules = growth.fit(transactions).associationRules
-    named = rules.selectExpr("sort_array(antecedent) AS rule_tokens", "consequent[0] AS verdict", "confidence")
-    return named.where(F.col("verdict").isin(ALLOW, BLOCK))
+    index = corpus.staged(_indexed(counted.select("rule_tokens"), frequent))
+    in_long = _matches(kinds.where("is_long"), index).select(counted.columns)
+    known = counted.union(in_long).groupBy("rule_tokens").agg(*_totals())
+    return stack([known, *_levels(kinds, frequent, min_count)]).distinct()
+
+
+def _levels(kinds: DataFrame, frequent: DataFrame, min_count: int) -> Iterator[DataFrame]:
+    """Size by size, the frequent sets that occur in a long basket and can be part of a rule, counted in all baskets.
+
+    A token gains nothing if it excludes no basket, or if the other tokens already decide the verdict. It then gains
+    nothing in any larger set either, so such sets are not extended.
+    """
+
+    def often_enough(occurrences: DataFrame) -> DataFrame:
+        sets = occurrences.groupBy("rule_tokens").agg(*_totals(), F.bool_or("is_long").alias("in_long"))
+        return sets.where(f"in_long AND greatest(n_blocked, n - n_blocked) >= {min_count}").drop("in_long")
+
+    singles = kinds.withColumn("token", F.explode("tokens")).withColumn("rule_tokens", F.array("token"))
+    later_tokens = F.filter("tokens", lambda token: token > F.element_at("rule_tokens", -1))
+    level = corpus.staged(often_enough(singles))
+    while not level.isEmpty():
+        yield level
+        undecided = level.where("n_blocked NOT IN (0, n)")
+        extended = (
+            _matches(kinds, corpus.staged(_indexed(undecided.select("rule_tokens"), frequent)))
+            .withColumn("token", F.explode(later_tokens))
+            .withColumn("rule_tokens", F.array_append("rule_tokens", F.col("token")))
+        )
+        level = corpus.staged(
+            _with_each_shorter(often_enough(extended))
+            .join(undecided.selectExpr("rule_tokens AS shorter", "n AS n_shorter"), "shorter")
+            .groupBy(level.columns)
+            .agg(F.expr("count_if(n < n_shorter) AS narrowing"))
+            .where("narrowing = size(rule_tokens)")
+            .drop("narrowing")
+        )
+
+
+def _confident(counted: DataFrame, min_count: int, min_confidence: float) -> DataFrame:
+    both = f"stack(2, '{BLOCK}', n_blocked, '{ALLOW}', n - n_blocked) AS (verdict, support)"
+    rules = counted.selectExpr("*", both).selectExpr("rule_tokens", "verdict", "support", "support / n AS confidence")
+    return rules.where((F.col("support") >= min_count) & (F.col("confidence") >= min_confidence))
+
+
+def _with_each_shorter(sets: DataFrame) -> DataFrame:
+    shorter = F.transform("rule_tokens", lambda token: F.array_remove("rule_tokens", token))
+    return sets.withColumn("shorter", F.explode(shorter))
 
 
 def _without_redundant(rules: DataFrame, min_gain: float) -> DataFrame:
-    shorter = F.explode(F.transform("rule_tokens", lambda token: F.array_remove("rule_tokens", token)))
     simpler = rules.selectExpr("rule_tokens AS shorter", "verdict", "confidence AS to_beat")
     return (
-        rules.withColumn("shorter", shorter)
+        _with_each_shorter(rules)
         .join(simpler, ["shorter", "verdict"], "left")
-        .groupBy("rule_tokens", "verdict")
-        .agg(F.min(F.col("confidence") - F.coalesce("to_beat", F.lit(0.0))).alias("gain"))
-        .where(F.col("gain") >= min_gain)
+        .groupBy(rules.columns)
+        .agg(F.coalesce(F.max("to_beat"), F.lit(0.0)).alias("to_beat"))
+        .where(F.col("confidence") - F.col("to_beat") >= min_gain)
+        .drop("to_beat")
     )
 
 
 def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``rules`` with the rarest of their tokens as ``index_token``."""
     counted = rules.withColumn("token", F.explode("rule_tokens")).join(frequent, "token")
-    return counted.groupBy("rule_tokens", "verdict").agg(F.min(F.struct("n", "token"))["token"].alias("index_token"))
+    rarest = F.min(F.struct("uses", "token"))["token"].alias("index_token")
+    return counted.groupBy(rules.columns).agg(rarest).select("index_token", *rules.columns)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

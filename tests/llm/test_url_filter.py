@@ -1,6 +1,8 @@
 """Listed rules on hand-worked URLs, and mined rules against plain counting and held-out URLs. All are made up."""
 
-from itertools import product
+import random
+from collections import Counter
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from spendlens.llm.url_filter import Mining, judge_urls, mine_rules, tokens_of
 from tests.factories import records, values
 from tests.llm.corpora import in_order, table, with_clashes, words
 
-MINING = Mining(min_examples=4, max_tokens=6)
+MINING = Mining(min_examples=4, tree_tokens=6)
 
 
 def examples(rows):
@@ -51,6 +53,52 @@ def test_support_confidence_and_the_best_match_equal_plain_counting(mined):
         assert row["confidence"] == max(fitting, default=None)
 
 
+def rules_by_trying_all_sets(baskets, mining: Mining):
+    counts = Counter(
+        (subset, blocked)
+        for tokens, blocked in baskets
+        for size in range(1, len(tokens) + 1)
+        for subset in combinations(sorted(f"path:{token}" for token in tokens), size)
+    )
+    confidences = {(tokens, label): n / (n + counts[tokens, not label]) for (tokens, label), n in counts.items()}
+    good = {
+        rule: confidence
+        for rule, confidence in confidences.items()
+        if counts[rule] >= mining.min_examples and confidence >= mining.min_confidence
+    }
+    for (tokens, blocked), confidence in good.items():
+        to_beat = max(good.get((shorter, blocked), 0) for shorter in combinations(tokens, len(tokens) - 1))
+        if confidence - to_beat >= mining.min_gain:
+            yield list(tokens), "block" if blocked else "allow", counts[tokens, blocked], confidence
+
+
+@pytest.mark.parametrize("tree_tokens", [0, 5, 12])
+def test_all_rules_are_found_however_many_examples_count_as_long(tree_tokens):
+    draw, mining = random.Random(3), Mining(min_examples=6, tree_tokens=tree_tokens)
+    chosen = [[token for token in "abcdefgh" if draw.random() < 0.5] for _ in range(200)]
+    baskets = [
+        ([*tokens, "always", *["twin"] * ("h" in tokens)], ({"a", "b"} <= set(tokens)) != (draw.random() < 0.15))
+        for tokens in chosen
+    ]
+    found = mine_rules(examples([("x:///" + "/".join(tokens), blocked) for tokens, blocked in baskets]), mining)
+    expected = in_order(rules_by_trying_all_sets(baskets, mining))
+    assert max(len(rule[0]) for rule in expected) >= 4
+    assert values(found, "rule_tokens", "verdict", "support", "confidence") == expected
+
+
+def test_tokens_that_only_matter_together_are_found_among_many_others():
+    padding = "/".join(words(40, "path"))
+    pairs = product(["free", "news"], ["bets", "maps"], range(5))
+    rows = [(f"http://{host}/{topic}/{padding}", (host == "free") == (topic == "bets")) for host, topic, _ in pairs]
+    found = mine_rules(examples(rows + [("http://other/", False), ("http://other/", True)] * 5), Mining(min_examples=5))
+    assert values(found, "rule_tokens", "verdict") == [
+        (["host:free", "path:bets"], "block"),
+        (["host:free", "path:maps"], "allow"),
+        (["host:news", "path:bets"], "allow"),
+        (["host:news", "path:maps"], "block"),
+    ]
+
+
 def test_the_longest_listed_rule_decides_before_any_mined_one(mined):
     cases = [
         ("http://A.Example.NET/en/free/bets", "a.example.net", "/en/free/bets", "example.net/en/", "allow"),
