@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import corpus
 from spendlens.llm.corpus import KEY
-from spendlens.operators.skew import broadcast_if_small
+from spendlens.operators.skew import BROADCAST_BYTES, measures_small
 
 # The ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The most rows of the hash set and of the sieve. Neither grows with the benchmark beyond these, so both are broadcast.
+_HASH_SLOTS = 2**20
+_SIEVE_WORDS = 2**22
 
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """Windows have ``window_words`` words. A document is contaminated if ``min_share`` of its words are hit."""
+    """Windows have ``window_words`` words. A document is contaminated if ``min_share`` of its words are hit.
+
+    Windows of up to ``broadcast_bytes`` in all are sent to every task. That affects the cost, never the result.
+    """
 
     window_words: int = 13
     min_share: Fraction = Fraction(1, 20)
+    broadcast_bytes: int = BROADCAST_BYTES
 
 
 def find_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -55,10 +62,6 @@ def _words(text: str) -> Column:
     return corpus.words_of(corpus.ascii_lower(corpus.or_empty(text)), _SEPARATORS)
 
 
-def _hash_of(words: str, start: Column, count: int) -> Column:
-    return F.xxhash64(*[F.get(words, start + step) for step in range(count)])
-
-
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct ``window`` with the ``item_ids`` that have it."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
@@ -71,15 +74,17 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _scan(docs: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
-    """A row for each verified occurrence of a window, and at least one, marked ``opens``, for each row of ``docs``.
+def _slot_of(words: str, start: Column, count: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.get(words, start + step) for step in range(count)]), _HASH_SLOTS).alias("slot")
+
+
+def _candidates(docs: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """A row for each ``window`` of a document that the hash set may have, and one, marked ``opens``, for each row.
 
-    The hash set covers as many words as the shortest window has, so one probe per position serves all lengths. A
-    position that is in the set is then compared word by word. Both tables are broadcast if they measure small, and
-    then nothing but hits leaves the task; a larger benchmark is joined by shuffle.
+    The hash set covers as many words as the shortest window has, so one probe per position serves all lengths.
     """
     hashed_words = windows.agg(F.min(F.size("window"))).first()[0] or window_words
-    hash_set = windows.groupBy(_hash_of("window", F.lit(0), hashed_words).alias("hash")).agg(
+    hash_set = windows.groupBy(_slot_of("window", F.lit(0), hashed_words)).agg(
         F.collect_set(F.size("window")).alias("lengths")
     )
     start = F.col("start")
@@ -91,26 +96,47 @@ def _scan(docs: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
             *KEY,
             start,
             F.size("words").alias("n_words"),
-            _hash_of("words", start, hashed_words).alias("hash"),
+            _slot_of("words", start, hashed_words),
             F.slice("words", start + 1, window_words).alias("ahead"),
         )
-        .join(broadcast_if_small(hash_set), "hash", "left")
+        .join(F.broadcast(hash_set), "slot", "left")
         .where(F.isnotnull("lengths") | at_first_word)
         .select("*", F.posexplode_outer("lengths").alias("attempt", "length"))
         .withColumn("window", F.slice("ahead", 1, "length"))
         .withColumn("opens", at_first_word & (F.coalesce("attempt", F.lit(0)) == 0))
-        .join(broadcast_if_small(windows), "window", "left")
-        .where(F.isnotnull("item_ids") | F.col("opens"))
     )
 
 
+def _sieved(candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """Without most false candidates: a bitmap has one bit set for the hash of each whole window."""
+    word = F.pmod(F.shiftright(F.xxhash64("window"), 6), _SIEVE_WORDS)
+    bit = "shiftleft(1L, int(xxhash64(window) & 63))"
+    sieve = windows.groupBy(word.alias("sieve_word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    probed = candidates.withColumn("sieve_word", word).join(F.broadcast(sieve), "sieve_word", "left")
+    return probed.where(f"(bits & {bit}) != 0 OR opens")
+
+
+def _scan(docs: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The candidates that equal a window word by word, with its ``item_ids``, and those that open a row.
+
+    Windows that measure small are broadcast, and then nothing but hits leaves the task. More are joined by shuffle,
+    with only the candidates that pass the sieve.
+    """
+    candidates = _candidates(docs, windows, rule.window_words)
+    if measures_small(windows, rule.broadcast_bytes):
+        compared = candidates.join(F.broadcast(windows), "window", "left")
+    else:
+        compared = _sieved(candidates, windows).join(windows, "window", "left")
+    return compared.where(F.isnotnull("item_ids") | F.col("opens"))
+
+
 def _overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """The result of ``find_overlap`` once per document, with the number of its ``copies``."""
     windows = corpus.staged(_windows(benchmark, rule.window_words))
     span = F.when(F.isnotnull("item_ids"), F.struct("start", (F.col("start") + F.size("window")).alias("end")))
     n_hit, share = F.col("n_hit"), rule.min_share
     return (
-        _scan(docs, windows, rule.window_words)
+        _scan(docs, windows, rule)
         .groupBy(*KEY)
         .agg(
             F.count_if("opens").alias("copies"),

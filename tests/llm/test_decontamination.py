@@ -6,7 +6,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from spendlens.llm import decontamination
+from spendlens.llm import corpus, decontamination
 from spendlens.llm.decontamination import OverlapRule, cut_overlap, drop_contaminated, find_overlap
 from spendlens.session import using_settings
 from tests.factories import values
@@ -31,8 +31,8 @@ def brute_force(rows, items, size):
         yield doc_id, len(own), hit, listed, bool(hit) and 20 * len(hit) >= len(own)
 
 
-@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffled"])
-def test_overlap_equals_brute_force_with_short_and_odd_items(spark, monkeypatch, broadcast):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_overlap_equals_brute_force_with_short_and_odd_items(spark, broadcast_bytes):
     random = Random(0)
 
     def text(length):
@@ -41,14 +41,22 @@ def test_overlap_equals_brute_force_with_short_and_odd_items(spark, monkeypatch,
     items = [(number, text(length)) for number, length in enumerate([2, 3, 4, 5, 9, 9], 8)]
     items += [(1, "TWICE"), (1, "twice"), (None, "nameless one"), (2, None), (3, " ... ")]
     rows = [*((number, text(random.randint(0, 80))) for number in range(40)), (40, text(5000)), *ODD_ROWS]
-    if not broadcast:
-        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda side: side)
+    rule = OverlapRule(window_words=4, broadcast_bytes=broadcast_bytes)
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        overlap = find_overlap(documents(rows), benchmark(items), OverlapRule(window_words=4))
+        overlap = find_overlap(documents(rows), benchmark(items), rule)
         found = values(overlap, "doc_id", "n_words", "hit_words", "item_ids", "contaminated")
     assert found == in_order(brute_force(rows, items, 4))
 
 
+def test_a_one_word_item_does_not_send_every_position_into_the_shuffle():
+    items = [(0, "lonely"), *((number, f"the {prose(12, number)}") for number in range(1, 50))]
+    docs = documents([(1, " the ".join(prose(1000, "clean").split())), (2, f"as {items[7][1]}")])
+    windows = corpus.staged(decontamination._windows(benchmark(items), 13))
+    candidates = decontamination._candidates(docs, windows, 13)
+    assert candidates.count() >= 1000
+    assert values(decontamination._sieved(candidates, windows), "doc_id", "start") == [(1, 0), (2, 0), (2, 1)]
+
+
 def test_exactly_a_twentieth_is_contaminated_and_twelve_words_are_no_window():
     item = prose(13, "item")
     rows = [(1, f"{prose(247, 1)} {item.upper()}"), (2, f"{item} {prose(248, 2)}"), (3, item[:-9])]
