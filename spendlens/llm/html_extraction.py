@@ -47,19 +47,23 @@ class Repetition:
 
 def main_texts(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """Per row: ``page_id``, ``url`` and ``text``, the article's blocks in page order, joined by line breaks."""
-    rows = pages.select("page_id", "url", corpus.or_empty("html").alias("html"), host_of("url").alias("host"))
-    size = F.sum(F.octet_length("html") + F.octet_length(corpus.or_empty("url")) + 8)
-    large_hosts = rows.groupBy("host").agg(F.ceil(size / repetition.shard_bytes).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
 
     def clean(shard_rows: pa.Table) -> pa.Table:
         distinct = shard_rows["html"].combine_chunks().dictionary_encode()
         texts = pa.array(_extract(distinct.dictionary.to_pylist(), repetition), pa.string())
         return shard_rows.select(["page_id", "url"]).append_column("text", texts.take(distinct.indices))
 
-    schema = rows.select("page_id", "url").schema.add("text", "string")
-    sharded = measured_lookup(rows, large_hosts, ["host"]).withColumn("shard", shard)
-    return sharded.groupBy("host", "shard").applyInArrow(clean, schema)
+    schema = pages.select("page_id", "url").schema.add("text", "string")
+    return _sharded(pages, repetition.shard_bytes).groupBy("host", "shard").applyInArrow(clean, schema)
+
+
+def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """The pages with their ``host`` and ``shard``. Their content spreads even those that share an id and a URL."""
+    rows = pages.select("page_id", "url", corpus.or_empty("html").alias("html"), host_of("url").alias("host"))
+    size = F.sum(F.octet_length("html") + F.octet_length(corpus.or_empty("url")) + 8)
+    large_hosts = rows.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards")).where("shards > 1")
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
+    return measured_lookup(rows, large_hosts, ["host"]).withColumn("shard", shard)
 
 
 def _extract(htmls: list[str], repetition: Repetition) -> list[str]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from spendlens.llm.html_blocks import parse
-from spendlens.llm.html_extraction import Repetition, main_texts
+from spendlens.llm.html_extraction import Repetition, _sharded, main_texts
 from spendlens.llm.suffix_array import streams_sharing, suffix_array
 from tests.factories import values
 from tests.llm.corpora import in_order, prose, table, with_clashes
@@ -83,6 +83,13 @@ def test_the_article_and_nothing_else_is_kept_in_every_shard(layout):
     assert extracted(htmls, Repetition(shard_bytes=200_000)) == list(articles)
 
 
+def test_pages_without_id_or_url_are_spread_over_shards():
+    htmls, nothing = [html for html, _ in site("named", 60)], [None] * 60
+    pages = table(page_id=(pa.int64(), nothing), url=(pa.string(), nothing), html=(pa.string(), htmls))
+    sizes = values(_sharded(pages, sum(map(len, htmls)) // 6).groupBy("host", "shard").count(), "count")
+    assert sum(sizes) == 60 and max(sizes) <= 20
+
+
 def test_without_repeats_unmarked_boilerplate_cannot_be_told_from_text():
     htmls, articles = zip(*site("unnamed"))
     assert set(extracted(htmls, Repetition(min_pages=100, min_sitewide_pages=100))).isdisjoint(articles)
