@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from spendlens.functions.money import MONEY, UNROUNDED_MONEY, money_sum
 from spendlens.operators.frames import stack
 from spendlens.operators.pricing import UNKNOWN_TYPE
-from spendlens.operators.skew import Groups, per_group
+from spendlens.operators.skew import SMALL_GROUP_ROWS, Groups, per_group
 
 PROJECT_DAY = ["project_id", "usage_date"]
 ROLLUP_KEY = [*PROJECT_DAY, "region", "compute_type"]
 _PLACE = ["workspace_id", "region", "compute_type", "cluster_id"]
+COST_KEY = [*PROJECT_DAY, *_PLACE]
 
 
 def condense(usage: DataFrame, *apart: str) -> DataFrame:
@@ -56,7 +57,7 @@ def combine_costs(usage: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
-def allocate_costs(usage: DataFrame, charges: DataFrame, small_group_rows: int = 100_000) -> DataFrame:
+def allocate_costs(usage: DataFrame, charges: DataFrame, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """Cluster-level costs, with each project-day's charge shared out to the cent.
 
     Shares follow compute cost, or are equal if that is all zero. A charge on a day without usage gets a

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import as_utc, dated_last, days_before, instant, stamped_last
+from spendlens.functions.dates import as_utc, dated_last, days_before, instant, stamped_last, utc_day
 from spendlens.functions.ids import stable_id
 from spendlens.functions.money import MONEY
 from spendlens.operators.frames import stack
@@ -168,6 +168,30 @@ def full_health_report(checks: DataFrame, now: datetime) -> DataFrame:
     return report.withColumn("report_json", F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}))
 
 
+def health_history(reports: DataFrame) -> DataFrame:
+    """A row per stored report and job stage, with the stage's status in the last report of the day before.
+
+    ``previous_status`` is null if that day has no report, or if its last one does not cover the stage.
+    """
+    dated = reports.select("generated_at", "runs", utc_day("generated_at").alias("day"))
+    stages = dated.select("generated_at", "day", F.inline("runs"))
+    closing_times = dated.groupBy("day").agg(F.max("generated_at").alias("generated_at"))
+    day_before = stages.join(closing_times, ["day", "generated_at"], "left_semi").selectExpr(
+        "day + 1 AS day", "name", "status AS previous_status"
+    )
+    return stages.join(day_before, ["day", "name"], "left").selectExpr(
+        "generated_at",
+        "name AS pipeline_name",
+        "total_executions",
+        "success_rate",
+        "status",
+        "error_count",
+        "avg_execution_time",
+        "last_execution",
+        "previous_status",
+    )
+
+
 def status_checks(
     costs: DataFrame, logs: DataFrame, anomalies: DataFrame, forecasts: DataFrame, as_of: date
 ) -> DataFrame:

@@ -3,12 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spendlens.operators.frames import stack
 from spendlens.session import checkpointed, written
 
 BROADCAST_BYTES = 64 * 2**20
+SMALL_GROUP_ROWS = 100_000
 
 
 def measures_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
@@ -55,6 +57,11 @@ class SmallGroups:
         """Add ``position``, which counts the rows of each group from 0."""
         return rows.withColumn("position", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)) - 1)
 
+    def filled_forward(self, rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:
+        """Replace each null of ``column`` by the last value before it in its group, if there is one."""
+        so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+
 
 @dataclass(frozen=True)
 class LargeGroups:
@@ -68,14 +75,8 @@ class LargeGroups:
 
     def with_position(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Sort by ranges, number the rows of each range, and add the sizes of the group's earlier ranges."""
-        # Range borders come from a sample. The checkpoint pins them, so a retried task cannot move them.
-        ranged = checkpointed(
-            rows.orderBy(*self.keys, *order).selectExpr(
-                "*", "spark_partition_id() AS range_id", "monotonically_increasing_id() AS serial"
-            )
-        )
-        earlier = Window.partitionBy(*self.keys).orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
-        rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+        ranged = self._in_ranges(rows, order)
+        rows_before = F.coalesce(F.sum("size").over(self._earlier_ranges()), F.lit(0))
         shifts = (
             ranged.groupBy(*self.keys, "range_id")
             .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
@@ -84,6 +85,29 @@ class LargeGroups:
         shifted = measured_lookup(ranged, shifts, [*self.keys, "range_id"], "inner")
         return shifted.selectExpr(*rows.columns, "serial + shift AS position")
 
+    def filled_forward(self, rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:
+        """Sort by ranges, fill each range by itself, and open it with the last value of the group's earlier ranges."""
+        ranged, range_key = self._in_ranges(rows, order), [*self.keys, "range_id"]
+        openings = (
+            ranged.groupBy(*range_key)
+            .agg(F.max_by(column, F.when(F.isnotnull(column), F.col("serial"))).alias("closing"))
+            .select(*range_key, F.last("closing", ignorenulls=True).over(self._earlier_ranges()).alias("opening"))
+        )
+        filled = SmallGroups(range_key).filled_forward(ranged, ["serial"], column)
+        opened = measured_lookup(filled, openings, range_key, "inner")
+        return opened.withColumn(column, F.coalesce(column, "opening")).select(*rows.columns)
+
+    def _in_ranges(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        # Range borders come from a sample. The checkpoint pins them, so a retried task cannot move them.
+        return checkpointed(
+            rows.orderBy(*self.keys, *order).selectExpr(
+                "*", "spark_partition_id() AS range_id", "monotonically_increasing_id() AS serial"
+            )
+        )
+
+    def _earlier_ranges(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
+
 
 Groups = SmallGroups | LargeGroups
 
@@ -103,3 +127,24 @@ def per_group(
     in_small_groups = lookup(rows, large, keys, "left_anti")
     in_large_groups = written(lookup(rows, large, keys, "left_semi"))
     return calculate(in_small_groups, SmallGroups(keys)).unionByName(calculate(in_large_groups, LargeGroups(keys)))
+
+
+def as_of_lookup(
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    small_group_rows: int = SMALL_GROUP_ROWS,
+) -> DataFrame:
+    """Give each row the latest ``value`` that ``history`` has for its keys at or before its ``time``, or null.
+
+    Of values with equal times the greatest counts. Null keys and times match nothing. Both sides are merged into
+    one ordered sequence, so no row is ever paired with the whole history of its key.
+    """
+    entries = history.select(*keys, time, value).dropna().withColumn("is_entry", F.lit(True))
+
+    def fill(sequence: DataFrame, groups: Groups) -> DataFrame:
+        return groups.filled_forward(sequence, [time, F.asc_nulls_last(value)], value)
+
+    return per_group(stack([rows, entries]), keys, fill, small_group_rows).where("is_entry IS NULL").drop("is_entry")

@@ -1,20 +1,24 @@
 """The jobs that turn the raw feeds into stored costs and savings advice."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from spendlens.functions.dates import as_utc, days_before, instant
 from spendlens.operators import extraction, savings, validation
+from spendlens.operators.cost_changes import compare_costs, new_state
 from spendlens.operators.costs import allocate_costs, combine_costs
 from spendlens.operators.pricing import price_usage
 from spendlens.plans.run_log import logged_stage
 from spendlens.session import checkpointed
 from spendlens.sources import TableSource, TableSpec, Warehouse, schemas
+from spendlens.sources.staging import publish_interrupted, publish_staged
 from spendlens.sources.table import FileLayout
 
 # Full-sized files that each hold one range of projects, so the published days need no later compaction.
 _BY_PROJECT_RANGES = FileLayout(lambda rows: rows.repartitionByRange("usage_date", "project_id", "region"))
+_COMPARISON = f"{schemas.COST_CHANGES.schema}, environment STRING, team STRING"
 
 
 def run_extraction(
@@ -64,6 +68,25 @@ def refresh_costs(
     return stage.rows
 
 
+def refresh_costs_with_changes(
+    feeds: TableSource, warehouse: Warehouse, as_of: date, vendor: str, days: int = 7, now: datetime | None = None
+) -> int:
+    """``refresh_costs`` that also appends what it added, restated or removed to the change table.
+
+    Returns the number of changes recorded. The comparison of both states is staged before either table is touched,
+    and a run first completes any that a stop left behind. So the changes always lead from the old costs to the new.
+    """
+    area = warehouse.job_staging("cost_change_feed")
+    store = partial(_store_comparison, warehouse)
+    usage, charges = _validate_feeds(feeds, warehouse, as_of, vendor, days)
+    with logged_stage(warehouse, "cost_change_feed") as stage:
+        publish_interrupted(area, _COMPARISON, store)
+        stored = warehouse.table(schemas.PROJECT_COSTS).read(since=days_before(as_of, days))
+        comparison = compare_costs(stored, allocate_costs(usage, charges))
+        stage.rows = publish_staged(area, comparison.withColumn("changed_at", instant(as_utc(now))), store)
+    return stage.rows
+
+
 def quarantine_history(feeds: TableSource, warehouse: Warehouse, vendor: str) -> int:
     """Rebuild the quarantine table from the whole of both feeds, and return its number of rows."""
     priced = price_usage(feeds.read(schemas.BILLING_USAGE), feeds.read(schemas.WORKSPACE_CONFIG))
@@ -107,6 +130,15 @@ def _validate_feeds(
     return usage, charges
 
 
+def _store_comparison(warehouse: Warehouse, comparison: DataFrame) -> int:
+    """Record the changes and write the new costs. Doing so twice has the same effect as doing it once."""
+    feed, costs = warehouse.table(schemas.COST_CHANGES), warehouse.table(schemas.PROJECT_COSTS)
+    recorded = feed.append_new(comparison.where("change_type IS NOT NULL"), list(feed.spec.columns))
+    fresh = new_state(comparison).selectExpr("*", "changed_at AS created_at", "changed_at AS updated_at")
+    costs.replace(fresh, costs.days_of(comparison))
+    return recorded
+
+
 def _replace_from(
     warehouse: Warehouse, spec: TableSpec, rows: DataFrame, first_day: date, layout: FileLayout | None = None
 ) -> int:

@@ -14,11 +14,11 @@ from spendlens.functions.dates import as_utc, dated_last, days_before, instant
 from spendlens.functions.money import money_sum
 from spendlens.operators.frames import stack
 from spendlens.plans.anomalies import detect_anomalies
-from spendlens.plans.costs import refresh_costs, run_savings_advice
+from spendlens.plans.costs import refresh_costs, refresh_costs_with_changes, run_savings_advice
 from spendlens.plans.forecasts import forecast_costs
 from spendlens.plans.monitoring import monitor_health
 from spendlens.plans.run_log import logged_stage
-from spendlens.plans.summaries import refresh_stored_summaries
+from spendlens.plans.summaries import catch_up_summaries
 from spendlens.sources import TableSource, Warehouse, schemas
 
 JOBS = ("cost_refresh", "anomaly_detection", "cost_forecast", "health_monitoring")
@@ -34,13 +34,17 @@ class UpstreamNotReady(RuntimeError):
 
 @dataclass(frozen=True)
 class ScheduledRun:
-    """The run that is due at ``now``. Starting it again with the same time resumes it."""
+    """The run that is due at ``now``. Starting it again with the same time resumes it.
+
+    With ``record_changes``, the cost refresh also feeds the change table.
+    """
 
     feeds: TableSource
     warehouse: Warehouse
     vendor: str
     now: datetime
     refresh_days: int = 7
+    record_changes: bool = False
 
     def run(self, jobs: Iterable[str] = JOBS) -> list[str]:
         """Run the chosen jobs in order, skipping those that this run has completed; return those that ran.
@@ -90,7 +94,8 @@ class ScheduledRun:
         """Run one job on what the earlier ones stored, and return the number of rows that it produced."""
         warehouse, now = self.warehouse, as_utc(self.now)
         if job == "cost_refresh":
-            return refresh_costs(self.feeds, warehouse, now.date(), self.vendor, self.refresh_days, now)
+            refresh = refresh_costs_with_changes if self.record_changes else refresh_costs
+            return refresh(self.feeds, warehouse, now.date(), self.vendor, self.refresh_days, now)
         if job == "anomaly_detection":
             return detect_anomalies(warehouse.read(schemas.PROJECT_COSTS), warehouse, now.date(), now=now).stored
         if job == "cost_forecast":
@@ -99,7 +104,7 @@ class ScheduledRun:
             billing, costs = self.feeds.read(schemas.BILLING_USAGE), warehouse.read(schemas.PROJECT_COSTS)
             return run_savings_advice(billing, costs, warehouse, now.date(), now).count()
         if job == "summaries":
-            return refresh_stored_summaries(warehouse, now.date(), changed_since=now)
+            return catch_up_summaries(warehouse, now)
         return monitor_health(warehouse, warehouse, now).stored
 
     def _progress(self) -> tuple[set[str], set[str]]:
@@ -118,3 +123,24 @@ class ScheduledRun:
         )
         completed = {state.pipeline_name for state in states if state.completed}
         return completed, completed | {state.pipeline_name for state in states if state.succeeding}
+
+
+def advice_and_summary_totals(warehouse: Warehouse) -> DataFrame:
+    """Per project with stored costs or advice: its cost in each summary, and its advice by type. Nothing gives 0."""
+    traces = [
+        warehouse.read(schemas.PROJECT_COSTS).select("project_id"),
+        warehouse.read(schemas.DAILY_SUMMARY).select("project_id", "total_cost"),
+        warehouse.read(schemas.WEEKLY_SUMMARY).select("project_id", "weekly_total_cost"),
+        warehouse.read(schemas.RECOMMENDATIONS).select("project_id", "recommendation_type", "potential_savings"),
+    ]
+    return (
+        stack(traces)
+        .groupBy("project_id")
+        .agg(
+            money_sum("coalesce(total_cost, 0)", "daily_summary_cost"),
+            money_sum("coalesce(weekly_total_cost, 0)", "weekly_summary_cost"),
+            F.expr("count_if(recommendation_type = 'cluster_termination') AS cluster_terminations"),
+            F.expr("count_if(recommendation_type = 'cost_review') AS cost_reviews"),
+            money_sum("coalesce(potential_savings, 0)", "potential_savings"),
+        )
+    )

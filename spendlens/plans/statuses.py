@@ -1,15 +1,22 @@
-"""Decisions on stored findings: acknowledging anomalies, implementing or dismissing advice, resolving alerts."""
+"""Decisions on stored findings: acknowledging anomalies, implementing or dismissing advice, resolving alerts.
+
+``apply_status_changes`` takes mixed batches from outside and keeps a record of them. ``change_statuses`` is for
+decisions that a job derives itself, where a wrong status is a fault.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.frames import stack
+from spendlens.operators.skew import lookup
 from spendlens.plans.run_log import logged_stage
-from spendlens.session import release, written
+from spendlens.session import release, side_by_side, written
 from spendlens.sources import TableSpec, Warehouse, schemas
 
 DECISIONS = "id STRING, status STRING, decided_at TIMESTAMP"
+FINDING_KEY = ["table_name", "finding_id"]
 
 
 @dataclass(frozen=True)
@@ -25,28 +32,79 @@ SECURITY_ALERTS = LifeCycle(schemas.SECURITY_ALERTS, "alert_id", ANOMALIES.statu
 LIFE_CYCLES = {"anomalies": ANOMALIES, "advice": ADVICE, "security-alerts": SECURITY_ALERTS}
 
 
+def apply_status_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Apply a batch with the columns of ``STATUS_CHANGES``, and return each distinct change with its ``outcome``.
+
+    That is 'accepted', 'unknown_finding' or 'unknown_status', and only accepted changes take effect. A finding gets
+    the status of its latest one, ties going to the greatest id; a change without a time counts as the oldest.
+    Outcomes are stored first and the statuses follow that record, so a stopped run can be repeated, and a batch
+    that is delivered late or twice does not undo a newer one.
+    """
+    record = warehouse.table(schemas.STATUS_CHANGE_OUTCOMES)
+    with logged_stage(warehouse, "finding_status") as stage:
+        judged = written(_with_outcome(schemas.STATUS_CHANGES.conform(changes).distinct(), warehouse))
+        days = record.days_of(judged)
+        record.append_new(judged, judged.columns, days)
+        rivals = record.read(since=None if None in days else min(days, default=None)).where("outcome = 'accepted'")
+        decision = "max(struct(changed_at AS decided_at, change_id, status)) AS decision"
+        named = judged.where("outcome = 'accepted'").select(*FINDING_KEY).distinct()
+        latest = written(rivals.groupBy(*FINDING_KEY).agg(F.expr(decision)).join(named, FINDING_KEY, "left_semi"))
+
+        def update(findings: LifeCycle) -> int:
+            own = latest.where(F.col("table_name") == findings.spec.name).selectExpr("finding_id AS id", "decision")
+            return 0 if own.isEmpty() else _carry_out(warehouse, findings, own)
+
+        stage.rows = sum(side_by_side(warehouse.spark, update, LIFE_CYCLES.values()))
+        release(latest)
+    return judged
+
+
 def change_statuses(warehouse: Warehouse, findings: LifeCycle, decisions: DataFrame) -> int:
     """Give each finding the status of its latest decision, and return the number of findings that changed.
 
     Of decisions made at once, the one furthest on in the life cycle wins. Unknown ids change nothing, while an
-    unknown status refuses the whole batch. Implemented advice gets the time of its decision. Only the days of
-    changed findings are rewritten, so a rerun writes nothing.
+    unknown status refuses the whole batch.
     """
-    table, key = warehouse.table(findings.spec), findings.id_column
     with logged_stage(warehouse, f"{findings.spec.name}_status") as stage:
         progress = F.array_position(F.lit(list(findings.statuses)), F.col("status")).alias("progress")
         if not decisions.where(F.coalesce(progress, F.lit(0)) == 0).isEmpty():
             raise ValueError(f"The status must be one of {findings.statuses}.")
-        latest = decisions.groupBy(F.col("id").alias(key)).agg(
-            F.max(F.struct("decided_at", progress, "status")).alias("decision")
-        )
-        updates = {"status": F.col("decision.status")}
-        if "implemented_at" in findings.spec.columns:
-            updates["implemented_at"] = F.expr("IF(decision.status = 'implemented', decision.decided_at, NULL)")
-        differing = table.read().join(latest, key).where("NOT status <=> decision.status")
-        changed = written(differing.withColumns(updates).drop("decision"))
-        stage.rows = changed.count()
-        if stage.rows:
-            table.upsert(changed, [key])
-        release(changed)
+        latest = decisions.groupBy("id").agg(F.max(F.struct("decided_at", progress, "status")).alias("decision"))
+        stage.rows = _carry_out(warehouse, findings, latest)
     return stage.rows
+
+
+def _with_outcome(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    stored = stack(
+        warehouse.read(findings.spec).select(
+            F.lit(findings.spec.name).alias("table_name"), F.col(findings.id_column).alias("finding_id")
+        )
+        for findings in LIFE_CYCLES.values()
+    )
+    is_listed = F.coalesce(
+        *[
+            F.when(F.col("table_name") == findings.spec.name, F.col("status").isin(*findings.statuses))
+            for findings in LIFE_CYCLES.values()
+        ]
+    )
+    outcome = F.when(F.isnull("is_stored"), "unknown_finding").when(is_listed, "accepted").otherwise("unknown_status")
+    matched = lookup(changes, stored.distinct().withColumn("is_stored", F.lit(True)), FINDING_KEY)
+    return matched.select(*changes.columns, outcome.alias("outcome"))
+
+
+def _carry_out(warehouse: Warehouse, findings: LifeCycle, decisions: DataFrame) -> int:
+    """Store one ``decision`` per ``id``. Implemented advice gets the time of its decision, and other advice none.
+
+    Only the days of findings that change are rewritten, so a rerun writes nothing.
+    """
+    table, key = warehouse.table(findings.spec), findings.id_column
+    updates = {"status": "decision.status"}
+    if "implemented_at" in findings.spec.columns:
+        updates["implemented_at"] = "IF(decision.status = 'implemented', decision.decided_at, NULL)"
+    differs = " OR ".join(f"NOT {name} <=> {value}" for name, value in updates.items())
+    differing = table.read().join(decisions.withColumnRenamed("id", key), key).where(differs)
+    changed = written(differing.withColumns({name: F.expr(value) for name, value in updates.items()}).drop("decision"))
+    if size := changed.count():
+        table.upsert(changed, [key])
+    release(changed)
+    return size

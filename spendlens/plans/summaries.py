@@ -1,15 +1,21 @@
 """Keep the stored daily and weekly cost summaries current."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import days_before, instant, is_one_of, week_of
+from spendlens.functions.dates import as_utc, days_before, instant, is_one_of, week_of
 from spendlens.operators.cost_reports import daily_summary, weekly_summary
 from spendlens.operators.frames import one_row
 from spendlens.sources import Warehouse
-from spendlens.sources.schemas import DAILY_SUMMARY, PROJECT_COSTS, WEEKLY_SUMMARY, WEEKLY_SUMMARY_START
+from spendlens.sources.schemas import (
+    DAILY_SUMMARY,
+    PROJECT_COSTS,
+    SUMMARY_PROGRESS,
+    WEEKLY_SUMMARY,
+    WEEKLY_SUMMARY_START,
+)
 
 
 def rebuild_summaries(costs: DataFrame, warehouse: Warehouse, as_of: date, weekly_days: int = 90) -> None:
@@ -43,15 +49,15 @@ def refresh_summaries(
     has_moved = not noted or noted.first_day != first_day
     regained = max((noted.first_day - first_day).days, 0) if noted else 0
     edge = {first_day + timedelta(days=offset) for offset in range(regained + 1)} if has_moved else set()
-    daily = daily_summary(costs.where(is_one_of("usage_date", days)))
-    size = warehouse.table(DAILY_SUMMARY).replace(daily, days) if days else 0
     if weeks := [week_of(day) for day in days | edge]:
         in_those_weeks = costs.where(is_one_of("usage_date", {day for week in weeks for day in week}))
         weekly.replace(weekly_summary(in_those_weeks, as_of, weekly_days), {week[0] for week in weeks})
     weekly.expire(before=week_of(first_day)[0])
     if has_moved:
         _note_start(warehouse, first_day)
-    return size
+    # The daily summary comes last, because its days tell a restarted run what is still to do.
+    daily = daily_summary(costs.where(is_one_of("usage_date", days)))
+    return warehouse.table(DAILY_SUMMARY).replace(daily, days) if days else 0
 
 
 def refresh_stored_summaries(warehouse: Warehouse, as_of: date, changed_since: datetime) -> int:
@@ -60,5 +66,18 @@ def refresh_stored_summaries(warehouse: Warehouse, as_of: date, changed_since: d
     return refresh_summaries(costs, warehouse, as_of, changed_days(costs, changed_since) | unmatched_days(warehouse))
 
 
+def catch_up_summaries(warehouse: Warehouse, now: datetime) -> int:
+    """Refresh for all costs written since the last complete call, so a skipped or failed one leaves nothing stale."""
+    now = as_utc(now)
+    noted = warehouse.read(SUMMARY_PROGRESS).selectExpr("unix_seconds(summarised_at) AS seconds").first()
+    if noted:
+        size = refresh_stored_summaries(warehouse, now.date(), min(now, datetime.fromtimestamp(noted.seconds, UTC)))
+    else:
+        costs = warehouse.table(PROJECT_COSTS)
+        size = refresh_summaries(costs.read(), warehouse, now.date(), costs.days() | unmatched_days(warehouse))
+    warehouse.table(SUMMARY_PROGRESS).replace(one_row(warehouse.spark, summarised_at=now))
+    return size
+
+
 def _note_start(warehouse: Warehouse, first_day: date) -> None:
     warehouse.table(WEEKLY_SUMMARY_START).replace(one_row(warehouse.spark, first_day=first_day))

@@ -3,7 +3,7 @@
 from functools import partial
 
 from spendlens.functions.dates import utc_day
-from spendlens.functions.money import MONEY, UNROUNDED_MONEY
+from spendlens.functions.money import COSTS, MONEY, UNROUNDED_MONEY
 from spendlens.sources.spec import TableSpec
 
 AMOUNT = "DECIMAL(10,2)"
@@ -49,6 +49,17 @@ ACCESS_REQUESTS = TableSpec(
     day_of=partial(utc_day, "requested_at"),
 )
 
+STATUS_CHANGES = TableSpec(
+    "status_changes",
+    {
+        "change_id": "STRING",
+        "table_name": "STRING",
+        "finding_id": "STRING",
+        "status": "STRING",
+        "changed_at": "TIMESTAMP",
+    },
+)
+
 # Maintained state
 
 WORKSPACE_CONFIG = TableSpec(
@@ -247,6 +258,31 @@ COST_ROLLUP = TableSpec(
     order_by=("project_id",),
 )
 
+COST_CHANGES = TableSpec(
+    "project_cost_changes",
+    {
+        "project_id": "STRING",
+        "usage_date": "DATE",
+        "workspace_id": "STRING",
+        "region": "STRING",
+        "compute_type": "STRING",
+        "cluster_id": "STRING",
+        "change_type": "STRING",
+        **{f"{state}_{cost}": MONEY for state in ("old", "new") for cost in COSTS},
+        "changed_at": "TIMESTAMP",
+    },
+    day_column="change_day",
+    day_of=partial(utc_day, "changed_at"),
+    order_by=("project_id",),
+)
+
+STATUS_CHANGE_OUTCOMES = TableSpec(
+    "status_change_outcomes",
+    {**STATUS_CHANGES.columns, "outcome": "STRING"},
+    day_column="change_day",
+    day_of=partial(utc_day, "changed_at"),
+)
+
 DAILY_SUMMARY = TableSpec(
     "daily_cost_summary",
     {
@@ -281,6 +317,7 @@ WEEKLY_SUMMARY = TableSpec(
 )
 
 WEEKLY_SUMMARY_START = TableSpec("weekly_summary_start", {"first_day": "DATE"})
+SUMMARY_PROGRESS = TableSpec("summary_progress", {"summarised_at": "TIMESTAMP"})
 
 LATEST_ANOMALY_RUN = TableSpec(
     "latest_anomaly_run",

@@ -70,6 +70,10 @@ class Warehouse:
         """Where the stream that maintains a table keeps its progress and state."""
         return (self._home / "streams" / spec.name).path
 
+    def job_staging(self, job: str) -> Folder:
+        """Where a job that changes several tables keeps its result until all of them have it."""
+        return self._home / "jobs" / job
+
     def _declare_database(self) -> None:
         location = (self._home / "catalog").path
         if not self.spark.catalog.databaseExists(self.database):
