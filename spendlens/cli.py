@@ -20,6 +20,7 @@ from spendlens.sources.exports import csv_export_of
 from spendlens.streaming.feeds import arriving_files, await_all
 from spendlens.streaming.jobs import STREAM_JOBS
 from spendlens.streaming.sinks import AVAILABLE_NOW, every
+from spendlens.views import create_catalog_views
 
 _OPTIONS = {
     "--data": {"required": True, "help": "folder with one <table>.parquet per input table"},
@@ -36,6 +37,8 @@ _OPTIONS = {
     "--database": {"help": "name under which SQL users find the warehouse"},
     "--views": {"nargs": "+", "choices": dashboards.VIEWS, "default": dashboards.VIEWS, "metavar": "VIEW"},
     "--decisions": {"required": True, "help": "Parquet folder with the columns id, status and decided_at"},
+    "--changes": {"required": True, "help": f"Parquet folder with {', '.join(schemas.STATUS_CHANGES.columns)}"},
+    "--record-changes": {"action": "store_true", "help": "also append the refresh's cost changes to the change table"},
     "--user": {"help": "whose access to show"},
     "--project": {"dest": "project_id", "help": "the project to follow"},
     "--severity": {"nargs": "+", "help": "the severities to list"},
@@ -54,7 +57,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     """Refresh costs, detect anomalies, forecast and monitor. The same --now resumes a stopped run."""
     warehouse = Warehouse(spark, args.warehouse)
     feeds = StoredFirst(warehouse, Snapshot(spark, args.data))
-    ScheduledRun(feeds, warehouse, args.vendor, as_utc(args.now), args.days).run(args.jobs)
+    ScheduledRun(feeds, warehouse, args.vendor, as_utc(args.now), args.days, args.record_changes).run(args.jobs)
 
 
 def _etl(spark: SparkSession, args: Namespace) -> None:
@@ -85,6 +88,19 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     dashboards.store_views(Warehouse(spark, args.warehouse, args.database), as_utc(args.now).date(), args.views)
 
 
+def _create_views(spark: SparkSession, args: Namespace) -> None:
+    """Put the dashboard views into the metastore, where they follow the stored tables."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        raise SystemExit("Without a metastore the views would end with this command; use publish instead.")
+    create_catalog_views(Warehouse(spark, args.warehouse, args.database), as_utc(args.now).date())
+
+
+def _apply_changes(spark: SparkSession, args: Namespace) -> None:
+    """Apply a mixed batch of status changes, record each one's outcome and show their numbers."""
+    changes = spark.read.schema(schemas.STATUS_CHANGES.schema).parquet(args.changes)
+    statuses.apply_status_changes(Warehouse(spark, args.warehouse), changes).groupBy("outcome").count().show()
+
+
 def _set_status(spark: SparkSession, args: Namespace) -> None:
     """Apply a batch of decisions on anomalies, savings advice or security alerts."""
     decisions = spark.read.schema(statuses.DECISIONS).parquet(args.decisions)
@@ -155,11 +171,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 # Each command with its options. One that ends in "?" is optional here, though other commands require it.
 _COMMANDS = {
     "setup": (_setup, "--data --warehouse"),
-    "run": (_run, "--data --warehouse --vendor --now --days --jobs"),
+    "run": (_run, "--data --warehouse --vendor --now --days --jobs --record-changes"),
     "etl": (_etl, "--data --warehouse --vendor --now --days"),
     "advise": (_advise, "--data --warehouse --now"),
     "summarise": (_summarise, "--warehouse --now --changed-since"),
     "publish": (_publish, "--warehouse --database --now --views"),
+    "create-views": (_create_views, "--warehouse --database --now"),
+    "apply-changes": (_apply_changes, "--warehouse --changes"),
     "set-status": (_set_status, "findings --warehouse --decisions"),
     "compact": (_compact, "--warehouse"),
     "apply-requests": (_apply_requests, "--data --warehouse"),
