@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions.dates import dated_last
 from spendlens.operators import anomaly_reports, anomaly_rules, anomaly_signals, spend_patterns
+from spendlens.operators.cost_drivers import cost_drivers
 from spendlens.operators.series import cost_points
 from spendlens.plans import statuses
 from spendlens.plans.anomalies import detect_anomalies
@@ -106,6 +107,12 @@ def anomaly_details(spark: SparkSession, data_dir: str, as_of: date = TODAY) ->
     return anomaly_reports.anomaly_details(read(ANOMALIES), read(PROJECT_COSTS), as_of)
 
 
+def anomaly_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workspaces and compute types that moved each anomalous day's cost most against the week before."""
+    read = Snapshot(spark, data_dir).read
+    return cost_drivers(read(ANOMALIES), read(PROJECT_COSTS))
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_points(Snapshot(spark, data_dir).read(PROJECT_COSTS))
 

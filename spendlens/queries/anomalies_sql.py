@@ -1,6 +1,6 @@
 """What the anomaly queries return, stated in SQL. Whatever depends on the forest is left out."""
 
-from spendlens.queries.common_sql import DAILY_COSTS, POINTS, cents_half_up, day
+from spendlens.queries.common_sql import DAILY_COSTS, POINTS, cents_half_up, day, money
 
 _PHASES = f"""
     SELECT *, IF(usage_date >= {day(-7)}, 'detect', 'train') AS phase FROM ({POINTS})
@@ -121,3 +121,25 @@ ANOMALY_ACKNOWLEDGEMENT_JOB = """
                     WHERE action = 'anomaly_acknowledge' AND resource_id = project_id AND accessed_at >= detected_at)
                 THEN 'acknowledged' ELSE status END AS status
     FROM anomalies"""
+
+ANOMALY_COST_DRIVERS = f"""
+    WITH spans AS (
+        SELECT a.*, c.usage_date AS cost_date, workspace_id, compute_type, total_cost
+        FROM (SELECT DISTINCT project_id, usage_date FROM anomalies) a JOIN project_costs c
+          ON a.project_id = c.project_id AND c.usage_date BETWEEN a.usage_date - 7 AND a.usage_date
+        WHERE total_cost IS NOT NULL),
+    weeks AS (
+        SELECT project_id, usage_date, greatest(count(DISTINCT cost_date) FILTER (cost_date < usage_date), 1) AS days
+        FROM spans GROUP BY ALL),
+    sums AS (
+        SELECT project_id, usage_date, workspace_id, compute_type,
+               {money("sum(IF(cost_date = usage_date, total_cost, 0))")} AS day_cost,
+               sum(IF(cost_date < usage_date, total_cost, 0)) AS earlier
+        FROM spans GROUP BY ALL),
+    changes AS (
+        SELECT * EXCLUDE (earlier, days), {cents_half_up("earlier", "days")} AS baseline_cost,
+               {money("day_cost - baseline_cost")} AS cost_change
+        FROM sums JOIN weeks USING (project_id, usage_date))
+    SELECT *, CAST(rank() OVER (PARTITION BY project_id, usage_date ORDER BY abs(cost_change) DESC) AS INT)
+              AS driver_rank
+    FROM changes"""

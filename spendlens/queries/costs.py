@@ -14,6 +14,7 @@ from spendlens.queries.defaults import NOW, TODAY, VENDOR
 from spendlens.sources import Snapshot, Warehouse
 from spendlens.sources.schemas import (
     BILLING_USAGE,
+    COST_CHANGES,
     COST_ROLLUP,
     INFRA_CHARGES,
     PROJECT_COSTS,
@@ -44,6 +45,16 @@ def cost_window_refresh_job(
     return stored.groupBy(*costs.PROJECT_DAY).agg(F.count("*").alias("row_count"), *map(money_sum, COSTS))
 
 
+def cost_change_feed_job(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY, now: datetime = NOW, vendor: str = VENDOR, days: int = 7
+) -> DataFrame:
+    """Refresh the last days of the stored cost history; return what that added, restated and removed."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse.scratch(spark).load(snapshot, PROJECT_COSTS)
+    jobs.refresh_costs_with_changes(snapshot, warehouse, as_of, vendor, days, now)
+    return warehouse.read(COST_CHANGES).drop("changed_at")
+
+
 def savings_recommendation_job(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, now: datetime = NOW
 ) -> DataFrame:

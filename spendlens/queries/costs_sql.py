@@ -1,5 +1,6 @@
 """What the cost queries return, stated in SQL. Ids and free text are left out."""
 
+from spendlens.functions.money import COSTS
 from spendlens.queries.common_sql import DAILY_COSTS, NOW_SQL, POINTS, cents_half_up, day, money
 from spendlens.queries.defaults import VENDOR
 
@@ -56,7 +57,9 @@ COST_ETL_JOB = f"""
     FROM ({USAGE_DAILY_ROLLUP}) u LEFT JOIN ({_CHARGED_SO_FAR}) i USING (project_id, usage_date)
     WHERE usage_date >= {day(-7)}"""
 
-INFRA_COST_ALLOCATION = f"""
+
+def _allocation(charges: str) -> str:
+    return f"""
     WITH clusters AS (
         SELECT project_id, usage_date, workspace_id, region, compute_type, cluster_id,
                CAST(100 * round(sum(dbu_cost), 2) AS HUGEINT) AS used
@@ -64,7 +67,7 @@ INFRA_COST_ALLOCATION = f"""
     weighted AS (
         SELECT *, CAST(100 * coalesce(infra_cost, 0) AS HUGEINT) AS charge,
                IF(max(used) OVER (PARTITION BY project_id, usage_date) > 0, used, 1) AS weight
-        FROM clusters FULL JOIN ({INFRA_DAILY_ROLLUP}) USING (project_id, usage_date)),
+        FROM clusters FULL JOIN ({charges}) USING (project_id, usage_date)),
     floors AS (
         SELECT *, charge * weight // sum(weight) OVER same_day AS share,
                charge * weight % sum(weight) OVER same_day AS remainder
@@ -79,6 +82,9 @@ INFRA_COST_ALLOCATION = f"""
            {money("(coalesce(used, 0) + paid) * 0.01")} AS total_cost
     FROM settled"""
 
+
+INFRA_COST_ALLOCATION = _allocation(INFRA_DAILY_ROLLUP)
+
 COST_WINDOW_REFRESH_JOB = f"""
     WITH used AS (
         SELECT project_id, usage_date, count(*) AS clusters, sum(cost) AS cost
@@ -95,6 +101,17 @@ COST_WINDOW_REFRESH_JOB = f"""
            {money("sum(total_cost)")}
     FROM project_costs WHERE usage_date < {day(-7)} GROUP BY ALL"""
 
+COST_CHANGE_FEED_JOB = f"""
+    WITH states AS (
+        SELECT *, false AS is_new FROM project_costs
+        UNION ALL BY NAME SELECT *, true AS is_new FROM ({_allocation(_CHARGED_SO_FAR)}))
+    SELECT project_id, usage_date, workspace_id, region, compute_type, cluster_id,
+           CASE WHEN bool_and(is_new) THEN 'insert' WHEN bool_or(is_new) THEN 'update' ELSE 'delete' END AS change_type,
+           {", ".join(f"{money(f'sum({cost}) FILTER (NOT is_new)')} AS old_{cost}" for cost in COSTS)},
+           {", ".join(f"{money(f'sum({cost}) FILTER (is_new)')} AS new_{cost}" for cost in COSTS)}
+    FROM states WHERE usage_date >= {day(-7)} GROUP BY ALL
+    HAVING change_type != 'update' OR {" OR ".join(f"old_{cost} IS DISTINCT FROM new_{cost}" for cost in COSTS)}"""
+
 VALIDATION_QUARANTINE = f"""
     SELECT *, concat_ws(',', IF(project_id IS NULL, 'null_project', NULL),
                         IF(source = 'usage' AND usage_quantity IS NULL, 'null_quantity', NULL),

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import estimates, monitoring, runs
+from spendlens.operators import estimates, incidents, monitoring, runs
 from spendlens.plans.monitoring import WATCHED_TABLES, check_health, monitor_health
 from spendlens.queries.defaults import NOW, TODAY
 from spendlens.sources import Snapshot, Warehouse
@@ -31,6 +31,11 @@ def run_sla_compliance(spark: SparkSession, data_dir: str, as_of: date = TODAY)
     return runs.sla_compliance(Snapshot(spark, data_dir).read(RUN_LOGS), as_of)
 
 
+def run_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each stage broke, how long it took to recover, and which stages are still down."""
+    return incidents.failure_incidents(Snapshot(spark, data_dir).read(RUN_LOGS))
+
+
 def approx_run_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 95th and 99th percentile run time of each stage."""
     return estimates.run_time_percentiles(Snapshot(spark, data_dir).read(RUN_LOGS))

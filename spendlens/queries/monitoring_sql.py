@@ -91,3 +91,18 @@ STATUS_CHECKS = f"""
            (SELECT count(*) FROM run_logs WHERE start_time >= {day(-1)}) AS recent_runs,
            (SELECT count(*) FROM anomalies WHERE detected_at >= {day(-7)}) AS recent_anomalies,
            (SELECT count(*) FROM forecasts WHERE forecast_date >= {day(0)}) AS upcoming_forecasts"""
+
+RUN_FAILURE_INCIDENTS = """
+    WITH runs AS (
+        SELECT *, count(*) FILTER (status = 'success') OVER (
+                      PARTITION BY pipeline_name ORDER BY start_time, log_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS successes_before
+        FROM (SELECT DISTINCT * FROM run_logs)),
+    stretches AS (
+        SELECT *, count(*) FILTER (status = 'failed') OVER stretch AS failed_runs,
+               max(start_time) FILTER (status = 'success') OVER stretch AS recovered_at
+        FROM runs WINDOW stretch AS (PARTITION BY pipeline_name, successes_before))
+    SELECT pipeline_name, log_id AS first_log_id, start_time AS started_at, error_message AS first_error, failed_runs,
+           recovered_at, (epoch_us(recovered_at) - epoch_us(start_time)) / 1e6 AS recovery_seconds
+    FROM stretches WHERE status = 'failed'
+    QUALIFY row_number() OVER (PARTITION BY pipeline_name, successes_before ORDER BY start_time, log_id) = 1"""
