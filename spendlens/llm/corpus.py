@@ -4,6 +4,7 @@ A document is identified by its ``doc_id`` together with a hash of its text. So
 finding about one text touch another, and rows that agree in both are one document that was delivered twice.
 """
 
+import math
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,10 @@ from spendlens.session import using_settings, written
 
 KEY = ("doc_id", "text_hash")
 
+_TASKS_PER_CORE = 4
+_SMALL_TASK_BYTES = 4 * 2**20
+_LARGE_TASK_BYTES = 32 * 2**20
+_COPIES_PER_ARRAY = 2**16
 _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Both the JVM and Python keep several buffers as large as the largest batch that they have exchanged.
@@ -62,6 +67,27 @@ def staged(rows: DataFrame) -> DataFrame:
         return written(rows)
 
 
+def partitioned(rows: DataFrame, total_bytes: int, *keys: str) -> DataFrame:
+    """``rows`` by ``keys``, in as many tasks as suit work that is heavy for its size.
+
+    Each core gets several, which evens out their lengths, unless they would be too small to repay their start.
+    Beyond that their number grows with the data, so that a lost task is soon redone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    balanced = min(_TASKS_PER_CORE * cores, math.ceil(total_bytes / _SMALL_TASK_BYTES))
+    return rows.repartition(max(cores, balanced, math.ceil(total_bytes / _LARGE_TASK_BYTES)), *keys)
+
+
+def each_copy(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say. Large counts are unrolled in two steps, so that no array is huge."""
+    step = _COPIES_PER_ARRAY
+    return (
+        counted.withColumn("copies", F.expr(f"explode(sequence(copies, 1L, -{step}L))"))
+        .withColumn("copies", F.expr(f"explode(sequence(1L, least(copies, {step})))"))
+        .drop("copies")
+    )
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``findings``, one row per ``KEY``, to documents, whose own columns are set aside in the struct ``row``.
 

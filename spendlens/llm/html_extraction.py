@@ -25,7 +25,7 @@ from spendlens.llm.html_article import ArticleFinder, Reach
 from spendlens.llm.html_blocks import Page, parse
 from spendlens.llm.suffix_array import streams_sharing
 from spendlens.llm.url_filter import host_of
-from spendlens.operators.skew import measured_lookup
+from spendlens.operators.skew import broadcast_if_small, measured_lookup
 
 
 @dataclass(frozen=True)
@@ -51,19 +51,35 @@ def main_texts(pages: DataFrame, repetition: Repetition = Repetition()) -> DataF
     def clean(shard_rows: pa.Table) -> pa.Table:
         distinct = shard_rows["html"].combine_chunks().dictionary_encode()
         texts = pa.array(_extract(distinct.dictionary.to_pylist(), repetition), pa.string())
-        return shard_rows.select(["page_id", "url"]).append_column("text", texts.take(distinct.indices))
+        return shard_rows.select(["page_id", "url", "copies"]).append_column("text", texts.take(distinct.indices))
 
-    schema = pages.select("page_id", "url").schema.add("text", "string")
-    return _sharded(pages, repetition.shard_bytes).groupBy("host", "shard").applyInArrow(clean, schema)
+    sharded = _sharded(pages, repetition.shard_bytes)
+    schema = sharded.select("page_id", "url", "copies").schema.add("text", "string")
+    return corpus.each_copy(sharded.groupBy("host", "shard").applyInArrow(clean, schema))
 
 
 def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """The pages with their ``host`` and ``shard``. Their content spreads even those that share an id and a URL."""
+    """The distinct rows with their ``copies``, partitioned by ``host`` and ``shard``.
+
+    Their content spreads even those that share an id and a URL.
+    """
     rows = pages.select("page_id", "url", corpus.or_empty("html").alias("html"), host_of("url").alias("host"))
-    size = F.sum(F.octet_length("html") + F.octet_length(corpus.or_empty("url")) + 8)
-    large_hosts = rows.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    return measured_lookup(rows, large_hosts, ["host"]).withColumn("shard", shard)
+    rows = rows.withColumn("row_hash", F.xxhash64("page_id", "url", "html"))
+    size = F.octet_length("html") + F.octet_length(corpus.or_empty("url")) + 8
+    census = corpus.staged(rows.groupBy("host", "row_hash").agg(F.max(size).alias("size"), F.count("*").alias("n")))
+    total_bytes, has_repeats = census.selectExpr("coalesce(sum(size), 0)", "bool_or(n > 1)").first()
+    distinct = _folded(rows, census.where("n > 1")) if has_repeats else rows.withColumn("copies", F.expr("1L"))
+    large_hosts = census.groupBy("host").agg(F.ceil(F.sum("size") / shard_bytes).alias("shards")).where("shards > 1")
+    shard = F.pmod("row_hash", F.coalesce("shards", F.lit(1)))
+    dealt = measured_lookup(distinct, large_hosts, ["host"]).withColumn("shard", shard).drop("row_hash", "shards")
+    return corpus.partitioned(dealt, total_bytes, "host", "shard")
+
+
+def _folded(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Equal rows as one with their ``copies``. Only the repeated ones are aggregated, first within their own tasks."""
+    hashes = broadcast_if_small(repeated.select("row_hash"))
+    counted = rows.join(hashes, "row_hash", "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.join(hashes, "row_hash", "left_anti").withColumn("copies", F.lit(1)).unionByName(counted)
 
 
 def _extract(htmls: list[str], repetition: Repetition) -> list[str]:

@@ -90,6 +90,18 @@ def test_pages_without_id_or_url_are_spread_over_shards():
     assert sum(sizes) == 60 and max(sizes) <= 20
 
 
+def test_a_row_that_is_repeated_very_often_enters_its_shard_once_and_comes_back_as_often():
+    htmls, articles = zip(*site("named"))
+    numbers = [*range(len(htmls)), *[3] * 500]
+    pages = table(
+        page_id=(pa.int64(), numbers),
+        url=(pa.string(), [None] * len(numbers)),
+        html=(pa.string(), [htmls[number] for number in numbers]),
+    )
+    assert values(_sharded(pages, Repetition.shard_bytes), "copies") == [*[1] * (len(htmls) - 1), 501]
+    assert values(main_texts(pages), "page_id", "text") == [(number, articles[number]) for number in sorted(numbers)]
+
+
 def test_without_repeats_unmarked_boilerplate_cannot_be_told_from_text():
     htmls, articles = zip(*site("unnamed"))
     assert set(extracted(htmls, Repetition(min_pages=100, min_sitewide_pages=100))).isdisjoint(articles)
