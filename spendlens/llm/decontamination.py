@@ -42,8 +42,7 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Over
 
     ``hit_words`` are the positions of the hit words, from 0. ``item_ids`` are sorted as strings.
     """
-    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return _overlap(docs, benchmark, rule).withColumn("copies", each_copy).drop("copies")
+    return corpus.each_copy(_overlap(docs, benchmark, rule))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
