@@ -22,6 +22,7 @@ _LINK = np.dtype([(side, WINDOW.descr[1:]) for side in ("copy", "source")])
 _PACKED = "bucket long, records binary"
 
 _BUCKET_WINDOWS = 200_000
+_WINDOWS_PER_PACKING = 500_000
 _SAMPLE_ONE_IN = 64
 _HOT_IN_SAMPLE = 16
 _MAX_HUBS = 1_000_000
@@ -35,11 +36,13 @@ def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
     That is the first of them, except that a signature in very many documents has a *hub*, which is early among them.
     Windows after the hub link to it from whichever bucket they are dealt to, and only the few others have to meet.
     """
-    hubs, buckets = _sampled_load(rows, windows_of)
+    hubs, n_windows = _sampled_load(rows, windows_of)
+    least_buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(least_buckets, math.ceil(n_windows / _BUCKET_WINDOWS))
     shared_hubs = rows.sparkSession.sparkContext.broadcast(hubs)
 
     def by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in (some for batch in batches for some in windows_of(batch)):
+        for windows in _pooled(some for batch in batches for some in windows_of(batch)):
             follows_hub, _ = _hubs_of(windows, shared_hubs.value)
             yield _packed(windows, windows["signature"] + follows_hub * windows["doc_id"], buckets)
 
@@ -55,7 +58,10 @@ def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
         pairs = pairs.compress(pairs["copy"] != pairs["source"])
         return pa.table(_packed(pairs, pairs["copy"]["doc_id"], buckets))
 
-    return rows.mapInArrow(by_signature, _PACKED).groupBy("bucket").applyInArrow(link, _PACKED)
+    def by_bucket(packed: DataFrame) -> DataFrame:
+        return corpus.partitioned(packed, n_windows * WINDOW.itemsize, "bucket")
+
+    return by_bucket(by_bucket(rows.mapInArrow(by_signature, _PACKED)).groupBy("bucket").applyInArrow(link, _PACKED))
 
 
 def overlaps(linked: DataFrame, min_depth: int, max_gap: int, in_step: bool = False) -> DataFrame:
@@ -88,7 +94,7 @@ def overlaps(linked: DataFrame, min_depth: int, max_gap: int, in_step: bool = Fa
 
 
 def _sampled_load(rows: DataFrame, windows_of: WindowSource) -> tuple[np.ndarray, int]:
-    """From a sample of the documents: the hubs, by signature, and the number of buckets. Both only spread the load."""
+    """From a sample of the documents: the hubs, by signature, and the number of windows. Both only spread the load."""
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in (some for batch in batches for some in windows_of(batch)):
@@ -99,9 +105,22 @@ def _sampled_load(rows: DataFrame, windows_of: WindowSource) -> tuple[np.ndarray
     groups = windows.groupBy("signature").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("hub"))
     hottest = groups.where(F.col("n") >= _HOT_IN_SAMPLE).orderBy(F.desc("n"), "signature").limit(_MAX_HUBS)
     hubs = np.array(sorted((row.signature, *row.hub) for row in hottest.collect()), WINDOW)
-    buckets = math.ceil(windows.count() * _SAMPLE_ONE_IN / _BUCKET_WINDOWS)
+    n_windows = windows.count() * _SAMPLE_ONE_IN
     release(windows)
-    return hubs, max(buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return hubs, n_windows
+
+
+def _pooled(arrays: Iterator[np.ndarray], size: int = _WINDOWS_PER_PACKING) -> Iterator[np.ndarray]:
+    """Join arrays until they hold ``size`` records, so that packed rows stay long when there are many buckets."""
+    held, count = [], 0
+    for array in arrays:
+        held.append(array)
+        count += len(array)
+        if count >= size:
+            yield np.concatenate(held)
+            held, count = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def _hubs_of(windows: np.ndarray, hubs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,0 +1,11 @@
+"""How windows are gathered before they cross a shuffle."""
+
+import numpy as np
+
+from spendlens.llm.window_joins import _pooled
+
+
+def test_pooling_keeps_every_record_in_order():
+    pools = _pooled(iter(np.split(np.arange(12), [2, 2, 5, 11])), size=4)
+    assert [pool.tolist() for pool in pools] == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9, 10], [11]]
+    assert not list(_pooled(iter([])))
