@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,39 +21,47 @@ WINDOW = np.dtype([("signature", "i8"), ("doc_id", "i8"), ("first", "i4"), ("las
 _PLACE = ["doc_id", "first", "last"]
 _LINK = np.dtype([(side, WINDOW.descr[1:]) for side in ("copy", "source")])
 _PACKED = "bucket long, records binary"
+_WINDOW_ROWS = "signature long, doc_id long, first int, last int"
 
 _BUCKET_WINDOWS = 200_000
 _WINDOWS_PER_PACKING = 500_000
 _SAMPLE_ONE_IN = 64
 _HOT_IN_SAMPLE = 16
 _MAX_HUBS = 1_000_000
+_HUB_BUCKET = -1
 
 WindowSource = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
 
 def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
-    """Link each window of the ``rows`` to an earlier one with its signature, if there is one.
+    """Link each window of the ``rows`` to the first one with its signature, unless it is that one.
 
-    That is the first of them, except that a signature in very many documents has a *hub*, which is early among them.
-    Windows after the hub link to it from whichever bucket they are dealt to, and only the few others have to meet.
+    The first window of a signature in very many documents is its *hub*. Every task knows the hubs, so the windows
+    with such a signature need not meet, and are dealt to all buckets.
     """
-    hubs, n_windows = _sampled_load(rows, windows_of)
+    hot, n_windows = _sampled_load(rows, windows_of)
     least_buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(least_buckets, math.ceil(n_windows / _BUCKET_WINDOWS))
-    shared_hubs = rows.sparkSession.sparkContext.broadcast(hubs)
+    shared_hot = rows.sparkSession.sparkContext.broadcast(hot)
 
     def by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in _pooled(some for batch in batches for some in windows_of(batch)):
-            follows_hub, _ = _hubs_of(windows, shared_hubs.value)
-            yield _packed(windows, windows["signature"] + follows_hub * windows["doc_id"], buckets)
+            is_hot = pc.is_in(pa.array(windows["signature"]), pa.array(shared_hot.value)).to_numpy(False)
+            yield _packed(windows, windows["signature"] + is_hot * windows["doc_id"], buckets)
+            crowd = _in_order(windows[is_hot])
+            firsts = crowd.take(np.unique(crowd["signature"], return_index=True)[1])
+            yield pa.record_batch({"bucket": [_HUB_BUCKET], "records": [firsts.tobytes()]})
+
+    dealt = corpus.staged(rows.mapInArrow(by_signature, _PACKED))
+    hubs = _earliest(dealt.where(F.col("bucket") == _HUB_BUCKET)) if len(hot) else np.empty(0, WINDOW)
+    shared_hubs = rows.sparkSession.sparkContext.broadcast(hubs)
 
     def link(bucket: pa.Table) -> pa.Table:
-        windows = _unpacked(bucket, WINDOW)
-        windows = windows.take(np.lexsort([windows["first"], windows["doc_id"], windows["signature"]]))
+        windows = _in_order(_unpacked(bucket, WINDOW))
         signatures = np.ascontiguousarray(windows["signature"])
         sources = windows.take(np.searchsorted(signatures, signatures))
-        follows_hub, own_hubs = _hubs_of(windows, shared_hubs.value)
-        sources[follows_hub] = own_hubs
+        has_hub, own_hubs = _hubs_of(windows, shared_hubs.value)
+        sources[has_hub] = own_hubs
         pairs = np.empty(len(windows), _LINK)
         pairs["copy"], pairs["source"] = windows[_PLACE], sources[_PLACE]
         pairs = pairs.compress(pairs["copy"] != pairs["source"])
@@ -61,7 +70,10 @@ def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
     def by_bucket(packed: DataFrame) -> DataFrame:
         return corpus.partitioned(packed, n_windows * WINDOW.itemsize, "bucket")
 
-    return by_bucket(by_bucket(rows.mapInArrow(by_signature, _PACKED)).groupBy("bucket").applyInArrow(link, _PACKED))
+    gathered = by_bucket(dealt.where(F.col("bucket") != _HUB_BUCKET))
+    linked = corpus.staged(gathered.groupBy("bucket").applyInArrow(link, _PACKED))
+    release(dealt)
+    return by_bucket(linked)
 
 
 def overlaps(linked: DataFrame, min_depth: int, max_gap: int, in_step: bool = False) -> DataFrame:
@@ -94,20 +106,37 @@ def overlaps(linked: DataFrame, min_depth: int, max_gap: int, in_step: bool = Fa
 
 
 def _sampled_load(rows: DataFrame, windows_of: WindowSource) -> tuple[np.ndarray, int]:
-    """From a sample of the documents: the hubs, by signature, and the number of windows. Both only spread the load."""
+    """From a sample of the documents: the hot signatures and the number of windows. Both only spread the load."""
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in (some for batch in batches for some in windows_of(batch)):
-            yield pa.record_batch({name: windows[name] for name in WINDOW.names})
+        return (_as_rows(windows) for batch in batches for windows in windows_of(batch))
 
     sample = rows.where(F.xxhash64("doc_id") % _SAMPLE_ONE_IN == 0)
-    windows = corpus.staged(sample.mapInArrow(as_rows, "signature long, doc_id long, first int, last int"))
-    groups = windows.groupBy("signature").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("hub"))
+    windows = corpus.staged(sample.mapInArrow(as_rows, _WINDOW_ROWS))
+    groups = windows.groupBy("signature").agg(F.count("*").alias("n"))
     hottest = groups.where(F.col("n") >= _HOT_IN_SAMPLE).orderBy(F.desc("n"), "signature").limit(_MAX_HUBS)
-    hubs = np.array(sorted((row.signature, *row.hub) for row in hottest.collect()), WINDOW)
+    hot = np.array([row.signature for row in hottest.collect()], np.int64)
     n_windows = windows.count() * _SAMPLE_ONE_IN
     release(windows)
-    return hubs, n_windows
+    return hot, n_windows
+
+
+def _earliest(packed: DataFrame) -> np.ndarray:
+    """The first of the ``packed`` windows with each signature, by signature."""
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_as_rows(_unpacked(batch, WINDOW)) for batch in batches)
+
+    firsts = packed.mapInArrow(as_rows, _WINDOW_ROWS).groupBy("signature").agg(F.min(F.struct(*_PLACE)).alias("hub"))
+    return np.array(sorted((row.signature, *row.hub) for row in firsts.collect()), WINDOW)
+
+
+def _as_rows(windows: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: windows[name] for name in windows.dtype.names})
+
+
+def _in_order(windows: np.ndarray) -> np.ndarray:
+    return windows.take(np.lexsort([windows["first"], windows["doc_id"], windows["signature"]]))
 
 
 def _pooled(arrays: Iterator[np.ndarray], size: int = _WINDOWS_PER_PACKING) -> Iterator[np.ndarray]:
@@ -124,12 +153,12 @@ def _pooled(arrays: Iterator[np.ndarray], size: int = _WINDOWS_PER_PACKING) -> I
 
 
 def _hubs_of(windows: np.ndarray, hubs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows come after a hub with their signature, and those hubs."""
+    """Which windows have a hub with their signature, and those hubs."""
     if not len(hubs):
         return np.zeros(len(windows), bool), hubs
     nearest = hubs.take(np.searchsorted(hubs["signature"], windows["signature"]), mode="clip")
-    follows = (nearest["signature"] == windows["signature"]) & (nearest["doc_id"] < windows["doc_id"])
-    return follows, nearest[follows]
+    has_hub = nearest["signature"] == windows["signature"]
+    return has_hub, nearest[has_hub]
 
 
 def _packed(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:

@@ -97,8 +97,16 @@ def test_a_passage_in_thousands_of_documents_links_through_a_hub_and_none_is_mis
     passage = " ".join(words(60, "hot"))
     found = values(repeated_passages(documents((n, f"own{n} {passage}") for n in range(3000))), *PLACE)
     assert [row[:3] for row in found] == [(doc_id, 1, 61) for doc_id in range(1, 3000)]
-    first, hub = sorted({row[3] for row in found})
-    assert first == 0 and all(row[3] == (hub if row[0] > hub else 0) for row in found)
+    assert {row[3] for row in found} == {0}
+
+
+@pytest.mark.parametrize("copies", [500, 3000])
+def test_edited_copies_are_traced_to_their_original_however_many_there_are(copies):
+    # The edits are made up for the test: each copy has one word of its own.
+    original = words(60, "original")
+    texts = [original, *([*original[: 10 + n % 40], f"own{n}", *original[11 + n % 40 :]] for n in range(copies))]
+    found = repeated_passages(documents(enumerate(map(" ".join, texts))))
+    assert len(set(values(found.where("source_doc_id = 0"), "doc_id"))) == copies
 
 
 def test_every_exact_repeat_is_covered_and_every_passage_is_similar_enough(passages):
