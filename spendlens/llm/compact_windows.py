@@ -15,8 +15,12 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 def shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
     """The tokens of a text: a hash for each run of so many words, split at ASCII white space, A to Z lower-cased."""
+    return run_hashes(word_hashes(text), shingle_words)
+
+
+def word_hashes(text: str) -> np.ndarray:
     words = text.encode().lower().split()
-    return run_hashes(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), shingle_words)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Passages that recur across documents, exactly or nearly, found through compact windows.
 
 1. Under each of several hash functions, a document's subsequences are grouped into compact windows by their min-hash.
-2. Each window is linked to one earlier window with the same min-hash, so a group of ``n`` makes ``n - 1`` links.
+2. Each window is linked to the first window with the same min-hash, so a group of ``n`` makes ``n - 1`` links.
 3. An interval join finds where a document's subsequences agree with one source under enough hash functions.
 4. Only those excerpts are fetched and aligned. What is reported has been verified on the shingles themselves.
 5. A subsequence that fails against its source may still equal another that failed. Those are grouped by their hash.
+6. The first window with a min-hash need not be the one that was copied. So a linked window that still has words outside
+   all passages is held against every distinct earlier window with its min-hash.
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A null, empty or short text has no passage.
 Texts are read whole. A source always has a smaller id than its copy, and repeats inside one document are not reported.
@@ -15,20 +17,24 @@ where different texts share an id, one of them stands for it. Other columns are
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendlens.llm import corpus, window_joins
 from spendlens.llm.alignment import Passage, align
 from spendlens.llm.batches import portions
-from spendlens.llm.compact_windows import compact_windows, permuted, run_hashes, shingle_hashes
+from spendlens.llm.compact_windows import compact_windows, permuted, run_hashes, shingle_hashes, word_hashes
 from spendlens.llm.corpus import KEY
+from spendlens.llm.source_search import Excerpt, search
 from spendlens.llm.window_joins import WINDOW
 from spendlens.operators.skew import broadcast_if_small
+from spendlens.session import release
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _PASSAGE = pa.struct([(name, pa.float64() if name == "similarity" else pa.int32()) for name in Passage._fields])
@@ -38,14 +44,25 @@ _VERIFIED = pa.schema(
     + [("start", pa.int32()), ("source_start", pa.int32()), ("passages", pa.list_(_PASSAGE))]
     + [("failed_starts", pa.list_(pa.int32())), ("failed_hashes", pa.list_(pa.int64()))]
 )
+_SEARCHED = pa.schema(
+    dict.fromkeys(("signature", *KEY), pa.int64()) | {"start": pa.int32(), "words": pa.binary(), "open": pa.binary()}
+)
+_FOUND = pa.schema(
+    dict.fromkeys(KEY, pa.int64())
+    | {"start": pa.int32(), "end": pa.int32(), "source_doc_id": pa.int64()}
+    | {"source_start": pa.int32(), "source_end": pa.int32(), "similarity": pa.float64()}
+)
+_SEARCHED_WINDOW_BYTES = 400
+_SEARCH_BUCKET_WINDOWS = 2000
 
 
 @dataclass(frozen=True)
 class Resemblance:
     """Passages have ``min_words`` words, and sets of shingles whose Jaccard similarity is ``min_similarity``.
 
-    Candidates agree under ``min_collisions`` of the ``hashes``. Exact copies agree under all. By default the shortest
-    and least similar passages agree under enough with a probability of 0.993.
+    A source that agrees under ``min_collisions`` of the ``hashes`` is tried first; failing that, every source that
+    agrees under one. Exact copies agree under all. By default the shortest and least similar passages agree under one
+    with a probability of 0.9997.
     """
 
     min_words: int = 50
@@ -69,21 +86,13 @@ def repeated_passages(docs: DataFrame, resemblance: Resemblance = Resemblance())
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     linked = window_joins.links(texts, partial(_windows, resemblance=resemblance))
     overlaps = window_joins.overlaps(linked, resemblance.min_collisions, max_gap=resemblance.min_words)
-    candidates = corpus.staged(_in_words(overlaps, resemblance))
-    verify = partial(_verified, resemblance=resemblance)
-    verified = corpus.staged(_with_excerpts(candidates, texts).mapInArrow(verify, from_arrow_schema(_VERIFIED)))
-    near = verified.withColumn("found", F.explode("passages")).selectExpr(
-        *KEY,
-        "start + found.start AS start",
-        f"start + found.end + {resemblance.shingle_words - 1} AS end",
-        "source_doc_id",
-        "source_start + found.source_start AS source_start",
-        f"source_start + found.source_end + {resemblance.shingle_words - 1} AS source_end",
-        "found.similarity",
-    )
-    is_known = F.expr("exact.doc_id = near.doc_id AND exact.start >= near.start AND exact.end <= near.end")
-    exact = _equal_among_failed(verified, resemblance).alias("exact").join(near.alias("near"), is_known, "left_anti")
-    return near.unionByName(exact)
+    verified = _verify(_with_margins(_in_words(overlaps, resemblance), resemblance), texts, resemblance)
+    near = _passages(verified, resemblance)
+    known = corpus.staged(near.unionByName(_outside(_equal_among_failed(verified, resemblance), near)))
+    pieces = _searched(window_joins.ends(linked), known, texts, resemblance)
+    whole = _passages(_verify(_joined_up(pieces), texts, resemblance), resemblance)
+    further = whole.unionByName(_outside(pieces, whole)).distinct()
+    return _outside(known, further).unionByName(further)
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -120,6 +129,37 @@ def _in_words(overlaps: DataFrame, resemblance: Resemblance) -> DataFrame:
     return overlaps.selectExpr([term.format(side, resemblance.min_words) for side in ("", "source_") for term in terms])
 
 
+def _with_margins(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """A candidate may stop at a changed word. A shingle more on either side shows whether the copy goes on."""
+    margin = resemblance.shingle_words
+    starts = {name: F.greatest(F.col(name) - margin, F.lit(0)) for name in ("start", "source_start")}
+    return candidates.withColumns(starts | {name: F.col(name) + margin for name in ("end", "source_end")})
+
+
+def _verify(candidates: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    rows = _with_excerpts(corpus.staged(candidates), texts)
+    return corpus.staged(rows.mapInArrow(partial(_verified, resemblance=resemblance), from_arrow_schema(_VERIFIED)))
+
+
+def _passages(verified: DataFrame, resemblance: Resemblance) -> DataFrame:
+    return verified.withColumn("found", F.explode("passages")).selectExpr(
+        *KEY,
+        "start + found.start AS start",
+        f"start + found.end + {resemblance.shingle_words - 1} AS end",
+        "source_doc_id",
+        "source_start + found.source_start AS source_start",
+        f"source_start + found.source_end + {resemblance.shingle_words - 1} AS source_end",
+        "found.similarity",
+    )
+
+
+def _outside(spans: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``spans`` that lie within none of the ``passages``."""
+    within = F.expr("doc_id = outer_doc_id AND start >= outer_start AND end <= outer_end")
+    outer = passages.select("doc_id", "start", "end").toDF("outer_doc_id", "outer_start", "outer_end")
+    return spans.join(outer, within, "left_anti")
+
+
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``excerpt`` and ``source_excerpt``. A document is split once, however many candidates refer to it."""
     place = ["doc_id", "start", "end"]
@@ -178,3 +218,90 @@ def _equal_among_failed(verified: DataFrame, resemblance: Resemblance) -> DataFr
     equal = _in_words(window_joins.overlaps(linked, min_depth=1, max_gap=0, in_step=True), resemblance)
     across = equal.where("doc_id != source_doc_id").withColumn("similarity", F.lit(1.0))
     return across.join(verified.select(*KEY).distinct(), "doc_id")
+
+
+def _searched(windows: DataFrame, known: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Passages, each within one of the linked ``windows``, that add words to the ``known`` ones."""
+    copies = windows.where("is_copy").selectExpr("*", "first AS start", f"last + {resemblance.min_words} AS end")
+    unsettled = corpus.staged(_outside(copies, known).select("signature").distinct())
+    spans = known.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    wanted = corpus.staged(
+        windows.join(broadcast_if_small(unsettled), "signature", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.array("signature", "first", "last")).alias("windows"))
+        .join(spans, "doc_id", "left")
+    )
+    n_windows = wanted.selectExpr("coalesce(sum(size(windows)), 0)").first()[0]
+    excerpts = (
+        texts.join(broadcast_if_small(wanted), "doc_id")
+        .select(*corpus.key_columns(), "text", "windows", "spans")
+        .mapInArrow(partial(_window_excerpts, resemblance=resemblance), from_arrow_schema(_SEARCHED))
+        .withColumn("bucket", F.pmod(F.xxhash64("signature"), F.lit(n_windows // _SEARCH_BUCKET_WINDOWS + 1)))
+    )
+
+    def in_bucket(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_found_in(bucket, resemblance)), _FOUND)
+
+    buckets = corpus.partitioned(excerpts, n_windows * _SEARCHED_WINDOW_BYTES, "bucket").groupBy("bucket")
+    pieces = corpus.staged(buckets.applyInArrow(in_bucket, from_arrow_schema(_FOUND)).distinct())
+    release(unsettled, wanted)
+    return pieces
+
+
+def _window_excerpts(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
+    """Each window's word hashes, and which words are open. If none is, an equal earlier window can stand for it."""
+    first_with: dict[int, int] = {}
+    for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
+        windows = iter(rows["windows"].flatten().flatten().to_numpy().reshape(-1, 3).tolist())
+        cut = []
+        for row, count in zip(rows.drop_columns("windows").to_pylist(), rows["windows"].value_lengths().to_pylist()):
+            words, doc_id = word_hashes(row["text"]).astype(np.uint32), row["doc_id"]
+            is_open = np.ones(len(words), bool)
+            for start, end in row["spans"] or ():
+                is_open[start:end] = False
+            for signature, first, last in islice(windows, count):
+                # A window beyond the end is that of another text with the same id.
+                if (end := last + resemblance.min_words) <= len(words):
+                    own, flags = words[first:end].tobytes(), is_open[first:end].tobytes()
+                    if True not in flags:
+                        key = xxhash.xxh3_128_intdigest(own) ^ signature
+                        if key in first_with and first_with[key] <= doc_id:
+                            continue
+                        first_with[key] = doc_id
+                    cut.append((signature, doc_id, row["text_hash"], first, own, flags))
+        if cut:
+            yield pa.record_batch(list(zip(*cut)), _SEARCHED)
+
+
+def _found_in(bucket: pa.Table, resemblance: Resemblance) -> Iterator[dict]:
+    bucket = bucket.sort_by([(name, "ascending") for name in ("signature", *KEY, "start")])
+    _, starts = np.unique(bucket["signature"].to_numpy(), return_index=True)
+    doc_ids, text_hashes, firsts, words, flags = (
+        bucket[name].to_numpy().tolist() for name in (*KEY, "start", "words", "open")
+    )
+    tokens = run_hashes(np.frombuffer(b"".join(words), np.uint32).astype(np.uint64), resemblance.shingle_words)
+    offsets, overhang = [0, *accumulate(map(len, flags))], resemblance.shingle_words - 1
+    for start, end in pairwise([*starts.tolist(), len(bucket)]):
+        excerpts = [
+            Excerpt(doc_ids[at], tokens[offsets[at] : offsets[at + 1] - overhang], np.frombuffer(flags[at], bool))
+            for at in range(start, end)
+        ]
+        for copy, source, found in search(excerpts, resemblance.width, resemblance.min_similarity):
+            copy, source = start + copy, start + source
+            own = (doc_ids[copy], text_hashes[copy], firsts[copy] + found.start, firsts[copy] + found.end + overhang)
+            other = (doc_ids[source], firsts[source] + found.source_start, firsts[source] + found.source_end + overhang)
+            yield dict(zip(_FOUND.names, (*own, *other, found.similarity)))
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """The overlapping or adjacent ``pieces`` with one source as one candidate."""
+    in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    bounds = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
+    return (
+        pieces.withColumn("is_apart", F.col("start") > reached)
+        .withColumn("stretch", F.count_if("is_apart").over(in_order))
+        .groupBy("doc_id", "source_doc_id", "stretch")
+        .agg(*(extreme(name).alias(name) for name, extreme in bounds.items()))
+        .drop("stretch")
+    )

@@ -19,7 +19,7 @@ from spendlens.session import release
 # The subsequences that start from ``first`` to ``last`` in a document all have the signature.
 WINDOW = np.dtype([("signature", "i8"), ("doc_id", "i8"), ("first", "i4"), ("last", "i4")])
 _PLACE = ["doc_id", "first", "last"]
-_LINK = np.dtype([(side, WINDOW.descr[1:]) for side in ("copy", "source")])
+_LINK = np.dtype([WINDOW.descr[0], *((side, WINDOW.descr[1:]) for side in ("copy", "source"))])
 _PACKED = "bucket long, records binary"
 _WINDOW_ROWS = "signature long, doc_id long, first int, last int"
 
@@ -63,7 +63,7 @@ def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
         has_hub, own_hubs = _hubs_of(windows, shared_hubs.value)
         sources[has_hub] = own_hubs
         pairs = np.empty(len(windows), _LINK)
-        pairs["copy"], pairs["source"] = windows[_PLACE], sources[_PLACE]
+        pairs["signature"], pairs["copy"], pairs["source"] = signatures, windows[_PLACE], sources[_PLACE]
         pairs = pairs.compress(pairs["copy"] != pairs["source"])
         return pa.table(_packed(pairs, pairs["copy"]["doc_id"], buckets))
 
@@ -105,6 +105,19 @@ def overlaps(linked: DataFrame, min_depth: int, max_gap: int, in_step: bool = Fa
     return linked.groupBy("bucket").applyInArrow(sweep, schema)
 
 
+def ends(linked: DataFrame) -> DataFrame:
+    """The windows at both ends of ``links`` as rows, with ``is_copy``. A source may come several times."""
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in (_unpacked(batch, _LINK) for batch in batches):
+            one_each = pairs.take(np.unique(pairs["signature"], return_index=True)[1])
+            for side, some in (("copy", pairs), ("source", one_each)):
+                columns = {"signature": some["signature"]} | {name: some[side][name] for name in _PLACE}
+                yield pa.record_batch(columns | {"is_copy": np.full(len(some), side == "copy")})
+
+    return linked.mapInArrow(as_rows, f"{_WINDOW_ROWS}, is_copy boolean")
+
+
 def _sampled_load(rows: DataFrame, windows_of: WindowSource) -> tuple[np.ndarray, int]:
     """From a sample of the documents: the hot signatures and the number of windows. Both only spread the load."""
 

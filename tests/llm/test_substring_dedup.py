@@ -7,6 +7,7 @@ import pytest
 
 from spendlens.llm.alignment import align
 from spendlens.llm.compact_windows import compact_windows, shingle_hashes
+from spendlens.llm.source_search import Excerpt, search
 from spendlens.llm.substring_dedup import cut_passages, repeated_passages
 from spendlens.session import written
 from tests.factories import values
@@ -109,6 +110,41 @@ def test_edited_copies_are_traced_to_their_original_however_many_there_are(copie
     assert len(set(values(found.where("source_doc_id = 0"), "doc_id"))) == copies
 
 
+def test_near_copies_behind_earlier_variants_are_found_as_by_brute_force():
+    # Made up for the test: four variants with two words changed, the passage, and a copy with one word changed.
+    texts = []
+    for family in range(40):
+        passage = words(50, ("family", family))
+        texts += [*(edited(passage, 8 + n, 40 - n) for n in range(0, 12, 3)), passage, edited(passage, 24)]
+    sets = [shingles(text) for text in texts]
+    expected = {
+        (doc_id, source)
+        for doc_id, own in enumerate(sets)
+        for source, other in enumerate(sets[:doc_id])
+        if len(own & other) >= 0.8 * len(own | other)
+    }
+    found = repeated_passages(documents(enumerate(map(" ".join, texts))))
+    assert len(expected) == 40 and values(found, "doc_id", "source_doc_id") == sorted(expected)
+
+
+def test_the_search_covers_what_aligning_every_pair_covers():
+    random = np.random.default_rng(0)
+    excerpts = []
+    for number in range(120):
+        tokens = np.arange(random.integers(0, 20), random.integers(66, 92), dtype=np.uint64)
+        for at in random.integers(0, len(tokens), random.integers(1, 5)):
+            tokens[at : at + 5] += np.uint64(100 * random.integers(1, 4))
+        excerpts.append(Excerpt(number // 2, tokens, random.random(len(tokens) + 4) < 0.5))
+
+    def open_words(found):
+        return {(n, at) for n, _, one in found for at in range(one.start, one.end + 4) if excerpts[n].is_open[at]}
+
+    pairs = [(n, m) for n in range(120) for m in range(120) if excerpts[m].doc_id < excerpts[n].doc_id]
+    aligned = [(n, m, one) for n, m in pairs for one in align(excerpts[n].tokens, excerpts[m].tokens, 46, 0.8)[0]]
+    found = list(search(excerpts, 46, 0.8))
+    assert found and set(found) <= set(aligned) and open_words(found) == open_words(aligned)
+
+
 def test_every_exact_repeat_is_covered_and_every_passage_is_similar_enough(passages):
     lowered = {doc_id: [token.lower() for token in tokens] for doc_id, tokens in TEXTS.items()}
     found = set()
