@@ -60,13 +60,13 @@ class ArticleFinder:
 
     def best_container(self, usual_slot: int | None = None) -> Element | None:
         """The one with most unique text. Lying in an article, after the headline or in the usual slot counts extra."""
+        return max(self._credits, key=lambda element: self._merit(element, usual_slot), default=None)
 
-        def merit(element: Element) -> float:
-            follows_headline = self._headline is not None and element.first - 2 <= self._headline < element.end - 1
-            signs = follows_headline + (self._layout.article[element] is not None) + (element.slot == usual_slot)
-            return self._credits[element] * _SIGNPOST_WEIGHT**signs
-
-        return max(self._credits, key=merit, default=None)
+    def deciding_slots(self) -> set[int]:
+        """The slots that, as the usual one, may make another container the best."""
+        best = self.best_container()
+        rivals = (element for element in self._credits if element.slot != best.slot)
+        return {element.slot for element in rivals if self._merit(element, element.slot) >= self._merit(best, None)}
 
     def text(self, usual_slot: int | None) -> str:
         """The article's blocks, a line each."""
@@ -81,6 +81,11 @@ class ArticleFinder:
         kept = (number for number in run if self._reach[number] <= tolerated * self._is_prose(number, body))
         return "\n".join(self._blocks[number].text for number in kept)
 
+    def _merit(self, element: Element, usual_slot: int | None) -> float:
+        follows_headline = self._headline is not None and element.first - 2 <= self._headline < element.end - 1
+        signs = follows_headline + (self._layout.article[element] is not None) + (element.slot == usual_slot)
+        return self._credits[element] * _SIGNPOST_WEIGHT**signs
+
     def _find_headline(self, title: str) -> int | None:
         """A block that makes up much of the window title, or a first-level heading; the least repeated and longest."""
 

@@ -1,11 +1,15 @@
 """A page as a list of text blocks, each with the element that holds it. Any input parses, in linear time."""
 
+import json
 import re
+import zlib
 from collections import Counter
 from contextlib import suppress
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+import xxhash
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are a paragraph of their parent's text, and elements that merely group such paragraphs.
 PARAGRAPHS = HEADINGS | frozenset("caption dd dt figcaption li p pre".split())
@@ -68,6 +72,25 @@ def parse(html: str) -> Page:
     return parser.page
 
 
+def to_bytes(page: Page) -> bytes:
+    """A compact form that is much quicker to read than the HTML. It is flat, however deep the page is nested."""
+    numbers = {element: number for number, element in enumerate(page.elements)}
+    elements = [
+        (one.tag, list(one.names), numbers.get(one.parent), one.slot, one.first, one.hidden, one.end, one.own_blocks)
+        for one in page.elements
+    ]
+    blocks = [(numbers[block.element], block.text, block.link_share) for block in page.blocks]
+    return zlib.compress(json.dumps([elements, blocks, page.title], ensure_ascii=False).encode(), 1)
+
+
+def from_bytes(data: bytes) -> Page:
+    flat, blocks, title = json.loads(zlib.decompress(data))
+    elements: list[Element] = []
+    for tag, names, parent, *rest in flat:
+        elements.append(Element(tag, frozenset(names), None if parent is None else elements[parent], *rest))
+    return Page(elements, [Block(elements[number], text, share) for number, text, share in blocks], title)
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -140,7 +163,8 @@ class _BlockParser(HTMLParser):
         described = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         names = frozenset(word.lower() for word in _NAME_WORDS.findall(described))
         self._siblings[parent, tag, names] += tag not in PARAGRAPHS
-        slot = hash((parent.slot, tag, names, self._siblings[parent, tag, names]))
+        place = f"{parent.slot} {tag} {sorted(names)} {self._siblings[parent, tag, names]}"
+        slot = xxhash.xxh3_64_intdigest(place.encode()) >> 1
         self._open.append(Element(tag, names, parent, slot, len(self.page.blocks), hidden or parent.hidden))
         self._open_tags[tag] += 1
         self.page.elements.append(self._open[-1])

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from spendlens.llm.html_blocks import parse
-from spendlens.llm.html_extraction import Repetition, _sharded, main_texts
+from spendlens.llm.html_extraction import Repetition, _dealt, main_texts
 from spendlens.llm.suffix_array import streams_sharing, suffix_array
 from tests.factories import values
 from tests.llm.corpora import in_order, prose, table, with_clashes
@@ -34,7 +34,7 @@ LAYOUTS = {
 }
 
 
-def site(layout: str, size: int = 16) -> list[tuple[str, str]]:
+def site(layout: str, size: int = 16, adverts: int = 3) -> list[tuple[str, str]]:
     """Each page's HTML and article. The boilerplate is far longer than any article."""
     random, made = Random(layout), []
     for number in range(size):
@@ -45,7 +45,7 @@ def site(layout: str, size: int = 16) -> list[tuple[str, str]]:
             upper="".join(marked[:2]),
             lower="".join(marked[2:]),
             menu="".join(f'<a href="/{n}">{prose(2, (number, n))}</a> ' for n in range(5)),
-            advert=prose(20, ("advert", number % 3)),
+            advert=prose(20, ("advert", number % adverts)),
             blurb=prose(400, "blurb"),
             notice=prose(15, "notice"),
             comments="".join(f"<div><b>reader</b><p>{prose(30, (n, title))}</p></div>" for n in range(number % 4)),
@@ -83,10 +83,30 @@ def test_the_article_and_nothing_else_is_kept_in_every_shard(layout):
     assert extracted(htmls, Repetition(shard_bytes=200_000)) == list(articles)
 
 
+@pytest.mark.parametrize("shard_bytes", [Repetition.shard_bytes, 15_000])
+def test_rare_boilerplate_is_removed_whatever_the_size_of_the_shards(shard_bytes):
+    htmls, articles = zip(*site("unnamed", 60, adverts=30))
+    assert extracted(htmls, Repetition(shard_bytes=shard_bytes)) == list(articles)
+
+
+def test_equal_pages_reprints_and_the_usual_slot_are_judged_on_the_whole_host():
+    def columns(number, left, right):
+        return f'<div class="l"><p>{prose(left, (number, "l"))}</div><div class="r"><p>{prose(right, number)}</div>'
+
+    hosts = [[html for html, _ in site(layout, 12, adverts=6)] for layout in LAYOUTS]
+    hosts.append([site("unnamed", 1)[0][0]] * 12 + [None, "", "<p>short"])
+    hosts.append([f"{site('boxes', 1)[0][0]}<!-- {number} -->" for number in range(12)])
+    placed = [(f"http://host{at}.example/", html) for at, htmls in enumerate(hosts) for html in htmls]
+    placed += [(None, columns(number, 40, 20 if number < 5 else 60)) for number in range(6)]
+    rows = pages([(number, *row) for number, row in enumerate(placed)])
+    whole, dealt = (values(main_texts(rows, Repetition(shard_bytes=size)), "page_id", "text") for size in (2**30, 1500))
+    assert dealt == whole and dealt[-1][1] == prose(40, (5, "l"))
+
+
 def test_pages_without_id_or_url_are_spread_over_shards():
     htmls, nothing = [html for html, _ in site("named", 60)], [None] * 60
     pages = table(page_id=(pa.int64(), nothing), url=(pa.string(), nothing), html=(pa.string(), htmls))
-    sizes = values(_sharded(pages, sum(map(len, htmls)) // 6).groupBy("host", "shard").count(), "count")
+    sizes = values(_dealt(pages, sum(map(len, htmls)) // 6)[0].groupBy("host", "shard").count(), "count")
     assert sum(sizes) == 60 and max(sizes) <= 20
 
 
@@ -98,7 +118,7 @@ def test_a_row_that_is_repeated_very_often_enters_its_shard_once_and_comes_back_
         url=(pa.string(), [None] * len(numbers)),
         html=(pa.string(), [htmls[number] for number in numbers]),
     )
-    assert values(_sharded(pages, Repetition.shard_bytes), "copies") == [*[1] * (len(htmls) - 1), 501]
+    assert values(_dealt(pages, Repetition.shard_bytes)[0], "copies") == [*[1] * (len(htmls) - 1), 501]
     assert values(main_texts(pages), "page_id", "text") == [(number, articles[number]) for number in sorted(numbers)]
 
 
