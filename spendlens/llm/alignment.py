@@ -42,6 +42,12 @@ def align(
     return passages, settled & (first >= 0) & (span >= width) & (shared >= min_similarity * (width + span - shared))
 
 
+def equal_runs(tokens: np.ndarray, source: np.ndarray, width: int) -> list[Passage]:
+    """Each subsequence of ``width`` tokens that the source has too, whatever surrounds it."""
+    copies = _first_places(run_hashes(tokens, width), run_hashes(source, width)).tolist()
+    return [Passage(start, start + width, at, at + width, 1.0) for start, at in enumerate(copies) if at >= 0]
+
+
 def _passages(
     tokens: np.ndarray, source: np.ndarray, places: np.ndarray, dense: np.ndarray, width: int, min_similarity: float
 ) -> Iterator[Passage]:

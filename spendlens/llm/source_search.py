@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from spendlens.llm.alignment import Passage, align
+from spendlens.llm.alignment import Passage, align, equal_runs
 from spendlens.llm.batches import covered
 
 _MANY_HOLDERS = 64
@@ -52,7 +52,8 @@ def search(excerpts: Sequence[Excerpt], width: int, min_similarity: float) -> It
         while untried := untried & reduce(or_, (sources[at] for at in np.flatnonzero(is_open)), 0):
             source = distinct[(untried & -untried).bit_length() - 1]
             untried &= untried - 1
-            for passage in align(tokens, excerpts[source].tokens, width, min_similarity)[0]:
+            other = excerpts[source].tokens
+            for passage in align(tokens, other, width, min_similarity)[0] + equal_runs(tokens, other, width):
                 if is_open[passage.start : passage.end + overhang].any():
                     is_open[passage.start : passage.end + overhang] = False
                     yield source, passage

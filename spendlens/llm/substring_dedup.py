@@ -6,7 +6,7 @@
 4. Only those excerpts are fetched and aligned. What is reported has been verified on the shingles themselves.
 5. A subsequence that fails against its source may still equal another that failed. Those are grouped by their hash.
 6. The first window with a min-hash need not be the one that was copied. So a linked window that still has words outside
-   all passages is held against every distinct earlier window with its min-hash.
+   all passages is held against every distinct earlier window with its min-hash. No exact repeat escapes that.
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A null, empty or short text has no passage.
 Texts are read whole. A source always has a smaller id than its copy, and repeats inside one document are not reported.

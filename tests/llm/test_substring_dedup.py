@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from spendlens.llm.alignment import align
-from spendlens.llm.compact_windows import compact_windows, shingle_hashes
+from spendlens.llm.compact_windows import compact_windows, permuted, shingle_hashes
 from spendlens.llm.source_search import Excerpt, search
 from spendlens.llm.substring_dedup import cut_passages, repeated_passages
 from spendlens.session import written
@@ -145,6 +145,22 @@ def test_the_search_covers_what_aligning_every_pair_covers():
     assert found and set(found) <= set(aligned) and open_words(found) == open_words(aligned)
 
 
+def test_an_exact_repeat_is_found_when_each_of_its_min_hashes_is_first_in_another_document():
+    def least_shingle(text, number):
+        at = permuted(shingle_hashes(" ".join(text), 5), number).argmin()
+        return text[at : at + 5]
+
+    passage = words(50, "verbatim")
+    phrases = [least_shingle(passage, number) for number in range(5)]
+    assert len(set(map(tuple, phrases))) == 5
+    earlier = [
+        next(text for n in range(999) if least_shingle(text := phrase + words(45, (number, n)), number) == phrase)
+        for number, phrase in enumerate(phrases)
+    ]
+    found = repeated_passages(documents(enumerate(map(" ".join, [*earlier, passage, passage]))))
+    assert values(found, *PLACE) == [(6, 0, 50, 5, 0, 50)]
+
+
 def test_every_exact_repeat_is_covered_and_every_passage_is_similar_enough(passages):
     lowered = {doc_id: [token.lower() for token in tokens] for doc_id, tokens in TEXTS.items()}
     found = set()
