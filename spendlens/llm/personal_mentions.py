@@ -24,7 +24,6 @@ CHAIN, REPEATED, SIMILAR = range(3)
 _FEATURES = 2**14
 _MIN_SKIP_CHARS = 5
 _LOCAL_NUMBER_DIGITS = 7
-_MAX_NAME_WORDS = 3
 _TOKEN = re.compile(r"\+?\w(?:[\w.%+@-]*\w)?")
 _MARKED = re.compile(r"[0-9@]")
 _NUMBER = re.compile(r"[0-9.+-]+")
@@ -74,7 +73,8 @@ class Mentions:
         self.matches = list(matches(text))
         self._matched, self._unchecked = (self._covered_by(valid) for valid in (True, False))
         named = [at for at in range(1, len(self._words)) if self._words[at - 1] in _NAME_CUES and self._continues(at)]
-        names = {self._words[at].casefold() for first in named for at in self._name_from(first)}
+        self._introduced = self._runs_from(named)
+        names = {self._words[at].casefold() for at in self._introduced}
         self.nodes = [
             at
             for at, word in enumerate(self._words)
@@ -86,14 +86,15 @@ class Mentions:
     def graph(self, for_training: bool = False) -> Graph:
         """Patterns and cues fix the labels that they are certain of.
 
-        For training the other tokens count as outside, except those that nearly match or are linked to an entity.
+        For training the other tokens count as outside, except those that nearly match, are linked to an entity or may
+        continue a name.
         """
         edges = np.array(list(self._edges()), np.int64).reshape(-1, 3)
         possible = np.array([_mask(OUTSIDE, *_ENTITIES[_family(self._words[at])]) for at in self.nodes])
         given = np.array([_mask(self._certain.get(at, OUTSIDE)) for at in self.nodes])
         is_known = ~given[:, 0]
         if for_training:
-            doubtful = np.array([at in self._unchecked for at in self.nodes])
+            doubtful = np.array([at in self._unchecked or at in self._introduced for at in self.nodes])
             doubtful[edges[is_known[edges[:, :2]].any(axis=1), :2]] = True
             is_known |= ~doubtful
         features = np.array([[_feature_id(feature) for feature in self._features(at)] for at in self.nodes])
@@ -124,11 +125,15 @@ class Mentions:
     def _continues(self, at: int) -> bool:
         return self._words[at][0].isupper() and self._gap(at) in (" ", ". ")
 
-    def _name_from(self, first: int) -> Iterator[int]:
-        for at in range(first, min(first + _MAX_NAME_WORDS, len(self._words))):
-            if at > first and not (self._continues(at) and self._is_adjacent(at)):
-                return
-            yield at
+    def _runs_from(self, firsts: list[int]) -> set[int]:
+        """The whole runs of adjacent capitalised words that begin at ``firsts``. No word is visited twice."""
+        found = set(firsts)
+        for first in firsts:
+            for at in range(first + 1, len(self._words)):
+                if at in found or not (self._continues(at) and self._is_adjacent(at)):
+                    break
+                found.add(at)
+        return found
 
     def _is_assigned_secret(self, at: int) -> bool:
         is_assigned = "=" in self._gap(at) or ":" in self._gap(at)

@@ -12,7 +12,7 @@ import pytest
 
 from spendlens.llm import skip_chain
 from spendlens.llm.personal_data import find_spans, redacted, train
-from spendlens.llm.personal_mentions import CHAIN, prior_weights
+from spendlens.llm.personal_mentions import CHAIN, Mentions, prior_weights
 from spendlens.llm.personal_patterns import matches
 from tests.factories import values
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -84,6 +84,13 @@ def test_skip_edges_carry_a_label_to_distant_mentions():
     assert masked([text], weights) == [f"{opening} {later}"]
 
 
+def test_every_word_of_a_long_name_is_a_node_there_and_in_later_mentions():
+    # The names are made up for the test.
+    assert masked(["Dr Ana Maria Garcia Lopez wrote."], prior_weights()) == ["Dr [name] wrote."]
+    assert Mentions("Dr Ana Maria Garcia Lopez Vega wrote. Ask Vega.").nodes == [1, 2, 3, 4, 5, 8]
+    assert len(Mentions("Dr " * 50_000).nodes) == 50_000
+
+
 def test_training_learns_from_the_patterns_what_held_out_texts_need():
     random = Random(0)
 
