@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import (
+    collocations,
     decontamination,
     html_extraction,
     language_id,
@@ -17,12 +18,14 @@ from spendlens.llm import (
     packing,
     personal_data,
     personal_patterns,
+    sharding,
     simhash,
     substring_dedup,
     url_filter,
 )
 from spendlens.llm.corpus import read_table
 from spendlens.llm.url_filter import ALLOW, BLOCK, ListedRule
+from spendlens.session import scratch_path
 
 LISTED_RULES = (
     ListedRule("net", "/", BLOCK),
@@ -122,5 +125,33 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` all words of the language.
+    """
+    found = collocations.find_collocations(read_table(spark, data_dir, "documents"))
+    return collocations.strongest(found, per_language=2000).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n", "score"
+    )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents, in random order, as 16 shards of equally many rows, and list what the files hold.
+
+    No row keeps its shard when their number changes, so ``grown_shard``, its shard among one more, is null.
+    """
+    stored = sharding.write_shards(read_table(spark, data_dir, "documents"), scratch_path(spark, "shards"))
+    return stored.selectExpr(
+        "record.doc_id",
+        "octet_length(nvl(record.text, '')) + 1L AS size",
+        "crc32(nvl(record.text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
 def _sha256(text: Column | str) -> Column:
     return F.sha2(text, 256)

@@ -52,3 +52,33 @@ COMMON_LINE_REMOVAL = rf"""
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
            sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), '')) AS kept_sha256
     FROM judged GROUP BY doc_id"""
+
+TOP_COLLOCATIONS = rf"""
+    WITH pieces AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (SELECT coalesce(lang, 'und') AS lang,
+                     unnest(string_split_regex({_lowered("text")}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)),
+    sizes AS (SELECT lang, sum(len(words)) AS n FROM pieces GROUP BY lang),
+    counts AS (
+        SELECT lang, phrase, size, count(*) AS f, string_split(phrase, ' ') AS words
+        FROM (SELECT lang, size,
+                     unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+                         AS phrase
+              FROM pieces, range(1, 5) AS lengths (size))
+        GROUP BY lang, phrase, size HAVING f >= 30),
+    nested AS (
+        SELECT lang, array_to_string(words[first : last], ' ') AS phrase, max(f) AS longer
+        FROM counts, range(1, 4) AS firsts (first), range(2, 5) AS lasts (last)
+        WHERE first < last AND last <= size AND last - first + 1 < size GROUP BY ALL),
+    cuts AS (SELECT *, unnest(range(1, size)) AS k FROM counts),
+    scored AS (
+        SELECT c.lang, c.phrase, c.f AS a, head.f AS l, rest.f AS r,
+               CAST(2000000 * CAST(c.f AS HUGEINT) // (head.f + rest.f) AS BIGINT) AS score
+        FROM cuts c
+        JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
+        JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1 :]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, CAST(n AS BIGINT) AS n, score
+    FROM scored JOIN sizes USING (lang) LEFT JOIN nested USING (lang, phrase)
+    WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000"""
