@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,14 +50,28 @@ class OwnFolder(Folder):
         self.create()
 
     def hand_over(self, name: str, target: Folder) -> None:
-        """Move the data files below ``name`` into ``target``, keeping their partition folders."""
+        """Move the data files below ``name`` into ``target``, keeping their partition folders.
+
+        If one cannot be moved, those before it are taken back, so that the target gets all of them or none.
+        """
+        with ExitStack() as undo:
+            for own, place in self._moves(self / name, target):
+                self._move(own, place)
+                undo.callback(self._move, place, own)
+            undo.pop_all()
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+
+    def _moves(self, source: Folder, target: Folder) -> Iterator[tuple[Folder, Folder]]:
         target.create()
-        for entry in self._files.listStatus((self / name)._hadoop_path):
+        for entry in self._files.listStatus(source._hadoop_path):
             child = entry.getPath().getName()
             if entry.isDirectory():
-                self.hand_over(f"{name}/{child}", target / child)
-            elif not child.startswith("_") and not self._files.rename(entry.getPath(), (target / child)._hadoop_path):
-                raise OSError(f"{child} could not be moved to {target.path}.")
+                yield from self._moves(source / child, target / child)
+            elif not child.startswith("_"):
+                yield source / child, target / child
 
-    def remove(self) -> None:
-        self._files.delete(self._hadoop_path, True)
+    def _move(self, file: Folder, place: Folder) -> None:
+        if not self._files.rename(file._hadoop_path, place._hadoop_path):
+            raise OSError(f"{file.path} could not be moved to {place.path}.")

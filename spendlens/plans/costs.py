@@ -18,7 +18,7 @@ from spendlens.sources.table import FileLayout
 
 # Full-sized files that each hold one range of projects, so the published days need no later compaction.
 _BY_PROJECT_RANGES = FileLayout(lambda rows: rows.repartitionByRange("usage_date", "project_id", "region"))
-_COMPARISON = f"{schemas.COST_CHANGES.schema}, environment STRING, team STRING"
+COMPARISON = f"{schemas.COST_CHANGES.schema}, environment STRING, team STRING"
 
 
 def run_extraction(
@@ -80,7 +80,7 @@ def refresh_costs_with_changes(
     store = partial(_store_comparison, warehouse)
     usage, charges = _validate_feeds(feeds, warehouse, as_of, vendor, days)
     with logged_stage(warehouse, "cost_change_feed") as stage:
-        publish_interrupted(area, _COMPARISON, store)
+        publish_interrupted(area, COMPARISON, store)
         stored = warehouse.table(schemas.PROJECT_COSTS).read(since=days_before(as_of, days))
         comparison = compare_costs(stored, allocate_costs(usage, charges))
         stage.rows = publish_staged(area, comparison.withColumn("changed_at", instant(as_utc(now))), store)
@@ -108,7 +108,8 @@ def run_savings_advice(
     with logged_stage(warehouse, "savings_advice") as stage:
         advice = checkpointed(savings.recommendations(billing, costs, as_of, now, rules))
         table = warehouse.table(schemas.RECOMMENDATIONS)
-        stage.rows = table.append(savings.not_yet_given(advice, table.read(), as_of, rules))
+        new = savings.not_yet_given(advice, table.read(table.stored_among({now.date(), *table.days()})), as_of, rules)
+        stage.rows = table.append(new)
     return advice
 
 
@@ -135,7 +136,7 @@ def _store_comparison(warehouse: Warehouse, comparison: DataFrame) -> int:
     feed, costs = warehouse.table(schemas.COST_CHANGES), warehouse.table(schemas.PROJECT_COSTS)
     recorded = feed.append_new(comparison.where("change_type IS NOT NULL"), list(feed.spec.columns))
     fresh = new_state(comparison).selectExpr("*", "changed_at AS created_at", "changed_at AS updated_at")
-    costs.replace(fresh, costs.days_of(comparison))
+    costs.publish(fresh, costs.days_of(comparison))
     return recorded
 
 
@@ -143,7 +144,7 @@ def _replace_from(
     warehouse: Warehouse, spec: TableSpec, rows: DataFrame, first_day: date, layout: FileLayout | None = None
 ) -> int:
     table = warehouse.table(spec)
-    return table.replace(rows, table.days(since=first_day), layout)
+    return table.publish(rows, table.days(since=first_day), layout)
 
 
 def _stamped(costs: DataFrame, now: datetime) -> DataFrame:

@@ -21,6 +21,7 @@ from spendlens.sources.schemas import (
     AUDIT_LOGS,
     FORECASTS,
     PROJECT_COSTS,
+    PROTECTED_TABLES,
     RECOMMENDATIONS,
     RUN_LOGS,
     USER_PERMISSIONS,
@@ -72,7 +73,6 @@ CHARTS = {
     "health": ("dashboard_run_health", "pipeline_name", "string(NULL)", "success_rate_pct"),
 }
 CHART_VIEWS = tuple(view for view, *_ in CHARTS.values())
-PROTECTED_TABLES = (PROJECT_COSTS, ANOMALIES, FORECASTS, RECOMMENDATIONS)
 
 
 def publish_views(tables: TableSource, as_of: date, names: Iterable[str] = tuple(VIEWS)) -> None:

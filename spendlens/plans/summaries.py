@@ -20,8 +20,8 @@ from spendlens.sources.schemas import (
 
 def rebuild_summaries(costs: DataFrame, warehouse: Warehouse, as_of: date, weekly_days: int = 90) -> None:
     """Compute both summaries from scratch. The weekly one reaches ``weekly_days`` back."""
-    warehouse.table(DAILY_SUMMARY).replace(daily_summary(costs))
-    warehouse.table(WEEKLY_SUMMARY).replace(weekly_summary(costs, as_of, weekly_days))
+    warehouse.table(DAILY_SUMMARY).publish(daily_summary(costs))
+    warehouse.table(WEEKLY_SUMMARY).publish(weekly_summary(costs, as_of, weekly_days))
     _note_start(warehouse, days_before(as_of, weekly_days))
 
 
@@ -51,13 +51,13 @@ def refresh_summaries(
     edge = {first_day + timedelta(days=offset) for offset in range(regained + 1)} if has_moved else set()
     if weeks := [week_of(day) for day in days | edge]:
         in_those_weeks = costs.where(is_one_of("usage_date", {day for week in weeks for day in week}))
-        weekly.replace(weekly_summary(in_those_weeks, as_of, weekly_days), {week[0] for week in weeks})
+        weekly.publish(weekly_summary(in_those_weeks, as_of, weekly_days), {week[0] for week in weeks})
     weekly.expire(before=week_of(first_day)[0])
     if has_moved:
         _note_start(warehouse, first_day)
     # The daily summary comes last, because its days tell a restarted run what is still to do.
     daily = daily_summary(costs.where(is_one_of("usage_date", days)))
-    return warehouse.table(DAILY_SUMMARY).replace(daily, days) if days else 0
+    return warehouse.table(DAILY_SUMMARY).publish(daily, days) if days else 0
 
 
 def refresh_stored_summaries(warehouse: Warehouse, as_of: date, changed_since: datetime) -> int:

@@ -28,7 +28,10 @@ _lock = threading.Lock()
 _overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 _step_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
+# By default a session remembers the files of each partition that it has read, and so misses what others add.
+CURRENT_FILES_SETTINGS = {"spark.sql.hive.filesourcePartitionFileCacheSize": "0"}
 DEFAULT_SETTINGS = {
+    **CURRENT_FILES_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -83,6 +86,28 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                     spark.conf.set(name, original)
 
 
+def list_files_afresh(spark: SparkSession) -> None:
+    """Make this session, and all that the program opens later, see a partition's current files in every query."""
+    for name, value in CURRENT_FILES_SETTINGS.items():
+        spark.conf.set(name, value)
+        spark.sparkContext._conf.set(name, value)
+
+
+@contextmanager
+def acting_as(spark: SparkSession, user: str) -> Iterator[None]:
+    """Make ``user`` the ``current_user()`` of the queries that this thread runs in the block.
+
+    It is for a host that has authenticated the user, and does what Spark's own SQL servers do for a connection.
+    """
+    current = getattr(spark._jvm, "org.apache.spark.sql.catalyst.CurrentUserContext").CURRENT_USER()
+    previous = current.get()
+    current.set(user)
+    try:
+        yield
+    finally:
+        current.set(previous)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Do independent pieces of Spark work at once, so that small ones do not leave the cluster idle in turn."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

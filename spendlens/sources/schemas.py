@@ -1,5 +1,6 @@
 """The tables of the product: the raw feeds, the state that jobs maintain, and what only jobs write."""
 
+from dataclasses import replace
 from functools import partial
 
 from spendlens.functions.dates import utc_day
@@ -276,6 +277,36 @@ COST_CHANGES = TableSpec(
     order_by=("project_id",),
 )
 
+COST_BACKFILLS = TableSpec(
+    "project_cost_backfills",
+    {
+        "project_id": "STRING",
+        "usage_date": "DATE",
+        "old_total_cost": MONEY,
+        "new_total_cost": MONEY,
+        "late_records": "BIGINT",
+        "late_cost": UNROUNDED_MONEY,
+        "booked_at": "TIMESTAMP",
+    },
+    day_column="usage_date",
+    order_by=("project_id",),
+)
+
+COST_ARCHIVE = TableSpec(
+    "project_cost_archive",
+    {
+        "project_id": "STRING",
+        "cost_month": "DATE",
+        "team": "STRING",
+        "environment": "STRING",
+        "archived_rows": "BIGINT",
+        **{f"archived_{cost}": MONEY for cost in COSTS},
+        "last_usage_date": "DATE",
+    },
+    day_column="cost_month",
+    order_by=("project_id",),
+)
+
 STATUS_CHANGE_OUTCOMES = TableSpec(
     "status_change_outcomes",
     {**STATUS_CHANGES.columns, "outcome": "STRING"},
@@ -401,6 +432,26 @@ APPLIED_REQUESTS = TableSpec(
     day_of=ACCESS_REQUESTS.day_of,
 )
 
+PERMISSION_HISTORY = TableSpec(
+    "permission_history",
+    {
+        "user_id": "STRING",
+        "project_id": "STRING",
+        "version": "INT",
+        "permission_level": "STRING",
+        "is_active": "BOOLEAN",
+        "valid_from": "TIMESTAMP",
+        "valid_to": "TIMESTAMP",
+        "request_id": "BIGINT",
+        "changed_by": "STRING",
+    },
+    day_column="closing_day",
+    day_of=partial(utc_day, "valid_to"),
+    order_by=("user_id",),
+)
+
+HISTORY_REQUESTS = replace(REQUEST_OUTCOMES, name="permission_history_requests")
+
 USAGE_EXTRACT = TableSpec(
     "usage_extract",
     {
@@ -426,6 +477,9 @@ _CHARGE_SUMS = {
 INFRA_EXTRACT = TableSpec("infra_extract", _CHARGE_SUMS)
 VALID_INFRA = TableSpec("valid_infra", _CHARGE_SUMS)
 
+# The tables to which the row-level access rule applies.
+PROTECTED_TABLES = (PROJECT_COSTS, ANOMALIES, FORECASTS, RECOMMENDATIONS)
+
 SNAPSHOT_TABLES = (
     BILLING_USAGE,
     INFRA_CHARGES,

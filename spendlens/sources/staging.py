@@ -6,9 +6,11 @@ the two would lose rows for good, so they are first written here and kept until
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendlens.folder import Folder, OwnFolder
 
@@ -17,35 +19,54 @@ _COMPLETE = "complete-with-"
 _SETTLED = "settled"
 
 
-def publish_staged(area: Folder, rows: DataFrame, publish: Callable[[DataFrame], int]) -> int:
-    """Write ``rows`` to a new folder in ``area``, publish them from there, and remove that folder."""
+@contextmanager
+def safety_copy(area: Folder, write: Callable[[Folder], int]) -> Iterator[Folder]:
+    """A new folder in ``area``, filled by ``write``, which returns its number of rows. It outlasts a failing block."""
     stage = OwnFolder(area / uuid.uuid4().hex)
-    staged = Observation()
-    rows.observe(staged, F.count("*").alias("size")).write.parquet((stage / _ROWS).path)
-    (stage / f"{_COMPLETE}{staged.get['size']}").create()
-    published = publish(area.spark.read.schema(rows.schema).parquet((stage / _ROWS).path))
+    (stage / f"{_COMPLETE}{write(stage / _ROWS)}").create()
+    yield stage / _ROWS
     stage.remove()
-    return published
 
 
-def publish_interrupted(area: Folder, schema: str, publish: Callable[[DataFrame], int]) -> None:
+def unsettled_copies(area: Folder, schema: str) -> list[Folder]:
+    """The whole copies whose overwrite has not finished. They, not the table, hold the truth about their days."""
+    return [stage / _ROWS for stage, is_whole in _unsettled(area, schema) if is_whole]
+
+
+def settle_copies(area: Folder, schema: str, publish: Callable[[Folder], object]) -> None:
     """Publish any whole copy that a stopped job left behind, and mark it as settled."""
-    for stage, rows in _unsettled(area, schema):
-        if rows is not None:
-            publish(rows)
+    for stage, is_whole in _unsettled(area, schema):
+        if is_whole:
+            publish(stage / _ROWS)
         (stage / _SETTLED).create()
 
 
-def unpublished_copies(area: Folder, schema: str) -> list[DataFrame]:
-    """The whole copies whose overwrite has not finished. They, not the table, hold the truth about their days."""
-    return [rows for _, rows in _unsettled(area, schema) if rows is not None]
+def read_copy(copy: Folder, schema: str | StructType) -> DataFrame:
+    return copy.spark.read.schema(schema).parquet(copy.path)
+
+
+def publish_staged(area: Folder, rows: DataFrame, publish: Callable[[DataFrame], int]) -> int:
+    """Make a safety copy of ``rows`` and publish them from there, so that a job can change several tables as one."""
+
+    def write(copy: Folder) -> int:
+        staged = Observation()
+        rows.observe(staged, F.count("*").alias("size")).write.parquet(copy.path)
+        return staged.get["size"]
+
+    with safety_copy(area, write) as copy:
+        return publish(read_copy(copy, rows.schema))
+
+
+def publish_interrupted(area: Folder, schema: str, publish: Callable[[DataFrame], object]) -> None:
+    """Complete a ``publish_staged`` that was stopped."""
+    settle_copies(area, schema, lambda copy: publish(read_copy(copy, schema)))
 
 
-def _unsettled(area: Folder, schema: str) -> Iterator[tuple[Folder, DataFrame | None]]:
-    """Each such folder with its rows. A copy that lacks some was being written or removed, so the table is intact."""
+def _unsettled(area: Folder, schema: str) -> Iterator[tuple[Folder, bool]]:
+    """Each such folder, and whether it is whole. If not, it was being written or removed, and the table is intact."""
     for name in area.names():
         stage = area / name
         marks = stage.names()
         if _SETTLED not in marks and _ROWS in marks:
-            rows = area.spark.read.schema(schema).parquet((stage / _ROWS).path)
-            yield stage, rows if f"{_COMPLETE}{rows.count()}" in marks else None
+            is_marked = any(mark.startswith(_COMPLETE) for mark in marks)
+            yield stage, is_marked and f"{_COMPLETE}{read_copy(stage / _ROWS, schema).count()}" in marks

@@ -1,11 +1,16 @@
-"""Changes to a stored table. Each one but a plain ``append`` is safe to repeat after a stop."""
+"""Changes to a stored table. All are safe to repeat after a stop, and SQL readers never silently miss stored rows.
+
+* An append puts a day into the catalog before any file lands in it, so a rerun finds whatever did land.
+* A rewrite points the catalog at a complete copy for as long as the table's own files are being overwritten.
+"""
 
 import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +18,11 @@ from pyspark.sql import functions as F
 from spendlens.folder import Folder, OwnFolder
 from spendlens.functions.dates import is_one_of
 from spendlens.session import using_settings
+from spendlens.sources import catalog
+from spendlens.sources.catalog import Day
 from spendlens.sources.spec import TableSpec
-from spendlens.sources.staging import publish_interrupted, publish_staged, unpublished_copies
-
-Day = date | None
+from spendlens.sources.staging import read_copy, safety_copy, settle_copies, unsettled_copies
 
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_SETTINGS = {
     # The default, INT96, has no statistics, so time filters could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -41,6 +45,9 @@ class FileLayout:
         return {"spark.sql.files.maxRecordsPerFile": str(self.rows_per_file)} if self.rows_per_file else {}
 
 
+_AS_THEY_LIE = FileLayout(lambda rows: rows)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table of a warehouse. Appends may overlap; other changes need it alone. Writes return their number of rows.
@@ -54,15 +61,18 @@ class Table:
     path: str
     staging: Folder
     incoming: Folder
+    _shown: dict[str, set[Day]] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, days: Iterable[Day] | None = None, since: date | None = None) -> DataFrame:
         """The stored rows, optionally only from the partitions of ``days`` or from ``since`` onward.
 
         Days whose rewrite was interrupted are read from its safety copy, so none of their rows is missed.
         """
+        copies = self.unsettled_copies()
+        self._leave_copies_but(copies)
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        for copy in unpublished_copies(self.staging, self.spec.stored_schema):
+        for copy in copies:
             rows = self._overlaid(rows, copy)
         if days is not None and self.spec.day_column:
             rows = rows.where(is_one_of(self.spec.day_column, set(days)))
@@ -74,10 +84,19 @@ class Table:
         """The dates that have a partition. ``None`` stands for the rows without a date."""
         if not self.spec.day_column:
             return set()
-        listed = [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        days = {None if text == _NULL_DAY else date.fromisoformat(text) for text in listed}
+        days = catalog.days_named(row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return days if since is None else {day for day in days if day and day >= since}
 
+    def stored_among(self, days: Iterable[Day]) -> set[Day]:
+        """Those of ``days`` that are in storage. Any that the catalog lacks, as another program wrote it, is added."""
+        if not self.spec.day_column:
+            return set()
+        days, listed, home = set(days), self.days(), Folder(self.spark, self.path)
+        unlisted = {day for day in days - listed if catalog.day_folder(home, self.spec, day).exists()}
+        if unlisted:
+            self._alter_days("ADD IF NOT EXISTS", unlisted, " ")
+        return days & listed | unlisted
+
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The partitions that ``rows`` belong to."""
         if not self.spec.day_column:
@@ -85,34 +104,34 @@ class Table:
         return {row[0] for row in rows.select(self.spec.day()).distinct().collect()}
 
     def append(self, rows: DataFrame) -> int:
-        """Each append writes to a folder of its own and then moves its files in, so several can run at once."""
+        """Each append writes to a folder of its own and then moves its files in, so several can run at once.
+
+        One that fails stores nothing. One whose program is killed may store a part, which ``append_new`` completes.
+        """
         own = OwnFolder(self.incoming / uuid.uuid4().hex)
 
         def save(writer: DataFrameWriter) -> None:
             configured = writer.format(self.spec.file_format).options(**self.spec.options)
             configured.save((own / "rows").path, partitionBy=self.spec.day_column)
-            own.hand_over("rows", Folder(self.spark, self.path))
 
         try:
             size, days = self._write(rows, save)
+            self._alter_days("ADD IF NOT EXISTS", days, " ")
+            own.hand_over("rows", Folder(self.spark, self.path))
         finally:
             own.remove()
-        self._alter_days("ADD IF NOT EXISTS", days, " ")
         self.spark.catalog.refreshTable(self.name)
         return size
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Iterable[Day] | None = None) -> int:
-        """Append the rows whose key is not yet stored in their partition. Stored rows never change.
-
-        A caller who knows the ``days`` of the rows saves a pass over them.
-        """
-        stored = self.read(self.days_of(rows) if days is None else days)
+        """Append the rows whose key is not yet stored on ``days``, by default their own. Stored rows never change."""
+        stored = self.read(self.stored_among(self.days_of(rows) if days is None else days))
         return self.append(_by_key(rows, stored, key, "left_anti"))
 
     def replace(self, rows: DataFrame, days: Iterable[Day] | None = None, layout: FileLayout | None = None) -> int:
         """Overwrite the partitions that ``rows`` belong to, and empty the rest of ``days`` (default: all).
 
-        ``rows`` must come from other tables, so that a rerun can compute them again; else use ``rewrite``.
+        A stop in the commit leaves days missing until a rerun computes them again; ``publish`` does not.
         """
         stale = self.days() if days is None else set(days)
         size, filled = self._write(rows, lambda writer: writer.insertInto(self.name, overwrite=True), layout)
@@ -120,16 +139,24 @@ class Table:
         return size
 
     def rewrite(self, rows: DataFrame, days: Iterable[Day] | None = None, layout: FileLayout | None = None) -> int:
-        """``replace`` for rows that are computed from this very table."""
-        return publish_staged(self.staging, self._stored(rows), lambda copy: self.replace(copy, days, layout))
+        """``replace`` by way of a safety copy, so ``rows`` may come from this very table. They are shuffled once."""
+        stale = self.days() if days is None else set(days)
 
-    def publish(self, rows: DataFrame) -> int:
-        """Replace the whole content. If ``rows`` cannot be computed, the earlier content stays.
+        def write(copy: Folder) -> int:
+            save = partial(DataFrameWriter.parquet, path=copy.path, partitionBy=self.spec.day_column)
+            size, filled = self._write(rows, save, layout and _AS_THEY_LIE)
+            for emptied in stale - filled if self.spec.day_column else ():
+                catalog.day_folder(copy, self.spec, emptied).create()
+            return size
 
-        Spark empties an unpartitioned table before it reads the new rows, so those are staged first.
-        """
-        is_at_risk = not self.spec.day_column and Folder(self.spark, self.path).names()
-        return self.rewrite(rows) if is_at_risk else self.replace(rows)
+        with safety_copy(self.staging, write) as copy:
+            return self._overwrite_from(copy, layout or _AS_THEY_LIE)
+
+    def publish(self, rows: DataFrame, days: Iterable[Day] | None = None, layout: FileLayout | None = None) -> int:
+        """``replace`` for a table that others read: where stored rows are at stake, it is a ``rewrite``."""
+        days = self.days() if days is None else self.stored_among(days)
+        is_at_stake = days if self.spec.day_column else Folder(self.spark, self.path).names()
+        return (self.rewrite if is_at_stake else self.replace)(rows, days, layout)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], keep: Column | None = None, days: set[Day] | None = None
@@ -140,19 +167,17 @@ class Table:
         """
         days = self.days_of(rows) if days is None else days
         kept = (rows if keep is None else rows.where(keep)).selectExpr(*self.spec.columns)
-        if self.spec.day_column and not days & self.days():
+        if self.spec.day_column and not self.stored_among(days):
             self.replace(kept, days=())
             return days
         self.rewrite(_by_key(self.read(days), rows, key, "left_anti").unionByName(kept), days)
         return days
 
-    def merge(self, rows: DataFrame, key: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> None:
-        """Let ``choose`` pick one row per key among ``rows`` and the stored ones, on whatever day they lie.
-
-        Only the days that gain a row or may lose one are rewritten; of the others, just the keys are read.
-        """
-        days = self.days_of(_by_key(self.read(), rows, key, "left_semi").unionByName(rows))
-        self.rewrite(choose(self.read(days).unionByName(rows)), days)
+    def fold(self, key: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``choose`` pick one row of each key that has several. Only the days on which those lie are rewritten."""
+        repeated = self.read().groupBy(*key).count().where("count > 1")
+        if days := self.days_of(_by_key(self.read(), repeated, key, "left_semi")):
+            self.rewrite(choose(self.read(days)), days)
 
     def delete_where(self, condition: Column, days: Iterable[Day] | None = None) -> None:
         """Delete the rows of ``days`` (default: all) for which ``condition`` is true; a null outcome keeps the row."""
@@ -173,19 +198,54 @@ class Table:
         if self.spec.day_column:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
 
+    def unsettled_copies(self) -> list[Folder]:
+        return unsettled_copies(self.staging, self.spec.stored_schema)
+
+    def show_copy(self, copy: Folder) -> set[Day]:
+        """Let SQL readers take the days of a safety copy from there, and return those days."""
+        days = self._shown[copy.path] = catalog.days_named(copy.names())
+        self._point_at(copy, days)
+        return days
+
     def finish_interrupted_rewrite(self) -> None:
-        publish_interrupted(self.staging, self.spec.stored_schema, lambda copy: self.replace(copy, days=()))
+        settle_copies(self.staging, self.spec.stored_schema, self._overwrite_from)
+        self._leave_copies_but([])
+
+    def _overwrite_from(self, copy: Folder, layout: FileLayout | None = None) -> int:
+        days, files = self.show_copy(copy), self._own_files
+        files._alter_days("ADD IF NOT EXISTS", days, " ")
+        size = files.replace(read_copy(copy, self.spec.stored_schema), days, layout)
+        self._leave_copies_but([])
+        self.drop_days(days - files.days())
+        return size
+
+    @cached_property
+    def _own_files(self) -> "Table":
+        """This table under a second name, which stays on its folder while the first one points at a copy."""
+        name = catalog.internal_name(self.name, "files")
+        catalog.declare_table(self.spark, name, self.spec, self.path)
+        return replace(self, name=name)
+
+    def _leave_copies_but(self, copies: list[Folder]) -> None:
+        for path in self._shown.keys() - {copy.path for copy in copies}:
+            self._point_at(Folder(self.spark, self.path), self._shown[path])
+            del self._shown[path]
+
+    def _point_at(self, folder: Folder, days: set[Day]) -> None:
+        if self.spec.day_column:
+            catalog.point_days(self.name, self.spec, folder, days, listed=self.days())
+        elif self.spec.file_format == "parquet":
+            catalog.point_table(self.name, folder)
 
     def _alter_days(self, action: str, days: Iterable[Day], separator: str) -> None:
-        values = ["NULL" if day is None else f"'{day.isoformat()}'" for day in days]
-        if values and self.spec.day_column:
-            partitions = separator.join(f"PARTITION ({self.spec.day_column} = {value})" for value in values)
+        if self.spec.day_column and (partitions := separator.join(catalog.partition(self.spec, day) for day in days)):
             self.spark.sql(f"ALTER TABLE {self.name} {action} {partitions}")
 
-    def _overlaid(self, rows: DataFrame, copy: DataFrame) -> DataFrame:
+    def _overlaid(self, rows: DataFrame, copy: Folder) -> DataFrame:
+        copied, days = read_copy(copy, self.spec.stored_schema), catalog.days_named(copy.names())
         if not self.spec.day_column:
-            return copy
-        return rows.where(~is_one_of(self.spec.day_column, self.days_of(copy)).eqNullSafe(True)).unionByName(copy)
+            return copied
+        return rows.where(~is_one_of(self.spec.day_column, days).eqNullSafe(True)).unionByName(copied)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored columns and types, with defaults for the columns they leave out."""

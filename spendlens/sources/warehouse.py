@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.folder import Folder
 from spendlens.session import scratch_path, side_by_side
+from spendlens.sources import catalog
+from spendlens.sources.catalog import sql_text
 from spendlens.sources.spec import TableSource, TableSpec
 from spendlens.sources.table import Table
 
@@ -76,10 +78,11 @@ class Warehouse:
 
     def _declare_database(self) -> None:
         location = (self._home / "catalog").path
-        if not self.spark.catalog.databaseExists(self.database):
-            self.spark.sql(f"CREATE DATABASE {self.database} COMMENT {_text(location)} LOCATION {_text(location)}")
-        elif self.spark.catalog.getDatabase(self.database).description != location:
-            raise ValueError(f"Database {self.database} does not belong to the warehouse in {self.root.path}.")
+        for name in (self.database, catalog.internal_database(self.database)):
+            if not self.spark.catalog.databaseExists(name):
+                self.spark.sql(f"CREATE DATABASE {name} COMMENT {sql_text(location)} LOCATION {sql_text(location)}")
+            elif self.spark.catalog.getDatabase(name).description != location:
+                raise ValueError(f"Database {name} does not belong to the warehouse in {self.root.path}.")
 
     def _open(self, spec: TableSpec) -> Table:
         with self._opening:
@@ -91,14 +94,17 @@ class Warehouse:
         name, folder = f"{self.database}.{spec.name}", self.root / spec.name
         has_content = bool(folder.names())
         folder.create()
-        # Declared first and pointed at its folder second, the table stays a managed one,
-        # so dropping an expired partition frees its storage.
-        self.spark.sql(_create_statement(name, spec))
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder.path)}")
         staging, incoming = (self._home / area / spec.name for area in ("staged", "incoming"))
         table = Table(self.spark, spec, name, folder.path, staging, incoming)
+        copies = table.unsettled_copies()
+        # A shared catalog already points at the copy, and the job that it belongs to may still be running.
+        if copies and self.spark.catalog.tableExists(name):
+            return table
+        catalog.declare_table(self.spark, name, spec, folder.path)
         if has_content:
             table.find_partitions()
+        for copy in copies:
+            table.show_copy(copy)
         return table
 
 
@@ -111,19 +117,3 @@ class StoredFirst:
 
     def read(self, spec: TableSpec, since: date | None = None) -> DataFrame:
         return (self.warehouse if self.warehouse.is_loaded(spec) else self.feeds).read(spec, since)
-
-
-def _create_statement(name: str, spec: TableSpec) -> str:
-    columns = ", ".join(
-        f"{column} {kind}" + (f" DEFAULT {spec.defaults[column]}" if column in spec.defaults else "")
-        for column, kind in spec.stored_columns.items()
-    )
-    options = {"partitionOverwriteMode": "dynamic", **spec.options}
-    listed = ", ".join(f"{option} {_text(value)}" for option, value in options.items())
-    partitioning = f" PARTITIONED BY ({spec.day_column})" if spec.day_column else ""
-    return f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {spec.file_format} OPTIONS ({listed}){partitioning}"
-
-
-def _text(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

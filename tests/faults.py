@@ -1,11 +1,14 @@
 """Stop a job at a chosen point, as a crash would."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from itertools import count, islice
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from spendlens.folder import Folder, OwnFolder
 from spendlens.sources import Table, TableSpec
 
 
@@ -40,3 +43,48 @@ def stopping_mid_overwrite(spec: TableSpec) -> Iterator[None]:
 
     with patch.object(Table, "replace", intercept), pytest.raises(Exception, match="mid overwrite"):
         yield
+
+
+@contextmanager
+def killed_in_append(spec: TableSpec, files: int | None = None) -> Iterator[None]:
+    """The block ends once so many files of an append have landed (default: all), and nothing takes them back."""
+    original = OwnFolder.hand_over
+
+    def intercept(folder: OwnFolder, name: str, target: Folder) -> None:
+        if not target.path.endswith(f"/{spec.name}"):
+            return original(folder, name, target)
+        for file, place in islice(folder._moves(folder / name, target), files):
+            folder._move(file, place)
+        raise Stop("killed in an append")
+
+    with patch.object(OwnFolder, "hand_over", intercept), pytest.raises(Exception, match="killed in an append"):
+        yield
+
+
+def stops_in_an_append(spec: TableSpec) -> list:
+    """Before its days are in the catalog, after its first file, and after its last."""
+    return [stopping_at(spec, "_alter_days"), killed_in_append(spec, files=1), killed_in_append(spec)]
+
+
+def is_stopped(work: Callable[[], object], step: int, for_good: bool) -> bool:
+    """Fail that step of ``work`` on storage or the catalog, if it has so many, and ``for_good`` all later ones."""
+    steps = count()
+    operations = [(SparkSession, "sql"), (Folder, "create"), (OwnFolder, "_move"), (OwnFolder, "remove")]
+    operations += [(DataFrameWriter, name) for name in ("save", "parquet", "insertInto")]
+
+    def failing(original: Callable) -> Callable:
+        def operation(*args, **kwargs):
+            if (number := next(steps)) == step or for_good and number > step:
+                raise Stop
+            return original(*args, **kwargs)
+
+        return operation
+
+    with ExitStack() as patches:
+        for owner, name in operations:
+            patches.enter_context(patch.object(owner, name, failing(getattr(owner, name))))
+        try:
+            work()
+        except Stop:
+            return True
+    return False
