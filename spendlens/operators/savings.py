@@ -109,14 +109,18 @@ def recommendations(
 
 
 def not_yet_given(advice: DataFrame, stored: DataFrame, as_of: date, rules: SavingsRules = SavingsRules()) -> DataFrame:
-    """The advice that is not stored, and whose matter is neither pending, dismissed nor only just acted on."""
-    matter = F.substring_index("recommendation_id", "-", 1).alias("matter")
-    closed = F.col("status").isin("pending", "dismissed") | stamped_last("implemented_at", as_of, rules.days)
-    same_id = F.col("known") == F.col("recommendation_id")
-    known = stored.select(matter, F.col("recommendation_id").alias("known"), closed.alias("closed"))
-    fresh = advice.select("*", matter.alias("own_matter"))
-    is_given = (F.col("own_matter") == F.col("matter")) & (F.col("closed") | same_id)
-    return fresh.join(known, is_given, "left_anti").drop("own_matter")
+    """The advice that is not stored, and whose matter is neither pending, dismissed nor only just acted on.
+
+    Stored advice may come from elsewhere, under any id. So a matter is also known by its project and type, together
+    with the wording where a project can get several of that type.
+    """
+    wording = F.when(F.col("recommendation_type") != "cost_review", F.col("description"))
+    matters = [F.substring_index("recommendation_id", "-", 1), stable_id("recommendation_type", "project_id", wording)]
+    is_closed = F.col("status").isin("pending", "dismissed") | stamped_last("implemented_at", as_of, rules.days)
+    signs = F.array("recommendation_id", *(F.when(is_closed, matter) for matter in matters))
+    known = stored.select(F.explode(F.array_compact(signs)).alias("sign")).distinct()
+    offered = advice.select("recommendation_id", F.explode(F.array("recommendation_id", *matters)).alias("sign"))
+    return advice.join(offered.join(known, "sign", "left_semi"), "recommendation_id", "left_anti")
 
 
 def pending_recommendations(stored: DataFrame, as_of: date, days: int = 7) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendlens.functions.dates import as_utc, days_before
+from spendlens.functions.dates import as_utc, days_before, instant
 from spendlens.operators import monitoring
+from spendlens.operators.frames import one_row, stack
 from spendlens.operators.monitoring import Limits
-from spendlens.session import checkpointed
-from spendlens.sources import TableSource, Warehouse, schemas
+from spendlens.sources import TableSource, TableSpec, Warehouse, schemas
+from spendlens.sources.staging import publish_interrupted, publish_staged
 
 WATCHED_TABLES = (schemas.PROJECT_COSTS, schemas.ANOMALIES, schemas.FORECASTS)
 
@@ -36,10 +39,30 @@ def check_health(tables: TableSource, now: datetime, limits: Limits = Limits())
 def monitor_health(
     tables: TableSource, warehouse: Warehouse, now: datetime, limits: Limits = Limits()
 ) -> MonitoringRun:
-    """Run the checks once and append their alerts and report, unless those of ``now`` are stored already."""
-    today = [as_utc(now).date()]
-    checks = checkpointed(check_health(tables, now, limits))
+    """Run the checks once and store their alerts and report. A run time gets one report, and just its alerts.
+
+    The checks are staged before either table is touched. So a restart completes the stopped run from what that run
+    saw, even if the tables have changed since, and a run time that has its report is not checked again.
+    """
+    now, area, store = as_utc(now), warehouse.job_staging("monitoring"), partial(_store_checks, warehouse)
+    checks = check_health(tables, now, limits)
+    # A row of no kind carries the run time, also where there is nothing to check.
+    stamped = stack([checks, one_row(warehouse.spark, run_time=now.isoformat())])
+    publish_interrupted(area, stamped.schema.toDDL(), store)
+
+    def stored(spec: TableSpec, time: str) -> DataFrame:
+        table = warehouse.table(spec)
+        return table.read(table.stored_among([now.date()])).where(F.col(time) == instant(now))
+
+    added = publish_staged(area, stamped, store) if stored(schemas.HEALTH_REPORTS, "generated_at").isEmpty() else 0
+    alerts = stored(schemas.MONITORING_ALERTS, "created_at")
+    return MonitoringRun(alerts, added, stored(schemas.HEALTH_REPORTS, "generated_at"))
+
+
+def _store_checks(warehouse: Warehouse, stamped: DataFrame) -> int:
+    now = datetime.fromisoformat(stamped.agg(F.max("run_time")).first()[0])
+    checks, today = stamped.where("run_time IS NULL").drop("run_time"), [now.date()]
     alerts, report = monitoring.health_alerts(checks, now), monitoring.full_health_report(checks, now)
     stored = warehouse.table(schemas.MONITORING_ALERTS).append_new(alerts, ["alert_id"], today)
     warehouse.table(schemas.HEALTH_REPORTS).append_new(report, ["report_id"], today)
-    return MonitoringRun(alerts, stored, report)
+    return stored

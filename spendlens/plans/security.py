@@ -51,15 +51,17 @@ def audited_read(
     user: str | None = None,
     now: datetime | None = None,
     read_id: str | None = None,
+    retry_days: int = 7,
 ) -> dict[str, DataFrame]:
     """Hand over the rows of ``tables`` that ``user`` may see, after logging one event for each.
 
-    Every call is a new read. To retry one without logging it twice, give the same ``read_id`` and ``now``.
+    Every call is a new read. A retry under the same ``read_id``, up to ``retry_days`` later, logs only what is missing.
     """
     now, grants = as_utc(now), pinned_grants(permissions, user)
     served = {name: visible_rows(rows, grants, user) for name, rows in tables.items()}
     events = read_events(served, user, now, read_id or uuid.uuid4().hex)
-    warehouse.table(schemas.AUDIT_LOGS).append_new(events, ["audit_id"], [now.date()])
+    attempt_days = [days_before(now.date(), days) for days in range(retry_days + 1)] if read_id else []
+    warehouse.table(schemas.AUDIT_LOGS).append_new(events, ["audit_id"], attempt_days)
     return served
 
 
