@@ -41,7 +41,7 @@ def stream_hourly_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_access_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest accepted grant or revoke per user and project."""
-    return _backfill(spark, data_dir, "access-decisions").read(security.LIVE_ACCESS_DECISIONS)
+    return security.current_decisions(_backfill(spark, data_dir, "access-decisions"))
 
 
 def _backfill(spark: SparkSession, data_dir: str, job: str) -> Warehouse:

@@ -69,7 +69,7 @@ def track_hourly_access(
     def store(batch: DataFrame) -> None:
         days = hourly.days_of(batch)
         months, on_those_days = {day.replace(day=1) for day in days}, is_one_of("access_day", days)
-        seen.append(batch.join(seen.read(months).where(on_those_days), "audit_id", "left_anti"))
+        seen.append(batch.join(seen.read(seen.stored_among(months)).where(on_those_days), "audit_id", "left_anti"))
         hours = seen.read(months).where(on_those_days).groupBy("user_id", "hour_start")
         counts = hours.agg(F.count("*").alias("hourly_requests"), F.count_if("is_export").alias("data_exports"))
         hourly.replace(counts, days)
@@ -90,3 +90,8 @@ def track_access_decisions(
         keep_latest(accepted, warehouse, LIVE_ACCESS_DECISIONS, REQUEST_KEY, latest_decisions, trigger),
         append_to(decided.where("outcome != 'success'"), warehouse, LIVE_REFUSED_REQUESTS, trigger),
     ]
+
+
+def current_decisions(warehouse: Warehouse) -> DataFrame:
+    """The latest tracked decision per user and project. The table itself also holds those superseded of late."""
+    return latest_decisions(warehouse.read(LIVE_ACCESS_DECISIONS))

@@ -43,7 +43,7 @@ class RunningTotals:
 
     def add(self, sums: DataFrame, batch_id: int) -> None:
         if days := self.ledger.days_of(sums):
-            if stored_days := days & self.ledger.days():
+            if stored_days := self.ledger.stored_among(days):
                 self._make_room(stored_days, batch_id)
             self.ledger.append(sums.withColumn("batch_id", F.lit(batch_id)))
             self.totals.upsert(self.total(self._history(sums, stored_days, batch_id)), self.key, self.keep, days)
@@ -73,7 +73,7 @@ class RunningTotals:
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[Day]:
     """Append ``rows`` under a ``batch_id``, in place of what an earlier attempt left, and return their days."""
     days = table.days_of(rows)
-    if days & table.days():
+    if table.stored_among(days):
         table.delete_where(F.col("batch_id") == batch_id, days)
     if days:
         table.append(rows.withColumn("batch_id", F.lit(batch_id)))
@@ -119,13 +119,21 @@ def keep_latest(
     key: Sequence[str],
     latest: Callable[[DataFrame], DataFrame],
     trigger: Trigger,
+    fold_every: int = 16,
 ) -> StreamingQuery:
-    """Keep the one row per key that ``latest`` picks, in whatever order the rows arrive.
+    """Upsert by appending: ``latest`` of the table gives the one row per key, in whatever order the rows arrived.
 
-    Picking twice does no harm, so the table itself is all the state there is.
+    So a batch reads nothing that is stored, and a replayed one does no harm. After every ``fold_every`` batches, the
+    rows that others have superseded are removed.
     """
     table = warehouse.table(spec)
-    return for_each_batch(stream, warehouse, spec, lambda rows: table.merge(rows, key, latest), trigger, latest)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append(latest(batch))
+        if (batch_id + 1) % fold_every == 0:
+            table.fold(key, latest)
+
+    return on_batches(stream, warehouse, spec, store, trigger)
 
 
 def append_to(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, trigger: Trigger) -> StreamingQuery:

@@ -76,4 +76,4 @@ def track_cluster_activity(
 
 def cluster_states(warehouse: Warehouse, now: datetime, idle_hours: float = 24) -> DataFrame:
     """The tracked clusters with ``is_idle``. It is judged on reading, as going idle produces no record."""
-    return warehouse.read(LIVE_CLUSTER_ACTIVITY).withColumn("is_idle", is_idle(now, idle_hours))
+    return latest_activity(warehouse.read(LIVE_CLUSTER_ACTIVITY)).withColumn("is_idle", is_idle(now, idle_hours))

@@ -1,19 +1,22 @@
 """The streaming jobs across late, repeated and reordered deliveries, and across failures."""
 
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators.costs import PROJECT_DAY, ROLLUP_KEY, usage_totals
+from spendlens.operators.savings import CLUSTER_KEY, cluster_sightings, latest_activity
 from spendlens.queries.defaults import NOW
-from spendlens.sources.schemas import USER_PERMISSIONS
+from spendlens.sources import Table, Warehouse
+from spendlens.sources.schemas import BILLING_USAGE, USER_PERMISSIONS
 from spendlens.streaming import monitoring, security, usage
 from spendlens.streaming.feeds import arriving_files, await_all
 from spendlens.streaming.jobs import STREAM_JOBS
-from spendlens.streaming.sinks import RunningTotals, every
+from spendlens.streaming.sinks import AVAILABLE_NOW, RunningTotals, every, keep_latest
 from tests.factories import Tables, ago, day, frame, values
-from tests.faults import stopping_at, stopping_mid_overwrite
+from tests.faults import killed_in_append, stopping_at, stopping_mid_overwrite, stops_in_an_append
 
 LOOKUPS = Tables(workspace_config=[{}], user_permissions=[{"user_id": "root", "permission_level": "admin"}])
 
@@ -22,11 +25,11 @@ LOOKUPS = Tables(workspace_config=[{}], user_permissions=[{"user_id": "root", "p
 def deliver(spark, warehouse, tmp_path):
     """Drop rows into a job's inbox and run the job until it has caught up."""
 
-    def deliver_to(name: str, *rows: dict) -> list:
+    def deliver_to(name: str, *rows: dict, to: Warehouse = warehouse) -> list:
         job, inbox = STREAM_JOBS[name], str(tmp_path / "inbox")
         if rows:
             frame(job.feed, *rows).write.mode("append").parquet(inbox)
-        queries = job.start(arriving_files(spark, inbox, job.feed), LOOKUPS, warehouse)
+        queries = job.start(arriving_files(spark, inbox, job.feed), LOOKUPS, to)
         await_all(queries)
         return queries
 
@@ -131,7 +134,7 @@ def test_a_running_job_outlives_a_rewrite_of_the_table_that_it_consults(spark, w
     finally:
         for query in queries:
             query.stop()
-    assert values(warehouse.read(security.LIVE_ACCESS_DECISIONS), "target_user") == ["ann"]
+    assert values(security.current_decisions(warehouse), "target_user") == ["ann"]
 
 
 def test_an_event_counts_once_whenever_its_copies_arrive(deliver, warehouse):
@@ -155,6 +158,63 @@ def test_a_late_older_request_never_replaces_a_newer_one(deliver, warehouse):
         request | {"request_id": 2, "requested_at": ago(hours=1)},
         request | {"request_id": 3, "requested_by": "ann"},
     )
-    decisions = warehouse.read(security.LIVE_ACCESS_DECISIONS)
+    decisions = security.current_decisions(warehouse)
     assert values(decisions, "request_id", "request_type", "permission_level") == [(1, "revoke", None)]
     assert values(warehouse.read(security.LIVE_REFUSED_REQUESTS), "request_id", "outcome") == [(3, "denied")]
+
+
+# Per job: its ledger, its result, the figure that a row adds to, an earlier row, a row of today, and their figures.
+LEDGERS = {
+    "usage-costs": (
+        *(usage.LIVE_USAGE_LEDGER, usage.LIVE_USAGE_COSTS, "dbu_cost"),
+        *({"usage_date": day(-1)}, {"usage_quantity": 100}, [1, 100]),
+    ),
+    "cost-alerts": (
+        *(monitoring.LIVE_COST_LEDGER, monitoring.LIVE_COST_ALERTS, "daily_cost"),
+        *({"usage_date": day(-1), "total_cost": 1001}, {"total_cost": 2000}, [1001, 2000]),
+    ),
+    "run-health": (
+        *(monitoring.LIVE_RUN_LEDGER, monitoring.LIVE_RUN_HEALTH, "total_executions"),
+        *({"start_time": ago(days=1)}, {}, [1, 1]),
+    ),
+    "hourly-access": (
+        *(security.LIVE_SEEN_EVENTS, security.LIVE_HOURLY_ACCESS, "hourly_requests"),
+        *({"audit_id": "a", "accessed_at": ago(days=40)}, {"audit_id": "b"}, [1, 1]),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", LEDGERS)
+def test_a_batch_that_opens_a_new_day_counts_once_wherever_and_by_whomever_it_was_stopped(
+    spark, deliver, warehouse, name
+):
+    ledger, result, figure, earlier, later, expected = LEDGERS[name]
+    deliver(name, earlier)
+    with killed_in_append(ledger):
+        deliver(name, later, to=Warehouse(spark, warehouse.root.path, f"{warehouse.database}_elsewhere"))
+    assert len(warehouse.table(ledger).days()) == 1
+    for stop in stops_in_an_append(ledger)[::2]:
+        with stop:
+            deliver(name)
+    deliver(name)
+    assert values(warehouse.read(result), figure) == expected
+
+
+def test_a_latest_row_stream_reads_nothing_stored_until_it_folds(spark, warehouse, tmp_path):
+    def deliver_activity(**days_ago: int) -> None:
+        rows = [{"cluster_id": name, "last_activity_time": ago(days=days)} for name, days in days_ago.items()]
+        frame(BILLING_USAGE, *rows).write.mode("append").parquet(str(tmp_path / "inbox"))
+        sightings = cluster_sightings(arriving_files(spark, str(tmp_path / "inbox"), BILLING_USAGE))
+        await_all([keep_latest(sightings, warehouse, spec, CLUSTER_KEY, latest_activity, AVAILABLE_NOW, fold_every=3)])
+
+    spec = usage.LIVE_CLUSTER_ACTIVITY
+    with patch.object(Table, "read", side_effect=AssertionError):
+        deliver_activity(ended=9, busy=3)
+        deliver_activity(busy=1)
+    untouched = warehouse.table(spec).read([day(-9)]).select(F.input_file_name()).collect()
+    deliver_activity(busy=2)
+    assert values(warehouse.read(spec), "cluster_id", "last_activity_time") == [
+        ("busy", ago(days=1)),
+        ("ended", ago(days=9)),
+    ]
+    assert warehouse.table(spec).read([day(-9)]).select(F.input_file_name()).collect() == untouched
