@@ -1,16 +1,21 @@
 """The cost dashboards and exports."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendlens import views
 from spendlens.operators import cost_reports, estimates
 from spendlens.plans import dashboards
 from spendlens.plans.exports import export_for_bi
 from spendlens.queries.defaults import PROJECT, TODAY
+from spendlens.session import Gathered
 from spendlens.sources import Snapshot, Warehouse
 from spendlens.sources.exports import BI_EXPORT
 from spendlens.sources.schemas import ANOMALIES, FORECASTS, PROJECT_COSTS
+from spendlens.views.controls import DASHBOARD_CONTROLS, view_figures
 
 
 def dashboard_publish_job(
@@ -21,6 +26,20 @@ def dashboard_publish_job(
     return dashboards.chart_points(spark, project_id)
 
 
+def rolling_views_job(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY, days_ahead: Sequence[int] = (0, 1, 8)
+) -> DataFrame:
+    """Publish the dashboard views once, without a date; return what new sessions read from them on the coming days."""
+    warehouse = Warehouse.scratch(spark).load(Snapshot(spark, data_dir), *views.DASHBOARD_TABLES)
+    views.create_dashboard_views(warehouse)
+    figures = Gathered(spark, "view_name STRING, as_of_date DATE, row_count BIGINT, control_total DECIMAL(28,2)")
+    for today in (as_of + timedelta(days=days) for days in days_ahead):
+        views.override_today(warehouse, today)
+        read = view_figures(spark.newSession(), warehouse.database, DASHBOARD_CONTROLS)
+        figures.add(read.withColumn("as_of_date", F.lit(today)))
+    return figures.read()
+
+
 def bi_export_job(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Export last month's cost rows with their projects' figures, and return the export."""
     return BI_EXPORT.conform(export_for_bi(Snapshot(spark, data_dir), Warehouse.scratch(spark), as_of).read())

@@ -1,9 +1,13 @@
 """What the reporting queries return, stated in SQL. Estimates are left out."""
 
+import re
+
+from spendlens.queries import anomalies_sql, costs_sql, security_sql
 from spendlens.queries.common_sql import DAILY_COSTS, day, money
 from spendlens.queries.defaults import PROJECT
 from spendlens.queries.forecasts_sql import FORECAST_SUMMARY, UPCOMING_FORECASTS
 from spendlens.queries.monitoring_sql import RUN_HEALTH
+from spendlens.views.controls import DASHBOARD_CONTROLS
 
 _TOTAL, _DBU, _INFRA = (money(f"sum({cost}_cost)") for cost in ("total", "dbu", "infra"))
 _WEEK_TOTALS = f"{_TOTAL} AS total_cost_7d, {_DBU} AS total_dbu_cost_7d, {_INFRA} AS total_infra_cost_7d"
@@ -129,3 +133,29 @@ DASHBOARD_PUBLISH_JOB = f"""
     UNION ALL SELECT 'anomalies', anomaly_id, severity, actual_cost FROM anomalies
               WHERE severity IN ('high', 'critical') AND usage_date >= {day(-30)}
     UNION ALL SELECT 'health', pipeline_name, NULL, success_rate_pct FROM ({RUN_HEALTH})"""
+
+_DASHBOARDS = {
+    "cost_trends_with_forecast": COST_TRENDS_WITH_FORECAST,
+    "compute_breakdown": COMPUTE_BREAKDOWN,
+    "anomaly_details": anomalies_sql.ANOMALY_DETAILS,
+    "project_summary": PROJECT_SUMMARY,
+    "regional_analysis": REGIONAL_ANALYSIS,
+    "pending_recommendations": costs_sql.PENDING_RECOMMENDATIONS,
+    "run_health": RUN_HEALTH,
+    "recent_access_log": security_sql.RECENT_ACCESS_LOG,
+    "project_filter_list": PROJECT_FILTER_LIST,
+    "region_filter_list": REGION_FILTER_LIST,
+    "bi_export_job": BI_EXPORT_JOB,
+}
+
+
+def _days_later(statement: str, days: int) -> str:
+    return re.sub(r"DATE '[-\d]+'", rf"(\g<0> + {days})", statement)
+
+
+ROLLING_VIEWS_JOB = " UNION ALL ".join(
+    f"""SELECT '{view}' AS view_name, {day(days)} AS as_of_date, count(*) AS row_count,
+               CAST(sum({control}) AS DECIMAL(28,2)) AS control_total FROM ({_days_later(_DASHBOARDS[view], days)})"""
+    for days in (0, 1, 8)
+    for view, control in DASHBOARD_CONTROLS.items()
+)

@@ -5,9 +5,10 @@ from spendlens.queries.defaults import USER
 
 _PROTECTED = ("project_costs", "anomalies", "forecasts", "optimization_recommendations")
 _USERS = "SELECT DISTINCT user_id FROM user_permissions WHERE user_id IS NOT NULL"
+_PAIR_IN_TIME = "(PARTITION BY user_id, project_id ORDER BY valid_from NULLS FIRST, request_id)"
 
 
-def _may_see(user: str, project: str) -> str:
+def may_see(user: str, project: str) -> str:
     return f"""EXISTS (FROM user_permissions g WHERE g.is_active AND g.user_id = {user}
                        AND (g.project_id = {project} OR g.permission_level = 'admin'))"""
 
@@ -15,7 +16,7 @@ def _may_see(user: str, project: str) -> str:
 ACCESS_REQUEST_OUTCOMES = f"""
     SELECT *, CASE WHEN coalesce(request_type, '') NOT IN ('grant', 'revoke') THEN 'invalid'
                    WHEN target_user IS NULL OR project_id IS NULL THEN 'invalid'
-                   WHEN {_may_see("requested_by", "NULL")} THEN 'success' ELSE 'denied' END AS outcome
+                   WHEN {may_see("requested_by", "NULL")} THEN 'success' ELSE 'denied' END AS outcome
     FROM access_requests"""
 
 ACCESS_REQUEST_JOB = f"""
@@ -31,6 +32,25 @@ ACCESS_REQUEST_JOB = f"""
     FROM user_permissions p FULL JOIN calls c ON user_id = target_user AND p.project_id = c.project_id
     WHERE p.granted_at IS NOT NULL OR grants IS NOT NULL"""
 
+PERMISSION_HISTORY_JOB = f"""
+    WITH events AS (
+        SELECT user_id, project_id, [permission_level] AS level, is_active IS TRUE AS active
+        FROM user_permissions WHERE user_id IS NOT NULL AND project_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY user_id, project_id
+                                   ORDER BY active DESC, granted_at DESC, permission_level DESC NULLS LAST) = 1
+        UNION ALL BY NAME
+        SELECT target_user AS user_id, project_id, request_type = 'grant' AS active,
+               IF(active, [coalesce(permission_level, 'read')], NULL) AS level,
+               requested_at AS valid_from, request_id, requested_by AS changed_by
+        FROM ({ACCESS_REQUEST_OUTCOMES}) WHERE outcome = 'success'),
+    states AS (SELECT *, last_value(level IGNORE NULLS) OVER {_PAIR_IN_TIME} AS held FROM events),
+    changes AS (
+        FROM states WHERE held IS NOT NULL
+        QUALIFY (held, active) IS DISTINCT FROM lag((held, active)) OVER {_PAIR_IN_TIME})
+    SELECT user_id, project_id, CAST(row_number() OVER {_PAIR_IN_TIME} AS INT) AS version, held[1] AS permission_level,
+           active AS is_active, valid_from, lead(valid_from) OVER {_PAIR_IN_TIME} AS valid_to, request_id, changed_by
+    FROM changes"""
+
 SECURITY_MAINTENANCE_JOB = f"""
     SELECT * EXCLUDE (lapses) REPLACE (IF(lapses, false, is_active) AS is_active),
            coalesce(lapses AND is_active, false) AS deactivated
@@ -46,12 +66,12 @@ SECURITY_RETENTION_PURGE = f"""
           SELECT 'security_alerts', created_at, created_at < {day(-30)} AND status = 'resolved' FROM security_alerts)
     GROUP BY ALL"""
 
-VISIBLE_COST_ROWS = f"FROM project_costs r WHERE {_may_see(repr(USER), 'r.project_id')}"
+VISIBLE_COST_ROWS = f"FROM project_costs r WHERE {may_see(repr(USER), 'r.project_id')}"
 
 AUDITED_READ = " UNION ALL ".join(
     f"""SELECT '{USER}' AS user_id, 'dashboard_view' AS action, '{table}' AS resource_type,
                project_id AS resource_id, NULL AS ip_address, NULL AS user_agent, {NOW_SQL} AS accessed_at
-        FROM {table} r WHERE {_may_see(repr(USER), "r.project_id")}"""
+        FROM {table} r WHERE {may_see(repr(USER), "r.project_id")}"""
     for table in ("project_costs", "anomalies")
 )
 
@@ -60,7 +80,7 @@ ROW_POLICY_STATUS = " UNION ALL ".join(
             SELECT user_id, '{table}' AS table_name,
                    (SELECT CAST(coalesce(sum(size), 0) AS BIGINT)
                     FROM (SELECT project_id, count(*) AS size FROM {table} GROUP BY ALL) r
-                    WHERE {_may_see("u.user_id", "r.project_id")}) AS visible_rows
+                    WHERE {may_see("u.user_id", "r.project_id")}) AS visible_rows
             FROM ({_USERS}) u)"""
     for table in _PROTECTED
 )
@@ -71,7 +91,7 @@ URGENT_ANOMALY_DIGEST = f"""
            first(anomaly_id ORDER BY actual_cost - expected_cost DESC NULLS LAST, anomaly_id DESC) AS top_anomaly_id
     FROM ({_USERS}) u, anomalies r
     WHERE status = 'open' AND severity IN ('high', 'critical') AND usage_date >= {day(-7)}
-      AND {_may_see("u.user_id", "r.project_id")}
+      AND {may_see("u.user_id", "r.project_id")}
     GROUP BY user_id"""
 
 ACCESS_WITHOUT_GRANT = f"""
@@ -79,7 +99,7 @@ ACCESS_WITHOUT_GRANT = f"""
     FROM (SELECT user_id, resource_id AS project_id, count(*) AS access_count,
                  count(*) FILTER (action = 'data_export') AS export_count, max(accessed_at) AS last_access
           FROM audit_logs WHERE accessed_at >= {day(-30)} AND resource_id IS NOT NULL GROUP BY ALL) a
-    WHERE NOT {_may_see("a.user_id", "a.project_id")}"""
+    WHERE NOT {may_see("a.user_id", "a.project_id")}"""
 
 MASKED_AUDIT_LOGS = """
     SELECT audit_id, regexp_replace(user_id, '(?s)@.*', '@***') AS masked_user_id, action, resource_type, resource_id,

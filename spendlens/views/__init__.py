@@ -1,36 +1,86 @@
-"""The dashboard reports as catalog views, which every session that shares the catalog can query by name.
+"""The reports and the row-level rule as catalog views, which every session that shares the catalog can query by name.
 
-A catalog keeps a view as SQL text, so each is a ``.sql`` file here, named after the query whose rows it gives.
-``$database`` stands for the warehouse and ``$as_of`` for the reporting date. A view stores no rows: a new session
-sees the tables as they are then, and one that has read a view before needs ``REFRESH TABLE`` on it.
+A catalog keeps a view as SQL text, so each is a ``.sql`` file here, named after the query whose rows it gives. In it,
+``$<table>`` stands for a stored table and ``$as_of`` for the reporting date. A view stores no rows: each query sees the
+tables, the grants and the date as they are then, and publishing again changes no table.
+
+That also holds in a session that stays open, if it lists files afresh. Publishing arranges that for the sessions of
+this program; others need ``session.CURRENT_FILES_SETTINGS``, in their defaults or by ``SET`` before their first query.
 """
 
 from datetime import date
 from importlib.resources import files
 from string import Template
 
-from spendlens.sources import Warehouse, schemas
-
-VIEWED_TABLES = (
-    schemas.PROJECT_COSTS,
-    schemas.ANOMALIES,
-    schemas.FORECASTS,
-    schemas.RECOMMENDATIONS,
-    schemas.RUN_LOGS,
-    schemas.AUDIT_LOGS,
-)
-
-
-def create_catalog_views(warehouse: Warehouse, as_of: date) -> list[str]:
-    """Create or replace all views in the warehouse's database, and return their names."""
-    for spec in VIEWED_TABLES:
-        warehouse.table(spec)
-    definitions = {
-        file.name.removesuffix(".sql"): Template(file.read_text(encoding="utf-8"))
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
-    }
-    for name, definition in definitions.items():
-        query = definition.substitute(database=warehouse.database, as_of=f"DATE '{as_of.isoformat()}'")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.database}.{name} AS\n{query}")
+from spendlens.session import list_files_afresh
+from spendlens.sources import TableSpec, Warehouse, catalog, schemas
+from spendlens.sources.schemas import PROTECTED_TABLES
+
+DASHBOARD_TABLES = (*PROTECTED_TABLES, schemas.RUN_LOGS, schemas.AUDIT_LOGS)
+REPORT_TABLES = (*PROTECTED_TABLES, schemas.AUDIT_LOGS, schemas.USER_PERMISSIONS)
+
+_SPECS = {spec.name: spec for spec in (*DASHBOARD_TABLES, *REPORT_TABLES)}
+_UTC_TODAY = "date_from_unix_date(int(unix_seconds(current_timestamp()) DIV 86400))"
+
+
+def create_dashboard_views(warehouse: Warehouse, as_of: date | None = None) -> list[str]:
+    """Create or replace the dashboard and BI views, and return their names. Without a date they follow the clock."""
+    return _create_folder(warehouse, "dashboards", as_of)
+
+
+def create_report_views(warehouse: Warehouse, as_of: date | None = None) -> list[str]:
+    """``create_dashboard_views`` for the security, open-anomaly and cost-trend reports."""
+    return _create_folder(warehouse, "reports", as_of)
+
+
+def create_secured_views(warehouse: Warehouse) -> list[str]:
+    """Create or replace a view of each protected table that shows whoever reads it just the rows they may see.
+
+    The reader is the session's ``current_user()``. Authenticating them, and keeping them from the tables themselves,
+    is up to the host.
+    """
+    definition = Template((files(__name__) / "secured_rows.sql").read_text(encoding="utf-8"))
+    for spec in PROTECTED_TABLES:
+        _create(warehouse, secured_name(spec), definition, rows=_live(warehouse, spec), columns=", ".join(spec.columns))
+    return list(map(secured_name, PROTECTED_TABLES))
+
+
+def secured_name(spec: TableSpec) -> str:
+    return f"secured_{spec.name}"
+
+
+def override_today(warehouse: Warehouse, today: date | None) -> None:
+    """Make the views that follow the clock report as of ``today``, in all sessions. ``None`` clears that."""
+    value = _UTC_TODAY if today is None else _literal(today)
+    warehouse.spark.sql(f"ALTER VIEW {_clock(warehouse)} AS SELECT {value} AS today")
+
+
+def _clock(warehouse: Warehouse) -> str:
+    """A view of one row. Spark folds it into a constant when it plans a query, so old partitions are still pruned."""
+    name = f"{catalog.internal_database(warehouse.database)}.clock"
+    warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {_UTC_TODAY} AS today")
+    return name
+
+
+def _create_folder(warehouse: Warehouse, folder: str, as_of: date | None) -> list[str]:
+    today = f"(SELECT today FROM {_clock(warehouse)})" if as_of is None else _literal(as_of)
+    definitions = {file.name.removesuffix(".sql"): file for file in (files(__name__) / folder).iterdir()}
+    for name, file in definitions.items():
+        _create(warehouse, name, Template(file.read_text(encoding="utf-8")), as_of=today)
     return sorted(definitions)
+
+
+def _create(warehouse: Warehouse, name: str, definition: Template, **values: str) -> None:
+    list_files_afresh(warehouse.spark)
+    tables = {table: _live(warehouse, _SPECS[table]) for table in definition.get_identifiers() - values.keys()}
+    query = definition.substitute(tables | values)
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.database}.{name} AS\n{query}")
+
+
+def _live(warehouse: Warehouse, spec: TableSpec) -> str:
+    table = warehouse.table(spec)
+    return catalog.live_name(warehouse.spark, table.name, spec, table.path)
+
+
+def _literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"

@@ -1,7 +1,7 @@
 -- The last 30 days' anomalies with the region and compute type of the day's costliest row, deviation and rank.
 WITH parts AS (
     SELECT project_id, usage_date, region, compute_type, max(total_cost) AS largest
-    FROM $database.project_costs
+    FROM $project_costs
     WHERE usage_date >= $as_of - 30
     GROUP BY project_id, usage_date, region, compute_type
 ), daily AS (
@@ -14,7 +14,7 @@ SELECT anomaly_id, found.project_id, found.usage_date, actual_cost, expected_cos
        IF(expected_cost > 0, 100 * double(actual_cost - expected_cost) / expected_cost, NULL) AS cost_deviation_pct,
        CASE severity WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 WHEN 'critical' THEN 4 ELSE 0 END
            AS severity_score
-FROM $database.anomalies AS found
+FROM $anomalies AS found
 LEFT JOIN daily ON found.project_id <=> daily.project_id AND found.usage_date <=> daily.usage_date
 WHERE found.usage_date >= $as_of - 30
 ORDER BY detected_at DESC, severity_score DESC, anomaly_id

@@ -2,7 +2,7 @@
 WITH parts AS (
     SELECT compute_type, region, project_id, cluster_id, grouping(usage_date) = 0 AS is_day,
            sum(total_cost) AS total, sum(dbu_cost) AS dbu, sum(infra_cost) AS infra
-    FROM $database.project_costs
+    FROM $project_costs
     WHERE usage_date >= $as_of - 7
     GROUP BY compute_type, region, GROUPING SETS ((project_id, usage_date), (cluster_id))
 )

@@ -2,7 +2,7 @@
 WITH parts AS (
     SELECT project_id, usage_date, region, compute_type, max(total_cost) AS largest,
            sum(total_cost) AS total_cost, sum(dbu_cost) AS dbu_cost, sum(infra_cost) AS infra_cost
-    FROM $database.project_costs
+    FROM $project_costs
     WHERE usage_date >= $as_of - 30
     GROUP BY project_id, usage_date, region, compute_type
 ), daily AS (
@@ -34,5 +34,5 @@ SELECT project_id, forecast_date, 'forecast', NULL AS region, NULL AS compute_ty
        predicted_cost, NULL AS dbu_cost, NULL AS infra_cost, NULL AS prev_day_cost, NULL AS week_ago_cost,
        NULL AS rolling_7day_avg, NULL AS rolling_30day_avg,
        NULL AS day_over_day_change_pct, NULL AS week_over_week_change_pct, confidence_lower, confidence_upper
-FROM $database.forecasts
+FROM $forecasts
 WHERE forecast_date BETWEEN $as_of AND $as_of + 7

@@ -4,7 +4,7 @@ WITH parts AS (
            IF(grouping(usage_date) = 0, CAST(sum(total_cost) AS DECIMAL(18,2)), NULL) AS total,
            IF(grouping(usage_date) = 0, sum(dbu_cost), NULL) AS dbu,
            IF(grouping(usage_date) = 0, sum(infra_cost), NULL) AS infra
-    FROM $database.project_costs
+    FROM $project_costs
     WHERE usage_date >= $as_of - 7
     GROUP BY project_id, region, GROUPING SETS ((usage_date), (cluster_id))
 ), spend AS (
@@ -24,7 +24,7 @@ WITH parts AS (
 ), findings AS (
     SELECT project_id, count(*) AS found, count_if(severity IN ('high', 'critical')) AS urgent,
            max(detected_at) AS last_anomaly_date
-    FROM $database.anomalies
+    FROM $anomalies
     WHERE status = 'open' AND usage_date >= $as_of - 7
     GROUP BY project_id
 ), outlook AS (
@@ -33,7 +33,7 @@ WITH parts AS (
            CAST(sum(predicted_cost) AS DECIMAL(18,2)) AS total_forecasted_cost,
            min(predicted_cost) AS min_forecasted_cost,
            max(predicted_cost) AS max_forecasted_cost
-    FROM $database.forecasts
+    FROM $forecasts
     WHERE forecast_date BETWEEN $as_of AND $as_of + 7
     GROUP BY project_id
 )

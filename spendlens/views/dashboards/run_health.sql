@@ -8,7 +8,7 @@ WITH totals AS (
            sum(rows_processed) AS total_rows_processed,
            max(start_time) AS last_execution,
            count(error_message) AS error_count
-    FROM $database.run_logs
+    FROM $run_logs
     WHERE start_day >= $as_of - 7
     GROUP BY pipeline_name
 )

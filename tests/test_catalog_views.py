@@ -1,29 +1,38 @@
 """The catalog views give other sessions the rows of the reports that they stand for."""
 
-from importlib.resources import files
+from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import SparkSession
 
+from spendlens import views
+from spendlens.plans.admin import grant_access, revoke_access
+from spendlens.plans.compaction import compact
 from spendlens.queries.defaults import TODAY
 from spendlens.queries.index import all_queries
+from spendlens.queries.security_sql import may_see
+from spendlens.session import acting_as
 from spendlens.sources import Snapshot, Warehouse
-from spendlens.sources.schemas import PROJECT_COSTS
-from spendlens.views import VIEWED_TABLES, create_catalog_views
+from spendlens.sources.schemas import PROJECT_COSTS, PROTECTED_TABLES, USER_PERMISSIONS
+from spendlens.views.controls import DASHBOARD_CONTROLS, REPORT_CONTROLS
+from tests.awkward import USERS
 from tests.comparison import assert_matches_sql
-from tests.factories import daily_rows, day, frame, records, values
+from tests.factories import Tables, daily_rows, day, frame, records, values
+from tests.faults import stopping_mid_overwrite
 from tests.test_queries import STATEMENTS
 
-VIEWS = sorted(file.name[:-4] for file in files("spendlens.views").iterdir() if file.name.endswith(".sql"))
-
 
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir) -> str:
-    warehouse = Warehouse.scratch(spark).load(Snapshot(spark, awkward_dir), *VIEWED_TABLES)
-    assert create_catalog_views(warehouse, TODAY) == VIEWS and len(VIEWS) == 11
+    warehouse = Warehouse.scratch(spark).load(Snapshot(spark, awkward_dir), *views.DASHBOARD_TABLES, USER_PERMISSIONS)
+    assert views.create_dashboard_views(warehouse, TODAY) == sorted(DASHBOARD_CONTROLS)
+    assert views.create_report_views(warehouse) == sorted(REPORT_CONTROLS)
+    views.override_today(warehouse, TODAY)
+    views.create_secured_views(warehouse)
     return warehouse.database
 
 
-@pytest.mark.parametrize("name", VIEWS)
+@pytest.mark.parametrize("name", [*DASHBOARD_CONTROLS, *REPORT_CONTROLS])
 def test_a_view_has_the_rows_and_columns_of_its_query(spark, awkward_dir, database, name):
     view = spark.newSession().sql(f"SELECT * FROM {database}.{name}")
     assert view.columns == all_queries()[name](spark, awkward_dir).columns
@@ -33,15 +42,70 @@ def test_a_view_has_the_rows_and_columns_of_its_query(spark, awkward_dir, databa
 def test_views_follow_the_tables_and_publishing_again_only_moves_their_date(spark, warehouse):
     costs, view = warehouse.table(PROJECT_COSTS), f"{warehouse.database}.compute_breakdown"
     costs.append(frame(PROJECT_COSTS, *daily_rows("p", [1, 2], last_day=-6)))
-    create_catalog_views(warehouse, TODAY)
+    views.create_dashboard_views(warehouse, TODAY)
     reader = spark.newSession()
-    assert values(reader.table(view), "total_cost") == [3]
 
+    def totals() -> list:
+        return [values(session.table(view), "total_cost") for session in (reader, spark.newSession())]
+
+    assert totals() == [[3], [3]]
     costs.append(frame(PROJECT_COSTS, *daily_rows("p", [10, 20], last_day=-5)))
-    assert values(spark.newSession().table(view), "total_cost") == [33]
-    reader.sql(f"REFRESH TABLE {view}")
-    assert values(reader.table(view), "total_cost") == [33]
+    assert totals() == [[33], [33]]
+    with stopping_mid_overwrite(PROJECT_COSTS):
+        compact(costs)
+    assert totals() == [[33], [33]]
+    compact(warehouse.table(PROJECT_COSTS))
+    assert totals() == [[33], [33]]
 
-    create_catalog_views(warehouse, day(1))
-    assert values(spark.newSession().table(view), "total_cost") == [32]
+    views.create_dashboard_views(warehouse, day(1))
+    assert totals() == [[32], [32]]
     assert values(costs.read(), "total_cost") == [1, 2, 10, 20]
+
+
+def test_views_without_a_date_follow_the_clock_or_its_override_and_still_prune(spark, warehouse, capsys):
+    today, view = datetime.now(UTC).date(), f"{warehouse.database}.compute_breakdown"
+    rows = [{"usage_date": today - timedelta(days=days), "total_cost": days} for days in (1, 6, 9, 40)]
+    views.create_dashboard_views(warehouse.load(Tables(project_costs=rows), PROJECT_COSTS))
+    reader, definition = spark.newSession(), spark.sql(f"SHOW CREATE TABLE {view}").first()
+    assert values(reader.table(view), "total_cost") == [7]
+    reader.table(view).explain()
+    assert "InMemoryFileIndex(2 paths)" in capsys.readouterr().out
+
+    views.override_today(warehouse, today - timedelta(days=2))
+    assert spark.sql(f"SHOW CREATE TABLE {view}").first() == definition
+    views.create_dashboard_views(warehouse)
+    assert values(reader.table(view), "total_cost") == [16]
+    views.override_today(warehouse, None)
+    assert values(reader.table(view), "total_cost") == [7]
+
+
+@pytest.mark.parametrize("number", range(4), ids=[spec.name for spec in PROTECTED_TABLES])
+def test_a_secured_view_gives_each_reader_the_whole_rows_that_they_may_see(spark, awkward_dir, database, number):
+    spec = PROTECTED_TABLES[number]
+    for user in [*USERS[number::4], "nobody"]:
+        with acting_as(spark, user):
+            view = spark.newSession().table(f"{database}.{views.secured_name(spec)}")
+            allowed = may_see(f"'{user}'", "t.project_id")
+            assert_matches_sql(records(view), f"FROM {spec.name} t WHERE {allowed}", awkward_dir)
+    assert view.columns == list(spec.columns)
+
+
+def test_grants_and_revokes_reach_a_session_that_stays_open_even_through_a_stop(spark, warehouse):
+    tables = Tables(
+        project_costs=[{"project_id": name} for name in "ppqr"],
+        user_permissions=[{"user_id": "root", "project_id": None, "permission_level": "admin"}, {}, {}],
+    )
+    views.create_secured_views(warehouse.load(tables, PROJECT_COSTS, USER_PERMISSIONS))
+
+    def seen_by(user: str, reader: SparkSession = spark.newSession()) -> str:
+        with acting_as(spark, user):
+            return "".join(values(reader.table(f"{warehouse.database}.secured_project_costs"), "project_id"))
+
+    assert [seen_by(user) for user in ("root", "ann", "bo")] == ["ppqr", "pp", ""]
+    grant_access(warehouse, "ann", "q", caller="root")
+    assert seen_by("ann") == "ppq"
+    with stopping_mid_overwrite(USER_PERMISSIONS):
+        revoke_access(warehouse, "ann", "p", caller="root")
+    assert [seen_by(user) for user in ("root", "ann")] == ["ppqr", "q"]
+    warehouse.table(USER_PERMISSIONS).append(frame(USER_PERMISSIONS, {"project_id": "r"}))
+    assert seen_by("ann") == "qr" and spark.sql("SELECT current_user()").first()[0] != "ann"
