@@ -62,6 +62,10 @@ class SmallGroups:
         so_far = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
 
+    def with_neighbour(self, rows: DataFrame, order: Sequence[str], column: str, step: int, name: str) -> DataFrame:
+        """Add, as ``name``, the ``column`` of the row that is ``step`` rows later in the group, or else null."""
+        return rows.withColumn(name, F.lead(column, step).over(Window.partitionBy(*self.keys).orderBy(*order)))
+
 
 @dataclass(frozen=True)
 class LargeGroups:
@@ -97,6 +101,12 @@ class LargeGroups:
         opened = measured_lookup(filled, openings, range_key, "inner")
         return opened.withColumn(column, F.coalesce(column, "opening")).select(*rows.columns)
 
+    def with_neighbour(self, rows: DataFrame, order: Sequence[str], column: str, step: int, name: str) -> DataFrame:
+        """Number the rows and join them to themselves. The position is part of the join key, so it spreads evenly."""
+        numbered = self.with_position(rows, order)
+        neighbours = numbered.selectExpr(*self.keys, f"position - ({step}) AS position", f"{column} AS {name}")
+        return lookup(numbered, neighbours, [*self.keys, "position"]).drop("position")
+
     def _in_ranges(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         # Range borders come from a sample. The checkpoint pins them, so a retried task cannot move them.
         return checkpointed(

@@ -3,20 +3,23 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators import audit, estimates, permissions, visibility
 from spendlens.operators.access_requests import decide_requests
 from spendlens.operators.delegation import delegation_chains
 from spendlens.operators.request_replay import replay_requests
 from spendlens.plans import security as jobs
-from spendlens.plans.dashboards import PROTECTED_TABLES
+from spendlens.plans.permission_history import extend_permission_history
 from spendlens.queries.defaults import NOW, TODAY, USER
 from spendlens.sources import Snapshot, Warehouse
 from spendlens.sources.schemas import (
     ACCESS_REQUESTS,
     ANOMALIES,
     AUDIT_LOGS,
+    PERMISSION_HISTORY,
     PROJECT_COSTS,
+    PROTECTED_TABLES,
     SECURITY_ALERTS,
     USER_PERMISSIONS,
 )
@@ -30,6 +33,16 @@ def access_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(USER_PERMISSIONS)
 
 
+def permission_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user's access to a project, built from the requests in two consecutive batches."""
+    read, warehouse = Snapshot(spark, data_dir).read, Warehouse.scratch(spark)
+    requests, micros = read(ACCESS_REQUESTS), F.unix_micros("requested_at")
+    middle = requests.agg(F.percentile_approx(micros, 0.5)).first()[0] or 0
+    for batch in (micros <= middle, micros > middle):
+        extend_permission_history(requests.where(batch), read(USER_PERMISSIONS), warehouse)
+    return warehouse.read(PERMISSION_HISTORY)
+
+
 def security_maintenance_job(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Deactivate the grants of dormant users and purge old records; return all grants and what changed."""
     warehouse = Warehouse.scratch(spark).load(Snapshot(spark, data_dir), USER_PERMISSIONS, AUDIT_LOGS, SECURITY_ALERTS)
