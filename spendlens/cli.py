@@ -4,13 +4,17 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from spendlens import views
 from spendlens.functions.dates import as_utc
 from spendlens.plans import costs, dashboards, exports, security, statuses, summaries
+from spendlens.plans.archive import archive_costs
+from spendlens.plans.backfill import backfill_late_usage
 from spendlens.plans.compaction import compact
+from spendlens.plans.permission_history import extend_permission_history
 from spendlens.plans.schedule import ALL_JOBS, JOBS, ScheduledRun
 from spendlens.plans.setup import set_up_tables
 from spendlens.queries.index import all_queries
@@ -20,7 +24,6 @@ from spendlens.sources.exports import csv_export_of
 from spendlens.streaming.feeds import arriving_files, await_all
 from spendlens.streaming.jobs import STREAM_JOBS
 from spendlens.streaming.sinks import AVAILABLE_NOW, every
-from spendlens.views import create_catalog_views
 
 _OPTIONS = {
     "--data": {"required": True, "help": "folder with one <table>.parquet per input table"},
@@ -28,6 +31,8 @@ _OPTIONS = {
     "--vendor": {"required": True, "help": "vendor tag of the compute platform's infrastructure charges"},
     "--now": {"type": datetime.fromisoformat, "help": "time of the run, in UTC unless it has an offset"},
     "--days": {"type": int, "default": 7, "help": "how many days to recompute (default: 7)"},
+    "--keep-days": {"type": int, "default": 90, "help": "for how many days costs stay in detail (default: 90)"},
+    "--as-of": {"type": date.fromisoformat, "help": "the reporting date (default: follow the clock)"},
     "--jobs": {"nargs": "+", "choices": ALL_JOBS, "default": JOBS, "help": "the jobs (default: the first four)"},
     "--changed-since": {"type": datetime.fromisoformat, "help": "refresh only for rows written since then"},
     "--exports": {"required": True, "help": "folder of the exports"},
@@ -67,6 +72,18 @@ def _etl(spark: SparkSession, args: Namespace) -> None:
     costs.run_cost_etl(feeds, warehouse, now.date(), args.vendor, args.days, now)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the older project-days whose usage arrived too late for the refresh."""
+    warehouse, now = Warehouse(spark, args.warehouse), as_utc(args.now)
+    feeds = StoredFirst(warehouse, Snapshot(spark, args.data))
+    backfill_late_usage(feeds, warehouse, now.date(), args.vendor, args.days, now, args.record_changes)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Fold expired cost rows into the monthly archive and delete them."""
+    archive_costs(Warehouse(spark, args.warehouse), as_utc(args.now).date(), args.keep_days)
+
+
 def _advise(spark: SparkSession, args: Namespace) -> None:
     """Store savings advice from the whole usage feed and the stored costs."""
     warehouse, now = Warehouse(spark, args.warehouse), as_utc(args.now)
@@ -89,10 +106,22 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _create_views(spark: SparkSession, args: Namespace) -> None:
-    """Put the dashboard views into the metastore, where they follow the stored tables."""
+    """Put the dashboard, report and row-secured views into the metastore, where they follow the stored tables."""
+    warehouse = _in_metastore(spark, args)
+    views.create_dashboard_views(warehouse, args.as_of)
+    views.create_report_views(warehouse, args.as_of)
+    views.create_secured_views(warehouse)
+
+
+def _override_today(spark: SparkSession, args: Namespace) -> None:
+    """Make the views that follow the clock report as of a date or, without one, follow the clock again."""
+    views.override_today(_in_metastore(spark, args), args.as_of)
+
+
+def _in_metastore(spark: SparkSession, args: Namespace) -> Warehouse:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         raise SystemExit("Without a metastore the views would end with this command; use publish instead.")
-    create_catalog_views(Warehouse(spark, args.warehouse, args.database), as_utc(args.now).date())
+    return Warehouse(spark, args.warehouse, args.database)
 
 
 def _apply_changes(spark: SparkSession, args: Namespace) -> None:
@@ -112,6 +141,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact(Warehouse(spark, args.warehouse).table(schemas.PROJECT_COSTS))
 
 
+def _track_permissions(spark: SparkSession, args: Namespace) -> None:
+    """Extend the history of permissions by new requests. Run it before apply-requests changes who is an admin."""
+    warehouse, requests = Warehouse(spark, args.warehouse), Snapshot(spark, args.data).read(schemas.ACCESS_REQUESTS)
+    outcomes = extend_permission_history(requests, warehouse.read(schemas.USER_PERMISSIONS), warehouse)
+    outcomes.groupBy("outcome").count().show()
+
+
 def _apply_requests(spark: SparkSession, args: Namespace) -> None:
     """Decide and apply new grant and revoke requests."""
     requests = Snapshot(spark, args.data).read(schemas.ACCESS_REQUESTS)
@@ -173,13 +209,17 @@ _COMMANDS = {
     "setup": (_setup, "--data --warehouse"),
     "run": (_run, "--data --warehouse --vendor --now --days --jobs --record-changes"),
     "etl": (_etl, "--data --warehouse --vendor --now --days"),
+    "backfill": (_backfill, "--data --warehouse --vendor --now --days --record-changes"),
+    "archive": (_archive, "--warehouse --now --keep-days"),
     "advise": (_advise, "--data --warehouse --now"),
     "summarise": (_summarise, "--warehouse --now --changed-since"),
     "publish": (_publish, "--warehouse --database --now --views"),
-    "create-views": (_create_views, "--warehouse --database --now"),
+    "create-views": (_create_views, "--warehouse --database --as-of"),
+    "override-today": (_override_today, "--warehouse --database --as-of"),
     "apply-changes": (_apply_changes, "--warehouse --changes"),
     "set-status": (_set_status, "findings --warehouse --decisions"),
     "compact": (_compact, "--warehouse"),
+    "track-permissions": (_track_permissions, "--data --warehouse"),
     "apply-requests": (_apply_requests, "--data --warehouse"),
     "security-alerts": (_security_alerts, "--warehouse --now"),
     "security-maintenance": (_security_maintenance, "--warehouse --now"),

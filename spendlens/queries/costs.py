@@ -5,15 +5,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import days_before
 from spendlens.functions.money import COSTS, money_sum
-from spendlens.operators import costs, extraction, savings, series, validation
+from spendlens.operators import costs, extraction, missed_usage, savings, series, validation
+from spendlens.operators.cost_archive import archived_and_kept
 from spendlens.operators.pricing import price_usage
 from spendlens.plans import costs as jobs
 from spendlens.plans import statuses
+from spendlens.plans.archive import archive_costs
+from spendlens.plans.backfill import backfill_late_usage
 from spendlens.queries.defaults import NOW, TODAY, VENDOR
 from spendlens.sources import Snapshot, Warehouse
 from spendlens.sources.schemas import (
     BILLING_USAGE,
+    COST_ARCHIVE,
+    COST_BACKFILLS,
     COST_CHANGES,
     COST_ROLLUP,
     INFRA_CHARGES,
@@ -55,6 +61,30 @@ def cost_change_feed_job(
     return warehouse.read(COST_CHANGES).drop("changed_at")
 
 
+def late_usage_backfill_job(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY, now: datetime = NOW, vendor: str = VENDOR, days: int = 7
+) -> DataFrame:
+    """Rebuild the older project-days that got late usage; return all stored project-days with what changed."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse.scratch(spark).load(snapshot, PROJECT_COSTS)
+    backfill_late_usage(snapshot, warehouse, as_of, vendor, days, now)
+    return missed_usage.costs_with_backfills(warehouse.read(PROJECT_COSTS), warehouse.read(COST_BACKFILLS))
+
+
+def cost_archive_job(spark: SparkSession, data_dir: str, as_of: date = TODAY, keep_days: int = 90) -> DataFrame:
+    """Archive expired costs as of two days ago, today, and today again; return archived and kept figures by month."""
+    warehouse = Warehouse.scratch(spark).load(Snapshot(spark, data_dir), PROJECT_COSTS)
+    for run_day in (days_before(as_of, 2), as_of, as_of):
+        archive_costs(warehouse, run_day, keep_days)
+    return archived_and_kept(warehouse.read(COST_ARCHIVE), warehouse.read(PROJECT_COSTS))
+
+
+def untagged_usage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of usage without a project tag, under the project that its cluster's tagged usage names."""
+    read = Snapshot(spark, data_dir).read
+    return missed_usage.recover_untagged(read(BILLING_USAGE), read(WORKSPACE_CONFIG))
+
+
 def savings_recommendation_job(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, now: datetime = NOW
 ) -> DataFrame:

@@ -112,6 +112,41 @@ COST_CHANGE_FEED_JOB = f"""
     FROM states WHERE usage_date >= {day(-7)} GROUP BY ALL
     HAVING change_type != 'update' OR {" OR ".join(f"old_{cost} IS DISTINCT FROM new_{cost}" for cost in COSTS)}"""
 
+LATE_USAGE_BACKFILL_JOB = f"""
+    WITH late AS (
+        SELECT project_id, usage_date, count(*) AS records, sum(dbu_cost) AS cost FROM ({VALID_USAGE})
+        WHERE usage_date < {day(-7)} AND CAST(ingested_at AS DATE) > usage_date + 7 GROUP BY ALL),
+    resulting AS (
+        SELECT project_id, usage_date, count(*) AS row_count,
+               {", ".join(f"{money(f'sum({cost})')} AS {cost}" for cost in COSTS)}
+        FROM (FROM project_costs ANTI JOIN late USING (project_id, usage_date)
+              UNION ALL BY NAME FROM ({INFRA_COST_ALLOCATION}) SEMI JOIN late USING (project_id, usage_date))
+        GROUP BY ALL),
+    given AS (
+        SELECT project_id, usage_date, {money("sum(total_cost)")} AS previous_total_cost
+        FROM project_costs GROUP BY ALL)
+    SELECT resulting.*, previous_total_cost, coalesce(records, 0) AS late_records,
+           CAST(coalesce(cost, 0) AS DECIMAL(28,6)) AS late_cost
+    FROM resulting LEFT JOIN given USING (project_id, usage_date) LEFT JOIN late USING (project_id, usage_date)"""
+
+COST_ARCHIVE_JOB = f"""
+    SELECT project_id, CAST(date_trunc('month', usage_date) AS DATE) AS cost_month, team, environment,
+           count(*) FILTER (expired) AS archived_rows,
+           {", ".join(f"{money(f'sum({cost}) FILTER (expired)')} AS archived_{cost}" for cost in COSTS)},
+           count(*) FILTER (NOT expired) AS kept_rows,
+           {money("sum(total_cost) FILTER (NOT expired)")} AS kept_total_cost
+    FROM (SELECT *, usage_date < {day(-90)} AS expired FROM project_costs) GROUP BY ALL"""
+
+UNTAGGED_USAGE_RECOVERY = f"""
+    WITH owners AS (
+        SELECT workspace_id, cluster_id, tags['ProjectID'] AS owner FROM billing_usage WHERE owner IS NOT NULL
+        GROUP BY workspace_id, cluster_id, owner
+        QUALIFY row_number() OVER (PARTITION BY workspace_id, cluster_id ORDER BY count(*) DESC, owner) = 1)
+    SELECT owner AS project_id, usage_date, workspace_id, count(*) AS record_count,
+           CAST(sum(dbu_cost) AS DECIMAL(28,6)) AS dbu_cost
+    FROM (FROM ({PRICED_USAGE}) WHERE project_id IS NULL AND usage_quantity >= 0 AND dbu_cost >= 0)
+    LEFT JOIN owners USING (workspace_id, cluster_id) GROUP BY ALL"""
+
 VALIDATION_QUARANTINE = f"""
     SELECT *, concat_ws(',', IF(project_id IS NULL, 'null_project', NULL),
                         IF(source = 'usage' AND usage_quantity IS NULL, 'null_quantity', NULL),
