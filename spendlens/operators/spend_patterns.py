@@ -1,5 +1,6 @@
 """Peer groups of projects whose spend falls alike over the week."""
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -15,6 +16,8 @@ _TOLERANCE = 1e-6
 _NO_ITERATION_LIMIT = 2**31 - 1
 _ATTEMPTS = 20
 
+_MIN_PARTITIONS = 4
+
 
 def weekday_profiles(points: DataFrame, as_of: date, days: int = 60, min_points: int = 14) -> DataFrame:
     """Per project with enough points and a positive total: each weekday's share of it, Monday first."""
@@ -35,16 +38,17 @@ def weekday_profiles(points: DataFrame, as_of: date, days: int = 60, min_points:
     )
 
 
-def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 42, partitions: int = 4) -> DataFrame:
+def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 42, task_rows: int = 200_000) -> DataFrame:
     """Cluster the profiles by k-means and add ``group_id``, its ``centre`` and the ``distance`` to it.
 
     A large distance marks a project that is unlike even its closest peers. The seeded start samples by
-    position in the ``partitions``, so the same data, seed and number of them give the same groups anywhere.
+    position, and the partitions follow from ``task_rows`` alone, so the same data and seed group alike anywhere.
     """
     profiles = checkpointed(profiles)
     possible = profiles.select("profile").distinct().limit(groups).count()
     if possible <= 1:
         return profiles.selectExpr("*", "0 AS group_id", "profile AS centre", "0D AS distance")
+    partitions = max(_MIN_PARTITIONS, math.ceil(profiles.count() / task_rows))
     ordered = profiles.repartition(partitions, "project_id").sortWithinPartitions("project_id")
     candidates = ", ".join(_candidate(*numbered) for numbered in enumerate(_centres(ordered, possible, seed)))
     return profiles.selectExpr("*", f"array_min(array({candidates})) AS nearest").selectExpr(
