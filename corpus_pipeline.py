@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences. Part of ``spendlens.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given, extra ones included. An empty table passes through every stage. What each does with
-nulls, ties and repeated rows is said below, and in full by its operator.
+columns that they were given, extra ones included. An empty table passes through every stage, and every stage reads
+each text whole, however long. What each does with nulls, ties and repeated rows is said below and by its operator.
 """
 
 from pyspark.sql import DataFrame, SparkSession
