@@ -1,4 +1,4 @@
-"""Changes to a stored table. All are safe to repeat after a stop, and SQL readers never silently miss stored rows.
+"""Changes to a stored table. Each one but a plain ``append`` is safe to repeat after a stop.
 
 * An append puts a day into the catalog before any file lands in it, so a rerun finds whatever did land.
 * A rewrite points the catalog at a complete copy for as long as the table's own files are being overwritten.
@@ -68,8 +68,8 @@ class Table:
 
         Days whose rewrite was interrupted are read from its safety copy, so none of their rows is missed.
         """
-        copies = self.unsettled_copies()
-        self._leave_copies_but(copies)
+        shown, copies = set(self._shown), self.unsettled_copies()
+        self._leave_copies(shown - {copy.path for copy in copies})
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         for copy in copies:
@@ -209,13 +209,13 @@ class Table:
 
     def finish_interrupted_rewrite(self) -> None:
         settle_copies(self.staging, self.spec.stored_schema, self._overwrite_from)
-        self._leave_copies_but([])
+        self._leave_copies(set(self._shown))
 
     def _overwrite_from(self, copy: Folder, layout: FileLayout | None = None) -> int:
         days, files = self.show_copy(copy), self._own_files
         files._alter_days("ADD IF NOT EXISTS", days, " ")
         size = files.replace(read_copy(copy, self.spec.stored_schema), days, layout)
-        self._leave_copies_but([])
+        self._leave_copies({copy.path})
         self.drop_days(days - files.days())
         return size
 
@@ -226,10 +226,11 @@ class Table:
         catalog.declare_table(self.spark, name, self.spec, self.path)
         return replace(self, name=name)
 
-    def _leave_copies_but(self, copies: list[Folder]) -> None:
-        for path in self._shown.keys() - {copy.path for copy in copies}:
-            self._point_at(Folder(self.spark, self.path), self._shown[path])
-            del self._shown[path]
+    def _leave_copies(self, paths: set[str]) -> None:
+        """Point back at the table's own folders the days that ``show_copy`` took from these copies."""
+        for path in paths:
+            self._point_at(Folder(self.spark, self.path), self._shown.get(path, set()))
+            self._shown.pop(path, None)
 
     def _point_at(self, folder: Folder, days: set[Day]) -> None:
         if self.spec.day_column:

@@ -69,7 +69,7 @@ def track_cost_alerts(
 
     ledger, alerts = map(warehouse.table, (LIVE_COST_LEDGER, LIVE_COST_ALERTS))
     is_breach = F.col("daily_cost") > threshold
-    running = RunningTotals(ledger, alerts, PROJECT_DAY, {"total_cost": F.sum}, as_alerts, is_breach)
+    running = RunningTotals(ledger, alerts, {"total_cost": F.sum}, as_alerts, is_breach)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         running.add(checkpointed(summed(batch)), batch_id)
@@ -94,7 +94,7 @@ def track_run_health(
 
     counts = dict.fromkeys(("total_executions", "successful_executions", "error_count"), F.sum)
     ledger, health = map(warehouse.table, (LIVE_RUN_LEDGER, LIVE_RUN_HEALTH))
-    running = RunningTotals(ledger, health, key, counts | {"last_execution": F.max}, rated)
+    running = RunningTotals(ledger, health, counts | {"last_execution": F.max}, rated)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         running.add(checkpointed(rate_runs(batch, *key)), batch_id)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendlens.operators.skew import lookup
 from spendlens.session import checkpointed
 from spendlens.sources import Table, TableSpec, Warehouse
 from spendlens.sources.table import Day
@@ -26,8 +25,8 @@ def every(interval: str = "15 minutes") -> Trigger:
 class RunningTotals:
     """Totals that count every row, however late, without any streaming state.
 
-    Each batch adds its partial sums to the ``ledger``. The ``key`` values that it touches, which must determine
-    their day, are then totalled again from there. Totals that fail ``keep`` are withdrawn.
+    Each batch adds its partial sums to the ``ledger``. The days that it touches are then totalled again from
+    there, so the totals need no safety copy: a replayed batch rebuilds them. Totals that fail ``keep`` are withdrawn.
 
     A day of the ledger holds at most ``max_batches`` batches. When it is full, its rows are folded into one batch:
     ``measures`` says how each amount is combined, and the other columns tell the rows apart.
@@ -35,7 +34,6 @@ class RunningTotals:
 
     ledger: Table
     totals: Table
-    key: Sequence[str]
     measures: Mapping[str, Callable[[str], Column]]
     total: Callable[[DataFrame], DataFrame]
     keep: Column | None = None
@@ -46,7 +44,8 @@ class RunningTotals:
             if stored_days := self.ledger.stored_among(days):
                 self._make_room(stored_days, batch_id)
             self.ledger.append(sums.withColumn("batch_id", F.lit(batch_id)))
-            self.totals.upsert(self.total(self._history(sums, stored_days, batch_id)), self.key, self.keep, days)
+            totals = self.total(self.ledger.read(days))
+            self.totals.replace(totals if self.keep is None else totals.where(self.keep), days)
 
     def _make_room(self, days: set[Day], batch_id: int) -> None:
         """Fold the days that are full or hold an earlier attempt at this batch, and leave that attempt out.
@@ -61,14 +60,6 @@ class RunningTotals:
             groups = earlier.groupBy([name for name in earlier.columns if name not in measures])
             self.ledger.rewrite(groups.agg(*[fold(name).alias(name) for name, fold in measures.items()]), due)
 
-    def _history(self, sums: DataFrame, stored_days: set[Day], batch_id: int) -> DataFrame:
-        """All partial sums of the keys that ``sums`` touch. Days that are new to the ledger need not be read."""
-        fresh = self.ledger.spec.conform(sums.withColumn("batch_id", F.lit(batch_id)))
-        if not stored_days:
-            return fresh
-        earlier = self.ledger.read(stored_days).where(F.col("batch_id") != batch_id)
-        return fresh.unionByName(lookup(earlier, sums.select(*self.key).distinct(), self.key, "left_semi"))
-
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[Day]:
     """Append ``rows`` under a ``batch_id``, in place of what an earlier attempt left, and return their days."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.dates import utc_day
 from spendlens.functions.money import UNROUNDED_MONEY
-from spendlens.operators.costs import PROJECT_DAY, ROLLUP_KEY, usage_totals
+from spendlens.operators.costs import ROLLUP_KEY, usage_totals
 from spendlens.operators.pricing import price_usage
 from spendlens.operators.savings import CLUSTER_KEY, cluster_sightings, is_idle, latest_activity
 from spendlens.operators.validation import USAGE_FAULTS, sift_usage
@@ -54,7 +54,7 @@ def track_usage_costs(
     faults = USAGE_FAULTS | {"too_late": f"ingest_day > usage_date + {late_days}"}
     ledger, totals, quarantine = map(warehouse.table, (LIVE_USAGE_LEDGER, LIVE_USAGE_COSTS, LIVE_REJECTED_USAGE))
     running = RunningTotals(
-        ledger, totals, PROJECT_DAY, {"dbu_cost": F.sum}, lambda sums: sums.groupBy(*ROLLUP_KEY).agg(*usage_totals())
+        ledger, totals, {"dbu_cost": F.sum}, lambda sums: sums.groupBy(*ROLLUP_KEY).agg(*usage_totals())
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:

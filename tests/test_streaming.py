@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.operators.costs import PROJECT_DAY, ROLLUP_KEY, usage_totals
+from spendlens.operators.costs import ROLLUP_KEY, usage_totals
 from spendlens.operators.savings import CLUSTER_KEY, cluster_sightings, latest_activity
 from spendlens.queries.defaults import NOW
 from spendlens.sources import Table, Warehouse
@@ -99,7 +99,7 @@ def test_a_ledger_stays_short_and_exact_through_replays_and_a_stop_while_it_is_f
 
     def add(batch_id: int) -> None:
         ledger, totals = map(warehouse.table, (usage.LIVE_USAGE_LEDGER, usage.LIVE_USAGE_COSTS))
-        running = RunningTotals(ledger, totals, PROJECT_DAY, {"dbu_cost": F.sum}, total, max_batches=2)
+        running = RunningTotals(ledger, totals, {"dbu_cost": F.sum}, total, max_batches=2)
         rows = [("p", on, None, "jobs", cluster, 10**batch_id) for on in (None, day(0)) for cluster in "ab"]
         keys = "project_id string, usage_date date, region string, compute_type string, cluster_id string"
         running.add(spark.createDataFrame(rows, f"{keys}, dbu_cost int"), batch_id)
