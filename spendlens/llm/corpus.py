@@ -5,13 +5,14 @@ finding about one text touch another, and rows that agree in both are one docume
 """
 
 import math
+from contextlib import ExitStack
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators.skew import broadcast_if_small, lookup
-from spendlens.session import using_settings, written
+from spendlens.session import release, using_settings, written
 
 KEY = ("doc_id", "text_hash")
 
@@ -67,6 +68,17 @@ def staged(rows: DataFrame) -> DataFrame:
         return written(rows)
 
 
+class InterimTables(ExitStack):
+    """Staged tables that only a block needs. Their disk space is freed when it ends."""
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        return self.adopt(staged(rows))
+
+    def adopt(self, table: DataFrame) -> DataFrame:
+        self.callback(release, table)
+        return table
+
+
 def partitioned(rows: DataFrame, total_bytes: int, *keys: str) -> DataFrame:
     """``rows`` by ``keys``, in as many tasks as suit work that is heavy for its size.
 

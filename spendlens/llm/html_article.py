@@ -1,8 +1,8 @@
 """Pick the article among the runs of a page that its host does not repeat.
 
 Not all unique text is article: reader comments and teasers are unique too, and a host with a single page repeats
-nothing. So the article is the run of blocks in the element that has most unique text, and what the markup itself calls
-a menu, an advert or the like never counts.
+nothing. So markup chooses among the unique runs: the article is in the element that has most unique text and in all
+its further sections, however short, while what the markup calls a menu, an advert or the like never counts.
 """
 
 from collections import Counter
@@ -13,8 +13,8 @@ from itertools import accumulate
 from spendlens.llm.html_blocks import CELLS, GROUPINGS, HEADINGS, PARAGRAPHS, Block, Element, Page
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-# Words in a class, id or role that mark what surrounds an article, and the article itself.
-_FURNITURE_NAMES = frozenset(
+# The kinds of element that surround an article, and the words in a class, id or role that mark the article itself.
+_FURNITURE_KINDS = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments complementary consent
     contentinfo cookie cookies discussion footer masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo related replies reply responses share sidebar social sponsor sponsored subscribe toolbar
@@ -28,9 +28,7 @@ _LINK_PARAGRAPH_SHARE = 0.95
 # What repeated text is worth where it may be a reprinted article, and how much each sign of an article multiplies.
 _COPY_WEIGHT = 0.05
 _SIGNPOST_WEIGHT = 4
-# How large a further section must be beside the main one: where the markup vouches for it, and where it does not.
-_DECLARED_SECTION_SHARE = 0.03
-_SECTION_SHARE = 0.25
+_REPRINT_SHARE = 0.8
 
 
 class Reach(IntEnum):
@@ -42,10 +40,13 @@ class Reach(IntEnum):
 
 
 class ArticleFinder:
-    """A page and the ``reach`` of each block. With ``all_copies`` its host repeats everything, articles included."""
+    """A page, the ``reach`` of each block, and whether it is ``common`` on the host, in whatever slot.
 
-    def __init__(self, page: Page, reach: Sequence[Reach], all_copies: bool):
-        self._blocks, self._reach = page.blocks, reach
+    With ``all_copies`` the host repeats everything, articles included.
+    """
+
+    def __init__(self, page: Page, reach: Sequence[Reach], common: Sequence[bool], all_copies: bool):
+        self._blocks, self._reach, self._common = page.blocks, reach, common
         self._layout = layout = _Layout(page)
         self._containers = [layout.container(block) for block in page.blocks]
         self._usable = [number for number, block in enumerate(page.blocks) if layout.may_be_article(block)]
@@ -54,9 +55,9 @@ class ArticleFinder:
             block = page.blocks[number]
             may_be_copy = all_copies or layout.article[block.element] is not None
             weight = 1 if reach[number] == Reach.OWN else _COPY_WEIGHT * may_be_copy
-            credits[self._containers[number]] += weight * len(block.text) * (1 - block.link_share)
+            credits[self._containers[number]] += weight * block.size * (1 - block.link_share)
         self._credits = +credits
-        self._headline = self._find_headline(page.title)
+        self._headline = self._find_headline()
 
     def best_container(self, usual_slot: int | None = None) -> Element | None:
         """The one with most unique text. Lying in an article, after the headline or in the usual slot counts extra."""
@@ -68,31 +69,39 @@ class ArticleFinder:
         rivals = (element for element in self._credits if element.slot != best.slot)
         return {element.slot for element in rivals if self._merit(element, element.slot) >= self._merit(best, None)}
 
-    def text(self, usual_slot: int | None) -> str:
-        """The article's blocks, a line each."""
+    def article(self, usual_slot: int | None) -> list[int]:
+        """The numbers of the article's blocks.
+
+        What many pages have is a notice, even as a plain paragraph, and what few have is a quotation if it is one. But
+        where most of the run is repeated that widely, the article itself was reprinted.
+        """
         if not (best := self.best_container(usual_slot)):
-            return ""
+            return []
         body = self._sections(best)
         run = self._run_through(body)
-        # Plain paragraphs stay unless nearly every page has them. If that goes for most of the run, it is a reprint.
-        sizes = {number: len(self._blocks[number].text) for number in run}
-        sitewide = sum(size for number, size in sizes.items() if self._reach[number] == Reach.SITEWIDE)
-        tolerated = Reach.SITEWIDE if sitewide >= 0.8 * sum(sizes.values()) else Reach.TEMPLATE
-        kept = (number for number in run if self._reach[number] <= tolerated * self._is_prose(number, body))
-        return "\n".join(self._blocks[number].text for number in kept)
+        sitewide = [number for number in run if self._reach[number] == Reach.SITEWIDE]
+        tolerated = Reach.SITEWIDE if self._is_most(sitewide, run) else Reach.TEMPLATE
+        run = [number for number in run if self._reach[number] <= tolerated * self._is_prose(number, body)]
+        if self._is_most([number for number in run if self._common[number]], run):
+            return run
+        return [number for number in run if not self._common[number]]
+
+    def _is_most(self, some: list[int], run: list[int]) -> bool:
+        """Half of the text is enough if the heading is among it; under a heading of its own it takes far more."""
+        own_size, size = (sum(self._blocks[number].size for number in numbers) for numbers in (some, run))
+        return 2 * len(some) >= len(run) and own_size >= (0.5 if some[:1] == run[:1] else _REPRINT_SHARE) * size
 
     def _merit(self, element: Element, usual_slot: int | None) -> float:
         follows_headline = self._headline is not None and element.first - 2 <= self._headline < element.end - 1
         signs = follows_headline + (self._layout.article[element] is not None) + (element.slot == usual_slot)
         return self._credits[element] * _SIGNPOST_WEIGHT**signs
 
-    def _find_headline(self, title: str) -> int | None:
+    def _find_headline(self) -> int | None:
         """A block that makes up much of the window title, or a first-level heading; the least repeated and longest."""
 
         def rank(number: int) -> tuple:
             block = self._blocks[number]
-            is_title = 3 * len(block.text) >= len(title) > 10 and block.text in title
-            return is_title + (block.element.tag == "h1"), len(block.text)
+            return block.is_title + (block.element.tag == "h1"), block.size
 
         named = [number for number in self._usable if rank(number)[0] and self._containers[number] in self._credits]
         return max(named, key=lambda number: (-self._reach[number], rank(number)), default=None)
@@ -107,11 +116,11 @@ class ArticleFinder:
             and (best.names or element.parent is best.parent)
         }
         # A kind of box that also holds boilerplate is the layout's, not the article's.
-        least = 0 if best.names else _SECTION_SHARE * credits[best]
-        sections = {element for element in alike if credits[element] >= least} if alike <= credits.keys() else {best}
-        if article is not None and article.tag == "article":
-            parts = (element for element in credits if element.parent is article and element.tag != "article")
-            sections |= {element for element in parts if credits[element] >= _DECLARED_SECTION_SHARE * credits[best]}
+        sections = alike if alike <= credits.keys() else {best}
+        if article is not None:
+            with_own_text = {self._containers[number] for number in self._usable if self._reach[number] == Reach.OWN}
+            parts = {element for element in credits if self._layout.whole_of(element) is article}
+            sections = (sections | parts) & with_own_text if best in with_own_text else sections | parts
         return sections | ({article} & credits.keys())
 
     def _run_through(self, body: set[Element]) -> list[int]:
@@ -135,7 +144,7 @@ class _Layout:
     """What the markup says about each element: is it furniture, which ``article`` is it in, whose text is it."""
 
     def __init__(self, page: Page):
-        self._chars = [0, *accumulate(len(block.text) for block in page.blocks)]
+        self._chars = [0, *accumulate(block.size for block in page.blocks)]
         self._titles = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
         self._furniture: set[Element] = set()
         self._owner: dict[Element | None, Element] = {None: page.elements[0]}
@@ -159,11 +168,17 @@ class _Layout:
         limit = _LINK_PARAGRAPH_SHARE if element.tag == "p" and not element.names else _LINK_LIST_SHARE
         return element not in self._furniture and (block.link_share < limit or element.tag in HEADINGS)
 
+    def whole_of(self, element: Element) -> Element | None:
+        """The article of which the element is a part: as its child, as a section, or as the child of one."""
+        article, parent = self.article[element], element.parent
+        is_in_section = parent is not None and parent.tag == "section" and article is not element
+        return article if parent is article or element.tag == "section" or is_in_section else None
+
     def _is_furniture(self, element: Element) -> bool:
         """An element that has the title and most of the text is a wrapper, whatever it is called."""
         is_header = element.tag == "header" or "header" in element.names
         heads_page = is_header and self.article[element] is None and element.names.isdisjoint(_ARTICLE_NAMES)
-        marked = element.tag in _FURNITURE_TAGS or element.names & _FURNITURE_NAMES
+        marked = element.tag in _FURNITURE_TAGS or element.kinds & _FURNITURE_KINDS
         has_title = self._titles[element.end] > self._titles[element.first]
         has_most = 2 * (self._chars[element.end] - self._chars[element.first]) > self._chars[-1]
         return heads_page or bool(marked) and not (has_title and has_most)

@@ -2,13 +2,16 @@
 
 import json
 import re
-import zlib
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import batched, count
+from typing import NamedTuple
 
 import xxhash
+import zstandard
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are a paragraph of their parent's text, and elements that merely group such paragraphs.
@@ -29,75 +32,106 @@ _NOT_TEXT = frozenset(
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z][A-Z0-9]*")
+# Words of a class that make it tell a topic or a state, and words that only tell an element's shape or place.
+_QUALIFIERS = frozenset("category has is no tag topic with without".split())
+_SHAPES = frozenset(
+    """area articles bar block body bottom box button buttons container content form holder icons inner item items left
+    links list main outer panel posts primary right secondary section signup slot stories text thread top unit wrap
+    wrapper""".split()
+)
 
 
 @dataclass(eq=False)
 class Element:
     """A block element. ``names`` are the words of its class, id and role; it holds the blocks ``first`` to ``end``.
 
+    Its ``kinds`` are those words that say what it is: "comment-list" is a comment, but "related-work" is work.
     ``slot`` is equal for the elements that stand in the same place of a layout, on whichever page.
     """
 
     tag: str
     names: frozenset[str]
-    parent: "Element | None"
+    kinds: frozenset[str]
     slot: int
+    parent: "Element | None"
     first: int
-    hidden: bool = False
     end: int = 0
     own_blocks: int = 0
+    hidden: bool = False
+
 
+class Block(NamedTuple):
+    """``size`` counts characters. A block ``is_title`` if it makes up much of the title of the browser window."""
 
-@dataclass(frozen=True)
-class Block:
     element: Element
-    text: str
+    size: int
     link_share: float
+    is_title: bool
+    text: str = ""
 
 
 @dataclass
 class Page:
-    """``elements`` lists parents before their children. The ``title`` is that of the browser window."""
+    """``elements`` lists parents before their children."""
 
     elements: list[Element]
     blocks: list[Block]
-    title: str = ""
 
 
-def parse(html: str) -> Page:
+def parse(html: str, root_slot: int = 0) -> Page:
     """Character references are decoded and white space is reduced. What a browser would not show is left out."""
-    parser = _BlockParser()
+    parser = _BlockParser(root_slot)
     parser.feed(html)
     parser.close()
     return parser.page
 
 
-def to_bytes(page: Page) -> bytes:
-    """A compact form that is much quicker to read than the HTML. It is flat, however deep the page is nested."""
-    numbers = {element: number for number, element in enumerate(page.elements)}
-    elements = [
-        (one.tag, list(one.names), numbers.get(one.parent), one.slot, one.first, one.hidden, one.end, one.own_blocks)
-        for one in page.elements
-    ]
-    blocks = [(numbers[block.element], block.text, block.link_share) for block in page.blocks]
-    return zlib.compress(json.dumps([elements, blocks, page.title], ensure_ascii=False).encode(), 1)
+def write_outlines(pages: list[Page]) -> bytes:
+    """The pages without the texts of their blocks, in a compact form that is flat however deep they are nested.
+
+    Pages of a site repeat the same places, so each is described once.
+    """
+    places: dict[tuple, int] = {}
+
+    def outline(page: Page) -> tuple[list, list]:
+        numbers, elements = {element: number for number, element in enumerate(page.elements)}, []
+        for one in page.elements:
+            place = places.setdefault((one.tag, one.names, one.kinds, one.slot), len(places))
+            elements += place, numbers.get(one.parent, -1), one.first, one.end, one.own_blocks
+        return elements, [figure for one in page.blocks for figure in (numbers[one.element], *one[1:-1])]
+
+    outlines = [outline(page) for page in pages]
+    return zstandard.compress(json.dumps([list(places), outlines], default=sorted, separators=(",", ":")).encode())
+
+
+def read_outlines(data: bytes) -> Iterator[Page]:
+    described, outlines = json.loads(zstandard.decompress(data))
+    places = [(tag, frozenset(names), frozenset(kinds), slot) for tag, names, kinds, slot in described]
+    for flat, blocks in outlines:
+        elements: list[Element] = []
+        for place, parent, *figures in batched(flat, 5):
+            elements.append(Element(*places[place], elements[parent] if elements else None, *figures))
+        yield Page(elements, [Block(elements[number], *figures) for number, *figures in batched(blocks, 4)])
 
 
-def from_bytes(data: bytes) -> Page:
-    flat, blocks, title = json.loads(zlib.decompress(data))
-    elements: list[Element] = []
-    for tag, names, parent, *rest in flat:
-        elements.append(Element(tag, frozenset(names), None if parent is None else elements[parent], *rest))
-    return Page(elements, [Block(elements[number], text, share) for number, text, share in blocks], title)
+def _names_and_kinds(attributes: dict[str, str]) -> tuple[frozenset[str], frozenset[str]]:
+    names, kinds = [], []
+    for label in " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split():
+        words = [word.lower() for word in _NAME_WORDS.findall(label)]
+        names += words
+        if _QUALIFIERS.isdisjoint(words[:-1]):
+            kinds += [word for word in words if word not in _SHAPES][-1:]
+    return frozenset(names), frozenset(kinds)
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, root_slot: int):
         super().__init__()
-        self._open = [Element("body", frozenset(), None, slot=0, first=0)]
+        self._open = [Element("body", frozenset(), frozenset(), root_slot, None, first=0)]
+        self._title = ""
         self.page = Page(list(self._open), [])
-        self._open_tags: Counter[str] = Counter()
-        self._siblings: Counter[tuple] = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
+        self._siblings: dict[tuple, count] = defaultdict(count)
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -130,7 +164,7 @@ class _BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self._muted_depth:
-            self.page.title = self.page.title or " ".join(data.split() if self._muted_tag == "title" else ())
+            self._title = self._title or " ".join(data.split() if self._muted_tag == "title" else ())
         elif not self._open[-1].hidden:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
@@ -160,12 +194,12 @@ class _BlockParser(HTMLParser):
         while (innermost := self._open[-1].tag) == "p" or innermost in HEADINGS or innermost in _CLOSES.get(tag, ()):
             self._pop()
         parent = self._open[-1]
-        described = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        names = frozenset(word.lower() for word in _NAME_WORDS.findall(described))
-        self._siblings[parent, tag, names] += tag not in PARAGRAPHS
-        place = f"{parent.slot} {tag} {sorted(names)} {self._siblings[parent, tag, names]}"
+        names, kinds = _names_and_kinds(attributes) if attributes else (frozenset(), frozenset())
+        ordinal = 0 if tag in PARAGRAPHS else next(self._siblings[parent, tag, names])
+        place = f"{parent.slot} {tag} {sorted(names)} {ordinal}"
         slot = xxhash.xxh3_64_intdigest(place.encode()) >> 1
-        self._open.append(Element(tag, names, parent, slot, len(self.page.blocks), hidden or parent.hidden))
+        first = len(self.page.blocks)
+        self._open.append(Element(tag, names, kinds, slot, parent, first, hidden=hidden or parent.hidden))
         self._open_tags[tag] += 1
         self.page.elements.append(self._open[-1])
 
@@ -176,7 +210,9 @@ class _BlockParser(HTMLParser):
         return element.tag
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.page.blocks.append(Block(self._open[-1], text, min(1.0, self._link_chars / len(text))))
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            is_title = 3 * len(text) >= len(self._title) > 10 and text in self._title
+            link_share = min(1.0, self._link_chars / len(text))
+            self.page.blocks.append(Block(self._open[-1], len(text), link_share, is_title, text))
             self._open[-1].own_blocks += 1
         self._pieces, self._link_chars = [], 0

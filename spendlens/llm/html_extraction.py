@@ -1,9 +1,10 @@
 """The main text of web pages, found by what their host repeats.
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings that distinct pages
-share. Blocks covered by them are the host's boilerplate and are removed; the article is taken from the unique runs.
-A large host is dealt into shards of bounded size. What the shards count is summed over the host before any block is
-judged, so the texts do not depend on the shards.
+share (``html_repeats``). Blocks covered by them are the host's boilerplate and are removed; the article is taken from
+the unique runs (``html_article``). Pages are parsed where they are read and stored once, compressed, in shards of
+bounded size. Only counts and verdicts travel by host, so no task ever holds a host, and the texts do not depend on the
+shards.
 
 Null or empty HTML gives an empty text, and so does a page without an article. Pages are read whole, however long or
 broken. Pages whose URL is null or has no host are treated as one host. Equal pages count once, and each of their rows
@@ -11,296 +12,182 @@ gets the same text. Of two equally good runs the earlier wins. Columns other tha
 ignored, and an empty table gives an empty result.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame, GroupedData
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from spendlens.llm import corpus
-from spendlens.llm.batches import covered
-from spendlens.llm.compact_windows import run_hashes
 from spendlens.llm.html_article import ArticleFinder, Reach
-from spendlens.llm.html_blocks import Page, from_bytes, parse, to_bytes
-from spendlens.llm.suffix_array import streams_sharing
+from spendlens.llm.html_blocks import parse, read_outlines, write_outlines
+from spendlens.llm.html_repeats import Repetition, block_texts, covered_blocks, host_totals, indexed
 from spendlens.llm.url_filter import host_of
-from spendlens.operators.skew import broadcast_if_small, lookup, measured_lookup
-from spendlens.session import release
+from spendlens.operators.frames import spread_by
+from spendlens.operators.skew import broadcast_if_small, lookup
 
 _ALL_COPIES_SHARE = 0.95
 _ROW = ["page_id", "url", "copies"]
-# The hash of a run of tokens, and the number of pages that have it.
-_RUN = np.dtype([("hash", "u8"), ("pages", "u4")])
-_RUNS = pa.schema({"host": pa.string(), "shard": pa.int64(), "bucket": pa.int64(), "runs": pa.binary()})
+_ROW_BYTES = 100
 _SIZES = ("size", "repeated", "sitewide", "either")
-_SLOT = pa.struct(dict.fromkeys(("slot", *_SIZES), pa.int64()))
-_COVERAGE = pa.schema({"host": pa.string(), "shard": pa.int64(), "flags": pa.binary(), "slots": pa.list_(_SLOT)})
-
-
-@dataclass(frozen=True)
-class Repetition:
-    """A repeat has ``min_tokens`` tokens and occurs on ``min_pages`` pages. A token is a word or a block's start.
-
-    A shorter block is filled up to that length, so that it is a repeat if it recurs whole.
-    ``most`` is the share of a block's tokens that repeats must cover, and of a slot's text that must be so covered.
-    A block is sitewide if it is on ``sitewide_share`` of the pages, and on ``min_sitewide_pages`` at least.
-    """
-
-    min_tokens: int = 8
-    min_pages: int = 2
-    most: float = 0.8
-    sitewide_share: float = 0.9
-    min_sitewide_pages: int = 10
-    shard_bytes: int = 4 * 2**20
+_SLOT = pa.struct(dict.fromkeys(("host", "slot", *_SIZES), pa.int64()))
+_COVERAGE = pa.schema(
+    {"shard": pa.int64(), "flags": pa.binary(), "host_pages": pa.list_(pa.int64()), "slots": pa.list_(_SLOT)}
+)
+_PROPOSALS = pa.schema(
+    dict.fromkeys(("shard", "number", "host", "host_pages", "vote"), pa.int64())
+    | {"blocks": pa.list_(pa.int32()), "others": pa.map_(pa.int64(), pa.list_(pa.int32()))}
+)
 
 
 def main_texts(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """Per row: ``page_id``, ``url`` and ``text``, the article's blocks in page order, joined by line breaks."""
+    shards = parsed_shards(pages, repetition)
+    with corpus.InterimTables() as interim:
+        coverage = interim.adopt(block_coverage(shards, repetition))
+        outlines = shards.select("shard", "pages.host", "pages.counts", "outlines", "blocks")
+        judged = spread_by(outlines.join(_with_templates(coverage, repetition), "shard"), "shard")
+        articles = corpus.staged(_decided(interim.stage(judged.mapInArrow(_proposals, from_arrow_schema(_PROPOSALS)))))
+    schema = shards.selectExpr("inline(pages)").select(_ROW).schema.add("text", "string")
+    streams = shards.select("shard", "pages", "stream").join(broadcast_if_small(articles), "shard")
+    return corpus.each_copy(streams.mapInArrow(_texts, schema))
 
-    def clean(host_rows: pa.Table) -> pa.Table:
-        distinct = host_rows["html"].combine_chunks().dictionary_encode()
-        texts = pa.array(_extract(distinct.dictionary.to_pylist(), repetition), pa.string())
-        return host_rows.select(_ROW).append_column("text", texts.take(distinct.indices))
-
-    sharded, (small_bytes, large_bytes) = _dealt(pages, repetition.shard_bytes)
-    schema = sharded.select(_ROW).schema.add("text", "string")
-    small = corpus.partitioned(sharded.where("shards = 1").select("host", *_ROW, "html"), small_bytes, "host")
-    texts = small.groupBy("host").applyInArrow(clean, schema)
-    if large_bytes:
-        texts = texts.unionByName(_across_shards(sharded.where("shards > 1"), large_bytes, repetition))
-    return corpus.each_copy(texts)
 
+def parsed_shards(pages: DataFrame, repetition: Repetition) -> DataFrame:
+    """A staged row per ``shard``: its ``pages``, their ``outlines``, and the columns of ``html_repeats.indexed``.
 
-def _dealt(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, tuple[int, int]]:
-    """The distinct rows with their ``copies`` and ``shard``, and the bytes of the hosts with one shard and with more.
-
-    Their content spreads even those that share an id and a URL. On a host with several ``shards``, one row of each of
-    its ``host_pages`` distinct pages ``counts``.
+    ``blocks`` has the host, slot and size of each block.
     """
-    rows = pages.select("page_id", "url", corpus.or_empty("html").alias("html"), host_of("url").alias("host"))
-    rows = rows.withColumn("row_hash", F.xxhash64("page_id", "url", F.isnull("url"), "html"))
-    size = F.octet_length("html") + F.octet_length(corpus.or_empty("url")) + 8
-    by_row = rows.groupBy("host", "row_hash", F.xxhash64("html").alias("html_hash"))
-    census = corpus.staged(by_row.agg(F.max(size).alias("size"), F.count("*").alias("n")))
-    total_bytes, has_repeats = census.selectExpr("coalesce(sum(size), 0)", "bool_or(n > 1)").first()
-    distinct = _folded(rows, census.where("n > 1")) if has_repeats else rows.withColumn("copies", F.expr("1L"))
-    by_page = census.groupBy("host", "html_hash").agg(
-        F.sum("size").alias("size"), F.count("*").alias("n"), F.min("row_hash").alias("counting_row")
-    )
-    shards = F.ceil(F.sum("size") / shard_bytes).alias("shards")
-    hosts = by_page.groupBy("host").agg(shards, F.sum("size").alias("size"), F.count("*").alias("host_pages"))
-    large_hosts = corpus.staged(hosts.where("shards > 1"))
-    large_bytes = large_hosts.selectExpr("coalesce(sum(size), 0)").first()[0]
-    twins = lookup(by_page.where("n > 1"), large_hosts, ["host"], "left_semi").drop("size", "n")
-    dealt = lookup(distinct, broadcast_if_small(large_hosts), ["host"]).withColumn("html_hash", F.xxhash64("html"))
-    dealt = measured_lookup(dealt, twins, ["host", "html_hash"]).selectExpr(
-        *_ROW,
-        *("html", "host", "host_pages", "row_hash"),
-        "coalesce(shards, 1) AS shards",
-        "pmod(row_hash, coalesce(shards, 1)) AS shard",
-        "coalesce(row_hash = counting_row, true) AS counts",
-    )
-    return dealt, (total_bytes - large_bytes, large_bytes)
-
-
-def _folded(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Equal rows as one with their ``copies``. Only the repeated ones are aggregated, first within their own tasks."""
-    hashes = broadcast_if_small(repeated.select("row_hash"))
-    counted = rows.join(hashes, "row_hash", "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return rows.join(hashes, "row_hash", "left_anti").withColumn("copies", F.lit(1)).unionByName(counted)
-
-
-def _extract(htmls: list[str], repetition: Repetition) -> list[str]:
-    """The texts of all the distinct pages of a host."""
-    pages = [parse(html) for html in htmls]
-    if not any(page.blocks for page in pages):
-        return [""] * len(pages)
-    stream = _Stream(pages, repetition)
-    flags = stream.coverage(stream.pages_sharing(), len(pages))
-    slots, (size, repeated, sitewide, either) = _slot_sizes(pages, flags)
-    is_template = repeated >= repetition.most * size
-    all_copies = bool(np.where(is_template, either, sitewide).sum() / size.sum() >= _ALL_COPIES_SHARE)
-    finders = _finders(pages, flags, slots[is_template], all_copies)
-    votes = Counter(best.slot for finder in finders if (best := finder.best_container()))
-    usual_slot = next((slot for slot, count in votes.items() if 2 * count > len(pages)), None)
-    return [finder.text(usual_slot) for finder in finders]
-
-
-def _across_shards(rows: DataFrame, total_bytes: int, repetition: Repetition) -> DataFrame:
-    """The steps of ``_extract`` for hosts that are too large for one task, with Spark adding up between them."""
 
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parsed = pa.array([to_bytes(parse(html.as_py())) for html in batch["html"]], pa.binary())
-            yield batch.drop_columns("html").append_column("page", parsed)
-
-    def propose(shard: pa.Table, judged: pa.Table) -> pa.Table:
-        """Each page's vote for the usual slot, its text, and the other text that any usual slot would give it."""
-        shard, (found,) = shard.sort_by("row_hash"), judged.to_pylist()
-        flags = np.frombuffer(found["flags"], bool).reshape(2, -1)
-        finders = _finders(_pages_of(shard), flags, np.array(found["templates"] or [], np.int64), found["all_copies"])
-        votes = [best.slot if (best := finder.best_container()) else None for finder in finders]
-        others = [[(slot, finder.text(slot)) for slot in finder.deciding_slots()] for finder in finders]
-        return (
-            shard.select(kept)
-            .append_column("vote", pa.array(votes, pa.int64()))
-            .append_column("text", pa.array([finder.text(None) for finder in finders], pa.string()))
-            .append_column("others", pa.array(others, pa.map_(pa.int64(), pa.string())))
+        first_shard = TaskContext.get().partitionId() << 32
+        for shard, rows in enumerate(_in_shards(batches, repetition.shard_bytes), first_shard):
+            hosts = rows["host"].to_pylist()
+            parsed = [parse(html.as_py(), root_slot=host) for html, host in zip(rows["html"], hosts)]
+            row = {"shard": shard, "pages": rows.drop_columns("html").to_pylist(), "outlines": write_outlines(parsed)}
+            blocks = [(host, one.element.slot, one.size) for host, page in zip(hosts, parsed) for one in page.blocks]
+            row["blocks"] = zstandard.compress(np.array(blocks, np.int64).T.tobytes())
+            index = indexed(parsed, hosts, rows["counts"].to_pylist(), repetition.min_tokens)
+            yield pa.RecordBatch.from_pylist([row | index], schema)
+
+    with corpus.InterimTables() as interim:
+        rows = _distinct_rows(pages, interim)
+        schema = pa.schema(
+            {"shard": pa.int64(), "pages": pa.list_(pa.struct(to_arrow_schema(rows.drop("html").schema)))}
+            | dict.fromkeys(("outlines", "blocks", "stream", "index"), pa.binary())
+            | {"n_runs": pa.int64()}
         )
+        return corpus.staged(rows.mapInArrow(parse_all, from_arrow_schema(schema)))
 
-    schema = rows.drop("html").schema.add("page", "binary")
-    parsed = corpus.staged(corpus.partitioned(rows, total_bytes, "row_hash").mapInArrow(parse_all, schema))
-    coverage = corpus.staged(_host_coverage(parsed, total_bytes, repetition))
-    kept = [*_ROW, "host", "host_pages", "counts"]
-    added = ("bigint(NULL) AS vote", "string(NULL) AS text", "CAST(NULL AS map<long, string>) AS others")
-    shards = _grouped(parsed, total_bytes).cogroup(_grouped(_with_templates(coverage, repetition), total_bytes))
-    proposed = corpus.staged(shards.applyInArrow(propose, parsed.selectExpr(*kept, *added).schema))
-    release(parsed, coverage)
-    votes = proposed.where("counts AND vote IS NOT NULL").groupBy("host", "host_pages", "vote").count()
-    usual = votes.where("2 * count > host_pages").selectExpr("host", "vote AS usual_slot")
-    text = F.coalesce(F.try_element_at("others", "usual_slot"), "text")
-    return measured_lookup(proposed, usual, ["host"]).select(*_ROW, text.alias("text"))
 
+def block_coverage(shards: DataFrame, repetition: Repetition) -> DataFrame:
+    """A staged row per shard: the ``flags`` of its blocks by their hosts' repeats, and the sizes of its ``slots``."""
+    with corpus.InterimTables() as interim:
+        totals = host_totals(shards, repetition, interim)
+        rows = spread_by(shards.select("shard", "blocks", "index").join(totals, "shard", "left"), "shard")
+        return corpus.staged(rows.mapInArrow(partial(_covered, repetition=repetition), from_arrow_schema(_COVERAGE)))
 
-def _host_coverage(parsed: DataFrame, total_bytes: int, repetition: Repetition) -> DataFrame:
-    """A row per shard: the ``flags`` of its blocks by the repeats of the whole host, and the sizes of its ``slots``.
 
-    A shard reports each of its runs once, and gets back the host's totals of those that are frequent enough to matter.
-    """
+def _distinct_rows(pages: DataFrame, interim: corpus.InterimTables) -> DataFrame:
+    """The distinct rows with their ``copies`` and hashed ``host``. One row of each distinct page ``counts``.
 
-    def count(shard: pa.Table) -> pa.Table:
-        runs = []
-        for counts in (True, False):
-            if pages := _pages_of(shard.filter(pc.equal(shard["counts"], counts))):
-                stream = _Stream(pages, repetition)
-                starts, hashes = stream.runs()
-                hashes, firsts = np.unique(hashes, return_index=True)
-                runs.append(np.rec.fromarrays([hashes, stream.pages_sharing()[starts[firsts]] * counts], _RUN))
-        runs = np.concatenate(runs)
-        return _packed(runs, runs["hash"] % shard["shards"][0].as_py(), "bucket", _key_of(shard))
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        runs = _unpacked(bucket)
-        senders = np.repeat(bucket["shard"].to_numpy(), pc.binary_length(bucket["runs"]).to_numpy() // _RUN.itemsize)
-        _, kinds = np.unique(runs["hash"], return_inverse=True)
-        totals = np.rec.fromarrays([runs["hash"], np.bincount(kinds, runs["pages"])[kinds]], _RUN)
-        matters = totals["pages"] >= min(repetition.min_pages, repetition.min_sitewide_pages)
-        return _packed(totals[matters], senders[matters], "shard", _key_of(bucket))
-
-    def cover(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-        pages, totals = _pages_of(shard.sort_by("row_hash")), _unpacked(frequent)
-        stream = _Stream(pages, repetition)
-        starts, hashes = stream.runs()
-        n_pages = np.zeros(len(stream.tokens), np.int64)
-        places = pc.index_in(pa.array(hashes), pa.array(totals["hash"]))
-        n_pages[starts] = pa.array(totals["pages"]).take(places).fill_null(0).to_numpy()
-        flags = stream.coverage(np.maximum(n_pages, 1), shard["host_pages"][0].as_py())
-        slots, sizes = _slot_sizes(pages, flags)
-        found = {"flags": flags.tobytes(), "slots": list(zip(slots.tolist(), *sizes.tolist()))}
-        return pa.Table.from_pylist([_key_of(shard) | found], _COVERAGE)
-
-    shards, schema = _grouped(parsed.drop(*_ROW), total_bytes), from_arrow_schema(_RUNS)
-    totals = _grouped(shards.applyInArrow(count, schema), total_bytes, "bucket").applyInArrow(add_up, schema)
-    return shards.cogroup(_grouped(totals, total_bytes)).applyInArrow(cover, from_arrow_schema(_COVERAGE))
+    Only the rows that are repeated are aggregated, first within their own tasks.
+    """
+    host = F.xxhash64(host_of("url")).alias("host")
+    rows = pages.select("page_id", "url", corpus.or_empty("html").alias("html"), host)
+    columns = rows.columns
+    rows = rows.withColumn("page_hash", F.xxhash64("host", "html"))
+    rows = rows.withColumn("row_hash", F.xxhash64("page_id", "url", F.isnull("url"), "page_hash"))
+    tally = rows.groupBy("page_hash").agg(F.count("*").alias("n"), F.min("row_hash").alias("counting_row"))
+    twins = interim.stage(tally.where("n > 1").drop("n"))
+    alone = ("1L AS copies", "true AS counts")
+    if twins.isEmpty():
+        return rows.selectExpr(*columns, *alone)
+    twins = broadcast_if_small(twins)
+    folded = rows.join(twins, "page_hash").groupBy(columns)
+    folded = folded.agg(F.count("*").alias("copies"), F.expr("bool_or(row_hash = counting_row) AS counts"))
+    return rows.join(twins, "page_hash", "left_anti").selectExpr(*columns, *alone).unionByName(folded)
+
+
+def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
+    """A task's rows in stretches of about ``shard_bytes``, each sorted by host."""
+    held, room = [], shard_bytes
+    for batch in batches:
+        start = 0
+        for end, size in enumerate(pc.binary_length(batch["html"]).to_pylist(), 1):
+            if (room := room - size - _ROW_BYTES) <= 0:
+                yield pa.Table.from_batches([*held, batch[start:end]]).sort_by("host")
+                held, room, start = [], shard_bytes, end
+        held.append(batch[start:])
+    if room < shard_bytes:
+        yield pa.Table.from_batches(held).sort_by("host")
+
+
+def _blocks_of(shard: dict) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(shard["blocks"]), np.int64).reshape(3, -1)
+
+
+def _covered(batches: Iterator[pa.RecordBatch], repetition: Repetition) -> Iterator[pa.RecordBatch]:
+    """A slot's sizes are its characters in all blocks, in repeated ones, in sitewide ones, and in either."""
+    for shard in (row for batch in batches for row in batch.to_pylist()):
+        flags, host_pages = covered_blocks(shard["index"], shard["totals"] or [], repetition)
+        hosts, slots, sizes = _blocks_of(shard)
+        slots, firsts, kinds = np.unique(slots, return_index=True, return_inverse=True)
+        repeated, _, sitewide = flags
+        sums = [np.bincount(kinds, sizes * some) for some in (1, repeated, sitewide, repeated | sitewide)]
+        listed = list(zip(hosts[firsts].tolist(), slots.tolist(), *np.array(sums, np.int64).tolist()))
+        yield pa.record_batch([[shard["shard"]], [flags.tobytes()], [host_pages], [listed]], _COVERAGE)
 
 
 def _with_templates(coverage: DataFrame, repetition: Repetition) -> DataFrame:
-    """Add which of a shard's slots are ``templates`` on the whole host, and whether that has ``all_copies``."""
-    slots = coverage.selectExpr("host", "shard", "inline(slots)")
+    """Add which of a shard's slots are ``templates`` on their whole host, and its hosts that have ``all_copies``."""
+    slots = coverage.selectExpr("shard", "inline(slots)")
     totals = slots.groupBy("host", "slot").agg(*(F.sum(name).alias(name) for name in _SIZES))
-    is_template = F.col("repeated") >= repetition.most * F.col("size")
-    copied = F.sum(F.when(is_template, F.col("either")).otherwise(F.col("sitewide")))
-    hosts = totals.groupBy("host").agg((copied / F.sum("size") >= _ALL_COPIES_SHARE).alias("all_copies"))
-    own = lookup(slots, totals.where(is_template), ["host", "slot"], "left_semi")
-    templates = own.groupBy("host", "shard").agg(F.collect_list("slot").alias("templates"))
-    return lookup(lookup(coverage.drop("slots"), templates, ["host", "shard"]), hosts, ["host"])
-
-
-def _grouped(rows: DataFrame, total_bytes: int, part: str = "shard") -> GroupedData:
-    return corpus.partitioned(rows, total_bytes, "host", part).groupBy("host", part)
-
-
-def _key_of(rows: pa.Table) -> dict:
-    return {name: rows[name][0].as_py() for name in ("host", "shard")}
-
-
-def _pages_of(rows: pa.Table) -> list[Page]:
-    return [from_bytes(data) for data in rows["page"].to_pylist()]
-
-
-def _packed(runs: np.ndarray, numbers: np.ndarray, column: str, key: dict) -> pa.Table:
-    """A row for each of the distinct ``numbers``, which goes into ``column``, with the runs that have it."""
-    order = np.argsort(numbers)
-    distinct, starts = np.unique(numbers[order], return_index=True)
-    parts = zip(distinct.tolist(), np.split(runs.take(order), starts[1:]))
-    return pa.Table.from_pylist([key | {column: number, "runs": part.tobytes()} for number, part in parts], _RUNS)
-
-
-def _unpacked(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["runs"].to_pylist()), _RUN)
-
-
-def _slot_sizes(pages: list[Page], flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slots, and their characters in all blocks, in repeated ones, in sitewide ones, and in either."""
-    blocks = [block for page in pages for block in page.blocks]
-    sizes = np.array([len(block.text) for block in blocks])
-    slots, kinds = np.unique(np.array([block.element.slot for block in blocks], np.int64), return_inverse=True)
-    return slots, np.array([np.bincount(kinds, sizes * some) for some in (1, *flags, flags.any(axis=0))], np.int64)
-
-
-def _finders(pages: list[Page], flags: np.ndarray, templates: np.ndarray, all_copies: bool) -> list[ArticleFinder]:
-    repeated, sitewide = flags
-    in_template_slot = np.isin([block.element.slot for page in pages for block in page.blocks], templates)
-    reach = np.select([sitewide, repeated & in_template_slot], [Reach.SITEWIDE, Reach.TEMPLATE], Reach.OWN)
-    by_page = np.split(reach, np.cumsum([len(page.blocks) for page in pages]))
-    return [ArticleFinder(page, own.tolist(), all_copies) for page, own in zip(pages, by_page)]
-
-
-class _Stream:
-    """The ``tokens`` of some pages in a row. Each page ends with a token of its own."""
-
-    def __init__(self, pages: list[Page], repetition: Repetition):
-        entries, owners = [], []
-        for number, page in enumerate(pages):
-            # Words are never empty and have no line break, so fillers and marks differ from all of them.
-            for block in page.blocks:
-                fillers = " " * (repetition.min_tokens - 2 - block.text.count(" "))
-                entries.append(f"\n{block.element.tag} {block.text}{fillers}")
-            entries.append(f"\n{number}")
-            owners += [number] * (len(page.blocks) + 1)
-        split = pc.split_pattern(pa.array(entries), " ")
-        encoded = split.flatten().dictionary_encode()
-        self.tokens, self._words, self._repetition = encoded.indices.to_numpy(), encoded.dictionary, repetition
-        self._owners = np.repeat(owners, split.value_lengths().to_numpy())
-        self._starts, self._is_block = split.offsets.to_numpy()[:-1], np.diff(owners, append=-1) == 0
-
-    def pages_sharing(self) -> np.ndarray:
-        """For each token, how many of these pages have the shortest repeat that would start there."""
-        return streams_sharing(self.tokens, self._owners, self._repetition.min_tokens)
-
-    def runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The starts of the runs of ``min_tokens`` within a page, and hashes that are the same in any stream."""
-        width, words = self._repetition.min_tokens, self._words.cast(pa.binary()).to_numpy(False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[self.tokens]
-        starts = np.flatnonzero(self._owners[:-width] == self._owners[width:])
-        return starts, run_hashes(hashes, width)[starts]
-
-    def coverage(self, n_pages: np.ndarray, host_pages: int) -> np.ndarray:
-        """For all blocks in order: is it covered by repeats, and is it covered by repeats that most pages have."""
-        repetition, counts = self._repetition, (pc.binary_length(self._words).to_numpy() > 0)[self.tokens]
-
-        def per_block(chosen: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(chosen, self._starts, dtype=np.int64)[self._is_block]
+    totals = totals.withColumn("is_template", F.col("repeated") >= repetition.most * F.col("size"))
+    hosts = totals.groupBy("host").agg(F.expr("sum(IF(is_template, either, sitewide)) / sum(size) AS copied"))
+    judged = lookup(lookup(slots.drop(*_SIZES), totals.drop(*_SIZES), ["host", "slot"]), hosts, ["host"])
+    by_shard = judged.groupBy("shard").agg(
+        F.expr("collect_list(slot) FILTER (WHERE is_template) AS templates"),
+        F.expr(f"collect_set(host) FILTER (WHERE copied >= {_ALL_COPIES_SHARE}) AS all_copies"),
+    )
+    return coverage.drop("slots").join(by_shard, "shard", "left")
+
+
+def _proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's vote for the usual slot, its article's blocks, and the others that any usual slot would give it."""
+    for shard in (row for batch in batches for row in batch.to_pylist()):
+        pages, all_copies = read_outlines(shard["outlines"]), set(shard["all_copies"] or ())
+        repeated, common, sitewide = np.frombuffer(shard["flags"], bool).reshape(3, -1)
+        in_template = np.isin(_blocks_of(shard)[1], np.array(shard["templates"] or [], np.int64))
+        reach = np.select([sitewide, repeated & in_template], [Reach.SITEWIDE, Reach.TEMPLATE], Reach.OWN).tolist()
+        rows, end = [], 0
+        for number, (page, host, counts) in enumerate(zip(pages, shard["host"], shard["counts"])):
+            own = slice(end, end := end + len(page.blocks))
+            finder = ArticleFinder(page, reach[own], common[own].tolist(), host in all_copies)
+            vote = best.slot if counts and (best := finder.best_container()) else None
+            others = [(slot, finder.article(slot)) for slot in finder.deciding_slots()]
+            rows.append((shard["shard"], number, host, shard["host_pages"][number], vote, finder.article(None), others))
+        yield pa.record_batch(list(zip(*rows)), _PROPOSALS)
+
+
+def _decided(proposals: DataFrame) -> DataFrame:
+    """Per shard, the ``articles`` of its pages. A slot is the usual one if most pages of its host vote for it."""
+    votes = proposals.where("vote IS NOT NULL").groupBy("host", "host_pages", "vote").count()
+    usual = votes.where("2 * count > host_pages").selectExpr("host", "vote AS usual_slot")
+    article = "struct(number, coalesce(try_element_at(others, usual_slot), blocks) AS blocks)"
+    by_shard = lookup(proposals, usual, ["host"]).groupBy("shard")
+    return by_shard.agg(F.expr(f"sort_array(collect_list({article})).blocks AS articles"))
 
-        def covered_blocks(min_pages: float) -> np.ndarray:
-            in_repeat = covered(np.flatnonzero(n_pages >= min_pages), repetition.min_tokens, len(self.tokens))
-            return per_block(in_repeat & counts) >= repetition.most * per_block(counts)
 
-        most_pages = max(repetition.min_sitewide_pages, repetition.sitewide_share * host_pages)
-        return np.array([covered_blocks(repetition.min_pages), covered_blocks(most_pages)])
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for pages, stream, articles in zip(batch["pages"], batch["stream"], batch["articles"]):
+            by_page = zip(block_texts(stream.as_py()), articles.as_py())
+            texts = pa.array(["\n".join(blocks[number] for number in article) for blocks, article in by_page])
+            yield pa.RecordBatch.from_struct_array(pages.values).select(_ROW).append_column("text", texts)

@@ -6,31 +6,35 @@ import numpy as np
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in the order of their first ``depth`` tokens, ties by position, and where that prefix changes.
 
-    Built by prefix doubling. Sorting deeper would tell nothing more: any longer repeat is a chain of repeats of
-    ``depth`` tokens. Tokens are numbers from 0, below the length of the stream.
+    Built by prefix doubling, or by larger steps where more ranks fit into an integer. Sorting deeper would tell nothing
+    more: any longer repeat is a chain of repeats of ``depth`` tokens. Tokens are numbers from 0, below 2**31.
     """
-    ranks, known = tokens.astype(np.int64), 1
+    ranks, known = tokens.astype(np.int64) + 1, 1
     while True:
-        step = min(known, depth - known)
-        following = np.zeros_like(ranks)
-        following[: max(len(ranks) - step, 0)] = ranks[step:] + 1
-        prefixes = ranks * (len(ranks) + 1) + following
-        order = np.argsort(prefixes, kind="stable")
+        bits, prefixes, reached = int(ranks.max()).bit_length(), ranks, known
+        for _ in range(63 // bits - 1):
+            reached = min(reached + known, depth)
+            following = ranks[reached - known :]
+            prefixes = prefixes << bits
+            prefixes[: len(following)] |= following
+        order = np.argsort(prefixes, kind="stable" if reached == depth else None)
         changes = np.diff(prefixes[order], prepend=-1) != 0
-        known += step
-        if known == depth:
+        if (known := reached) == depth:
             return order, changes
-        ranks[order] = np.cumsum(changes) - 1
+        ranks[order] = np.cumsum(changes)
 
 
-def streams_sharing(tokens: np.ndarray, streams: np.ndarray, depth: int) -> np.ndarray:
-    """For each position, how many distinct streams have the ``depth`` tokens that start there.
+def shared_runs(
+    tokens: np.ndarray, streams: np.ndarray, depth: int, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the ``depth`` tokens from each position: where they first occur, and the weight of the streams with them.
 
     ``streams`` ascends and says which stream each token is from. Each stream must end with a token of its own.
     """
     order, changes = suffix_array(tokens, depth)
-    intervals = np.cumsum(changes) - 1
-    first_of_stream = changes | (np.diff(streams[order], prepend=-1) != 0)
-    counts = np.empty(len(tokens), np.int64)
-    counts[order] = np.bincount(intervals[first_of_stream])[intervals]
-    return counts
+    intervals, owners = np.cumsum(changes) - 1, streams[order]
+    first_of_stream = changes | (np.diff(owners, prepend=-1) != 0)
+    firsts, totals = np.empty((2, len(tokens)), np.int64)
+    firsts[order] = order[changes][intervals]
+    totals[order] = np.bincount(intervals, weights[owners] * first_of_stream)[intervals]
+    return firsts, totals

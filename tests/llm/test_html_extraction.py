@@ -1,5 +1,6 @@
 """Made-up sites whose articles are known, in several styles of markup, and the suffix array against brute force."""
 
+from collections import Counter
 from html import escape
 from random import Random
 
@@ -7,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from spendlens.llm import html_repeats
 from spendlens.llm.html_blocks import parse
-from spendlens.llm.html_extraction import Repetition, _dealt, main_texts
-from spendlens.llm.suffix_array import streams_sharing, suffix_array
-from tests.factories import values
+from spendlens.llm.html_extraction import Repetition, block_coverage, main_texts, parsed_shards
+from spendlens.llm.suffix_array import shared_runs, suffix_array
+from tests.factories import records, values
 from tests.llm.corpora import in_order, prose, table, with_clashes
 
 LAYOUTS = {
@@ -74,7 +76,8 @@ def test_the_suffix_array_and_its_counts_equal_brute_force(depth):
     prefixes = [tokens[at : at + depth].tolist() for at in range(len(tokens))]
     assert suffix_array(tokens, depth)[0].tolist() == sorted(range(len(tokens)), key=prefixes.__getitem__)
     sharing = [len({stream for stream, other in zip(streams, prefixes) if other == own}) for own in prefixes]
-    assert streams_sharing(tokens, streams, depth).tolist() == sharing
+    firsts, counts = shared_runs(tokens, streams, depth, np.ones(4))
+    assert counts.tolist() == sharing and firsts.tolist() == [prefixes.index(own) for own in prefixes]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -106,7 +109,8 @@ def test_equal_pages_reprints_and_the_usual_slot_are_judged_on_the_whole_host():
 def test_pages_without_id_or_url_are_spread_over_shards():
     htmls, nothing = [html for html, _ in site("named", 60)], [None] * 60
     pages = table(page_id=(pa.int64(), nothing), url=(pa.string(), nothing), html=(pa.string(), htmls))
-    sizes = values(_dealt(pages, sum(map(len, htmls)) // 6)[0].groupBy("host", "shard").count(), "count")
+    shards = parsed_shards(pages.coalesce(1), Repetition(shard_bytes=sum(map(len, htmls)) // 6))
+    sizes = values(shards.selectExpr("size(pages) AS size"), "size")
     assert sum(sizes) == 60 and max(sizes) <= 20
 
 
@@ -118,7 +122,8 @@ def test_a_row_that_is_repeated_very_often_enters_its_shard_once_and_comes_back_
         url=(pa.string(), [None] * len(numbers)),
         html=(pa.string(), [htmls[number] for number in numbers]),
     )
-    assert values(_dealt(pages, Repetition.shard_bytes)[0], "copies") == [*[1] * (len(htmls) - 1), 501]
+    entered = parsed_shards(pages, Repetition()).selectExpr("inline(pages)")
+    assert values(entered, "copies") == [*[1] * (len(htmls) - 1), 501]
     assert values(main_texts(pages), "page_id", "text") == [(number, articles[number]) for number in sorted(numbers)]
 
 
@@ -153,3 +158,77 @@ def test_odd_pages_all_get_a_row():
         (5, "http://d.example/", "<div>" * 20_000 + long, long),
     ]
     assert values(main_texts(pages(cases))) == in_order((page_id, url, text) for page_id, url, _, text in cases)
+
+
+def plain_coverage(htmls, repetition):
+    """Per distinct page and block: whether runs that are on two pages, on many and on nearly all cover most of it."""
+    width, streams = repetition.min_tokens, {}
+    for html in htmls:
+        lines = [[f"<{block.element.tag}>", *block.text.split()] for block in parse(html).blocks]
+        tokens = [token for line in lines for token in line + [None] * (width - len(line))]
+        streams[html] = lines, [tuple(tokens[at : at + width]) for at in range(len(tokens) - width + 1)]
+    n_pages = Counter(run for _, runs in streams.values() for run in set(runs))
+    shares = (repetition.common_share, repetition.sitewide_share)
+    limits = [2, *(max(repetition.min_sitewide_pages, share * len(streams)) for share in shares)]
+    for html, (lines, runs) in streams.items():
+        starts = np.cumsum([0, *(max(len(line), width) for line in lines)])
+        places = [set(range(start, start + len(line))) for start, line in zip(starts, lines)]
+        repeats = [
+            {at + step for at, run in enumerate(runs) if n_pages[run] >= limit for step in range(width)}
+            for limit in limits
+        ]
+        yield html, [[len(own & some) >= repetition.most * len(own) for some in repeats] for own in places]
+
+
+def test_block_coverage_equals_a_brute_force_count_per_host(monkeypatch):
+    random, repetition = Random(0), Repetition(shard_bytes=5000, min_sitewide_pages=4)
+    phrases = [prose(random.randint(1, 14), number) for number in range(40)]
+
+    def block():
+        chosen = random.choices(phrases, [1 / rank for rank in range(1, 41)], k=random.randint(1, 3))
+        return f"<{random.choice(['p', 'p', 'li'])}>{' '.join(chosen)} {prose(random.randint(0, 1), random.random())}"
+
+    hosts = [[f"<h1>{phrases[0]}{''.join(block() for _ in range(8))}" for _ in range(size)] for size in (60, 12, 1)]
+    placed = [(host, html) for host, htmls in enumerate(hosts) for html in htmls + htmls[:1] * 5]
+    random.shuffle(placed)
+    expected = [dict(plain_coverage(htmls, repetition)) for htmls in hosts]
+    monkeypatch.setattr(html_repeats, "_BUCKET_RUNS", 500)
+    shards = parsed_shards(pages([(n, f"http://h{host}/", html) for n, (host, html) in enumerate(placed)]), repetition)
+    seen = set()
+    for shard in records(block_coverage(shards, repetition).join(shards, "shard").select("flags", "pages.page_id")):
+        flags = np.frombuffer(shard["flags"], bool).reshape(3, -1).T.tolist()
+        assert flags == [one for host, html in map(placed.__getitem__, shard["page_id"]) for one in expected[host][html]]
+        seen |= set(map(sum, flags))
+    assert seen == {0, 1, 2, 3}
+
+
+def test_every_section_of_an_article_stays_however_short_and_whatever_topic_its_class_names():
+    layouts = [
+        "<main><h1>{}</h1><section><p>{}</p></section><section><p>{}</p></section></main>",
+        '<main><h1>{}</h1><section class="lead"><p>{}</p></section><section class="end"><p>{}</p></section></main>',
+        "<div><h1>{}</h1><section><p>{}</p></section><section><p>{}</p></section></div>",
+        '<article><h1>{}</h1><div class="body"><p>{}</p></div><div class="postscript"><p>{}</p></div></article>',
+        '<article class="post category-social-media tag-cookies"><h2>{}</h2><p>{}</p><p>{}</p></article>',
+        '<article><h1>{}</h1><p>{}</p><section id="related-work"><p>{}</p></section></article>',
+    ]
+    rows, articles = [], []
+    for host, layout in enumerate(layouts):
+        for number in range(12):
+            parts = [prose(size, (host, number, size)) for size in (5, 200, 40 if number % 2 else 2)]
+            html = f"<nav>{prose(9, 'menu')}</nav>{layout.format(*parts)}<footer>{prose(9, 'footer')}</footer>"
+            rows.append((len(rows), f"http://h{host}.example/", html))
+            articles.append("\n".join(parts))
+    assert values(main_texts(pages(rows)), "page_id", "text") == list(enumerate(articles))
+
+
+def test_a_notice_that_ends_many_articles_goes_while_a_quotation_and_a_reprint_stay():
+    notices, quotation = {80: prose(30, "notice"), 45: prose(12, "appeal")}, prose(30, "quotation")
+    articles = [[prose(size, (number, size)) for size in (5, 20)] + [quotation] * (number < 3) for number in range(55)]
+    articles += articles[-1:] * 45
+    htmls = [
+        f"<!-- {number} --><article><h1>{title}</h1>"
+        + "".join(f"<p>{text}</p>" for text in body + [notice for upto, notice in notices.items() if number < upto])
+        for number, (title, *body) in enumerate(articles)
+    ]
+    texts = extracted(htmls)
+    assert texts[:54] + texts[80:] == ["\n".join(article) for article in articles[:54] + articles[80:]]
