@@ -1,10 +1,12 @@
 """Token ids by a ``tokenizers`` file.
 
 Plain byte-level BPE vocabularies are run by ``tiktoken``, which gives the same ids in a tenth of the time. Any other
-kind of file, and any text that the two libraries might split differently, goes through ``tokenizers`` itself.
+kind of file, any text that the two libraries might split differently, and any with a run that is too long for
+``tiktoken`` goes through ``tokenizers`` itself.
 """
 
 import json
+import re
 import unicodedata
 from collections.abc import Callable
 
@@ -16,6 +18,9 @@ from tokenizers import Tokenizer
 _SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # The bytes that stand for themselves in a byte-level vocabulary. The others are numbered on from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Endless white space overflows the stack of tiktoken's splitter, and an endless word stalls its merges.
+_LONGEST_RUN = 100_000
+_LONG_RUN = re.compile(rf"(?<!\s)\s{{{_LONGEST_RUN}}}|(?<!\S)\S{{{_LONGEST_RUN}}}")
 
 Encoder = Callable[[str], list[int]]
 
@@ -44,7 +49,8 @@ def build_encoder(definition: str) -> Encoder:
 
     def encode_quickly(text: str) -> list[int]:
         unsure = any(token in text for token in added) or _has_unknown_characters(text)
-        return encode(text) if unsure else fast.encode_ordinary(text)
+        too_long = len(text) >= _LONGEST_RUN and _LONG_RUN.search(text)
+        return encode(text) if unsure or too_long else fast.encode_ordinary(text)
 
     return encode_quickly
 

@@ -72,3 +72,29 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(text, padded):
     layout = Layout(capacity=8)
     pieces = pack(documents([(1, text), (2, None)]), default_tokenizer(), layout)
     assert list(map(ids_of, values(sequences(pieces, layout, pad_id=9), "ids"))) == [padded]
+
+
+@pytest.mark.parametrize("open_windows", [1, 3, 8])
+def test_placement_equals_that_of_a_plain_packer(open_windows):
+    lengths, closed, still_open = Random(open_windows).choices(range(1, 20), k=500), [], []
+    for length in lengths:
+        if len(still_open) == open_windows and all(sum(window) + length > 20 for window in still_open):
+            fullest = still_open.pop(np.argmax([sum(window) for window in still_open]))
+            head = 20 - sum(fullest) if sum(fullest) < 18 else 0
+            closed.append(fullest + [head] * bool(head))
+            length -= head
+        fills = [sum(window) if sum(window) + length <= 20 else -1 for window in still_open]
+        chosen = np.argmax([*fills, 0])
+        still_open[chosen : chosen + 1] = [[*[*still_open, []][chosen], length]]
+        if sum(still_open[chosen]) == 20:
+            closed.append(still_open.pop(chosen))
+    expected = [(window, False) for window in closed] + [(window, True) for window in still_open]
+    assert placed(lengths, capacity=20, open_windows=open_windows, max_padding=2) == expected
+
+
+def test_a_million_spaces_tabs_or_line_breaks_give_the_ids_of_the_tokenizer():
+    texts, tokenizer = [f"a{blank * 1_100_000}b" for blank in " \t\n"], Tokenizer.from_file(default_tokenizer())
+    found = [[] for _ in texts]
+    for doc_id, _, ids in values(pack(documents(enumerate(texts)), default_tokenizer()), "doc_id", "start", "ids"):
+        found[doc_id] += ids_of(ids)
+    assert found == [[*encoded.ids, 0] for encoded in tokenizer.encode_batch(texts, add_special_tokens=False)]
