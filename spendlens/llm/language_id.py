@@ -48,10 +48,13 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class Inference:
-    """Each language after the first costs ``penalty`` times the logarithm of the text's length."""
+    """Each language after the first costs ``penalty`` times the logarithm of the text's length.
+
+    Each text is iterated until no share moves by more than ``tolerance``, however many steps that takes.
+    """
 
     penalty: float = 1.0
-    iterations: int = 6
+    tolerance: float = 1e-4
 
 
 def train(docs: DataFrame, smoothing: float = 0.001, max_languages: int = 512) -> LanguageModel:
@@ -189,26 +192,30 @@ class _Segments:
         return self.likelihoods * np.repeat(shares, self.per_text, axis=1)
 
 
-def _maximise(segments: _Segments, allowed: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+def _maximise(segments: _Segments, allowed: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest ``shares[language, text]`` of the ``allowed`` languages, and each text's log-likelihood."""
-    shares = allowed / allowed.sum(axis=0)
-    for _ in range(iterations):
-        joint = segments.joint(shares)
-        expected_bytes = segments.total(joint * (segments.sizes / joint.sum(axis=0)))
-        shares = expected_bytes / expected_bytes.sum(axis=0)
+    shares, moving, unsettled = allowed / allowed.sum(axis=0), np.arange(allowed.shape[1]), segments
+    while len(moving):
+        joint = unsettled.joint(shares[:, moving])
+        expected_bytes = unsettled.total(joint * (unsettled.sizes / joint.sum(axis=0)))
+        improved = expected_bytes / expected_bytes.sum(axis=0)
+        moves_on = abs(improved - shares[:, moving]).max(axis=0) > tolerance
+        shares[:, moving] = improved
+        if not moves_on.all():
+            moving, unsettled = moving[moves_on], unsettled.only(moves_on)
     return shares, segments.total(np.log(segments.joint(shares).sum(axis=0)))
 
 
 def _mixtures(segments: _Segments, inference: Inference) -> np.ndarray:
     """Rank the languages by a mixture of all, then admit them one by one while the penalised likelihood rises."""
     everything = np.ones((len(segments.likelihoods), len(segments.per_text)), bool)
-    unrestricted, _ = _maximise(segments, everything, inference.iterations)
+    unrestricted, _ = _maximise(segments, everything, inference.tolerance)
     ranks = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
     prices = inference.penalty * np.log(segments.total(segments.sizes))
-    shares, fits = _maximise(segments, ranks == 0, iterations=0)
+    shares, fits = _maximise(segments, ranks == 0, inference.tolerance)
     growing = np.arange(len(fits))
     for size in range(2, len(ranks) + 1):
-        new_shares, new_fits = _maximise(segments, ranks[:, growing] < size, inference.iterations)
+        new_shares, new_fits = _maximise(segments, ranks[:, growing] < size, inference.tolerance)
         better = new_fits > fits[growing] + prices[growing]
         if not better.any():
             break

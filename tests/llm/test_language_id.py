@@ -1,11 +1,13 @@
 """Language identification on held-out texts and on mixtures of known proportions, in made-up languages."""
 
+from itertools import product
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendlens.llm.language_id import drop_undetermined, identify, train
+from spendlens.llm.language_id import Inference, _maximise, _mixtures, _Segments, drop_undetermined, identify, train
 from tests.factories import records, values
 from tests.llm.corpora import ODD_ROWS, assert_same_shape, documents, table
 
@@ -73,3 +75,22 @@ def test_equal_languages_are_ranked_by_name_and_too_many_are_refused():
     assert values(identify(documents([(1, "same")]), train(twins)), "lang_pred") == ["yy"]
     with pytest.raises(ValueError, match="more than 1 distinct"):
         train(twins, max_languages=1)
+
+
+def test_the_mixture_equals_the_best_of_all_language_sets_and_proportions(model):
+    random = Random(0)
+    grid = np.array([shares for shares in product(range(101), repeat=3) if sum(shares) == 100]) / 100
+    for seed in range(40):
+        text = " ".join(sentence(lang, random.choice([0, 1, 40, 150]) + (lang == "bb"), seed) for lang in SYLLABLES)
+        segments = _Segments.of([text], model)
+        logs, price = np.log(grid @ segments.likelihoods), np.log(segments.sizes.sum())
+        chosen = grid[np.argmax(logs.sum(axis=1) - price * np.count_nonzero(grid, axis=1))] > 0
+        best = grid[np.argmax(np.where(((grid > 0) == chosen).all(axis=1), logs @ segments.sizes, -np.inf))]
+        found = _mixtures(segments, Inference())[:, 0]
+        assert (found > 0).tolist() == chosen.tolist() and found == pytest.approx(best, abs=0.01)
+
+
+def test_close_languages_are_iterated_until_their_shares_settle():
+    likelihoods = np.repeat([[1, 0.7, 1], [0.7, 1, 0.001]], [55, 45, 10], axis=1)
+    shares, _ = _maximise(_Segments(likelihoods, np.ones(110), np.array([100, 10])), np.ones((2, 2), bool), 1e-6)
+    assert shares[0] == pytest.approx([47 / 60, 1], abs=0.001)
