@@ -1,8 +1,9 @@
 """A document as a skip-chain graph over the tokens that could be personal data.
 
 Ordinary words can only be outside any entity. With their label fixed they are mere features of their neighbours, so the
-graph needs nodes only for the rest: tokens with a digit or an at sign, and capitalised words that the document
-somewhere introduces as a name. Chain edges join adjacent nodes, and skip edges repeated or similar ones.
+graph needs nodes only for the rest: tokens with a digit or an at sign, and capitalised words, unless opening a sentence
+is all that explains their capital. Chain edges join adjacent nodes, and skip edges repeated or similar ones, among
+them an address and the words that it is made of. Titles, greetings and the like are features; they fix no label.
 """
 
 import re
@@ -10,6 +11,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +21,7 @@ from spendlens.llm.skip_chain import Graph, Weights
 
 OUTSIDE = "outside"
 LABELS = (OUTSIDE, *KINDS, "secret", "name")
-CHAIN, REPEATED, SIMILAR = range(3)
+CHAIN, REPEATED, SIMILAR, SPELLED_OUT = range(4)
 
 _FEATURES = 2**14
 _MIN_SKIP_CHARS = 5
@@ -27,8 +29,24 @@ _LOCAL_NUMBER_DIGITS = 7
 _TOKEN = re.compile(r"\+?\w(?:[\w.%+@-]*\w)?")
 _MARKED = re.compile(r"[0-9@]")
 _NUMBER = re.compile(r"[0-9.+-]+")
-# The words that announce a name, the endings of those that announce a secret, and those that hint at a phone number.
-_NAME_CUES = frozenset("Dear Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra".split())
+_LETTERS = re.compile(r"[^\W\d_]{3,}")
+_SENTENCE_END = re.compile(r"[.!?\n]")
+_WITHIN_SENTENCE = re.compile(r"(?:(?<=[^.!?\s]) |,\s)\W{0,3}([^\W\d_a-z\xdf-\xff])")
+# What may come just before a name, what may follow one, and what is addressed like a person without being one.
+_TITLES = frozenset("Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra".split())
+_NAME_CUES = {
+    **dict.fromkeys(map(str.lower, _TITLES), "title"),
+    **dict.fromkeys("bonjour dear hallo hello hi hola liebe lieber".split(), "greeting"),
+    **dict.fromkeys("cheers cordialement regards saludos sincerely thanks".split(), "farewell"),
+    **dict.fromkeys(["i am", "m appelle", "me llamo", "heiße", "name", "name is", "name ist"], "introduction"),
+    **dict.fromkeys(["posted by", "signed", "signed by", "written by"], "credit"),
+}
+_SPEECH_VERBS = frozenset("added asked dijo dit replied sagte said says told wrote".split())
+_ROLES = frozenset(
+    """admin all client colleague colleagues contact customer customers everyone friend friends info madam member office
+    reader readers sales service sir support team user world""".split()
+)
+# The endings of the words that announce a secret, and the words that hint at a phone number.
 _SECRET_CUES = ("key", "passwd", "password", "secret", "token")
 _PHONE_CUES = ("call", "fax", "mobile", "phone", "tel")
 # The entities that each family of tokens can be part of.
@@ -45,21 +63,32 @@ _PRIOR = {
     ("bias", OUTSIDE): 1.0,
     ("family short number", OUTSIDE): 3.0,
     ("family word", "name"): 0.8,
+    ("cue title", "name"): 6.0,
+    ("cue introduction", "name"): 3.0,
+    **{(f"cue {cue}", "name"): 2.0 for cue in ("greeting", "farewell", "credit")},
+    ("speaks True", "name"): 2.0,
+    ("opens True", OUTSIDE): 2.0,
+    ("ordinary True", OUTSIDE): 5.0,
     ("unchecked card", "card"): 5.0,
     **{(f"after {cue}", "phone"): 3.0 for cue in _PHONE_CUES},
 }
 _PRIOR_AGREEMENT = {CHAIN: 1.5, REPEATED: 6.0, SIMILAR: 4.0}
+_PRIOR_NAME_IN_ADDRESS = 4.0
 
 
 def prior_weights() -> Weights:
     unary = np.zeros((_FEATURES, len(LABELS)))
     for (feature, label), weight in _PRIOR.items():
         unary[_feature_id(feature), LABELS.index(label)] = weight
-    return Weights(unary, np.array([weight * np.eye(len(LABELS)) for weight in _PRIOR_AGREEMENT.values()]))
+    agreement = [weight * np.eye(len(LABELS)) for weight in _PRIOR_AGREEMENT.values()]
+    spelled_out = _PRIOR_NAME_IN_ADDRESS * np.outer(_mask("email"), _mask("name"))
+    return Weights(unary, np.array([*agreement, spelled_out + spelled_out.T]))
 
 
 def may_have_mentions(text: str) -> bool:
-    return bool(_MARKED.search(text)) or any(cue in text for cue in _NAME_CUES)
+    if _MARKED.search(text) or any(title in text for title in _TITLES):
+        return True
+    return any(found[1].isupper() for found in _WITHIN_SENTENCE.finditer(text))
 
 
 class Mentions:
@@ -72,29 +101,35 @@ class Mentions:
         self._ends = [start + len(word) for start, word in zip(self._starts, self._words)]
         self.matches = list(matches(text))
         self._matched, self._unchecked = (self._covered_by(valid) for valid in (True, False))
-        named = [at for at in range(1, len(self._words)) if self._words[at - 1] in _NAME_CUES and self._continues(at)]
-        self._introduced = self._runs_from(named)
-        names = {self._words[at].casefold() for at in self._introduced}
-        self.nodes = [
-            at
-            for at, word in enumerate(self._words)
-            if (word[0].isupper() and word.casefold() in names) or (not word.isalpha() and _MARKED.search(word))
-        ]
-        secrets = filter(self._is_assigned_secret, self.nodes)
-        self._certain = dict.fromkeys(named, "name") | dict.fromkeys(secrets, "secret") | self._matched
+        self._capitalised = {at for at, word in enumerate(self._words) if word[0].isupper() and _family(word) == "word"}
+        self._in_addresses = {
+            part.casefold(): at
+            for at, kind in self._matched.items()
+            if kind == "email"
+            for part in _LETTERS.findall(self._words[at].partition("@")[0])
+        }
+        names = {self._words[at].casefold() for at in self._capitalised if self._may_be_name(at)}
+        self.nodes = sorted(
+            {at for at in self._capitalised if self._words[at].casefold() in names}
+            | {at for at, word in enumerate(self._words) if not word.isalpha() and _MARKED.search(word)}
+        )
+        self._certain = dict.fromkeys(filter(self._is_assigned_secret, self.nodes), "secret") | self._matched
 
     def graph(self, for_training: bool = False) -> Graph:
-        """Patterns and cues fix the labels that they are certain of.
+        """Patterns and assignments of secrets fix the labels that they are certain of.
 
-        For training the other tokens count as outside, except those that nearly match, are linked to an entity or may
-        continue a name.
+        For training, a word after a title counts as a name. The other tokens count as outside, except those that nearly
+        match, are linked to an entity, or are capitalised words that the document never writes in lower case.
         """
         edges = np.array(list(self._edges()), np.int64).reshape(-1, 3)
         possible = np.array([_mask(OUTSIDE, *_ENTITIES[_family(self._words[at])]) for at in self.nodes])
-        given = np.array([_mask(self._certain.get(at, OUTSIDE)) for at in self.nodes])
+        titled = [at for at in self._capitalised if for_training and self._cue(at) == "title"]
+        labels = dict.fromkeys(titled, "name") | self._certain
+        given = np.array([_mask(labels.get(at, OUTSIDE)) for at in self.nodes])
         is_known = ~given[:, 0]
         if for_training:
-            doubtful = np.array([at in self._unchecked or at in self._introduced for at in self.nodes])
+            unusual = {at for at in self._capitalised if not self._is_ordinary(at)}
+            doubtful = np.array([at in self._unchecked or at in unusual for at in self.nodes])
             doubtful[edges[is_known[edges[:, :2]].any(axis=1), :2]] = True
             is_known |= ~doubtful
         features = np.array([[_feature_id(feature) for feature in self._features(at)] for at in self.nodes])
@@ -117,30 +152,54 @@ class Mentions:
         return {at: match.kind for match in reversed(self.matches) if match.valid == valid for at in tokens(match)}
 
     def _gap(self, at: int) -> str:
-        return self._text[self._ends[at - 1] : self._starts[at]] if at else ""
+        return self._text[self._ends[at - 1] : self._starts[at]] if 0 < at < len(self._words) else ""
 
     def _is_adjacent(self, at: int) -> bool:
         return self._gap(at) in (" ", " (", ") ")
 
-    def _continues(self, at: int) -> bool:
-        return self._words[at][0].isupper() and self._gap(at) in (" ", ". ")
+    def _cue(self, at: int) -> str | None:
+        """The kind of cue in the two words before. Only a title's full stop may lie between."""
+        before = [word.lower() for word in self._words[max(at - 2, 0) : at]]
+        cue = _NAME_CUES.get(" ".join(before)) or _NAME_CUES.get("".join(before[-1:]))
+        return cue if self._gap(at).strip() in (("", ".") if cue == "title" else ("", ",", ":")) else None
+
+    def _opens_sentence(self, at: int) -> bool:
+        return at == 0 or bool(_SENTENCE_END.search(self._gap(at))) and self._cue(at) is None
+
+    def _is_continued(self, at: int) -> bool:
+        return at + 1 in self._capitalised and self._is_adjacent(at + 1)
+
+    def _may_be_name(self, at: int) -> bool:
+        leads_name = self._is_continued(at) and self._cue(at + 1) is None
+        return leads_name or not self._opens_sentence(at) or self._words[at].casefold() in self._in_addresses
+
+    def _is_ordinary(self, at: int) -> bool:
+        lowered = self._words[at].lower()
+        return lowered in _ROLES or lowered in self._vocabulary or self._cue(at + 1) is not None
 
-    def _runs_from(self, firsts: list[int]) -> set[int]:
-        """The whole runs of adjacent capitalised words that begin at ``firsts``. No word is visited twice."""
-        found = set(firsts)
-        for first in firsts:
-            for at in range(first + 1, len(self._words)):
-                if at in found or not (self._continues(at) and self._is_adjacent(at)):
-                    break
-                found.add(at)
-        return found
+    @cached_property
+    def _vocabulary(self) -> set[str]:
+        return set(self._words)
 
     def _is_assigned_secret(self, at: int) -> bool:
-        is_assigned = "=" in self._gap(at) or ":" in self._gap(at)
+        is_assigned = ("=" in self._gap(at) or ":" in self._gap(at)) and at not in self._capitalised
         return is_assigned and len(self._words[at]) >= 8 and self._words[at - 1].lower().endswith(_SECRET_CUES)
 
     def _features(self, at: int) -> list[str]:
         word, family = self._words[at], _family(self._words[at])
+        if family == "word":
+            # The first and the last name share what stands before and after both.
+            cue_at = at - (at - 1 in self._capitalised and self._is_adjacent(at) and not self._cue(at))
+            verb_at = at + 1 + self._is_continued(at)
+            return [
+                "bias",
+                "family word",
+                f"word {word.casefold()}",
+                f"cue {self._cue(cue_at)}",
+                f"speaks {not _SPEECH_VERBS.isdisjoint(self._words[verb_at : verb_at + 1])}",
+                f"opens {self._opens_sentence(at)}",
+                f"ordinary {self._is_ordinary(at)}",
+            ]
         return [
             "bias",
             f"family {family}",
@@ -153,7 +212,7 @@ class Mentions:
 
     def _edges(self) -> Iterator[tuple[int, int, int]]:
         """Each mention skips to the previous one like it and to the best attested one, so edges grow linearly."""
-        alike = defaultdict(list)
+        alike, numbers = defaultdict(list), {at: node for node, at in enumerate(self.nodes)}
         for node, at in enumerate(self.nodes):
             if node and self.nodes[node - 1] == at - 1 and self._is_adjacent(at):
                 yield node - 1, node, CHAIN
@@ -162,8 +221,11 @@ class Mentions:
                 alike[digits_of(word)[-_LOCAL_NUMBER_DIGITS:]].append(node)
             elif len(word) >= _MIN_SKIP_CHARS or word.isalpha():
                 alike[word.casefold()].append(node)
-        for nodes in alike.values():
-            hub = next((node for node in nodes if self.nodes[node] in self._certain), nodes[0])
+        for spelling, nodes in alike.items():
+            attested = (node for node in nodes if self.nodes[node] in self._certain or self._cue(self.nodes[node]))
+            hub = next(attested, nodes[0])
+            if (address := numbers.get(self._in_addresses.get(spelling), hub)) != hub:
+                yield min(hub, address), max(hub, address), SPELLED_OUT
             spokes = ((min(hub, node), max(hub, node)) for node in nodes if node != hub)
             for earlier, later in sorted({*pairwise(nodes), *spokes}):
                 same = self._words[self.nodes[earlier]] == self._words[self.nodes[later]]

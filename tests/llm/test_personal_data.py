@@ -87,7 +87,7 @@ def test_skip_edges_carry_a_label_to_distant_mentions():
 def test_every_word_of_a_long_name_is_a_node_there_and_in_later_mentions():
     # The names are made up for the test.
     assert masked(["Dr Ana Maria Garcia Lopez wrote."], prior_weights()) == ["Dr [name] wrote."]
-    assert Mentions("Dr Ana Maria Garcia Lopez Vega wrote. Ask Vega.").nodes == [1, 2, 3, 4, 5, 8]
+    assert Mentions("Dr Ana Maria Garcia Lopez Vega wrote. Ask Vega.").nodes == [1, 2, 3, 4, 5, 7, 8]
     assert len(Mentions("Dr " * 50_000).nodes) == 50_000
 
 
@@ -119,3 +119,44 @@ def test_base_spans_stay_beside_added_ones_and_may_overlap():
 def test_odd_and_endless_texts_pass_unchanged():
     texts = [text for _, text in ODD_ROWS] + ["9" * 200_000 + ".1.1.1", "a" * 200_000 + "@", "1 " * 20_000, "Dr", "@"]
     assert masked(texts, prior_weights()) == texts
+
+
+def test_names_are_inferred_from_their_surroundings_and_from_addresses_and_a_greeting_decides_nothing():
+    expected = {
+        "My name is Ada Quill. Write to ada.quill@mail.example. Quill will answer.": (
+            "My name is [name]. Write to [email]. [name] will answer."
+        ),
+        "Quill will answer at quill7@mail.example in New York.": "[name] will answer at [email] in New York.",
+        "Dear Customer, ask Customer Support: support@mail.example": "Dear Customer, ask Customer Support: [email]",
+        "Dear Émile,\nAsk Vega. Regards,\nIna Vega": "Dear [name],\nAsk [name]. Regards,\n[name]",
+    }
+    assert masked(list(expected), prior_weights()) == list(expected.values())
+
+
+def test_names_planted_in_the_sample_are_found_and_little_else(spark, sample_dir):
+    docs, random = spark.read.parquet(f"{sample_dir}/documents.parquet"), Random(0)
+    with_names = [
+        "Dr. {first} {last} called. {last} was late.",
+        "Please reach {first} {last} at {mailbox}@mail.example.",
+        "My name is {first} {last}.",
+        "Dear {first}, welcome.",
+        "{first} {last} said no.",
+        "Regards,\n{first} {last}",
+        "We met {first} {last} there.",
+    ]
+    without = ["Dear Customer, welcome.", "We flew to {first} in March.", "The {first} {last} Act was passed."]
+    rows, planted = [], set()
+    for doc_id, text in values(docs.dropna(subset="text"), "doc_id", "text"):
+        first, last = prose(2, doc_id).title().split()
+        pattern = random.choice(with_names + without)
+        rows.append((doc_id, f"{text}\n{pattern.format(first=first, last=last, mailbox=f'{first}.{last}'.lower())}"))
+        planted |= {(doc_id, at.start()) for at in re.finditer(f"{first}|{last}", rows[-1][1]) if pattern in with_names}
+    tagged = {
+        (doc_id, span["start"] + word.start())
+        for doc_id, text, spans in values(find_spans(documents(rows), train(docs)), "doc_id", "text", "spans")
+        for span in spans
+        for word in re.finditer(r"\w+", text[span["start"] : span["end"]] * (span["kind"] == "name"))
+    }
+    precision, recall = (len(tagged & planted) / len(words) for words in (tagged, planted))
+    print(f"precision {precision:.3f}, recall {recall:.3f} on {len(planted)} words")
+    assert precision >= 0.95 and recall >= 0.8
