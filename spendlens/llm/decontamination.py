@@ -5,7 +5,8 @@ consecutive words of a benchmark item; a shorter item is one window. A word insi
 
 A null or empty text has no words: such a document is clean and such an item has no window. Repeated rows each get
 the same result, and a missing doc_id changes nothing. Items that share an id are listed once; an item without one
-hits words but is not listed. With an empty benchmark all documents are clean; no documents give no rows.
+hits words but is not listed. With an empty benchmark all documents are clean; no documents give no rows. Texts and
+items are read whole, however long. Extra columns never interfere, whatever their names.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import corpus
 from spendlens.llm.corpus import KEY
+from spendlens.operators.frames import stack
 from spendlens.operators.skew import BROADCAST_BYTES, measures_small
 
 # The ASCII characters that are neither letters nor digits.
@@ -119,13 +121,15 @@ def _scan(docs: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
     """The candidates that equal a window word by word, with its ``item_ids``, and those that open a row.
 
     Windows that measure small are broadcast, and then nothing but hits leaves the task. More are joined by shuffle,
-    with only the candidates that pass the sieve.
+    with only the candidates that pass the sieve. Rows without a window stay out, as they would all share one key.
     """
     candidates = _candidates(docs, windows, rule.window_words)
     if measures_small(windows, rule.broadcast_bytes):
         compared = candidates.join(F.broadcast(windows), "window", "left")
     else:
-        compared = _sieved(candidates, windows).join(windows, "window", "left")
+        sieved = corpus.staged(_sieved(candidates, windows).select(*KEY, "start", "n_words", "window", "opens"))
+        has_window = F.isnotnull("window")
+        compared = stack([sieved.where(has_window).join(windows, "window", "left"), sieved.where(~has_window)])
     return compared.where(F.isnotnull("item_ids") | F.col("opens"))
 
 
