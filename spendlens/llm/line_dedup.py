@@ -6,6 +6,7 @@ stored, and applied to the texts later.
 A text is split at ``\\n``; a null or empty text is one empty line. A line's key is the line without ASCII white space
 at its ends and with A to Z lower-cased. A key counts once per document however often it occurs there, and so does a
 row that is repeated. Documents without an id are treated like any other. An empty table gives an empty result.
+Texts and lines are read whole, however long, and extra columns never interfere, whatever their names.
 """
 
 from dataclasses import dataclass

@@ -6,7 +6,8 @@ bits are linked, and a group is whatever links connect. Only distinct fingerprin
 
 A text with fewer words than a shingle is one shingle. A null, empty or blank text has the fingerprint 0 and is linked
 like any other. Texts are read whole. Repeated rows get the same result. Documents without an id join and connect
-groups but cannot name one, so a group with no id at all has none. An empty table gives an empty result.
+groups but cannot name one, so a group with no id at all has none. An empty table gives an empty result. Extra columns
+never interfere, whatever their names.
 """
 
 from dataclasses import dataclass

@@ -7,6 +7,7 @@ a fair chance to satisfy. Every token of every example counts, so no rule that m
 A URL that is null or has no ``://`` has an empty host and path and no tokens, and is allowed. Examples without a label
 are ignored, and repeated ones count each time. Without examples there are no mined rules. Repeated pages each get the
 same verdict. Equally good rules are ranked with ``block`` first. An empty table gives an empty result.
+A URL is read whole, however long, and extra columns never interfere, whatever their names.
 """
 
 import math

@@ -2,11 +2,16 @@
 
 import html
 import re
+import zlib
 from collections import Counter
+from hashlib import sha256
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spendlens.llm import queries, queries_sql
@@ -15,6 +20,7 @@ from spendlens.session import written
 from tests.comparison import assert_matches_sql
 from tests.factories import records, values
 from tests.llm.corpora import ODD_ROWS, assert_same_shape, documents, prose
+from tests.llm.test_personal_data import PLAIN
 
 STATED = [
     (queries.url_verdicts, queries_sql.URL_PARTS_AND_LISTED_RULES),
@@ -39,6 +45,58 @@ def test_query_matches_its_sql_and_runs_no_python(spark, sample_dir, capsys, que
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+@pytest.fixture(scope="module")
+def texts(spark, sample_dir) -> dict[int, str]:
+    return dict(values(read_table(spark, sample_dir, "documents").fillna(""), "doc_id", "text"))
+
+
+def test_the_collocations_of_the_sample_match_their_sql(spark, sample_dir):
+    assert_matches_sql(records(queries.top_collocations(spark, sample_dir)), queries_sql.TOP_COLLOCATIONS, sample_dir)
+
+
+def test_the_shard_listing_has_every_document_in_gapless_slots_of_equal_shards(spark, sample_dir, texts):
+    listing = queries.shuffled_shards(spark, sample_dir)
+    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for doc_id, text in texts.items()]
+    assert values(listing, "doc_id", "size", "text_crc32", "law") == expected
+    sizes = Counter(values(listing, "shard"))
+    assert values(listing, "shard", "slot") == [(shard, slot) for shard in range(16) for slot in range(sizes[shard])]
+    assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_the_personal_data_digests_are_those_of_the_plain_patterns(spark, sample_dir, texts):
+    def digests(text: str) -> tuple:
+        spans = [
+            (kind, *found.span())
+            for kind, (pattern, passes) in PLAIN.items()
+            for found in re.finditer(pattern, text)
+            if passes(found[0])
+        ]
+        listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+        return *(sum(span[0] == kind for span in spans) for kind in PLAIN), sha256(listed.encode()).hexdigest()
+
+    found = values(queries.personal_data_spans(spark, sample_dir).drop("spans"))
+    assert found == [(doc_id, *digests(text)) for doc_id, text in texts.items()]
+
+
+def test_the_listed_simhashes_are_those_of_a_plain_vote(spark, sample_dir, texts):
+    def fingerprint(text: str) -> str:
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+        digests = np.frombuffer(b"".join(xxhash.xxh64_digest(shingle, 42) for shingle in shingles), np.uint8)
+        return np.packbits(2 * np.unpackbits(digests).reshape(-1, 64).sum(axis=0) > len(shingles)).tobytes().hex()
+
+    found = values(queries.simhash_groups(spark, sample_dir), "doc_id", "fingerprint")
+    assert found == [(doc_id, fingerprint(text)) for doc_id, text in texts.items()]
+
+
+def test_the_checksums_of_the_pieces_are_those_of_the_tokenizers_ids(spark, sample_dir, texts):
+    encoded = Tokenizer.from_file(queries.default_tokenizer()).encode_batch([*texts.values()], add_special_tokens=False)
+    ids = {doc_id: np.array([*own.ids, 0], "<u4") for doc_id, own in zip(texts, encoded)}
+    pieces = values(queries.packed_pieces(spark, sample_dir), "doc_id", "start", "length", "ids_crc32")
+    assert all(checksum == zlib.crc32(ids[doc_id][start:][:length]) for doc_id, start, length, checksum in pieces)
+    assert sum(length for _, _, length, _ in pieces) == sum(map(len, ids.values()))
+
+
 def test_held_out_languages_of_the_sample_are_predicted(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     predicted = queries.predicted_languages(spark, sample_dir).join(docs, "doc_id")
@@ -63,6 +121,13 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         queries.copied_passages,
         queries.personal_data_spans,
         queries.page_texts,
+        queries.benchmark_overlap,
+        queries.common_line_removal,
+        queries.simhash_groups,
+        queries.predicted_languages,
+        queries.packed_pieces,
+        queries.top_collocations,
+        queries.shuffled_shards,
         corpus_pipeline.run,
     ],
 )
