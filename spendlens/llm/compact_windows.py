@@ -28,7 +28,7 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
     def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         scrambled = first * _ODD
-        return (scrambled ^ scrambled >> np.uint64(29)) + second
+        return (scrambled ^ scrambled >> 29) + second
 
     return _over_runs(hashes, width, joined)
 

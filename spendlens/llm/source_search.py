@@ -1,13 +1,13 @@
 """The search for a window's source among all the earlier windows with its signature.
 
-A common line gives thousands of windows one signature, too many to align in pairs. So the windows that have a token
+A common passage gives thousands of windows one signature, too many to align in pairs. So the windows with a token
 are the bits of an integer, and the conditions that every passage meets are tested on all of them at once. Those that
 remain are aligned, earliest first, until none of them could add a word to the passages found.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import accumulate
+from functools import cache, reduce
+from itertools import accumulate, compress
 from operator import and_, or_
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ import numpy as np
 
 from spendlens.llm.alignment import Passage, align, equal_runs
 from spendlens.llm.batches import covered
+from spendlens.llm.compact_windows import run_hashes
 
 _MANY_HOLDERS = 64
 
@@ -27,6 +28,11 @@ class Excerpt(NamedTuple):
     is_open: np.ndarray
 
 
+def max_misses(width: int, min_similarity: float) -> int:
+    """How many tokens of the shortest passage its source may lack."""
+    return sum(shared / (2 * width - shared) >= min_similarity for shared in range(width))
+
+
 def search(excerpts: Sequence[Excerpt], width: int, min_similarity: float) -> Iterator[tuple[int, int, Passage]]:
     """Passages with open words, each after the numbers of its excerpt and its source. ``excerpts`` ascend by id.
 
@@ -35,12 +41,18 @@ def search(excerpts: Sequence[Excerpt], width: int, min_similarity: float) -> It
     first_like: dict[bytes, int] = {}
     firsts = [first_like.setdefault(excerpt.tokens.tobytes(), number) for number, excerpt in enumerate(excerpts)]
     distinct = list(first_like.values())
-    misses = sum(shared / (2 * width - shared) >= min_similarity for shared in range(width))
+    misses = max_misses(width, min_similarity)
     index = _Index([excerpts[number] for number in distinct])
     n_old = np.add.reduceat(index.is_old, index.starts, dtype=np.int64)
     promising = {distinct[rank]: rank for rank in np.flatnonzero(n_old >= width - misses).tolist()}
     done: dict[tuple[int, bytes], list[tuple[int, Passage]]] = {}
 
+    @cache
+    def outline_of(number: int) -> _Outline:
+        tokens = excerpts[number].tokens
+        first_places = dict(zip(tokens[::-1].tolist(), range(len(tokens) - 1, -1, -1)))
+        return _Outline(first_places, set(run_hashes(tokens, width).tolist()))
+
     def passages_of(rank: int, is_open: np.ndarray) -> Iterator[tuple[int, Passage]]:
         tokens = excerpts[distinct[rank]].tokens
         own, overhang = slice(index.starts[rank], index.starts[rank] + len(tokens)), len(is_open) - len(tokens)
@@ -49,25 +61,41 @@ def search(excerpts: Sequence[Excerpt], width: int, min_similarity: float) -> It
         untried = (1 << int(index.n_earlier[rank])) - 1
         holders = [index.holders(kind) if old else 0 for kind, old in zip(index.kinds[own], index.is_old[own])]
         sources = _possible_sources(holders, width, misses, overhang)
-        while untried := untried & reduce(or_, (sources[at] for at in np.flatnonzero(is_open)), 0):
+        untried &= reduce(or_, compress(sources, is_open.tolist()), 0)
+        while untried:
             source = distinct[(untried & -untried).bit_length() - 1]
             untried &= untried - 1
+            if not outline_of(source).may_be_source_of(outline_of(distinct[rank]), width):
+                continue
             other = excerpts[source].tokens
             for passage in align(tokens, other, width, min_similarity)[0] + equal_runs(tokens, other, width):
                 if is_open[passage.start : passage.end + overhang].any():
                     is_open[passage.start : passage.end + overhang] = False
                     yield source, passage
+            untried &= reduce(or_, compress(sources, is_open.tolist()), 0)
 
     for number, (first, (doc_id, tokens, is_open)) in enumerate(zip(firsts, excerpts)):
         if excerpts[first].doc_id < doc_id:
             if is_open.any():
                 yield number, first, Passage(0, len(tokens), 0, len(tokens), 1.0)
-        elif first in promising:
+        elif first in promising and is_open.any():
             if (key := (first, is_open.tobytes())) not in done:
                 done[key] = list(passages_of(promising[first], is_open.copy()))
             yield from ((number, source, passage) for source, passage in done[key])
 
 
+class _Outline(NamedTuple):
+    """Where an excerpt first has each token, and the hashes of its shortest subsequences."""
+
+    first_places: dict[int, int]
+    runs: set[int]
+
+    def may_be_source_of(self, copy: "_Outline", width: int) -> bool:
+        """Periodic texts have all of each other's tokens. This rules most of them out far quicker than aligning."""
+        places = [self.first_places[token] for token in self.first_places.keys() & copy.first_places.keys()]
+        return max(places) - min(places) >= width - 1 or not self.runs.isdisjoint(copy.runs)
+
+
 class _Index:
     """The tokens of all excerpts in a row. Equal ones have equal ``kinds``; an old one is in an earlier document."""
 

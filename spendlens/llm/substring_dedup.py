@@ -1,12 +1,13 @@
 """Passages that recur across documents, exactly or nearly, found through compact windows.
 
-1. Under each of several hash functions, a document's subsequences are grouped into compact windows by their min-hash.
-2. Each window is linked to the first window with the same min-hash, so a group of ``n`` makes ``n - 1`` links.
-3. An interval join finds where a document's subsequences agree with one source under enough hash functions.
-4. Only those excerpts are fetched and aligned. What is reported has been verified on the shingles themselves.
-5. A subsequence that fails against its source may still equal another that failed. Those are grouped by their hash.
-6. The first window with a min-hash need not be the one that was copied. So a linked window that still has words outside
-   all passages is held against every distinct earlier window with its min-hash. No exact repeat escapes that.
+1. A sieve sets aside the text in which too few shingles recur for any passage (``recurrence``).
+2. Under each of several hash functions, the other subsequences are grouped into compact windows by their min-hash.
+3. Each window is linked to the first window with the same min-hash, so a group of ``n`` makes ``n - 1`` links.
+4. An interval join finds where a document's subsequences agree with one source under enough hash functions.
+5. Only those excerpts are fetched, as word hashes, and aligned. What is reported has been verified on its shingles.
+6. A subsequence that fails against its source may still equal another that failed. Those are grouped by their hash.
+7. A window that could still add words is held against every distinct earlier window with its min-hash
+   (``open_windows``). No exact repeat escapes that.
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A null, empty or short text has no passage.
 Texts are read whole. A source always has a smaller id than its copy, and repeats inside one document are not reported.
@@ -15,13 +16,10 @@ where different texts share an id, one of them stands for it. Other columns are
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,52 +27,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spendlens.llm import corpus, window_joins
 from spendlens.llm.alignment import Passage, align
 from spendlens.llm.batches import portions
-from spendlens.llm.compact_windows import compact_windows, permuted, run_hashes, shingle_hashes, word_hashes
+from spendlens.llm.compact_windows import run_hashes
 from spendlens.llm.corpus import KEY
-from spendlens.llm.source_search import Excerpt, search
+from spendlens.llm.open_windows import further_pieces
+from spendlens.llm.passage_suspects import PLACE, Resemblance, excerpts, suspects_among, windows_of
 from spendlens.llm.window_joins import WINDOW
-from spendlens.operators.skew import broadcast_if_small
-from spendlens.session import release
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _PASSAGE = pa.struct([(name, pa.float64() if name == "similarity" else pa.int32()) for name in Passage._fields])
-_EXCERPTS = pa.schema(dict.fromkeys(KEY, pa.int64()) | {"start": pa.int32(), "end": pa.int32(), "excerpt": pa.string()})
 _VERIFIED = pa.schema(
     [(name, pa.int64()) for name in (*KEY, "source_doc_id")]
     + [("start", pa.int32()), ("source_start", pa.int32()), ("passages", pa.list_(_PASSAGE))]
     + [("failed_starts", pa.list_(pa.int32())), ("failed_hashes", pa.list_(pa.int64()))]
 )
-_SEARCHED = pa.schema(
-    dict.fromkeys(("signature", *KEY), pa.int64()) | {"start": pa.int32(), "words": pa.binary(), "open": pa.binary()}
-)
-_FOUND = pa.schema(
-    dict.fromkeys(KEY, pa.int64())
-    | {"start": pa.int32(), "end": pa.int32(), "source_doc_id": pa.int64()}
-    | {"source_start": pa.int32(), "source_end": pa.int32(), "similarity": pa.float64()}
-)
-_SEARCHED_WINDOW_BYTES = 400
-_SEARCH_BUCKET_WINDOWS = 2000
-
-
-@dataclass(frozen=True)
-class Resemblance:
-    """Passages have ``min_words`` words, and sets of shingles whose Jaccard similarity is ``min_similarity``.
-
-    A source that agrees under ``min_collisions`` of the ``hashes`` is tried first; failing that, every source that
-    agrees under one. Exact copies agree under all. By default the shortest and least similar passages agree under one
-    with a probability of 0.9997.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    hashes: int = 5
-    min_collisions: int = 2
-
-    @property
-    def width(self) -> int:
-        """The number of shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
 
 
 def repeated_passages(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -84,15 +49,14 @@ def repeated_passages(docs: DataFrame, resemblance: Resemblance = Resemblance())
     as ``source_doc_id``, ``source_start`` and ``source_end``, and their ``similarity``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    linked = window_joins.links(texts, partial(_windows, resemblance=resemblance))
-    overlaps = window_joins.overlaps(linked, resemblance.min_collisions, max_gap=resemblance.min_words)
-    verified = _verify(_with_margins(_in_words(overlaps, resemblance), resemblance), texts, resemblance)
-    near = _passages(verified, resemblance)
-    known = corpus.staged(near.unionByName(_outside(_equal_among_failed(verified, resemblance), near)))
-    pieces = _searched(window_joins.ends(linked), known, texts, resemblance)
-    whole = _passages(_verify(_joined_up(pieces), texts, resemblance), resemblance)
-    further = whole.unionByName(_outside(pieces, whole)).distinct()
-    return _outside(known, further).unionByName(further)
+    with corpus.InterimTables() as interim:
+        suspects = interim.adopt(suspects_among(texts, resemblance))
+        known = interim.adopt(_from_first_sources(suspects, resemblance))
+        pieces = interim.adopt(further_pieces(suspects, known, resemblance))
+        joined_up = interim.adopt(_verify(interim.stage(_joined_up(pieces)), suspects, resemblance))
+        whole = _passages(joined_up, resemblance)
+        further = whole.unionByName(_outside(_thinned(pieces, resemblance), whole)).distinct()
+        return corpus.staged(_outside(known, further).unionByName(further))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -102,25 +66,19 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return corpus.without_words(corpus.with_findings(docs, cuts), corpus.positions_in(F.col("spans")), _WHITE_SPACE)
 
 
-def _windows(batch: pa.RecordBatch, resemblance: Resemblance) -> Iterator[np.ndarray]:
-    """Each compact window as its min-hash and the starts of its shortest subsequences.
+def _from_first_sources(suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The passages, staged, that the links to first windows lead to."""
+    with corpus.InterimTables() as interim:
+        verified = interim.adopt(_verify(interim.adopt(_candidates(suspects, resemblance)), suspects, resemblance))
+        near = _passages(verified, resemblance)
+        return corpus.staged(near.unionByName(_outside(_equal_among_failed(verified, resemblance, interim), near)))
 
-    Longer passages are chains of those. Under one hash function these intervals tile the document.
-    """
-    width = resemblance.width
-    for rows in (batch[part] for part in portions(batch["text"])):
-        texts = [shingle_hashes(text, resemblance.shingle_words) for text in rows["text"].to_pylist()]
-        ends = np.cumsum([0, *map(len, texts)])
-        tokens, barriers = np.insert(np.concatenate(texts), ends, 0), ends + np.arange(len(ends))
-        found = []
-        for number in range(resemblance.hashes):
-            hashes = permuted(tokens, number)
-            left, centre, right = compact_windows(hashes, barriers, width)
-            owner = np.searchsorted(barriers, centre) - 1
-            starts = np.array([np.maximum(left, centre - width + 1), np.minimum(centre, right - width + 1)])
-            fields = [hashes[centre].view(np.int64), rows["doc_id"].to_numpy()[owner], *(starts - barriers[owner] - 1)]
-            found.append(np.rec.fromarrays(fields, WINDOW))
-        yield np.concatenate(found)
+
+def _candidates(suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
+    with corpus.InterimTables() as interim:
+        linked = window_joins.links(suspects.select("doc_id", "windows"), windows_of, interim)
+        overlaps = window_joins.overlaps(linked, resemblance.min_collisions, max_gap=resemblance.min_words)
+        return corpus.staged(_with_margins(_in_words(overlaps, resemblance), resemblance))
 
 
 def _in_words(overlaps: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -136,9 +94,14 @@ def _with_margins(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     return candidates.withColumns(starts | {name: F.col(name) + margin for name in ("end", "source_end")})
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    rows = _with_excerpts(corpus.staged(candidates), texts)
-    return corpus.staged(rows.mapInArrow(partial(_verified, resemblance=resemblance), from_arrow_schema(_VERIFIED)))
+def _verify(candidates: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> DataFrame:
+    source_place = [f"source_{name}" for name in PLACE]
+    places = candidates.select(PLACE).union(candidates.select(source_place))
+    with corpus.InterimTables() as interim:
+        cut = interim.stage(excerpts(suspects, places, interim))
+        of_sources = cut.select(*PLACE, "words").toDF(*source_place, "source_words")
+        rows = candidates.join(of_sources, source_place).join(cut, PLACE)
+        return corpus.staged(rows.mapInArrow(partial(_verified, resemblance=resemblance), from_arrow_schema(_VERIFIED)))
 
 
 def _passages(verified: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -153,6 +116,14 @@ def _passages(verified: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
 
 
+def _thinned(passages: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Periodic text has a passage at every word. Of those that start close together, two cover all that the rest do."""
+    close_by = Window.partitionBy("doc_id", "source_doc_id", F.expr(f"start DIV {resemblance.min_words}"))
+    orders = [("start", F.desc("end"), "source_start"), (F.desc("end"), "start", "source_start")]
+    rank = F.least(*(F.row_number().over(close_by.orderBy(*order)) for order in orders))
+    return passages.withColumn("rank", rank).where("rank = 1").drop("rank")
+
+
 def _outside(spans: DataFrame, passages: DataFrame) -> DataFrame:
     """The ``spans`` that lie within none of the ``passages``."""
     within = F.expr("doc_id = outer_doc_id AND start >= outer_start AND end <= outer_end")
@@ -160,47 +131,19 @@ def _outside(spans: DataFrame, passages: DataFrame) -> DataFrame:
     return spans.join(outer, within, "left_anti")
 
 
-def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``excerpt`` and ``source_excerpt``. A document is split once, however many candidates refer to it."""
-    place = ["doc_id", "start", "end"]
-    source_place = [f"source_{name}" for name in place]
-    wanted = candidates.select(place).union(candidates.select(source_place))
-    spans = corpus.staged(wanted.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans")))
-    excerpts = corpus.staged(
-        texts.join(broadcast_if_small(spans), "doc_id")
-        .select(*corpus.key_columns(), "text", "spans")
-        .mapInArrow(_excerpts, from_arrow_schema(_EXCERPTS))
-        .groupBy(place)
-        .agg(F.max(F.struct("text_hash", "excerpt")).alias("cut"))
-        .select(*place, "cut.*")
-    )
-    of_sources = excerpts.select(*place, "excerpt").toDF(*source_place, "source_excerpt")
-    return candidates.join(of_sources, source_place).join(excerpts, place)
-
-
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part].to_pylist() for batch in batches for part in portions(batch["text"])):
-        cut = []
-        for row in rows:
-            words = row["text"].encode().split()
-            for start, end in row["spans"]:
-                cut.append(row | {"start": start, "end": end, "excerpt": b" ".join(words[start:end])})
-        yield pa.RecordBatch.from_pylist(cut, _EXCERPTS)
-
-
 def _verified(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
     """Per candidate: its ``passages``, and the starts and hashes of the shortest subsequences that failed.
 
     A document's repeat of itself is no passage, but a later document may copy just that occurrence. So all of it fails.
     """
-    for rows in (batch[part].to_pylist() for batch in batches for part in portions(batch["excerpt"])):
+    for rows in (batch[part].to_pylist() for batch in batches for part in portions(batch["words"])):
         for row in rows:
-            other = "" if row["source_doc_id"] == row["doc_id"] else row["source_excerpt"]
-            tokens, source = (shingle_hashes(text, resemblance.shingle_words) for text in (row["excerpt"], other))
+            other = b"" if row["source_doc_id"] == row["doc_id"] else row["source_words"]
+            tokens, source = resemblance.tokens(row["words"]), resemblance.tokens(other)
             passages, settled = align(tokens, source, resemblance.width, resemblance.min_similarity)
-            hashes = run_hashes(tokens, resemblance.width).view(np.int64)
             failed = np.flatnonzero(~settled).astype(np.int32)
-            row.update(passages=passages, failed_starts=failed, failed_hashes=hashes[failed])
+            hashes = run_hashes(tokens, resemblance.width).view(np.int64)[failed] if len(failed) else []
+            row.update(passages=passages, failed_starts=failed, failed_hashes=hashes)
         yield pa.RecordBatch.from_pylist(rows, _VERIFIED)
 
 
@@ -212,87 +155,14 @@ def _failed_windows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     yield np.rec.fromarrays(fields, WINDOW).view(np.ndarray)
 
 
-def _equal_among_failed(verified: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _equal_among_failed(verified: DataFrame, resemblance: Resemblance, interim: corpus.InterimTables) -> DataFrame:
     """Exact passages among the failed subsequences: consecutive starts that follow one source step by step."""
-    linked = window_joins.links(verified.drop("passages"), _failed_windows)
+    linked = window_joins.links(verified.drop("passages"), _failed_windows, interim)
     equal = _in_words(window_joins.overlaps(linked, min_depth=1, max_gap=0, in_step=True), resemblance)
-    across = equal.where("doc_id != source_doc_id").withColumn("similarity", F.lit(1.0))
+    across = _thinned(equal.where("doc_id != source_doc_id"), resemblance).withColumn("similarity", F.lit(1.0))
     return across.join(verified.select(*KEY).distinct(), "doc_id")
 
 
-def _searched(windows: DataFrame, known: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Passages, each within one of the linked ``windows``, that add words to the ``known`` ones."""
-    copies = windows.where("is_copy").selectExpr("*", "first AS start", f"last + {resemblance.min_words} AS end")
-    unsettled = corpus.staged(_outside(copies, known).select("signature").distinct())
-    spans = known.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    wanted = corpus.staged(
-        windows.join(broadcast_if_small(unsettled), "signature", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.array("signature", "first", "last")).alias("windows"))
-        .join(spans, "doc_id", "left")
-    )
-    n_windows = wanted.selectExpr("coalesce(sum(size(windows)), 0)").first()[0]
-    excerpts = (
-        texts.join(broadcast_if_small(wanted), "doc_id")
-        .select(*corpus.key_columns(), "text", "windows", "spans")
-        .mapInArrow(partial(_window_excerpts, resemblance=resemblance), from_arrow_schema(_SEARCHED))
-        .withColumn("bucket", F.pmod(F.xxhash64("signature"), F.lit(n_windows // _SEARCH_BUCKET_WINDOWS + 1)))
-    )
-
-    def in_bucket(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_found_in(bucket, resemblance)), _FOUND)
-
-    buckets = corpus.partitioned(excerpts, n_windows * _SEARCHED_WINDOW_BYTES, "bucket").groupBy("bucket")
-    pieces = corpus.staged(buckets.applyInArrow(in_bucket, from_arrow_schema(_FOUND)).distinct())
-    release(unsettled, wanted)
-    return pieces
-
-
-def _window_excerpts(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterator[pa.RecordBatch]:
-    """Each window's word hashes, and which words are open. If none is, an equal earlier window can stand for it."""
-    first_with: dict[int, int] = {}
-    for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
-        windows = iter(rows["windows"].flatten().flatten().to_numpy().reshape(-1, 3).tolist())
-        cut = []
-        for row, count in zip(rows.drop_columns("windows").to_pylist(), rows["windows"].value_lengths().to_pylist()):
-            words, doc_id = word_hashes(row["text"]).astype(np.uint32), row["doc_id"]
-            is_open = np.ones(len(words), bool)
-            for start, end in row["spans"] or ():
-                is_open[start:end] = False
-            for signature, first, last in islice(windows, count):
-                # A window beyond the end is that of another text with the same id.
-                if (end := last + resemblance.min_words) <= len(words):
-                    own, flags = words[first:end].tobytes(), is_open[first:end].tobytes()
-                    if True not in flags:
-                        key = xxhash.xxh3_128_intdigest(own) ^ signature
-                        if key in first_with and first_with[key] <= doc_id:
-                            continue
-                        first_with[key] = doc_id
-                    cut.append((signature, doc_id, row["text_hash"], first, own, flags))
-        if cut:
-            yield pa.record_batch(list(zip(*cut)), _SEARCHED)
-
-
-def _found_in(bucket: pa.Table, resemblance: Resemblance) -> Iterator[dict]:
-    bucket = bucket.sort_by([(name, "ascending") for name in ("signature", *KEY, "start")])
-    _, starts = np.unique(bucket["signature"].to_numpy(), return_index=True)
-    doc_ids, text_hashes, firsts, words, flags = (
-        bucket[name].to_numpy().tolist() for name in (*KEY, "start", "words", "open")
-    )
-    tokens = run_hashes(np.frombuffer(b"".join(words), np.uint32).astype(np.uint64), resemblance.shingle_words)
-    offsets, overhang = [0, *accumulate(map(len, flags))], resemblance.shingle_words - 1
-    for start, end in pairwise([*starts.tolist(), len(bucket)]):
-        excerpts = [
-            Excerpt(doc_ids[at], tokens[offsets[at] : offsets[at + 1] - overhang], np.frombuffer(flags[at], bool))
-            for at in range(start, end)
-        ]
-        for copy, source, found in search(excerpts, resemblance.width, resemblance.min_similarity):
-            copy, source = start + copy, start + source
-            own = (doc_ids[copy], text_hashes[copy], firsts[copy] + found.start, firsts[copy] + found.end + overhang)
-            other = (doc_ids[source], firsts[source] + found.source_start, firsts[source] + found.source_end + overhang)
-            yield dict(zip(_FOUND.names, (*own, *other, found.similarity)))
-
-
 def _joined_up(pieces: DataFrame) -> DataFrame:
     """The overlapping or adjacent ``pieces`` with one source as one candidate."""
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", "end")

@@ -14,26 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm import corpus
+from spendlens.llm.packed_records import PACKED, bucket_of, pack, pooled, unpack
 from spendlens.session import release
 
 # The subsequences that start from ``first`` to ``last`` in a document all have the signature.
 WINDOW = np.dtype([("signature", "i8"), ("doc_id", "i8"), ("first", "i4"), ("last", "i4")])
 _PLACE = ["doc_id", "first", "last"]
-_LINK = np.dtype([WINDOW.descr[0], *((side, WINDOW.descr[1:]) for side in ("copy", "source"))])
-_PACKED = "bucket long, records binary"
+_LINK = np.dtype([(side, WINDOW.descr[1:]) for side in ("copy", "source")])
 _WINDOW_ROWS = "signature long, doc_id long, first int, last int"
 
 _BUCKET_WINDOWS = 200_000
-_WINDOWS_PER_PACKING = 500_000
 _SAMPLE_ONE_IN = 64
 _HOT_IN_SAMPLE = 16
 _MAX_HUBS = 1_000_000
-_HUB_BUCKET = -1
 
 WindowSource = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
 
-def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
+def links(rows: DataFrame, windows_of: WindowSource, interim: corpus.InterimTables) -> DataFrame:
     """Link each window of the ``rows`` to the first one with its signature, unless it is that one.
 
     The first window of a signature in very many documents is its *hub*. Every task knows the hubs, so the windows
@@ -41,39 +39,37 @@ def links(rows: DataFrame, windows_of: WindowSource) -> DataFrame:
     """
     hot, n_windows = _sampled_load(rows, windows_of)
     least_buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(least_buckets, math.ceil(n_windows / _BUCKET_WINDOWS))
+    buckets = hub_bucket = max(least_buckets, math.ceil(n_windows / _BUCKET_WINDOWS))
     shared_hot = rows.sparkSession.sparkContext.broadcast(hot)
 
     def by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in _pooled(some for batch in batches for some in windows_of(batch)):
+        for windows in pooled(some for batch in batches for some in windows_of(batch)):
             is_hot = pc.is_in(pa.array(windows["signature"]), pa.array(shared_hot.value)).to_numpy(False)
-            yield _packed(windows, windows["signature"] + is_hot * windows["doc_id"], buckets)
+            yield pack(windows, bucket_of(windows["signature"] + is_hot * windows["doc_id"], buckets))
             crowd = _in_order(windows[is_hot])
             firsts = crowd.take(np.unique(crowd["signature"], return_index=True)[1])
-            yield pa.record_batch({"bucket": [_HUB_BUCKET], "records": [firsts.tobytes()]})
+            yield pack(firsts, np.full(len(firsts), hub_bucket))
 
-    dealt = corpus.staged(rows.mapInArrow(by_signature, _PACKED))
-    hubs = _earliest(dealt.where(F.col("bucket") == _HUB_BUCKET)) if len(hot) else np.empty(0, WINDOW)
+    dealt = interim.stage(rows.mapInArrow(by_signature, PACKED))
+    hubs = _earliest(dealt.where(F.col("bucket") == hub_bucket)) if len(hot) else np.empty(0, WINDOW)
     shared_hubs = rows.sparkSession.sparkContext.broadcast(hubs)
 
     def link(bucket: pa.Table) -> pa.Table:
-        windows = _in_order(_unpacked(bucket, WINDOW))
+        windows = _in_order(unpack(bucket["records"], WINDOW))
         signatures = np.ascontiguousarray(windows["signature"])
         sources = windows.take(np.searchsorted(signatures, signatures))
         has_hub, own_hubs = _hubs_of(windows, shared_hubs.value)
         sources[has_hub] = own_hubs
         pairs = np.empty(len(windows), _LINK)
-        pairs["signature"], pairs["copy"], pairs["source"] = signatures, windows[_PLACE], sources[_PLACE]
+        pairs["copy"], pairs["source"] = windows[_PLACE], sources[_PLACE]
         pairs = pairs.compress(pairs["copy"] != pairs["source"])
-        return pa.table(_packed(pairs, pairs["copy"]["doc_id"], buckets))
+        return pa.table(pack(pairs, bucket_of(pairs["copy"]["doc_id"], buckets)))
 
     def by_bucket(packed: DataFrame) -> DataFrame:
         return corpus.partitioned(packed, n_windows * WINDOW.itemsize, "bucket")
 
-    gathered = by_bucket(dealt.where(F.col("bucket") != _HUB_BUCKET))
-    linked = corpus.staged(gathered.groupBy("bucket").applyInArrow(link, _PACKED))
-    release(dealt)
-    return by_bucket(linked)
+    gathered = by_bucket(dealt.where(F.col("bucket") != hub_bucket))
+    return by_bucket(gathered.groupBy("bucket").applyInArrow(link, PACKED))
 
 
 def overlaps(linked: DataFrame, min_depth: int, max_gap: int, in_step: bool = False) -> DataFrame:
@@ -84,7 +80,7 @@ def overlaps(linked: DataFrame, min_depth: int, max_gap: int, in_step: bool = Fa
     """
 
     def sweep(bucket: pa.Table) -> pa.Table:
-        pairs = _unpacked(bucket, _LINK)
+        pairs = unpack(bucket["records"], _LINK)
         copy, source = pairs["copy"], pairs["source"]
         keys = np.array([copy["first"], in_step * (source["first"] - copy["first"]), source["doc_id"], copy["doc_id"]])
         order = np.lexsort(keys)
@@ -105,19 +101,6 @@ def overlaps(linked: DataFrame, min_depth: int, max_gap: int, in_step: bool = Fa
     return linked.groupBy("bucket").applyInArrow(sweep, schema)
 
 
-def ends(linked: DataFrame) -> DataFrame:
-    """The windows at both ends of ``links`` as rows, with ``is_copy``. A source may come several times."""
-
-    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in (_unpacked(batch, _LINK) for batch in batches):
-            one_each = pairs.take(np.unique(pairs["signature"], return_index=True)[1])
-            for side, some in (("copy", pairs), ("source", one_each)):
-                columns = {"signature": some["signature"]} | {name: some[side][name] for name in _PLACE}
-                yield pa.record_batch(columns | {"is_copy": np.full(len(some), side == "copy")})
-
-    return linked.mapInArrow(as_rows, f"{_WINDOW_ROWS}, is_copy boolean")
-
-
 def _sampled_load(rows: DataFrame, windows_of: WindowSource) -> tuple[np.ndarray, int]:
     """From a sample of the documents: the hot signatures and the number of windows. Both only spread the load."""
 
@@ -138,7 +121,7 @@ def _earliest(packed: DataFrame) -> np.ndarray:
     """The first of the ``packed`` windows with each signature, by signature."""
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_rows(_unpacked(batch, WINDOW)) for batch in batches)
+        return (_as_rows(unpack(batch["records"], WINDOW)) for batch in batches)
 
     firsts = packed.mapInArrow(as_rows, _WINDOW_ROWS).groupBy("signature").agg(F.min(F.struct(*_PLACE)).alias("hub"))
     return np.array(sorted((row.signature, *row.hub) for row in firsts.collect()), WINDOW)
@@ -152,19 +135,6 @@ def _in_order(windows: np.ndarray) -> np.ndarray:
     return windows.take(np.lexsort([windows["first"], windows["doc_id"], windows["signature"]]))
 
 
-def _pooled(arrays: Iterator[np.ndarray], size: int = _WINDOWS_PER_PACKING) -> Iterator[np.ndarray]:
-    """Join arrays until they hold ``size`` records, so that packed rows stay long when there are many buckets."""
-    held, count = [], 0
-    for array in arrays:
-        held.append(array)
-        count += len(array)
-        if count >= size:
-            yield np.concatenate(held)
-            held, count = [], 0
-    if held:
-        yield np.concatenate(held)
-
-
 def _hubs_of(windows: np.ndarray, hubs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows have a hub with their signature, and those hubs."""
     if not len(hubs):
@@ -172,15 +142,3 @@ def _hubs_of(windows: np.ndarray, hubs: np.ndarray) -> tuple[np.ndarray, np.ndar
     nearest = hubs.take(np.searchsorted(hubs["signature"], windows["signature"]), mode="clip")
     has_hub = nearest["signature"] == windows["signature"]
     return has_hub, nearest[has_hub]
-
-
-def _packed(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = (keys * 0x2545F4914F6CDD1D >> 24) % buckets
-    order = np.argsort(bucket)
-    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    parts = [part.tobytes() for part in np.split(records.take(order), starts)[1:]]
-    return pa.record_batch({"bucket": bucket[order[starts]], "records": pa.array(parts, pa.binary())})
-
-
-def _unpacked(bucket: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(bucket["records"].to_pylist()), kind)

@@ -1,15 +1,22 @@
 """Compact windows against every subsequence, and passages against planted copies and brute force."""
 
+from collections import Counter, defaultdict
+from functools import partial
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from spendlens.llm.alignment import align
 from spendlens.llm.compact_windows import compact_windows, permuted, shingle_hashes
+from spendlens.llm.open_windows import in_blocks
+from spendlens.llm.passage_suspects import Resemblance, suspects_among
+from spendlens.llm.recurrence import read_marks, recurring_tokens
 from spendlens.llm.source_search import Excerpt, search
 from spendlens.llm.substring_dedup import cut_passages, repeated_passages
-from spendlens.session import written
+from spendlens.session import scratch_path, written
 from tests.factories import values
 from tests.llm.corpora import ODD_ROWS, assert_same_shape, documents, words
 
@@ -183,3 +190,81 @@ def test_cutting_leaves_the_first_occurrence_and_all_other_rows(docs, passages):
     odd = "doc_id IS NULL OR doc_id > 900"
     assert values(cut.where(odd), "doc_id", "text") == values(docs.where(odd), "doc_id", "text")
     assert_same_shape(cut, docs)
+
+
+def test_the_sieve_marks_exactly_the_shingles_that_recur_and_those_that_are_old():
+    runs = {doc_id: list(zip(*(map(str.lower, text[at:]) for at in range(5)))) for doc_id, text in TEXTS.items()}
+    holders = defaultdict(list)
+    for doc_id, own in sorted(runs.items()):
+        for run in own:
+            holders[run].append(doc_id)
+    texts = documents((doc_id, " ".join(text)) for doc_id, text in TEXTS.items()).select("doc_id", "text")
+    marked = dict(values(recurring_tokens(texts.repartition(5), partial(shingle_hashes, shingle_words=5), 1, 1)))
+    for doc_id, own in runs.items():
+        expected = [[len(holders[run]) > 1, holders[run][0] < doc_id] for run in own]
+        assert read_marks(marked[doc_id], len(own)).T.tolist() == expected
+
+
+def test_a_common_line_that_is_too_short_for_a_passage_gets_no_window():
+    line = words(30, "line")
+    texts = documents((n, " ".join([*words(40, ("before", n)), *line, *words(40, ("after", n))])) for n in range(3000))
+    assert suspects_among(texts.select("doc_id", "text"), Resemblance()).isEmpty()
+
+
+def test_a_hot_signature_is_searched_in_bounded_blocks_in_which_every_open_window_meets_every_source(spark):
+    places = spark.range(3000).selectExpr("7L AS signature", "id AS doc_id", "0 AS start", "50 AS end")
+    windows = places.selectExpr("*", "doc_id % 1000 AS digest", "IF(doc_id < 2700, NULL, X'01') AS open")
+    rows, sources, met = values(in_blocks(windows, 100), "open", "block", "doc_id"), defaultdict(set), defaultdict(set)
+    for is_open, block, doc_id in rows:
+        if is_open:
+            met[doc_id] |= sources[block]
+        else:
+            sources[block].add(doc_id)
+    assert met == dict.fromkeys(range(2700, 3000), set(range(1000)))
+    assert max(Counter(block for _, block, _ in rows).values()) <= 250
+
+
+def test_only_the_result_stays_on_disk(spark):
+    folder = Path(urlparse(scratch_path(spark, "any")).path).parent
+    before = set(folder.iterdir())
+    assert repeated_passages(documents((doc_id, " ".join(TEXTS[3])) for doc_id in range(2))).count() == 1
+    assert len(set(folder.iterdir()) - before) == 1
+
+
+def test_endless_runs_of_one_word_are_covered_by_few_windows_and_few_passages():
+    runs = [["ha"] * size for size in (60, 5000, 777)]
+    texts = documents((n, " ".join([*words(7, ("before", n)), *run, *words(7, n)])) for n, run in enumerate(runs))
+    found = values(repeated_passages(texts), "doc_id", "start", "end")
+    covered = {(doc_id, at) for doc_id, start, end in found for at in range(start, end)}
+    assert covered == {(doc_id, 7 + at) for doc_id in (1, 2) for at in range(len(runs[doc_id]))} and len(found) < 300
+
+
+def plainly_copied_words(texts: dict[int, str], wanted: set[int]) -> set[tuple[int, int]]:
+    """By brute force, the words of the ``wanted`` documents in 50 that an earlier one has, up to a word inside."""
+
+    def runs(doc_id):
+        own = texts[doc_id].encode().lower().split()
+        return list(zip(*(own[at:] for at in range(5))))
+
+    places, matches, copied = defaultdict(list), defaultdict(set), set()
+    for doc_id in wanted:
+        for at, run in enumerate(runs(doc_id)):
+            places[run].append((doc_id, at))
+    for source in texts:
+        for source_at, run in enumerate(runs(source)):
+            for doc_id, at in places.get(run, ()):
+                if source < doc_id:
+                    matches[doc_id, source, source_at - at].add(at)
+    for (doc_id, _, _), shared in matches.items():
+        for at in shared:
+            if at + 45 in shared and len(shared.intersection(range(at, at + 46))) >= 41:
+                copied.update((doc_id, at + step) for step in range(50))
+    return copied
+
+
+def test_recall_on_the_sample_against_brute_force(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").dropna(subset="text")
+    texts = dict(values(docs, "doc_id", "text"))
+    expected = plainly_copied_words(texts, set(texts))
+    found = {(doc_id, at) for doc_id, *span in values(repeated_passages(docs), *PLACE[:3]) for at in range(*span)}
+    assert len(expected) > 10_000 and len(found & expected) >= 0.99 * len(expected)
