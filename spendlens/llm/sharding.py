@@ -106,7 +106,7 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
 
 
 def _contents(schema: StructType) -> list[Column]:
-    """The fields of ``record`` as text or bytes, whatever their names and types, so that they have a hash and a size."""
+    """The fields of ``record`` as text or bytes, whatever their names and types, to give them a hash and a size."""
     numbered = StructType([StructField(str(at), field.dataType) for at, field in enumerate(schema)])
     fields = [(F.col("record").cast(numbered)[field.name], field.dataType.typeName()) for field in numbered]
     return [

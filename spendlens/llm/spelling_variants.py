@@ -50,7 +50,9 @@ class VariantRule:
             raise ValueError("A word needs a character, and a form must be commoner than its variants.")
 
 
-def word_occurrences(docs: DataFrame, min_chars: int = VariantRule.min_chars, letters: str = LATIN_LETTERS) -> DataFrame:
+def word_occurrences(
+    docs: DataFrame, min_chars: int = VariantRule.min_chars, letters: str = LATIN_LETTERS
+) -> DataFrame:
     """``doc_id`` and ``word`` for each run of ``min_chars`` or more ``letters``, with A to Z lower-cased.
 
     The letters are given as in a character class.
@@ -81,7 +83,7 @@ def variant_groups(occurrences: DataFrame, rule: VariantRule = VariantRule()) ->
 
 
 def _ranked_words(occurrences: DataFrame, rule: VariantRule) -> DataFrame:
-    """The ``rank`` stands for a word from here on. It has gaps, and is the lower the better the word suits as a form."""
+    """The ``rank`` stands for a word from here on. It has gaps, and a lower one makes a better form."""
     counts = occurrences.where(F.length("word") >= rule.min_chars).groupBy("word").agg(F.count("*").alias("n"))
     ordered = counts.where(F.col("n") >= rule.min_count).orderBy(F.desc("n"), "word")
     return ordered.withColumn("rank", F.monotonically_increasing_id())

@@ -197,7 +197,8 @@ def test_block_coverage_equals_a_brute_force_count_per_host(monkeypatch):
     seen = set()
     for shard in records(block_coverage(shards, repetition).join(shards, "shard").select("flags", "pages.page_id")):
         flags = np.frombuffer(shard["flags"], bool).reshape(3, -1).T.tolist()
-        assert flags == [one for host, html in map(placed.__getitem__, shard["page_id"]) for one in expected[host][html]]
+        own_pages = [placed[page_id] for page_id in shard["page_id"]]
+        assert flags == [one for host, html in own_pages for one in expected[host][html]]
         seen |= set(map(sum, flags))
     assert seen == {0, 1, 2, 3}
 
