@@ -108,6 +108,7 @@ class Table:
 
         One that fails stores nothing. One whose program is killed may store a part, which ``append_new`` completes.
         """
+        self._come_home()
         own = OwnFolder(self.incoming / uuid.uuid4().hex)
 
         def save(writer: DataFrameWriter) -> None:
@@ -133,6 +134,7 @@ class Table:
 
         A stop in the commit leaves days missing until a rerun computes them again; ``publish`` does not.
         """
+        self._come_home()
         stale = self.days() if days is None else set(days)
         size, filled = self._write(rows, lambda writer: writer.insertInto(self.name, overwrite=True), layout)
         self.drop_days(stale - filled)
@@ -140,11 +142,12 @@ class Table:
 
     def rewrite(self, rows: DataFrame, days: Iterable[Day] | None = None, layout: FileLayout | None = None) -> int:
         """``replace`` by way of a safety copy, so ``rows`` may come from this very table. They are shuffled once."""
+        self._come_home()
         stale = self.days() if days is None else set(days)
 
         def write(copy: Folder) -> int:
             save = partial(DataFrameWriter.parquet, path=copy.path, partitionBy=self.spec.day_column)
-            size, filled = self._write(rows, save, layout and _AS_THEY_LIE)
+            size, filled = self._write(rows, save, _AS_THEY_LIE if layout else None)
             for emptied in stale - filled if self.spec.day_column else ():
                 catalog.day_folder(copy, self.spec, emptied).create()
             return size
@@ -191,6 +194,7 @@ class Table:
         self.drop_days(day for day in self.days() if day and day < before)
 
     def drop_days(self, days: Iterable[Day]) -> None:
+        self._come_home()
         self._alter_days("DROP IF EXISTS", days, ", ")
 
     def find_partitions(self) -> None:
@@ -211,12 +215,17 @@ class Table:
         settle_copies(self.staging, self.spec.stored_schema, self._overwrite_from)
         self._leave_copies(set(self._shown))
 
+    def _come_home(self) -> None:
+        """While days point at a copy, a change would be hidden, and then be undone when that copy is published."""
+        if self._shown:
+            self.finish_interrupted_rewrite()
+
     def _overwrite_from(self, copy: Folder, layout: FileLayout | None = None) -> int:
         days, files = self.show_copy(copy), self._own_files
         files._alter_days("ADD IF NOT EXISTS", days, " ")
         size = files.replace(read_copy(copy, self.spec.stored_schema), days, layout)
         self._leave_copies({copy.path})
-        self.drop_days(days - files.days())
+        self._alter_days("DROP IF EXISTS", days - files.days(), ", ")
         return size
 
     @cached_property

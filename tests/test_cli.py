@@ -33,6 +33,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data, tmp_path):
         f"advise --data {data} {now}",
         "compact",
         f"publish {now} --views dashboard_regions",
+        f"backfill --data {data} --vendor {VENDOR} {now}",
+        f"track-permissions --data {data}",
         f"apply-requests --data {data}",
         f"security-alerts {now}",
         f"security-maintenance {now}",
@@ -47,6 +49,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, data, tmp_path):
     assert values(live.read(schemas.DAILY_SUMMARY), "total_cost") == [7, 2000]
     assert values(live.read(schemas.RECOMMENDATIONS), "recommendation_type") == ["cluster_termination"]
     assert values(live.read(schemas.USER_PERMISSIONS), "user_id") == ["ann", "root"]
+    assert values(live.read(schemas.PERMISSION_HISTORY), "user_id", "changed_by") == [("ann", "root"), ("root", None)]
     assert values(live.read(schemas.SECURITY_ALERTS), "alert_type") == ["excessive_permissions"]
     assert values(live.read(LIVE_COST_ALERTS), "daily_cost") == [2000]
     assert values(spark.read.parquet(f"{tmp_path}/exports/bi_project_costs"), "total_cost") == [7, 2000]

@@ -72,6 +72,16 @@ def test_a_program_with_a_catalog_of_its_own_reads_through_a_stopped_rewrite_and
     assert warehouse.table(PROJECT_COSTS).days() == {day(-2), day(0)}
 
 
+def test_a_change_through_the_very_table_whose_rewrite_failed_is_neither_hidden_nor_undone(warehouse):
+    table = warehouse.load(Tables(project_costs=daily_rows("p", [1, 2])), PROJECT_COSTS).table(PROJECT_COSTS)
+    changes = [partial(table.append, frame(PROJECT_COSTS, {"total_cost": 3})), partial(table.expire, TODAY)]
+    for change, expected in zip(changes, ([1, 2, 3], [2, 3])):
+        with stopping_mid_overwrite(PROJECT_COSTS):
+            compact(table)
+        change()
+        assert in_new_session(warehouse) == values(warehouse.table(PROJECT_COSTS).read(), "total_cost") == expected
+
+
 def test_no_day_is_missing_after_a_stop_in_the_commit_of_a_cost_refresh(warehouse):
     warehouse.load(Tables(project_costs=daily_rows("p", [1, 2, 3])), PROJECT_COSTS)
     with stopping_mid_overwrite(PROJECT_COSTS):
