@@ -18,8 +18,14 @@ from spendlens.operators.frames import stack
 from spendlens.operators.runs import RunTargets, run_health
 from spendlens.operators.series import cost_points
 
-# The watched tables, each with the column that tells when a row was last written.
-UPDATE_TIMES = {"project_costs": "updated_at", "anomalies": "detected_at", "forecasts": "created_at"}
+# The watched tables, each with the column that dates a row and the one that tells when it was last written.
+_WATCHED_COLUMNS = {
+    "project_costs": ("usage_date", "updated_at"),
+    "anomalies": ("usage_date", "detected_at"),
+    "forecasts": ("forecast_date", "created_at"),
+}
+_RECENT_DAYS = 7
+_EARLIEST_TIME = "TIMESTAMP '0001-01-01 00:00:00Z'"
 
 _SEVERITY = "IF(alert_type = 'pipeline_failure', 'critical', 'warning') AS severity"
 _MESSAGE = """CASE kind
@@ -60,10 +66,22 @@ class Limits:
     table_hours: Mapping[str, float] = field(default_factory=dict)
 
 
+def last_update(name: str, rows: DataFrame, as_of: date) -> DataFrame:
+    """One row with the latest time at which any row of a watched table was written; null if it is empty.
+
+    The recent days give a lower bound, which goes to the scan of the whole table as a filter. So files that were
+    written before it are skipped by their statistics, while a later correction of an old day is still found.
+    """
+    day, time = _WATCHED_COLUMNS[name]
+    recent = rows.where(dated_last(day, as_of, _RECENT_DAYS))
+    bound = recent.selectExpr(f"coalesce(max({time}), {_EARLIEST_TIME})").scalar()
+    return rows.where(F.col(time) >= bound).agg(F.max(time).alias("last_update"))
+
+
 def data_freshness(tables: Mapping[str, DataFrame], now: datetime, limits: Limits = Limits()) -> DataFrame:
     """When each watched table was last written and whether that is recent enough. Empty ones give no row."""
     latest = stack(
-        rows.agg(F.max(UPDATE_TIMES[name]).alias("last_update")).withColumns(
+        last_update(name, rows, as_utc(now).date()).withColumns(
             {"table_name": F.lit(name), "allowed": F.lit(limits.table_hours.get(name, limits.fresh_hours))}
         )
         for name, rows in tables.items()
@@ -196,8 +214,8 @@ def status_checks(
     costs: DataFrame, logs: DataFrame, anomalies: DataFrame, forecasts: DataFrame, as_of: date
 ) -> DataFrame:
     """One row that shows whether each of the four jobs has left recent output."""
-    return costs.agg(F.max("updated_at").alias("last_cost_update")).select(
-        "*",
+    return last_update("project_costs", costs, as_of).select(
+        F.col("last_update").alias("last_cost_update"),
         _count(logs, stamped_last("start_time", as_of, 1)).alias("recent_runs"),
         _count(anomalies, stamped_last("detected_at", as_of, 7)).alias("recent_anomalies"),
         _count(forecasts, dated_last("forecast_date", as_of, 0)).alias("upcoming_forecasts"),

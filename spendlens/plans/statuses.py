@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.frames import stack
-from spendlens.operators.skew import lookup
+from spendlens.operators.skew import broadcast_if_small, lookup
 from spendlens.plans.run_log import logged_stage
 from spendlens.session import release, side_by_side, written
 from spendlens.sources import TableSpec, Warehouse, schemas
+from spendlens.sources.catalog import Day
 
 DECISIONS = "id STRING, status STRING, decided_at TIMESTAMP"
 FINDING_KEY = ["table_name", "finding_id"]
@@ -39,26 +40,48 @@ def apply_status_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     the status of its latest one, ties going to the greatest id; a change without a time counts as the oldest.
     Outcomes are stored first and the statuses follow that record, so a stopped run can be repeated, and a batch
     that is delivered late or twice does not undo a newer one.
+
+    The stored ids are scanned once. Whole rows are read only from the days on which an accepted change falls.
     """
     record = warehouse.table(schemas.STATUS_CHANGE_OUTCOMES)
     with logged_stage(warehouse, "finding_status") as stage:
-        judged = written(_with_outcome(schemas.STATUS_CHANGES.conform(changes).distinct(), warehouse))
+        batch = written(schemas.STATUS_CHANGES.conform(changes).distinct())
+        found = written(locate_findings(warehouse, batch))
+        judged = written(_with_outcome(batch, found))
         days = record.days_of(judged)
         record.append_new(judged, judged.columns, days)
         rivals = record.read(since=None if None in days else min(days, default=None)).where("outcome = 'accepted'")
         decision = "max(struct(changed_at AS decided_at, change_id, status)) AS decision"
         named = judged.where("outcome = 'accepted'").select(*FINDING_KEY).distinct()
         latest = written(rivals.groupBy(*FINDING_KEY).agg(F.expr(decision)).join(named, FINDING_KEY, "left_semi"))
+        touched = found.join(latest, FINDING_KEY, "left_semi").select("table_name", "day").distinct().collect()
 
         def update(findings: LifeCycle) -> int:
             own = latest.where(F.col("table_name") == findings.spec.name).selectExpr("finding_id AS id", "decision")
-            return 0 if own.isEmpty() else _carry_out(warehouse, findings, own)
+            own_days = {day for name, day in touched if name == findings.spec.name}
+            return _carry_out(warehouse, findings, own, own_days) if own_days else 0
 
         stage.rows = sum(side_by_side(warehouse.spark, update, LIFE_CYCLES.values()))
-        release(latest)
+        release(batch, found, latest)
     return judged
 
 
+def locate_findings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """``table_name``, ``finding_id`` and the partition ``day`` of each stored row that one of ``changes`` names.
+
+    If the names measure small they are broadcast, and no stored id leaves the task that read it.
+    """
+    stored = stack(
+        warehouse.read(findings.spec).select(
+            F.lit(findings.spec.name).alias("table_name"),
+            F.col(findings.id_column).alias("finding_id"),
+            (findings.spec.day() if findings.spec.day_column else F.lit(None).cast("date")).alias("day"),
+        )
+        for findings in LIFE_CYCLES.values()
+    )
+    return stored.join(broadcast_if_small(changes.select(*FINDING_KEY).distinct()), FINDING_KEY, "left_semi")
+
+
 def change_statuses(warehouse: Warehouse, findings: LifeCycle, decisions: DataFrame) -> int:
     """Give each finding the status of its latest decision, and return the number of findings that changed.
 
@@ -74,13 +97,7 @@ def change_statuses(warehouse: Warehouse, findings: LifeCycle, decisions: DataFr
     return stage.rows
 
 
-def _with_outcome(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    stored = stack(
-        warehouse.read(findings.spec).select(
-            F.lit(findings.spec.name).alias("table_name"), F.col(findings.id_column).alias("finding_id")
-        )
-        for findings in LIFE_CYCLES.values()
-    )
+def _with_outcome(changes: DataFrame, found: DataFrame) -> DataFrame:
     is_listed = F.coalesce(
         *[
             F.when(F.col("table_name") == findings.spec.name, F.col("status").isin(*findings.statuses))
@@ -88,21 +105,21 @@ def _with_outcome(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
         ]
     )
     outcome = F.when(F.isnull("is_stored"), "unknown_finding").when(is_listed, "accepted").otherwise("unknown_status")
-    matched = lookup(changes, stored.distinct().withColumn("is_stored", F.lit(True)), FINDING_KEY)
+    matched = lookup(changes, found.select(*FINDING_KEY).distinct().withColumn("is_stored", F.lit(True)), FINDING_KEY)
     return matched.select(*changes.columns, outcome.alias("outcome"))
 
 
-def _carry_out(warehouse: Warehouse, findings: LifeCycle, decisions: DataFrame) -> int:
+def _carry_out(warehouse: Warehouse, findings: LifeCycle, decisions: DataFrame, days: set[Day] | None = None) -> int:
     """Store one ``decision`` per ``id``. Implemented advice gets the time of its decision, and other advice none.
 
-    Only the days of findings that change are rewritten, so a rerun writes nothing.
+    The findings are sought on ``days`` (default: all). Only days with a change are rewritten, so a rerun writes none.
     """
     table, key = warehouse.table(findings.spec), findings.id_column
     updates = {"status": "decision.status"}
     if "implemented_at" in findings.spec.columns:
         updates["implemented_at"] = "IF(decision.status = 'implemented', decision.decided_at, NULL)"
     differs = " OR ".join(f"NOT {name} <=> {value}" for name, value in updates.items())
-    differing = table.read().join(decisions.withColumnRenamed("id", key), key).where(differs)
+    differing = table.read(days).join(decisions.withColumnRenamed("id", key), key).where(differs)
     changed = written(differing.withColumns({name: F.expr(value) for name, value in updates.items()}).drop("decision"))
     if size := changed.count():
         table.upsert(changed, [key])
