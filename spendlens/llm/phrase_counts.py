@@ -7,6 +7,7 @@
 
 A subtree that is too heavy for one partition, such as that of a language or of "of the", is dealt out by its next
 word, and Spark adds up the parts of its total. A sample finds those subtrees. It spreads the load and changes no count.
+It is drawn from short stretches of the texts, so it is as good for a few enormous documents as for many small ones.
 
 A to Z are lower-cased. A phrase never crosses one of ``.,;:!?`` or a line break, and words end at spaces and tabs.
 """
@@ -37,6 +38,7 @@ _RUNS = "partition long, split_words int, words binary, shapes binary, counts bi
 _TOTALS = "words array<binary>, count long"
 _RUN_BYTES_PER_WORD = 16
 _MAX_SPLIT_SUBTREES = 1_000_000
+_STRETCH_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Memory:
     """How much a task holds at once. None of this affects the counts.
 
     A container bursts beyond ``container_keys`` phrases, and a trie spills at ``trie_keys``. A prefix partition gets
-    the phrases that start at about ``partition_words`` words, judging by a ``sample_share`` of the documents.
+    the phrases that start at about ``partition_words`` words, judging by a ``sample_share`` of all text.
     """
 
     container_keys: int = 16_384
@@ -101,8 +103,10 @@ def _heavy_subtrees(texts: DataFrame, max_words: int, memory: Memory) -> tuple[p
                 found = {"prefix": distinct, "depth": np.full(len(distinct), depth), "weight": weights}
                 yield pa.record_batch(found).filter(weights > 1)
 
+    stretches = f"transform(sequence(0, length(text), {_STRETCH_BYTES}), at -> substr(text, at + 1, {_STRETCH_BYTES}))"
     heavy = (
-        texts.sample(memory.sample_share, seed=0)
+        texts.selectExpr("mark", f"explode({stretches}) AS text")
+        .sample(memory.sample_share, seed=0)
         .mapInArrow(weigh, "prefix long, depth long, weight double")
         .groupBy("prefix", "depth")
         .agg(F.ceil(F.sum("weight") / partition_words).alias("fan_out"))

@@ -121,6 +121,14 @@ def test_a_phrase_that_opens_every_sentence_is_spread_over_partitions():
     assert sum(sizes) == 80_000 and max(sizes) <= 4000
 
 
+def test_the_phrases_of_a_few_enormous_documents_are_spread_over_partitions():
+    rows = [("en", ". ".join(f"once upon a w{text}x{number}" for number in range(40_000))) for text in range(3)]
+    texts = labelled(rows).selectExpr("binary('.en') AS mark", "binary(text) AS text")
+    runs = spilled_runs(texts, 4, Memory(partition_words=20_000))
+    sizes = values(runs.groupBy("partition").agg(F.expr("sum(length(counts) DIV 8) AS phrases")), "phrases")
+    assert sum(sizes) == 480_000 and max(sizes) <= 60_000
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = [("en", ["a"], 2**63 - 1), ("en", ["b"], 2**63 - 2), ("en", ["a", "b"], 2**63 - 2)]
     counts = spark.createDataFrame(rows, "lang string, words array<string>, count long")
