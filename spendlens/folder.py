@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -26,10 +27,14 @@ class Folder:
         self._files.mkdirs(self._hadoop_path)
 
     def names(self) -> list[str]:
-        """What the folder holds; nothing if it does not exist."""
-        if not self.exists():
+        """What the folder holds; nothing if it does not exist, or is removed meanwhile."""
+        try:
+            entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
+        except Py4JJavaError:
+            if self.exists():
+                raise
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     @cached_property
     def _hadoop_path(self):
@@ -60,8 +65,9 @@ class OwnFolder(Folder):
                 undo.callback(self._move, place, own)
             undo.pop_all()
 
-    def remove(self) -> None:
-        self._files.delete(self._hadoop_path, True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or only what it holds under ``name``."""
+        self._files.delete((self / name)._hadoop_path, True)
 
     def _moves(self, source: Folder, target: Folder) -> Iterator[tuple[Folder, Folder]]:
         target.create()

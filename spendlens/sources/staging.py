@@ -2,30 +2,53 @@
 
 Spark overwrites a partition by removing it and then moving the new files in. A job that stopped between
 the two would lose rows for good, so they are first written here and kept until the overwrite is done.
+
+A copy that SQL readers were sent to stays for a grace period beyond that. Spark takes a folder that is gone for an
+empty one, so a query that was told the copy's place and has not listed it yet would silently miss its rows.
 """
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.folder import Folder, OwnFolder
+from spendlens.session import is_local
+
+GRACE_SETTING = "spark.spendlens.readerGraceSeconds"
 
+_SHARED_GRACE_SECONDS = 60
 _ROWS = "rows"
 _COMPLETE = "complete-with-"
 _SETTLED = "settled"
 
 
+def reader_grace(spark: SparkSession) -> float:
+    """The seconds for which readers may go on using a copy. A local program without a metastore needs none."""
+    is_alone = is_local(spark) and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    return float(spark.conf.get(GRACE_SETTING, None) or (0 if is_alone else _SHARED_GRACE_SECONDS))
+
+
 @contextmanager
-def safety_copy(area: Folder, write: Callable[[Folder], int]) -> Iterator[Folder]:
-    """A new folder in ``area``, filled by ``write``, which returns its number of rows. It outlasts a failing block."""
+def safety_copy(area: Folder, write: Callable[[Folder], int], grace_seconds: float = 0) -> Iterator[Folder]:
+    """A new folder in ``area``, filled by ``write``, which returns its number of rows. It outlasts a failing block.
+
+    After any other it is removed once ``grace_seconds`` have passed. Only the end of the program waits for that.
+    """
     stage = OwnFolder(area / uuid.uuid4().hex)
     (stage / f"{_COMPLETE}{write(stage / _ROWS)}").create()
     yield stage / _ROWS
-    stage.remove()
+    if grace_seconds:
+        (stage / _SETTLED).create()
+        removal = threading.Timer(grace_seconds, _remove_settled, [stage])
+        removal.daemon = False
+        removal.start()
+    else:
+        stage.remove()
 
 
 def unsettled_copies(area: Folder, schema: str) -> list[Folder]:
@@ -62,6 +85,12 @@ def publish_interrupted(area: Folder, schema: str, publish: Callable[[DataFrame]
     settle_copies(area, schema, lambda copy: publish(read_copy(copy, schema)))
 
 
+def _remove_settled(stage: OwnFolder) -> None:
+    """The rows go before the mark. Found without it, they would be published again and undo later changes."""
+    stage.remove(_ROWS)
+    stage.remove()
+
+
 def _unsettled(area: Folder, schema: str) -> Iterator[tuple[Folder, bool]]:
     """Each such folder, and whether it is whole. If not, it was being written or removed, and the table is intact."""
     for name in area.names():

@@ -21,7 +21,7 @@ from spendlens.session import using_settings
 from spendlens.sources import catalog
 from spendlens.sources.catalog import Day
 from spendlens.sources.spec import TableSpec
-from spendlens.sources.staging import read_copy, safety_copy, settle_copies, unsettled_copies
+from spendlens.sources.staging import read_copy, reader_grace, safety_copy, settle_copies, unsettled_copies
 
 _WRITE_SETTINGS = {
     # The default, INT96, has no statistics, so time filters could not skip anything.
@@ -61,6 +61,7 @@ class Table:
     path: str
     staging: Folder
     incoming: Folder
+    is_private: bool = False
     _shown: dict[str, set[Day]] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, days: Iterable[Day] | None = None, since: date | None = None) -> DataFrame:
@@ -152,7 +153,7 @@ class Table:
                 catalog.day_folder(copy, self.spec, emptied).create()
             return size
 
-        with safety_copy(self.staging, write) as copy:
+        with safety_copy(self.staging, write, 0 if self.is_private else reader_grace(self.spark)) as copy:
             return self._overwrite_from(copy, layout or _AS_THEY_LIE)
 
     def publish(self, rows: DataFrame, days: Iterable[Day] | None = None, layout: FileLayout | None = None) -> int:

@@ -22,10 +22,12 @@ class Warehouse:
 
     ``root`` must be new, empty or a warehouse already, so jobs never touch files that are not theirs.
     No metastore is needed: a new session finds the tables again when it first opens them.
+    One that ``is_private`` has no readers but its own jobs, so its safety copies get no grace period.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, is_private: bool = False):
         self.spark = spark
+        self.is_private = is_private
         self.root = Folder(spark, root).absolute()
         self.database = database or f"spendlens_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
         self._home = self.root / _HOME
@@ -41,7 +43,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        return cls(spark, scratch_path(spark, "warehouse"), is_private=True)
 
     def read(self, spec: TableSpec, since: date | None = None) -> DataFrame:
         return self._open(spec).read(since=since)
@@ -95,7 +97,7 @@ class Warehouse:
         has_content = bool(folder.names())
         folder.create()
         staging, incoming = (self._home / area / spec.name for area in ("staged", "incoming"))
-        table = Table(self.spark, spec, name, folder.path, staging, incoming)
+        table = Table(self.spark, spec, name, folder.path, staging, incoming, self.is_private)
         copies = table.unsettled_copies()
         # A shared catalog already points at the copy, and the job that it belongs to may still be running.
         if copies and self.spark.catalog.tableExists(name):
