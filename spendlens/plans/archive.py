@@ -11,9 +11,13 @@ from spendlens.operators.frames import stack
 from spendlens.plans.run_log import logged_stage
 from spendlens.sources import Warehouse
 from spendlens.sources.schemas import COST_ARCHIVE, PROJECT_COSTS
-from spendlens.sources.staging import publish_interrupted, publish_staged
+from spendlens.sources.staging import publish_interrupted, publish_staged, read_copy, unsettled_copies
+
+# The jobs that stage cost rows, and write them on their next run if they were stopped.
+BACKFILL_JOB, CHANGE_FEED_JOB = "late_usage_backfill", "cost_change_feed"
 
 _JOB = "cost_archive"
+_DAY = "usage_date DATE"
 # A move holds the expiring cost rows, which have a usage date, and the new archive rows of their months.
 _MOVE = ", ".join(map(" ".join, (PROJECT_COSTS.stored_columns | COST_ARCHIVE.stored_columns).items()))
 
@@ -23,11 +27,14 @@ def archive_costs(warehouse: Warehouse, as_of: date, keep_days: int = 90) -> int
 
     The move is staged before either table is touched. It holds the archive's new totals and not what to add, so
     completing it after a stop counts nothing twice. Only the expiring days and their months are read.
+
+    A day that a stopped backfill or refresh has yet to write stays until that job has run again.
     """
     with logged_stage(warehouse, _JOB) as stage:
         finish_archiving(warehouse)
         costs, archive = warehouse.table(PROJECT_COSTS), warehouse.table(COST_ARCHIVE)
-        if days := {day for day in costs.days() if day and day < days_before(as_of, keep_days)}:
+        due = {day for day in costs.days() if day and day < days_before(as_of, keep_days)}
+        if days := due - _days_in_flight(warehouse):
 
             def carry_out(move: DataFrame) -> int:
                 expired = _store_totals(warehouse, move).count()
@@ -53,12 +60,21 @@ def finish_archiving(warehouse: Warehouse) -> None:
 
 def last_archived_day(warehouse: Warehouse) -> date | None:
     """Costs up to this day are in the archive. Rebuilding them from the feeds would count them twice."""
+    if not (warehouse.root / COST_ARCHIVE.name).exists():
+        return None
     finish_archiving(warehouse)
     archive = warehouse.table(COST_ARCHIVE)
     months = archive.days()
     return archive.read([max(months)]).agg(F.max("last_usage_date")).first()[0] if months else None
 
 
+def _days_in_flight(warehouse: Warehouse) -> set[date]:
+    """The days of staged cost rows. Archived now, they would be written once more and then be counted twice."""
+    costs, areas = warehouse.table(PROJECT_COSTS), map(warehouse.job_staging, (BACKFILL_JOB, CHANGE_FEED_JOB))
+    copies = [copy for area in areas for copy in unsettled_copies(area, _DAY)]
+    return {day for copy in copies for day in costs.days_of(read_copy(copy, _DAY))}
+
+
 def _store_totals(warehouse: Warehouse, move: DataFrame) -> DataFrame:
     """Write a move's totals into the archive, and return the cost rows that they now stand for."""
     archive, totals = warehouse.table(COST_ARCHIVE), move.where("usage_date IS NULL")

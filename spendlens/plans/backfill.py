@@ -16,7 +16,7 @@ from spendlens.operators.missed_usage import late_usage
 from spendlens.operators.pricing import price_usage
 from spendlens.operators.skew import broadcast_if_small, lookup
 from spendlens.operators.validation import valid_charges, valid_usage
-from spendlens.plans.archive import last_archived_day
+from spendlens.plans.archive import BACKFILL_JOB, last_archived_day
 from spendlens.plans.costs import COMPARISON
 from spendlens.plans.run_log import logged_stage
 from spendlens.session import written
@@ -25,7 +25,6 @@ from spendlens.sources.staging import publish_interrupted, publish_staged
 
 logger = logging.getLogger(__name__)
 
-_JOB = "late_usage_backfill"
 # A project-day is due again whenever it has more late records than when it was last rebuilt.
 _BOOKING_KEY = [*PROJECT_DAY, "late_records"]
 _REBUILD = f"{COMPARISON}, late_records BIGINT, late_cost {UNROUNDED_MONEY}"
@@ -45,8 +44,8 @@ def backfill_late_usage(
     Returns their number. Each is recorded with its old and new total, and with ``record_changes`` also row by row in
     the change table. Both states are staged before any table is touched, so a restart still knows the old one.
     """
-    area, store = warehouse.job_staging(_JOB), partial(_store_rebuild, warehouse, record_changes)
-    with logged_stage(warehouse, _JOB) as stage:
+    area, store = warehouse.job_staging(BACKFILL_JOB), partial(_store_rebuild, warehouse, record_changes)
+    with logged_stage(warehouse, BACKFILL_JOB) as stage:
         publish_interrupted(area, _REBUILD, store)
         priced = price_usage(feeds.read(schemas.BILLING_USAGE), feeds.read(schemas.WORKSPACE_CONFIG))
         due = _still_due(late_usage(priced, as_of, days), warehouse)

@@ -1,5 +1,6 @@
 """The jobs that turn the raw feeds into stored costs and savings advice."""
 
+import logging
 from datetime import date, datetime
 from functools import partial
 
@@ -10,12 +11,15 @@ from spendlens.operators import extraction, savings, validation
 from spendlens.operators.cost_changes import compare_costs, new_state
 from spendlens.operators.costs import allocate_costs, combine_costs
 from spendlens.operators.pricing import price_usage
+from spendlens.plans.archive import CHANGE_FEED_JOB, last_archived_day
 from spendlens.plans.run_log import logged_stage
 from spendlens.session import checkpointed
 from spendlens.sources import TableSource, TableSpec, Warehouse, schemas
 from spendlens.sources.staging import publish_interrupted, publish_staged
 from spendlens.sources.table import FileLayout
 
+logger = logging.getLogger(__name__)
+
 # Full-sized files that each hold one range of projects, so the published days need no later compaction.
 _BY_PROJECT_RANGES = FileLayout(lambda rows: rows.repartitionByRange("usage_date", "project_id", "region"))
 COMPARISON = f"{schemas.COST_CHANGES.schema}, environment STRING, team STRING"
@@ -59,8 +63,10 @@ def refresh_costs(
 ) -> int:
     """Recompute the trailing days of the cluster-level cost history, so late and restated charges land.
 
-    Returns the number of cost rows written. A refreshed day without fresh rows ends up empty.
+    Returns the number of cost rows written. A refreshed day without fresh rows ends up empty. Days that have been
+    archived are left out, however far back ``days`` reaches.
     """
+    days = _short_of_archive(warehouse, as_of, days)
     usage, charges = _validate_feeds(feeds, warehouse, as_of, vendor, days)
     with logged_stage(warehouse, "cost_allocation") as stage:
         costs = _stamped(allocate_costs(usage, charges), as_utc(now))
@@ -76,10 +82,11 @@ def refresh_costs_with_changes(
     Returns the number of changes recorded. The comparison of both states is staged before either table is touched,
     and a run first completes any that a stop left behind. So the changes always lead from the old costs to the new.
     """
-    area = warehouse.job_staging("cost_change_feed")
+    area = warehouse.job_staging(CHANGE_FEED_JOB)
     store = partial(_store_comparison, warehouse)
+    days = _short_of_archive(warehouse, as_of, days)
     usage, charges = _validate_feeds(feeds, warehouse, as_of, vendor, days)
-    with logged_stage(warehouse, "cost_change_feed") as stage:
+    with logged_stage(warehouse, CHANGE_FEED_JOB) as stage:
         publish_interrupted(area, COMPARISON, store)
         stored = warehouse.table(schemas.PROJECT_COSTS).read(since=days_before(as_of, days))
         comparison = compare_costs(stored, allocate_costs(usage, charges))
@@ -92,7 +99,7 @@ def quarantine_history(feeds: TableSource, warehouse: Warehouse, vendor: str) ->
     priced = price_usage(feeds.read(schemas.BILLING_USAGE), feeds.read(schemas.WORKSPACE_CONFIG))
     sums = extraction.sum_charges(feeds.read(schemas.INFRA_CHARGES), vendor)
     rejects = validation.rejected_usage(priced).unionByName(validation.rejected_charges(sums))
-    return warehouse.table(schemas.REJECTED_ROWS).replace(rejects)
+    return warehouse.table(schemas.REJECTED_ROWS).publish(rejects)
 
 
 def run_savings_advice(
@@ -113,6 +120,15 @@ def run_savings_advice(
     return advice
 
 
+def _short_of_archive(warehouse: Warehouse, as_of: date, days: int) -> int:
+    """``days``, or as many fewer as make the period start after the last archived day."""
+    archived = last_archived_day(warehouse)
+    if archived is None or archived < days_before(as_of, days):
+        return days
+    logger.warning("Costs up to %s are archived and are not refreshed.", archived)
+    return (as_of - archived).days - 1
+
+
 def _validate_feeds(
     feeds: TableSource, warehouse: Warehouse, as_of: date, vendor: str, days: int
 ) -> tuple[DataFrame, DataFrame]:

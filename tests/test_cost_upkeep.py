@@ -9,6 +9,7 @@ from spendlens.operators.cost_archive import archived_and_kept
 from spendlens.operators.missed_usage import recover_untagged
 from spendlens.plans.archive import archive_costs
 from spendlens.plans.backfill import backfill_late_usage
+from spendlens.plans.costs import quarantine_history, refresh_costs, refresh_costs_with_changes
 from spendlens.queries.defaults import NOW, TODAY, VENDOR
 from spendlens.sources import schemas
 from spendlens.sources.schemas import COST_ARCHIVE, COST_BACKFILLS, PROJECT_COSTS
@@ -71,6 +72,36 @@ def test_archiving_counts_each_row_once_though_more_arrive_between_a_stop_and_th
     assert [name for name in (warehouse.root / PROJECT_COSTS.name).names() if "=" in name] == [f"usage_date={day(-2)}"]
 
 
+@pytest.mark.parametrize("refresh", [refresh_costs, refresh_costs_with_changes])
+def test_a_refresh_that_reaches_back_into_the_archive_counts_nothing_twice(warehouse, refresh):
+    usage = feeds(ON_TIME, {"usage_date": day(-8), "usage_quantity": 100})
+    for _ in range(2):
+        refresh(usage, warehouse, TODAY, VENDOR, days=30)
+        archive_costs(warehouse, TODAY, keep_days=8)
+    report = archived_and_kept(warehouse.read(COST_ARCHIVE), warehouse.read(PROJECT_COSTS))
+    assert values(report, "archived_total_cost", "kept_total_cost") == [(13, 100)]
+
+
+def test_a_day_is_archived_only_after_its_stopped_backfill_has_finished(warehouse):
+    backfill = partial(backfill_late_usage, feeds(ON_TIME, LATE), warehouse, TODAY, VENDOR)
+    warehouse.load(Tables(project_costs=STORED), PROJECT_COSTS)
+    with killed_in_append(COST_BACKFILLS):
+        backfill()
+    archive_costs(warehouse, TODAY, keep_days=8)
+    backfill()
+    archive_costs(warehouse, TODAY, keep_days=8)
+    assert values(warehouse.read(COST_ARCHIVE), "project_id", "archived_total_cost") == [("p", 7 + 18), ("q", 7 + 7)]
+    assert warehouse.read(PROJECT_COSTS).isEmpty()
+
+
+def test_no_rejected_row_is_missing_after_a_stop_in_the_rebuild_of_the_quarantine(spark, warehouse):
+    rebuild = partial(quarantine_history, feeds({"usage_quantity": -1}), warehouse, VENDOR)
+    assert rebuild() == 1
+    with stopping_mid_overwrite(schemas.REJECTED_ROWS):
+        rebuild()
+    assert spark.newSession().table(f"{warehouse.database}.{schemas.REJECTED_ROWS.name}").count() == 1
+
+
 def test_untagged_usage_goes_to_its_clusters_most_frequent_project_or_to_none():
     tagged = [("c", "b"), ("c", "b"), ("c", "a"), ("tied", "z"), ("tied", ""), (None, "never")]
     billing = [{"cluster_id": cluster, "tags": {"ProjectID": project}} for cluster, project in tagged]
