@@ -82,18 +82,23 @@ def publish_views(tables: TableSource, as_of: date, names: Iterable[str] = tuple
 
 
 def store_views(warehouse: Warehouse, as_of: date, names: Iterable[str] = tuple(VIEWS)) -> None:
-    """Store the named views (default: all) as tables of the warehouse, for any session to query by name."""
+    """Store the named views (default: all) as tables of the warehouse, for any session to query by ``stored_name``."""
 
     def store(name: str) -> None:
         rows = VIEWS[name](warehouse.read, as_of)
-        warehouse.table(TableSpec(name, dict(rows.dtypes))).publish(rows)
+        warehouse.table(TableSpec(stored_name(name), dict(rows.dtypes))).publish(rows)
 
     side_by_side(warehouse.spark, store, names)
 
 
+def stored_name(view: str) -> str:
+    """The table of a stored view. A report gets a prefix, since its plain name belongs to its catalog view."""
+    return view if view.startswith("dashboard_") else f"stored_{view}"
+
+
 def open_stored_views(warehouse: Warehouse) -> None:
     """Let a program that has no metastore find the views which another has stored."""
-    for name in VIEWS.keys() & warehouse.root.names():
+    for name in set(map(stored_name, VIEWS)).intersection(warehouse.root.names()):
         stored = warehouse.spark.read.parquet((warehouse.root / name).path)
         warehouse.read(TableSpec(name, dict(stored.dtypes)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from spendlens import views
 from spendlens.plans.admin import grant_access, revoke_access
 from spendlens.plans.compaction import compact
+from spendlens.plans.dashboards import VIEWS, store_views, stored_name
 from spendlens.queries.defaults import TODAY
 from spendlens.queries.index import all_queries
 from spendlens.queries.security_sql import may_see
@@ -109,3 +110,16 @@ def test_grants_and_revokes_reach_a_session_that_stays_open_even_through_a_stop(
     assert [seen_by(user) for user in ("root", "ann")] == ["ppqr", "q"]
     warehouse.table(USER_PERMISSIONS).append(frame(USER_PERMISSIONS, {"project_id": "r"}))
     assert seen_by("ann") == "qr" and spark.sql("SELECT current_user()").first()[0] != "ann"
+
+
+def test_a_report_can_be_both_stored_and_a_catalog_view(spark, warehouse):
+    names = [*map(stored_name, VIEWS), *DASHBOARD_CONTROLS, *REPORT_CONTROLS]
+    assert len(names) == len(set(names))
+    warehouse.load(Tables(project_costs=daily_rows("p", [1])), PROJECT_COSTS)
+    store_views(warehouse, TODAY, ["cost_trends"])
+    views.create_report_views(warehouse, TODAY)
+    store_views(warehouse, TODAY, ["cost_trends"])
+    warehouse.table(PROJECT_COSTS).append(frame(PROJECT_COSTS, *daily_rows("q", [2])))
+    reader = spark.newSession()
+    assert values(reader.table(f"{warehouse.database}.stored_cost_trends"), "project_id") == ["p"]
+    assert values(reader.table(f"{warehouse.database}.cost_trends"), "project_id") == ["p", "q"]
