@@ -78,6 +78,19 @@ def write_shards(rows: DataFrame, path: str, layout: ShardLayout = ShardLayout()
     return rows.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
 
 
+def shard_manifest(sharded: DataFrame) -> DataFrame:
+    """For each ``shard`` that has rows: ``n_rows``, and a ``checksum`` of its records and the slots that they have."""
+    contents = _contents(sharded.schema["record"].dataType)
+    placed = F.xxhash64("slot", *contents, *map(F.isnull, contents))
+    return sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), F.bit_xor(placed).alias("checksum"))
+
+
+def damaged_shards(sharded: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each ``shard`` of a copy that has lost, gained, changed or reordered rows since its manifest was made."""
+    entries = stack([shard_manifest(sharded), manifest]).groupBy("shard", "n_rows", "checksum").count()
+    return entries.where("count = 1").select("shard").distinct()
+
+
 def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
     """For each ``bucket`` of a ``size``, a row per ``item`` from 0, with the ``place`` that the shuffle gives it.
 

@@ -7,7 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.llm.sharding import ShardLayout, fisher_yates, shuffle_into_shards, write_shards
+from spendlens.llm.sharding import (
+    ShardLayout,
+    damaged_shards,
+    fisher_yates,
+    shard_manifest,
+    shuffle_into_shards,
+    write_shards,
+)
 from tests.factories import values
 from tests.llm.corpora import ODD_ROWS, assert_same_shape, documents, prose
 
@@ -49,6 +56,19 @@ def test_the_files_hold_every_row_once_in_gapless_slots_of_equal_shards(tmp_path
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(73))
 
 
+def test_a_manifest_names_the_shards_that_lost_changed_or_reordered_rows(tmp_path):
+    stored = write_shards(documents([*ROWS, *ODD_ROWS]), str(tmp_path / "shards"), ShardLayout(shards=5))
+    manifest = shard_manifest(stored)
+    assert values(manifest, "n_rows") == [102] * 5 and damaged_shards(stored, manifest).isEmpty()
+    # Damage made up for the test: shard 0 is lost, 1 is cut short, 2 has an altered text and 3 is reversed.
+    altered = F.when(F.expr("shard = 2 AND slot = 7"), "altered").otherwise(F.col("record.text"))
+    copy = stored.where("shard > 0 AND NOT (shard = 1 AND slot = 101)").withColumns(
+        {"record": F.col("record").withField("text", altered), "slot": F.expr("IF(shard = 3, 101 - slot, slot)")}
+    )
+    assert values(damaged_shards(copy, manifest), "shard") == [0, 1, 2, 3]
+    assert shard_manifest(stored.limit(0)).isEmpty()
+
+
 def test_the_order_follows_the_seed_and_not_the_partitioning():
     def placed(docs, seed):
         return values(shuffle_into_shards(docs, ShardLayout(seed=seed)), "shard", "slot", "record.doc_id")
