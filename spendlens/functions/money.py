@@ -1,7 +1,8 @@
-"""Money stays decimal until a result is a mean or a ratio, so sums never depend on row order."""
+"""Money stays exact until a result is a mean or a ratio, so sums never depend on row order."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 MONEY = "DECIMAL(18,2)"
 UNROUNDED_MONEY = "DECIMAL(28,6)"
@@ -13,6 +14,17 @@ def money_sum(column: str, name: str | None = None) -> Column:
     return F.expr(f"CAST(sum({column}) AS {MONEY}) AS {name or column}")
 
 
+def cent_sum(rows: DataFrame, column: str) -> Column:
+    """The value of ``money_sum``, added as integers if the column of ``rows`` holds whole cents.
+
+    A decimal sum outgrows 64 bits, so Spark decodes and encodes it for every row, in every stage of an aggregate.
+    """
+    kind = rows.select(column).schema[0].dataType
+    is_cents = isinstance(kind, DecimalType) and kind.scale == 2 and kind.precision <= 18
+    total = f"0.01 * sum(CAST(100 * {column} AS BIGINT))" if is_cents else f"sum({column})"
+    return F.expr(f"CAST({total} AS {MONEY})")
+
+
 def exact_mean(column: str, name: str) -> Column:
     """The unrounded mean of a decimal column; Spark's own ``avg`` would round it to a few digits."""
     return F.expr(f"try_divide(CAST(sum({column}) AS DOUBLE), count({column})) AS {name}")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import dated_last, dated_next, week_start
-from spendlens.functions.money import COSTS, exact_mean, money_sum, percent_change
+from spendlens.functions.money import COSTS, cent_sum, exact_mean, money_sum, percent_change
 from spendlens.functions.statistics import Moments, rolling_mean
 from spendlens.operators.anomaly_reports import anomaly_counts
 from spendlens.operators.costs import PROJECT_DAY
@@ -25,9 +25,9 @@ _TOTAL_FIRST = ("total_cost", "dbu_cost", "infra_cost")
 def daily_summary(costs: DataFrame) -> DataFrame:
     """Costs and distinct clusters per project, day and region."""
     return costs.groupBy(*PROJECT_DAY, "region").agg(
-        money_sum("dbu_cost", "total_dbu_cost"),
-        money_sum("infra_cost", "total_infra_cost"),
-        money_sum("total_cost"),
+        cent_sum(costs, "dbu_cost").alias("total_dbu_cost"),
+        cent_sum(costs, "infra_cost").alias("total_infra_cost"),
+        cent_sum(costs, "total_cost").alias("total_cost"),
         F.expr("count(DISTINCT cluster_id) AS active_clusters"),
     )
 
@@ -41,8 +41,8 @@ def weekly_summary(costs: DataFrame, as_of: date, days: int = 90) -> DataFrame:
         _recent(costs, as_of, days)
         .groupBy("project_id", "region", "compute_type", week_start("usage_date").alias("week_start"))
         .agg(
-            *[money_sum(cost, f"weekly_{cost}") for cost in _TOTAL_FIRST],
-            F.expr(f"try_divide(double(sum(total_cost)), {priced_days}) AS avg_daily_cost"),
+            *[cent_sum(costs, cost).alias(f"weekly_{cost}") for cost in _TOTAL_FIRST],
+            F.try_divide(cent_sum(costs, "total_cost").cast("double"), F.expr(priced_days)).alias("avg_daily_cost"),
             F.expr(f"bigint(bit_count(bit_or({weekday_bit}))) AS days_with_data"),
             F.expr("count(DISTINCT cluster_id) AS unique_clusters"),
         )

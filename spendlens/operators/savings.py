@@ -115,12 +115,11 @@ def not_yet_given(advice: DataFrame, stored: DataFrame, as_of: date, rules: Savi
     with the wording where a project can get several of that type.
     """
     wording = F.when(F.col("recommendation_type") != "cost_review", F.col("description"))
-    matters = [F.substring_index("recommendation_id", "-", 1), stable_id("recommendation_type", "project_id", wording)]
     is_closed = F.col("status").isin("pending", "dismissed") | stamped_last("implemented_at", as_of, rules.days)
-    signs = F.array("recommendation_id", *(F.when(is_closed, matter) for matter in matters))
-    known = stored.select(F.explode(F.array_compact(signs)).alias("sign")).distinct()
-    offered = advice.select("recommendation_id", F.explode(F.array("recommendation_id", *matters)).alias("sign"))
-    return advice.join(offered.join(known, "sign", "left_semi"), "recommendation_id", "left_anti")
+    # The ids go first: from one day to the next they rule out nearly all, which leaves little for the other joins.
+    new = _unlike(advice, stored, F.col("recommendation_id"))
+    new = _unlike(new, stored.where(is_closed), F.substring_index("recommendation_id", "-", 1))
+    return _unlike(new, stored.where(is_closed), wording, F.col("project_id"), F.col("recommendation_type"))
 
 
 def pending_recommendations(stored: DataFrame, as_of: date, days: int = 7) -> DataFrame:
@@ -170,3 +169,9 @@ def realized_savings(stored: DataFrame, costs: DataFrame, days: int = 7) -> Data
         .selectExpr("*", "avg_cost_before - avg_cost_after AS realized_daily_savings")
     )
     return lookup(implemented, effects, change).drop("change_day")
+
+
+def _unlike(advice: DataFrame, stored: DataFrame, *signs: Column) -> DataFrame:
+    """The advice that no stored row equals in all ``signs``. Null matches null."""
+    known = stored.select([sign.alias(f"sign_{place}") for place, sign in enumerate(signs)]).distinct()
+    return advice.join(known, [sign.eqNullSafe(F.col(name)) for sign, name in zip(signs, known.columns)], "left_anti")

@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 # Full-sized files that each hold one range of projects, so the published days need no later compaction.
 _BY_PROJECT_RANGES = FileLayout(lambda rows: rows.repartitionByRange("usage_date", "project_id", "region"))
+# A run's advice all falls on one day. Spread by day alone, it would be written, and later read, by very few tasks.
+_BY_PROJECT = FileLayout(lambda rows: rows.hint("rebalance", "project_id"))
 COMPARISON = f"{schemas.COST_CHANGES.schema}, environment STRING, team STRING"
 
 
@@ -116,7 +118,7 @@ def run_savings_advice(
         advice = checkpointed(savings.recommendations(billing, costs, as_of, now, rules))
         table = warehouse.table(schemas.RECOMMENDATIONS)
         new = savings.not_yet_given(advice, table.read(table.stored_among({now.date(), *table.days()})), as_of, rules)
-        stage.rows = table.append(new)
+        stage.rows = table.append(new, _BY_PROJECT)
     return advice
 
 

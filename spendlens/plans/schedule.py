@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_utc, dated_last, days_before, instant
-from spendlens.functions.money import money_sum
+from spendlens.functions.money import cent_sum, money_sum
 from spendlens.operators.frames import stack
 from spendlens.plans.anomalies import detect_anomalies
 from spendlens.plans.costs import refresh_costs, refresh_costs_with_changes, run_savings_advice
@@ -127,20 +127,26 @@ class ScheduledRun:
 
 def advice_and_summary_totals(warehouse: Warehouse) -> DataFrame:
     """Per project with stored costs or advice: its cost in each summary, and its advice by type. Nothing gives 0."""
-    traces = [
-        warehouse.read(schemas.PROJECT_COSTS).select("project_id"),
-        warehouse.read(schemas.DAILY_SUMMARY).select("project_id", "total_cost"),
-        warehouse.read(schemas.WEEKLY_SUMMARY).select("project_id", "weekly_total_cost"),
-        warehouse.read(schemas.RECOMMENDATIONS).select("project_id", "recommendation_type", "potential_savings"),
+    daily, weekly = warehouse.read(schemas.DAILY_SUMMARY), warehouse.read(schemas.WEEKLY_SUMMARY)
+    advice = warehouse.read(schemas.RECOMMENDATIONS)
+    subtotals = [
+        warehouse.read(schemas.PROJECT_COSTS).select("project_id").distinct(),
+        daily.groupBy("project_id").agg(cent_sum(daily, "total_cost").alias("daily_cost")),
+        weekly.groupBy("project_id").agg(cent_sum(weekly, "weekly_total_cost").alias("weekly_cost")),
+        advice.groupBy("project_id").agg(
+            F.expr("count_if(recommendation_type = 'cluster_termination') AS terminations"),
+            F.expr("count_if(recommendation_type = 'cost_review') AS reviews"),
+            cent_sum(advice, "potential_savings").alias("savings"),
+        ),
     ]
     return (
-        stack(traces)
+        stack(subtotals)
         .groupBy("project_id")
         .agg(
-            money_sum("coalesce(total_cost, 0)", "daily_summary_cost"),
-            money_sum("coalesce(weekly_total_cost, 0)", "weekly_summary_cost"),
-            F.expr("count_if(recommendation_type = 'cluster_termination') AS cluster_terminations"),
-            F.expr("count_if(recommendation_type = 'cost_review') AS cost_reviews"),
-            money_sum("coalesce(potential_savings, 0)", "potential_savings"),
+            money_sum("coalesce(daily_cost, 0)", "daily_summary_cost"),
+            money_sum("coalesce(weekly_cost, 0)", "weekly_summary_cost"),
+            F.expr("coalesce(sum(terminations), 0) AS cluster_terminations"),
+            F.expr("coalesce(sum(reviews), 0) AS cost_reviews"),
+            money_sum("coalesce(savings, 0)", "potential_savings"),
         )
     )

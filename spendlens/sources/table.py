@@ -104,7 +104,7 @@ class Table:
             return set()
         return {row[0] for row in rows.select(self.spec.day()).distinct().collect()}
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, layout: FileLayout | None = None) -> int:
         """Each append writes to a folder of its own and then moves its files in, so several can run at once.
 
         One that fails stores nothing. One whose program is killed may store a part, which ``append_new`` completes.
@@ -117,7 +117,7 @@ class Table:
             configured.save((own / "rows").path, partitionBy=self.spec.day_column)
 
         try:
-            size, days = self._write(rows, save)
+            size, days = self._write(rows, save, layout)
             self._alter_days("ADD IF NOT EXISTS", days, " ")
             own.hand_over("rows", Folder(self.spark, self.path))
         finally:
